@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.analysis.pooled import budget_pools
 from headroom.cluster import materialize
 from headroom.config import EXAMPLE_RUN, RECENT_DAYS, RunConfig
-from headroom.functions.numbers import total, units
-from headroom.operators.frames import project, summarize
+from headroom.operators.frames import project
 from headroom.operators.running import running_totals, share_evenly
 from headroom.plans.budgets import current_amounts
-from headroom.plans.campaigns import current_campaigns
-from headroom.plans.keys import ACCOUNT, BUDGET, CAMPAIGN, with_published_keys
-from headroom.plans.recommendations import BUDGET_TYPES, MOVE_TYPE, of_type
-from headroom.plans.results import campaign_totals
+from headroom.plans.keys import ACCOUNT, BUDGET, with_published_keys
+from headroom.plans.recommendations import BUDGET_TYPES
 from headroom.report.pages import converted_uplift, leading_rows, rows_of_type
-from headroom.report.rows import reported_advice
 from headroom.sources.tables import InputFolder, Inputs
 
 
@@ -33,9 +30,8 @@ def fund_increases(report: DataFrame, config: RunConfig, fund: float | None = No
         "extra_conversions": "newWeeklyConversions",
         value: "newWeeklyConversions / weeklyCostIncreaseGlobal",
     }
-    increases = materialize(
-        project(leading_rows(gainful), "recommendationId", "campaignId", **measures, rank=f"-{value}")
-    )
+    ids = ["recommendationId", "campaignId"]
+    increases = materialize(project(leading_rows(gainful), *ids, **measures, rank=f"-{value}"))
     queue = running_totals(
         increases,
         [],
@@ -44,8 +40,7 @@ def fund_increases(report: DataFrame, config: RunConfig, fund: float | None = No
     )
     limit = increases.selectExpr(f"sum({cost}) / 2").scalar() if fund is None else F.lit(fund)
     return queue.select(
-        "recommendationId",
-        "campaignId",
+        *ids,
         "place",
         *measures,
         running_cost,
@@ -60,23 +55,14 @@ def redistribute(inputs: Inputs, config: RunConfig) -> DataFrame:
     A budget needs what the report's largest proposal for it adds. One that needs nothing spares
     what its campaigns left unspent on an average recent day.
     """
-    advice = reported_advice(inputs["recommendations"], inputs["campaigns"], config)
-    proposals = summarize(
-        of_type(advice, *BUDGET_TYPES, MOVE_TYPE), CAMPAIGN, asked="max(recommendationNewBudgetAmount)"
-    )
-    campaigns = (
-        current_campaigns(inputs["campaigns"], "budget_id")
-        .join(campaign_totals(inputs["campaign_stats"], config.recent), CAMPAIGN, "left")
-        .join(proposals, CAMPAIGN, "left")
-    )
-    demands = summarize(campaigns, BUDGET, spent=units(total("cost_micros")), asked="max(asked)")
+    pools = budget_pools(inputs, config)
     balances = project(
-        current_amounts(inputs["budgets"]).where("amount > 0").join(demands, BUDGET, "left"),
+        current_amounts(inputs["budgets"]).where("amount > 0").join(pools, BUDGET, "left"),
         "customer_id",
         "budget_id",
         "amount",
-        daily_spend=f"coalesce(spent, 0) / {RECENT_DAYS}",
-        need="greatest(asked - amount, 0)",
+        daily_spend=f"coalesce(cost_30_days, 0) / {RECENT_DAYS}",
+        need="greatest(proposed_amount - amount, 0)",
         spare="if(need > 0, 0, greatest(amount - daily_spend, 0))",
     )
     return with_published_keys(share_evenly(balances, ACCOUNT, "need", "spare"))

@@ -11,10 +11,10 @@ from headroom.functions.numbers import ratio, total, units
 from headroom.functions.paths import resource_id
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import as_of_join, lookup_join
-from headroom.operators.newest import one_per_day
-from headroom.plans.budgets import daily_amounts
+from headroom.operators.spans import state_spans
+from headroom.plans.budgets import amount_spans
 from headroom.plans.campaigns import current_campaigns
-from headroom.plans.keys import BUDGET, CAMPAIGN
+from headroom.plans.keys import BUDGET, CAMPAIGN, CAMPAIGN_DAY
 from headroom.plans.results import campaign_days
 from headroom.sources.tables import InputFolder, Inputs
 
@@ -24,17 +24,16 @@ def _since(stats: DataFrame, first_day: DataFrame) -> DataFrame:
     return stats.where(F.col("segments_date") >= first_day.scalar())
 
 
-def _dated(snapshots: DataFrame) -> DataFrame:
-    return snapshots.withColumnRenamed("ingest_date", "segments_date")
+def _dated(spans: DataFrame) -> DataFrame:
+    return spans.withColumnRenamed("first_day", "segments_date").drop("last_day")
 
 
 def budget_days(inputs: Inputs) -> DataFrame:
     """Per budget and day: the cost of the campaigns then on it, against its amount then."""
-    campaigns = inputs["campaigns"]
-    listed = project(
-        campaigns, *CAMPAIGN, "shard", "ingest_date", budget_id=resource_id("campaign_campaign_budget")
-    )
-    assignments = _dated(one_per_day(listed, CAMPAIGN, "ingest_date")).drop("shard")
+    path = "campaign_campaign_budget"
+    campaigns = inputs["campaigns"].select(*CAMPAIGN, "shard", "ingest_date", path)
+    spans = _dated(state_spans(campaigns, CAMPAIGN, "ingest_date"))
+    assignments = project(spans, *CAMPAIGN_DAY, budget_id=resource_id(path))
     days = campaign_days(_since(inputs["campaign_stats"], campaigns.selectExpr("min(ingest_date)")))
     spend = summarize(
         as_of_join(days, assignments, CAMPAIGN, "segments_date").where("budget_id IS NOT NULL"),
@@ -43,7 +42,7 @@ def budget_days(inputs: Inputs) -> DataFrame:
         cost=units("sum(cost_micros)"),
     )
     return project(
-        as_of_join(spend, _dated(daily_amounts(inputs["budgets"])), BUDGET, "segments_date"),
+        as_of_join(spend, _dated(amount_spans(inputs["budgets"])), BUDGET, "segments_date"),
         *spend.columns,
         amount=units("amount_micros"),
         utilization=ratio("cost", "amount"),
@@ -60,7 +59,8 @@ def change_effects(inputs: Inputs, config: RunConfig) -> DataFrame:
     changes = materialize(
         amount_periods(inputs["budgets"])
         .where(f"previous_amount IS NOT NULL AND {is_settled}")
-        .selectExpr("customer_id", "budget_id", "valid_from changed_on", "previous_amount", "amount")
+        .select("customer_id", "budget_id", "valid_from", "previous_amount", "amount")
+        .withColumnRenamed("valid_from", "changed_on")
     )
     change = [*BUDGET, "changed_on"]
     campaigns = current_campaigns(inputs["campaigns"], "budget_id")

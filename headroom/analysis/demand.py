@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.functions.literals import literal
 from headroom.operators.frames import project, summarize
-from headroom.operators.joins import lookup_join
 from headroom.operators.runs import with_run_start
-from headroom.plans.metrics import LIMITED_SHARE, daily_lost_shares
+from headroom.operators.spans import join_spans, state_spans
+from headroom.plans.metrics import LIMITED_SHARE, lost_shares
 from headroom.plans.results import campaign_days
 from headroom.sources.tables import read_table
 
@@ -15,17 +15,32 @@ MIN_STREAK_DAYS = 3
 MIN_WON_SHARE = 0.0001
 
 
+def _spans_of(metrics: DataFrame, value: str, condition: str) -> DataFrame:
+    """Each campaign's spans of days that meet `condition` with the same `value`.
+
+    Most days lose nothing to budget or fail the condition. They get equal values, and so shrink
+    to a few spans before they are shuffled.
+    """
+    kept = f"if({condition}, {value}, NULL)"
+    days = project(lost_shares(metrics), "campaign_id", "shard", "segments_date", value=kept)
+    return state_spans(days, ["campaign_id"], "segments_date").where("value IS NOT NULL")
+
+
 def limited_streaks(metrics: DataFrame) -> DataFrame:
     """Runs of consecutive limited days. A missing day or an unreadable share ends a run."""
-    limited = daily_lost_shares(metrics).where(f"budget_lost_share >= {literal(LIMITED_SHARE)}")
-    return summarize(
-        with_run_start(limited, ["campaign_id"], "segments_date"),
-        ["campaign_id", "first_day"],
-        last_day="max(segments_date)",
-        day_count="count(*)",
-        mean_lost_share="avg(budget_lost_share)",
-        peak_lost_share="max(budget_lost_share)",
-    ).where(f"day_count >= {MIN_STREAK_DAYS}")
+    is_limited = f"budget_lost_share >= {literal(LIMITED_SHARE)}"
+    limited = _spans_of(metrics, "budget_lost_share", is_limited)
+    length = "(datediff(last_day, first_day) + 1)"
+    streaks = summarize(
+        with_run_start(limited, ["campaign_id"]),
+        ["campaign_id", "run_start"],
+        last_day="max(last_day)",
+        day_count=f"sum({length})",
+        mean_lost_share=f"sum(value * {length}) / sum({length})",
+        peak_lost_share="max(value)",
+    )
+    long_enough = streaks.where(f"day_count >= {MIN_STREAK_DAYS}")
+    return long_enough.withColumnRenamed("run_start", "first_day")
 
 
 def missed_demand(stats: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -34,19 +49,17 @@ def missed_demand(stats: DataFrame, metrics: DataFrame) -> DataFrame:
     A day's results came from the share of impressions that it won, and the share lost to budget
     is assumed to have done as well.
     """
-    won = "1 - budget_lost_share - rank_lost_share"
-    shares = daily_lost_shares(metrics).where(f"{won} > {literal(MIN_WON_SHARE)}")
-    keys = ["campaign_id", "segments_date"]
-    factors = project(shares, *keys, factor=f"budget_lost_share / ({won})")
-    # Both sides are facts. Their files compress so well that Spark might broadcast one.
+    won = "(1 - budget_lost_share - rank_lost_share)"
+    factors = _spans_of(metrics, f"budget_lost_share / {won}", f"{won} > {literal(MIN_WON_SHARE)}")
+    # Factors grow with the facts, whose files compress so well that Spark might broadcast them.
     return summarize(
-        lookup_join(campaign_days(stats), factors.hint("merge"), keys, "inner"),
+        join_spans(campaign_days(stats), factors.hint("merge"), ["campaign_id"], "segments_date"),
         ["customer_id", "campaign_id"],
         day_count="count(*)",
         impressions="sum(impressions)",
         conversions="sum(conversions)",
-        missed_impressions="sum(impressions * factor)",
-        missed_conversions="sum(conversions * factor)",
+        missed_impressions="sum(impressions * value)",
+        missed_conversions="sum(conversions * value)",
     )
 
 

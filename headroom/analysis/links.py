@@ -9,9 +9,15 @@ from headroom.operators.graph import connected_components, nearest_origins
 from headroom.operators.joins import lookup_join
 from headroom.plans.campaigns import current_campaigns
 from headroom.plans.keys import CAMPAIGN
-from headroom.plans.recommendations import MOVE, MOVE_TYPE, addressed, of_type, unpack
-from headroom.report.lookups import SOURCE_ID
-from headroom.report.rows import with_campaign_id
+from headroom.plans.recommendations import (
+    MOVE,
+    MOVE_TYPE,
+    SOURCE_ID,
+    addressed,
+    of_type,
+    unpack,
+    with_campaign_id,
+)
 from headroom.sources.tables import read_table
 
 

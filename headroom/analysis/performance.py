@@ -32,8 +32,9 @@ def results_cube(inputs: Inputs, config: RunConfig) -> DataFrame:
     Facts are summed per campaign, month and device before they are joined or multiplied by the
     eight subsets. `left_out` adds 4 for the month, 2 for the channel and 1 for the device.
     """
+    stats = project(inputs["campaign_stats"], "*", month="trunc(segments_date, 'month')")
     facts = summarize(
-        project(with_measures(inputs["campaign_stats"]), "*", month="trunc(segments_date, 'month')"),
+        with_measures(stats),
         [*CAMPAIGN, "month", "segments_device"],
         fact_rows="count(*)",
         cost_rows="count(cost_micros)",
@@ -63,7 +64,8 @@ def portfolio_results(inputs: Inputs, config: RunConfig) -> DataFrame:
     strategies = current_strategies(*split_reports(inputs["bid_strategies"]))
     campaigns = current_campaigns(inputs["campaigns"], "strategy_id")
     results = campaign_totals(inputs["campaign_stats"], config.recent)
-    members = lookup_join(campaigns.join(results, CAMPAIGN, "left"), strategies, ["strategy_id"], "inner")
+    measured = campaigns.join(results, CAMPAIGN, "left")
+    members = lookup_join(measured, strategies, ["strategy_id"], "inner")
     priced = lookup_join(members, current_accounts(inputs["ad_accounts"]), ACCOUNT)
     totals = summarize(
         project(priced, "*", currency="coalesce(currencyCode, 'UNKNOWN')"),
@@ -88,7 +90,8 @@ def serving_counts(stats: DataFrame) -> DataFrame:
     Totals merge the HyperLogLog sketches of their parts, so nothing is counted twice and the
     facts are not read again for them.
     """
-    serving = project(stats.where("metrics_impressions > 0"), "*", monday="trunc(segments_date, 'week')")
+    weekly = project(stats, "*", monday="trunc(segments_date, 'week')")
+    serving = weekly.where("metrics_impressions > 0")
     cell = ["shard", "monday"]
     ids = {"campaign_estimate": "campaign_id", "account_estimate": "customer_id"}
     sketches = summarize(

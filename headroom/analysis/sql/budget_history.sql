@@ -1,11 +1,13 @@
 -- uses: budget_rows
 WITH days AS (
-    SELECT DISTINCT ON (customer_id, campaign_budget_id, ingest_date) * FROM budget_rows ORDER BY shard
+    SELECT DISTINCT ON (customer_id, campaign_budget_id, ingest_date) * FROM budget_rows
+    ORDER BY shard
 ), islands AS (
     SELECT *,
         row_number() OVER (PARTITION BY customer_id, campaign_budget_id ORDER BY ingest_date)
         - row_number() OVER (
-            PARTITION BY customer_id, campaign_budget_id, amount_micros ORDER BY ingest_date) AS island
+            PARTITION BY customer_id, campaign_budget_id, amount_micros ORDER BY ingest_date)
+                AS island
     FROM days
     WHERE amount_micros IS NOT NULL
 ), periods AS (

@@ -14,7 +14,8 @@ SELECT targetCampaignId, recommendationType,
     CASE
         WHEN earlier.id IS NULL THEN 'new'
         WHEN present.id IS NULL THEN 'dropped'
-        WHEN earlier.id <> present.id OR earlier.budget IS DISTINCT FROM present.budget THEN 'changed'
+        WHEN earlier.id <> present.id OR earlier.budget IS DISTINCT FROM present.budget
+            THEN 'changed'
         ELSE 'unchanged'
     END AS status,
     earlier.id AS earlier_id, present.id AS present_id,

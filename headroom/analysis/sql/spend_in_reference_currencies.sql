@@ -9,5 +9,6 @@ SELECT customer_id, date_trunc('month', segments_date)::DATE AS month_start, ref
     sum(if(rate <> 0, 0, cost)) AS cost_unconverted
 FROM (SELECT *, unnest(['EUR', 'USD', 'GBP']) AS reference_currency FROM account_days)
 ASOF LEFT JOIN rates
-    ON currency = base_currency AND reference_currency = target_currency AND segments_date >= rate_date
+    ON currency = base_currency AND reference_currency = target_currency
+    AND segments_date >= rate_date
 GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.config import RECENT_DAYS, WEEK_DAYS
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, units
-from headroom.operators.frames import over, project, summarize
+from headroom.operators.frames import over, project
 from headroom.plans.keys import CAMPAIGN
 from headroom.plans.results import campaign_days
 from headroom.sources.tables import read_table
@@ -45,31 +45,19 @@ def trailing_sums(days: DataFrame) -> DataFrame:
     )
 
 
-def _middle(ordered: str) -> str:
-    return f"(get({ordered}, (size({ordered}) - 1) >> 1) + get({ordered}, size({ordered}) >> 1)) / 2"
-
-
 def unusual_days(days: DataFrame) -> DataFrame:
     """The `days` whose cost is an outlier by the campaign's exact median and median deviation.
 
     Medians are used because a spike would drag a mean along and hide itself. Campaigns with few
     days, or without any deviation, have no usual level to compare with.
     """
-    series = summarize(days, CAMPAIGN, days="collect_list((segments_date, cost_micros))")
+    campaign = over(CAMPAIGN)
     levels = project(
-        series.where(f"size(days) >= {MIN_DAYS}"),
-        "*",
-        costs="sort_array(days.cost_micros)",
-        usual=_middle("costs"),
-    )
-    spreads = project(
-        levels,
-        "*",
-        distances="sort_array(transform(costs, cost -> abs(cost - usual)))",
-        spread=_middle("distances"),
+        days, "*", usual=f"median(cost_micros) {campaign}", day_count=f"count(*) {campaign}"
     )
+    spreads = project(levels, "*", spread=f"median(abs(cost_micros - usual)) {campaign}")
     return project(
-        spreads.selectExpr(*CAMPAIGN, "usual", "spread", "inline(days)"),
+        spreads.where(f"day_count >= {MIN_DAYS}"),
         "customer_id",
         "campaign_id",
         "segments_date",

@@ -7,21 +7,22 @@ from headroom.config import EXAMPLE_RUN, RunConfig
 from headroom.functions.literals import literal
 from headroom.operators.frames import project, stack, summarize
 from headroom.operators.runs import missing_ranges
-from headroom.sources.schemas import REPORTS
+from headroom.sources.schemas import REPORTS, Table
 from headroom.sources.tables import InputFolder, Inputs
 
 
+def _loads(rows: DataFrame, table: Table) -> DataFrame:
+    days = project(rows, "shard", day=table.day).distinct()
+    return project(days, "*", report=literal(table.name))
+
+
 def load_gaps(inputs: Inputs, config: RunConfig) -> DataFrame:
     """The date ranges to backfill, per report and shard.
 
     A shard that appears in any report is expected in all, on every day from the report's
     earliest day to yesterday. The reports are scanned once, for two columns each.
     """
-    loads = stack(
-        project(inputs[table.name], "shard", day=table.day, report=literal(table.name))
-        for table in REPORTS
-    )
-    loads = materialize(loads.distinct())
+    loads = materialize(stack(_loads(inputs[table.name], table) for table in REPORTS))
     due = loads.where(f"day <= {literal(config.yesterday)}")
 
     names = ", ".join(literal(table.name) for table in REPORTS)

@@ -8,7 +8,8 @@ WITH due AS (
     EXCEPT
     SELECT report, day, shard FROM landed_rows
 ), runs AS (
-    SELECT *, day - row_number() OVER (PARTITION BY report, shard ORDER BY day)::INT AS run FROM missing
+    SELECT *, day - row_number() OVER (PARTITION BY report, shard ORDER BY day)::INT AS run
+    FROM missing
 )
 SELECT report, shard, min(day) AS first_day, max(day) AS last_day, count(*) AS day_count
 FROM runs

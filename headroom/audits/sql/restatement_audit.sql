@@ -15,6 +15,7 @@ SELECT segments_date, DATE '2025-06-26' - segments_date AS age_days,
     count(DISTINCT shard) AS shard_count,
     ifnull(sum(old_micros), 0) / 1e6 AS old_cost, sum(new_micros) / 1e6 AS new_cost,
     ifnull(sum(old_count), 0) AS old_conversions, ifnull(sum(new_count), 0) AS new_conversions,
-    count(*) - count(old_micros) AS campaigns_added, count(*) - count(new_micros) AS campaigns_removed
+    count(*) - count(old_micros) AS campaigns_added,
+    count(*) - count(new_micros) AS campaigns_removed
 FROM delivered NATURAL FULL JOIN replaced
 GROUP BY ALL

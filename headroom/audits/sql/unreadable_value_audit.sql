@@ -6,7 +6,8 @@ WITH cells AS (
     FROM bid_strategies UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('target')))
     UNION ALL
     SELECT 'campaign_metrics', column_name, shard, cell
-    FROM campaign_metrics UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('target|^metrics')))
+    FROM campaign_metrics
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('target|^metrics')))
     UNION ALL
     SELECT 'campaign_stats', 'metrics_cost_micros', shard, metrics_cost_micros FROM campaign_stats
 ), judged AS (

@@ -32,7 +32,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     All columns are counted in one pass, and only the counts are turned into rows.
     """
     read = {f"{c}_value": micros(c) if c.endswith("_micros") else number(c) for c in columns}
-    tallies = (
+    tallies = ", ".join(
         f"""named_struct(
             'column_name', {literal(column)},
             'null_count', count(*) - count({column}),
@@ -41,7 +41,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             'nonzero_count', count_if({column}_value != 0))"""
         for column in columns
     )
-    counted = summarize(project(rows, "*", **read), ["shard"], tallies=f"array({', '.join(tallies)})")
+    counted = summarize(project(rows, "*", **read), ["shard"], tallies=f"array({tallies})")
     return counted.selectExpr("shard", "inline(tallies)")
 
 

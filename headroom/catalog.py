@@ -20,9 +20,11 @@ from headroom.analysis.performance import (
     performance_cube,
     portfolio_performance,
 )
+from headroom.analysis.pooled import budget_move_efficiency, month_end_pacing, shared_budget_use
 from headroom.analysis.trends import spend_anomalies, trailing_metrics_by_day
 from headroom.audits.funnel import recommendation_funnel
 from headroom.audits.loads import load_gap_audit
+from headroom.audits.rates import rate_coverage_audit
 from headroom.audits.references import broken_reference_audit
 from headroom.audits.results import restatement_audit, shard_overlap_audit
 from headroom.audits.values import unreadable_value_audit
@@ -145,10 +147,14 @@ QUERIES = {
         portfolio_performance,
         approx_active_campaigns,
         approx_roas_quantiles,
+        shared_budget_use,
+        budget_move_efficiency,
+        month_end_pacing,
         trailing_metrics_by_day,
         spend_anomalies,
         recommendation_funnel,
         load_gap_audit,
+        rate_coverage_audit,
         broken_reference_audit,
         restatement_audit,
         shard_overlap_audit,

@@ -27,6 +27,11 @@ def build_session(app_name: str = "headroom") -> SparkSession:
     )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives any of them: `spark.checkpoint.dir`.
 

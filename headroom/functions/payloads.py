@@ -3,9 +3,14 @@
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _parse(text: str, schema: str, outline: str) -> str:
+def _parse(text: str, schema: str, brackets: str) -> str:
     # Spark would read a lone object as a list of one, and ignore text after the value.
-    enclosed = rf"btrim({text}, ' \t\r\n') LIKE '{outline}'"
+    # Trimming is slow, so it comes second.
+    opening, closing = brackets
+    enclosed = (
+        f"startswith({text}, '{opening}') AND endswith({text}, '{closing}') "
+        rf"OR btrim({text}, ' \t\r\n') LIKE '{opening}%{closing}'"
+    )
     return f"from_json(CASE WHEN {enclosed} THEN {text} END, '{schema}', {_STRICT})"
 
 
@@ -16,12 +21,12 @@ def text_fields(*names: str) -> str:
 
 def json_object(text: str, struct_type: str) -> str:
     """The JSON object in `text`, parsed once for all the fields of `struct_type`."""
-    return _parse(text, struct_type, "{%}")
+    return _parse(text, struct_type, "{}")
 
 
 def json_elements(text: str) -> str:
     """The text of each element of the JSON array in `text`."""
-    return _parse(text, "array<string>", "[%]")
+    return _parse(text, "array<string>", "[]")
 
 
 def json_objects(text: str, struct_type: str) -> str:
@@ -30,6 +35,6 @@ def json_objects(text: str, struct_type: str) -> str:
     One stray element makes Spark reject the array as a whole; only then is it parsed again
     element by element.
     """
-    at_once = _parse(text, f"array<{struct_type}>", "[%]")
+    at_once = _parse(text, f"array<{struct_type}>", "[]")
     one_by_one = f"transform({json_elements(text)}, item -> {json_object('item', struct_type)})"
     return f"coalesce({at_once}, {one_by_one})"

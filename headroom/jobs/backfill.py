@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.cluster import concurrently, scratch_path
 from headroom.config import EXAMPLE_RUN, Period, RunConfig
 from headroom.functions.literals import literal
+from headroom.jobs.refresh import replace_shard_days
 from headroom.operators.frames import project, stack, summarize
 from headroom.sources.schemas import REPORTS, Table
 from headroom.sources.tables import Inputs, table_path
@@ -30,11 +31,10 @@ def load_reports(
 
     def load(report: Table) -> None:
         table = VersionedTable(spark, f"{store}/{report.name}")
-        layout = [report.day, "shard"]
-        if table.create(report.ddl(), layout).partition_by != layout:
-            raise ValueError(f"{table.path} is not stored by day and shard")
-        if not table.written_by(run_id):
-            table.replace_partitions(checked[report.name].where(period.covers(report.day)), run_id)
+        shard_day = [report.day, "shard"]
+        if not table.create(report.columns, shard_day).written_by(run_id):
+            rows = checked[report.name].where(period.covers(report.day))
+            replace_shard_days(table, rows, rows.select(*shard_day).distinct(), run_id)
 
     concurrently(spark, load, REPORTS)
 

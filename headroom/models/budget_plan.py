@@ -12,7 +12,7 @@ from headroom.cluster import materialize
 from headroom.config import EXAMPLE_RUN, REFRESH_DAYS, Period, RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
-from headroom.models.curves import log_moments
+from headroom.models.curves import LOG_MOMENTS, with_logs
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import lookup_join
 from headroom.plans.budgets import current_amounts
@@ -45,25 +45,29 @@ def _clamp(value: str, low: str, high: str) -> str:
 
 
 def campaign_curves(stats: DataFrame, config: RunConfig) -> DataFrame:
-    """Per campaign that ran in the last 30 full days: its mean day, and its `elasticity`."""
+    """Per campaign that spent in the last 30 full days: its mean day, and its `elasticity`."""
     history = Period(config.horizon.first, config.yesterday)
-    days = materialize(single_manager_days(stats.where(history.covers("segments_date"))))
-    levels = summarize(
-        days.where(config.refresh_window.covers("segments_date")),
-        CAMPAIGN,
-        spend=f"{units('sum(cost_micros)')} / {REFRESH_DAYS}",
-        conversions=f"greatest(sum(conversions), 0) / {REFRESH_DAYS}",
-        conversion_value=f"sum(conversion_value) / {REFRESH_DAYS}",
-    )
-    moments = project(log_moments(days), *CAMPAIGN, xx="var_x * day_count", xy="cov_xy * day_count")
-    fitted = materialize(levels.join(moments, CAMPAIGN, "left").fillna(0.0, ["xx", "xy"]))
+    days = with_logs(single_manager_days(stats.where(history.covers("segments_date"))))
+    is_recent = config.refresh_window.covers("segments_date")
+    levels = {
+        "spend": f"{units(total('cost_micros', is_recent))} / {REFRESH_DAYS}",
+        "conversions": f"greatest({total('conversions', is_recent)}, 0) / {REFRESH_DAYS}",
+        "conversion_value": f"{total('conversion_value', is_recent)} / {REFRESH_DAYS}",
+    }
+    fitted = materialize(summarize(days, CAMPAIGN, **levels, **LOG_MOMENTS).where("spend > 0"))
 
     def shrunk(xy: str, xx: str, prior: str) -> str:
-        return f"({xy} + {literal(PRIOR_WEIGHT)} * {prior}) / ({xx} + {literal(PRIOR_WEIGHT)})"
+        weight = literal(PRIOR_WEIGHT)
+        return f"(coalesce({xy}, 0) + {weight} * {prior}) / (coalesce({xx}, 0) + {weight})"
 
-    pooled = fitted.selectExpr(shrunk("sum(xy)", "sum(xx)", literal(DEFAULT_ELASTICITY)))
-    elasticity = _clamp(shrunk("xy", "xx", "pooled"), *map(literal, ELASTICITY_RANGE))
-    return project(fitted.withColumn("pooled", pooled.scalar()), *levels.columns, elasticity=elasticity)
+    xy, xx = "cov_xy * day_count", "var_x * day_count"
+    pooled = fitted.selectExpr(shrunk(f"sum({xy})", f"sum({xx})", literal(DEFAULT_ELASTICITY)))
+    return project(
+        fitted.withColumn("pooled", pooled.scalar()),
+        *CAMPAIGN,
+        *levels,
+        elasticity=_clamp(shrunk(xy, xx, "pooled"), *map(literal, ELASTICITY_RANGE)),
+    )
 
 
 def budget_curves(inputs: Inputs, config: RunConfig) -> DataFrame:
@@ -77,7 +81,8 @@ def budget_curves(inputs: Inputs, config: RunConfig) -> DataFrame:
     campaigns = current_campaigns(inputs["campaigns"], "budget_id", "strategy_id").join(
         campaign_curves(inputs["campaign_stats"], config), CAMPAIGN
     )
-    campaigns = lookup_join(lookup_join(campaigns, metrics, ["campaign_id"]), strategies, ["strategy_id"])
+    campaigns = lookup_join(campaigns, metrics, ["campaign_id"])
+    campaigns = lookup_join(campaigns, strategies, ["strategy_id"])
 
     cpa_slack = ratio("coalesce(targetCpa, campaignTargetCpa) * conversions", "spend")
     roas_slack = ratio("conversion_value", "spend * coalesce(targetRoas, campaignTargetRoas)")

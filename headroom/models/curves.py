@@ -13,36 +13,34 @@ MIN_DAYS = 14
 # A measure varies if its largest daily value exceeds its smallest by this factor.
 MIN_SPREAD = 1.0001
 
+# The moments of x = ln(cost) and y = ln(conversions). They are mergeable aggregates, so the
+# regressions of all campaigns together are one grouping.
+LOG_MOMENTS = {
+    "day_count": "count(x)",
+    "mean_x": "avg(x)",
+    "mean_y": "avg(y)",
+    "var_x": "var_pop(x)",
+    "var_y": "var_pop(y)",
+    "cov_xy": "covar_pop(x, y)",
+}
+_IS_USABLE = "cost_micros > 0 AND conversions > 0"
 
-def log_moments(days: DataFrame) -> DataFrame:
-    """Per campaign, the moments of x = ln(cost) and y = ln(conversions) over its `days`.
 
-    They are mergeable aggregates, so all the regressions together are one grouping.
-    """
-    points = project(
-        days.where("cost_micros > 0 AND conversions > 0"),
-        "*",
-        x=f"ln({units('cost_micros')})",
-        y="ln(conversions)",
-    )
-    spread = literal(MIN_SPREAD)
-    return summarize(
-        points,
-        CAMPAIGN,
-        day_count="count(*)",
-        mean_x="avg(x)",
-        mean_y="avg(y)",
-        var_x="var_pop(x)",
-        var_y="var_pop(y)",
-        cov_xy="covar_pop(x, y)",
-        varies=" AND ".join(f"max({m}) > {spread} * min({m})" for m in ("cost_micros", "conversions")),
-    )
+def with_logs(days: DataFrame) -> DataFrame:
+    """Add `x` and `y`, which are both null unless a day has cost and conversions."""
+    logs = {"x": f"ln({units('cost_micros')})", "y": "ln(conversions)"}
+    return project(days, "*", **{axis: f"if({_IS_USABLE}, {logs[axis]}, NULL)" for axis in logs})
 
 
 def response_curves(days: DataFrame) -> DataFrame:
     """The least-squares line of ln(conversions) on ln(cost), where there is enough to fit."""
+    varies = " AND ".join(
+        f"max({name}) > {literal(MIN_SPREAD)} * min({name})"
+        for name in ("cost_micros", "conversions")
+    )
+    moments = summarize(with_logs(days.where(_IS_USABLE)), CAMPAIGN, **LOG_MOMENTS, varies=varies)
     return project(
-        log_moments(days).where(f"day_count >= {MIN_DAYS} AND varies"),
+        moments.where(f"day_count >= {MIN_DAYS} AND varies"),
         "customer_id",
         "campaign_id",
         "day_count",

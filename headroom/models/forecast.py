@@ -23,6 +23,9 @@ from headroom.sources.tables import read_table
 
 LAGS = 4
 TRAINING_WEEKS = 8
+# The values that are tried. Of equally good ones, the earlier is taken.
+DECAYS = (0.0, 0.3, 0.6, 0.9)
+DRIFTS = (1.0, 0.95, 1.05, 0.8, 1.25)
 # With fewer examples than this, a class of campaigns just repeats its last week.
 MIN_EXAMPLES = 100
 
@@ -30,6 +33,7 @@ MIN_EXAMPLES = 100
 # A week without rows is null.
 _ACTIVE_WEEKS = f"array_size(array_compact(slice(weeks, 2, {LAGS})))"
 _ACTUAL = "coalesce(weeks[0], 0)"
+_RAN_LAST_WEEK = "weeks[1] IS NOT NULL"
 
 
 class Smoother(NamedTuple):
@@ -50,7 +54,7 @@ class Smoother(NamedTuple):
 
 
 LAST_WEEK = Smoother(decay=0.0, drift=1.0)
-CANDIDATES = [Smoother(*pair) for pair in product((0.0, 0.3, 0.6, 0.9), (1.0, 0.95, 1.05, 0.8, 1.25))]
+CANDIDATES = [Smoother(*pair) for pair in product(DECAYS, DRIFTS)]
 
 
 def weekly_costs(stats: DataFrame, cutoff: date) -> DataFrame:
@@ -70,9 +74,9 @@ def weekly_costs(stats: DataFrame, cutoff: date) -> DataFrame:
 def fit_smoothers(history: DataFrame) -> dict[int, Smoother]:
     """The best candidate per number of active weeks. One pass scores all candidates."""
     shifted = ", ".join(f"slice(weeks, {n + 2}, {LAGS + 1})" for n in range(TRAINING_WEEKS))
-    examples = history.selectExpr(f"explode(array({shifted})) AS weeks").where("weeks[1] IS NOT NULL")
+    examples = history.selectExpr(f"explode(array({shifted})) AS weeks")
     scores = summarize(
-        project(examples, "weeks", active_weeks=_ACTIVE_WEEKS),
+        project(examples.where(_RAN_LAST_WEEK), "weeks", active_weeks=_ACTIVE_WEEKS),
         ["active_weeks"],
         example_count="count(*)",
         errors=f"array({', '.join(candidate.mean_error() for candidate in CANDIDATES)})",
@@ -92,7 +96,7 @@ def forecast_week(stats: DataFrame, cutoff: date) -> DataFrame:
     fitted = fit_smoothers(history)
     by_class = (fitted.get(active, LAST_WEEK).forecast() for active in range(1, LAGS + 1))
     return project(
-        history.where("weeks[1] IS NOT NULL"),
+        history.where(_RAN_LAST_WEEK),
         "customer_id",
         "campaign_id",
         previous_cost="weeks[1]",

@@ -16,9 +16,8 @@ from headroom.plans.budgets import current_amounts
 from headroom.plans.campaigns import current_campaigns
 from headroom.plans.keys import BUDGET, CAMPAIGN
 from headroom.plans.metrics import LIMITED_SHARE, lost_shares
-from headroom.plans.recommendations import addressed, of_type
+from headroom.plans.recommendations import addressed, of_type, with_campaign_id
 from headroom.plans.results import campaign_totals
-from headroom.report.rows import with_campaign_id
 from headroom.sources.tables import InputFolder, Inputs, read_table
 
 SEGMENTS = 4
@@ -46,7 +45,7 @@ def loss_profiles(metrics: DataFrame) -> DataFrame:
     }
     # Filtering inside the means lets each share be parsed once.
     means = {name: f"avg({value}) FILTER (WHERE {plausible})" for name, value in measures.items()}
-    return summarize(lost_shares(metrics), ["campaign_id"], **means).where("budget_lost IS NOT NULL")
+    return summarize(lost_shares(metrics), ["campaign_id"], **means).dropna()
 
 
 def segment_profiles(profiles: DataFrame, seed: int = 7) -> DataFrame:
@@ -58,7 +57,8 @@ def segment_profiles(profiles: DataFrame, seed: int = 7) -> DataFrame:
     model = KMeans(k=SEGMENTS, seed=seed, maxIter=100, tol=1e-4).fit(points)
     centers = [tuple(center) for center in model.clusterCenters()]
     ranks = ", ".join(str(sorted(centers).index(center)) for center in centers)
-    return project(model.transform(points), *profiles.columns, segment=f"array({ranks})[prediction]")
+    assigned = model.transform(points)
+    return project(assigned, *profiles.columns, segment=f"array({ranks})[prediction]")
 
 
 def limit_signals(inputs: Inputs, config: RunConfig) -> DataFrame:
@@ -72,8 +72,9 @@ def limit_signals(inputs: Inputs, config: RunConfig) -> DataFrame:
         budget_use=f"max({ratio('cost_micros', f'amount_micros * {RECENT_DAYS}')})",
         impressions="sum(impressions)",
     )
-    profiles = loss_profiles(inputs["campaign_metrics"].where(config.recent.covers("segments_date")))
-    return project(spending.join(profiles, "campaign_id", "left"), "campaign_id", **_FEATURES)
+    metrics = inputs["campaign_metrics"].where(config.recent.covers("segments_date"))
+    signals = spending.join(loss_profiles(metrics), "campaign_id", "left")
+    return project(signals, "campaign_id", **_FEATURES)
 
 
 def advice_scores(inputs: Inputs, config: RunConfig) -> DataFrame:
@@ -101,7 +102,8 @@ def advice_scores(inputs: Inputs, config: RunConfig) -> DataFrame:
     count, positives = training.selectExpr("count(*)", "count_if(has_advice)").first()
     if positives in (0, count):
         return project(campaigns, *shown, score=literal((positives + 1) / (count + 2)))
-    scored = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training).transform(examples)
+    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training)
+    scored = model.transform(examples)
     return scored.select(*shown, vector_to_array("probability")[1].alias("score"))
 
 

@@ -1,15 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.cluster import materialize
+from headroom.cluster import broadcast_limit, materialize
 from headroom.operators.frames import ROWS_SO_FAR, over, project, stack
 
-# The most rows of a few ids and dates that are sent to every executor: about 100 MB.
-BROADCAST_ROWS = 2_000_000
+# An upper bound on what an id, a number or a date takes up in a broadcast row.
+_CELL_BYTES = 24
 
 
 def lookup_join(
@@ -20,22 +21,29 @@ def lookup_join(
     Spark broadcasts the lookup if it measures small, and otherwise splits hot partitions over
     many tasks. But it splits only when both sides come straight from a shuffle and no later
     step relies on the join's partitioning; a lookup grouped by the join keys, or a grouping by
-    them afterwards, silently turns the split off. A further key, derived from the others, gives
-    the join a partitioning of its own and so keeps it splittable.
+    them afterwards, silently turns the split off. Joining on a copy of the first key that Spark
+    cannot trace gives the join a partitioning of its own, and so keeps it splittable.
     """
-    own_key = f"hash({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
-    left, right = (project(side, "*", _own_key=own_key) for side in (rows, lookup))
-    return left.join(right, [*keys, "_own_key"], how).drop("_own_key")
+    first, *others = keys
+    left, right = (project(s, "*", _key=f"greatest({first}, {first})") for s in (rows, lookup))
+    return left.join(right.drop(first), ["_key", *others], how).drop("_key")
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow summary once, and mark it for broadcast if its row count allows.
+class SizedLookup(NamedTuple):
+    rows: DataFrame
+    is_broadcast: bool
 
-    Spark guesses that a summary is about as large as its input, and shuffles the large side of
-    a join before it learns better. Above `max_rows` the join is left to that shuffle.
+
+def sized_lookup(summary: DataFrame) -> SizedLookup:
+    """Compute and count a `summary` of ids, numbers and dates that is to be joined to facts.
+
+    Spark guesses that a summary is about as large as its input, and would shuffle the facts
+    before it learned better. The summary is marked for broadcast if it fits the session's
+    broadcast limit; if not, callers should reduce the facts as far as they can before joining.
     """
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    rows = materialize(summary)
+    fits = rows.count() * len(rows.columns) * _CELL_BYTES <= broadcast_limit(rows.sparkSession)
+    return SizedLookup(F.broadcast(rows) if fits else rows, fits)
 
 
 def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

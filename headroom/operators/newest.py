@@ -40,14 +40,6 @@ def newest_snapshot(
     return first_per_key(last_sightings(snapshots, day), keys, f"{day} DESC, {ties}")
 
 
-def one_per_day(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """One row per key and day, that of the smallest shard.
-
-    Afterwards the calendar bounds the rows of a key, so windows over a key's days are safe.
-    """
-    return first_per_key(rows, [*keys, day], "shard")
-
-
 def sightings(snapshots: DataFrame, day: str = "ingest_date") -> DataFrame:
     """Each distinct state in `snapshots`, with the days it was `first_seen` and `last_seen`."""
     state = [name for name in snapshots.columns if name != day]

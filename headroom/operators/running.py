@@ -27,8 +27,8 @@ def running_totals(
     slice_keys = [*groups, "_slice"]
 
     totals = summarize(sliced, slice_keys, **{n: f"sum({m})" for n, m in measures.items()})
-    earlier_slices = over(groups, "_slice", EARLIER_ROWS)
-    carried = {f"_carried_{name}": f"coalesce(sum({name}) {earlier_slices}, 0)" for name in measures}
+    earlier = over(groups, "_slice", EARLIER_ROWS)
+    carried = {f"_carried_{name}": f"coalesce(sum({name}) {earlier}, 0)" for name in measures}
 
     in_slice = over(slice_keys, ", ".join(order), ROWS_SO_FAR)
     return project(

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from headroom.operators.frames import ROWS_SO_FAR, over, project, stack
 
 
-def with_run_start(days: DataFrame, keys: Sequence[str], day: str, max_step: int = 1) -> DataFrame:
-    """Add `first_day`, the start of the row's run of days that lie at most `max_step` apart."""
-    previous = f"lag({day}) {over(keys, day)}"
-    marked = project(days, "*", _continues=f"datediff({day}, {previous}) <= {max_step}")
-    latest_start = f"max(if(_continues, NULL, {day})) {over(keys, day, ROWS_SO_FAR)}"
-    return project(marked, *days.columns, first_day=latest_start)
+def with_run_start(spans: DataFrame, keys: Sequence[str], max_step: int = 1) -> DataFrame:
+    """Chain spans into runs, and add the first day of each span's run as `run_start`.
+
+    A span continues a run if its `first_day` is at most `max_step` days after the `last_day`
+    of the span before it.
+    """
+    previous = f"lag(last_day) {over(keys, 'first_day')}"
+    marked = project(spans, "*", _continues=f"datediff(first_day, {previous}) <= {max_step}")
+    latest_start = f"max(if(_continues, NULL, first_day)) {over(keys, 'first_day', ROWS_SO_FAR)}"
+    return project(marked, *spans.columns, run_start=latest_start)
 
 
 def missing_ranges(days: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

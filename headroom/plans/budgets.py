@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.functions.numbers import micros, units
 from headroom.operators.frames import project
 from headroom.operators.joins import lookup_join
-from headroom.operators.newest import newest_snapshot, one_per_day
+from headroom.operators.newest import newest_snapshot
+from headroom.operators.spans import state_spans
 from headroom.plans.keys import BUDGET, with_published_keys
 from headroom.sources.tables import read_table
 
@@ -40,10 +41,10 @@ def current_amounts(snapshots: DataFrame) -> DataFrame:
     return project(newest, *BUDGET, amount_micros=micros(_AMOUNT), amount=units("amount_micros"))
 
 
-def daily_amounts(snapshots: DataFrame) -> DataFrame:
-    """The `amount_micros` of each budget on each `ingest_date` on which it was listed."""
-    daily = one_per_day(_amount_snapshots(snapshots), BUDGET, "ingest_date")
-    return project(daily, *BUDGET, "ingest_date", amount_micros=micros(_AMOUNT))
+def amount_spans(snapshots: DataFrame) -> DataFrame:
+    """The `amount_micros` with which each budget was listed from `first_day` to `last_day`."""
+    amounts = project(_amount_snapshots(snapshots), "*", amount_micros=micros(_AMOUNT))
+    return state_spans(amounts.drop(_AMOUNT), BUDGET, "ingest_date")
 
 
 def budget_periods(settings: DataFrame) -> DataFrame:

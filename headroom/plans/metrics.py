@@ -11,7 +11,7 @@ from headroom.config import EXAMPLE_RUN, Period, RunConfig
 from headroom.functions.numbers import first_set, integer, micros, number, units, window_sum
 from headroom.functions.targets import target_columns, target_cpa, target_roas
 from headroom.operators.frames import project, summarize
-from headroom.operators.newest import first_per_key, last_sightings, one_per_day
+from headroom.operators.newest import first_per_key, last_sightings
 from headroom.plans.keys import with_published_keys
 from headroom.sources.tables import read_table
 
@@ -41,11 +41,6 @@ def lost_shares(metrics: DataFrame) -> DataFrame:
     )
 
 
-def daily_lost_shares(metrics: DataFrame) -> DataFrame:
-    """The lost shares once per campaign and day."""
-    return one_per_day(lost_shares(metrics), ["campaign_id"], "segments_date").drop("shard")
-
-
 def current_targets(metrics: DataFrame) -> DataFrame:
     """Both targets of each campaign's newest day on which either was set, however old."""
     stated = metrics.select("campaign_id", "shard", "segments_date", *target_columns("campaign"))

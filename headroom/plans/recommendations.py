@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.config import EXAMPLE_RUN, WEEK_DAYS, Period, RunConfig
 from headroom.functions.literals import one_of
 from headroom.functions.numbers import micros, number, units
-from headroom.functions.paths import account_segment, id_segment, link_id, resource_id
+from headroom.functions.paths import account_segment, exact_id, id_segment, link_id, resource_id
 from headroom.functions.payloads import json_object, text_fields
 from headroom.operators.frames import project, summarize
 from headroom.operators.newest import first_per_key
@@ -21,6 +21,7 @@ TARGET_TYPES = ("RAISE_TARGET_CPA", "LOWER_TARGET_ROAS")
 REPORTED_TYPES = (*BUDGET_TYPES, MOVE_TYPE, *TARGET_TYPES)
 
 NAME = "recommendation_resource_name"
+SOURCE_ID = "moveBudgetSourceBudgetId"
 ADVICE = ["campaign", "recommendation_type"]
 NEWEST_FIRST = f"ingest_date DESC, {NAME}, shard"
 
@@ -76,7 +77,7 @@ _PROPOSAL = {
     "recommendationNewBudgetAmount": _daily_budget("recommendedBudgetAmountMicros", "potential"),
     "targetCpaMultiplier": number(f"{_RAISE_CPA}.recommendedTargetMultiplier"),
     "targetRoasMultiplier": number(f"{_LOWER_ROAS}.recommendedTargetMultiplier"),
-    "moveBudgetSourceBudgetId": resource_id(f"{MOVE}.excessCampaignBudget"),
+    SOURCE_ID: resource_id(f"{MOVE}.excessCampaignBudget"),
 }
 _FIGURES = _PROPOSAL | {side + m: _weekly(side, m) for m in IMPACT_FIELDS for side in SIDES}
 
@@ -88,7 +89,7 @@ def unpack(rows: DataFrame, *figures: str) -> DataFrame:
     """
     present = rows.columns
     others = [name for name in present if name not in PAYLOADS]
-    objects = {name: json_object(name, _PAYLOAD_TYPES[name]) for name in PAYLOADS if name in present}
+    objects = {n: json_object(n, kind) for n, kind in _PAYLOAD_TYPES.items() if n in present}
     parsed = project(rows, *others, **objects)
     return project(parsed, *others, **{name: _FIGURES[name] for name in figures or _FIGURES})
 
@@ -99,6 +100,11 @@ def addressed(snapshots: DataFrame) -> DataFrame:
     return named.where("campaign IS NOT NULL")
 
 
+def with_campaign_id(advice: DataFrame) -> DataFrame:
+    """Add the `campaign_id` that the text in `campaign` spells, dropping rows that spell none."""
+    return project(advice, "*", campaign_id=exact_id("campaign")).where("campaign_id IS NOT NULL")
+
+
 def of_type(snapshots: DataFrame, *types: str) -> DataFrame:
     return snapshots.where(one_of("recommendation_type", types))
 

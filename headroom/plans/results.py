@@ -11,8 +11,8 @@ from headroom.config import EXAMPLE_RUN, Period, RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.numbers import micros, total, units, window_sum
 from headroom.operators.frames import project, summarize
-from headroom.operators.joins import broadcast_if_small, lookup_join
-from headroom.operators.newest import one_per_day
+from headroom.operators.joins import lookup_join, sized_lookup
+from headroom.operators.newest import first_per_key
 from headroom.plans.keys import ACCOUNT, CAMPAIGN, CAMPAIGN_DAY, with_published_keys
 from headroom.sources.tables import read_table
 
@@ -41,8 +41,8 @@ def campaign_days(stats: DataFrame) -> DataFrame:
 
 def single_manager_days(stats: DataFrame) -> DataFrame:
     """Like `campaign_days`, but a day that several managers report counts once."""
-    per_shard = result_totals(stats, [*CAMPAIGN_DAY, "shard"])
-    return one_per_day(per_shard, CAMPAIGN, "segments_date").drop("shard")
+    per_shard = result_totals(stats, [*CAMPAIGN_DAY, "shard"]).repartition(*CAMPAIGN)
+    return first_per_key(per_shard, CAMPAIGN_DAY, "shard").drop("shard")
 
 
 def campaign_totals(stats: DataFrame, period: Period) -> DataFrame:
@@ -65,8 +65,11 @@ def results_by_period(
     accounts' last days, which need two columns, are found beforehand.
     """
     used = stats.where(config.horizon.covers("segments_date"))
-    last_days = broadcast_if_small(last_complete_days(used, config))
-    rows = lookup_join(with_measures(used), last_days, ACCOUNT)
+    last_days = sized_lookup(last_complete_days(used, config))
+    facts = with_measures(used)
+    if not last_days.is_broadcast:
+        facts = summarize(facts, CAMPAIGN_DAY, **{name: f"sum({name})" for name in _MEASURES})
+    rows = lookup_join(facts, last_days.rows, ACCOUNT)
 
     sums = {
         "yesterdayCost": units(window_sum("cost_micros", "segments_date = yesterdayDate")),

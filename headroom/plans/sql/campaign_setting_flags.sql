@@ -1,12 +1,14 @@
 WITH newest AS (
     SELECT DISTINCT ON (campaign_id) campaign_id,
         lower(campaign_ai_max_setting_enable_ai_max) AS word,
-        json_extract(try_cast(campaign_asset_automation_settings AS JSON), '$[*]')::VARCHAR[] AS items
+        json_extract(try_cast(campaign_asset_automation_settings AS JSON), '$[*]')::VARCHAR[]
+            AS items
     FROM campaign_settings
     ORDER BY ingest_date DESC, shard
 ), deciding AS (
     SELECT *,
-        [item FOR item IN items IF 'FINAL_URL_EXPANSION_TEXT_ASSET_AUTOMATION' IN item][1] AS on_urls,
+        [item FOR item IN items IF 'FINAL_URL_EXPANSION_TEXT_ASSET_AUTOMATION' IN item][1]
+            AS on_urls,
         [item FOR item IN items IF 'TEXT_ASSET_AUTOMATION' IN item][1] AS on_texts
     FROM newest
 )

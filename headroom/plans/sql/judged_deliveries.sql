@@ -1,7 +1,8 @@
 -- Every delivered row with its cost as a number and its outcome.
 WITH checked AS (
     SELECT *,
-        try_cast(regexp_extract(metrics_cost_micros, '^\s*([-+.\deE]+)\s*$', 1) AS DOUBLE) AS micros,
+        try_cast(regexp_extract(metrics_cost_micros, '^\s*([-+.\deE]+)\s*$', 1) AS DOUBLE)
+            AS micros,
         CASE
             WHEN customer_id IS NULL OR campaign_id IS NULL OR segments_date IS NULL
                 THEN 'missing_key'

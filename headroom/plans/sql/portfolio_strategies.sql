@@ -1,7 +1,8 @@
 WITH newest AS (
     SELECT DISTINCT ON (bidding_strategy_id)
         COLUMNS('^bidding_strategy_(id|name|type)$') AS "\1", from_manager_report,
-        try_cast(regexp_extract(COLUMNS('^bidding_strategy_(.*target.*)'), '^\s*([-+.\deE]+)\s*$', 1)
+        try_cast(regexp_extract(COLUMNS('^bidding_strategy_(.*target.*)'),
+            '^\s*([-+.\deE]+)\s*$', 1)
             AS DOUBLE) AS "\1"
     FROM bid_strategies
     ORDER BY segments_date DESC, from_manager_report, shard

@@ -11,10 +11,8 @@ from headroom.sources.tables import read_table
 
 
 def _owned_by(report: DataFrame, ownership: str) -> DataFrame:
-    # The manager report may arrive with its own prefix on the column names.
-    plain = report.toDF(*(name.removeprefix("accessible_") for name in report.columns))
     return project(
-        plain,
+        report,
         "segments_date",
         "shard",
         *target_columns("bidding_strategy"),

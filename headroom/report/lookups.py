@@ -8,6 +8,7 @@ and goes through `lookup_join`.
 
 from collections.abc import Mapping
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +21,12 @@ from headroom.plans.campaigns import automation_flags, current_campaigns, names_
 from headroom.plans.keys import ACCOUNT, BUDGET, CAMPAIGN
 from headroom.plans.metrics import metrics_by_period
 from headroom.plans.rates import accounts_with_rates
-from headroom.plans.recommendations import MOVE, unpack
+from headroom.plans.recommendations import MOVE, SOURCE_ID, unpack
 from headroom.plans.results import results_by_period
 from headroom.plans.strategies import current_strategies, split_reports
 from headroom.report.rows import reported_advice
 from headroom.sources.tables import Inputs
 
-SOURCE_ID = "moveBudgetSourceBudgetId"
-
 
 class Lookup(Flag):
     NONE = 0
@@ -43,14 +42,24 @@ class Lookup(Flag):
     SOURCE_PERIOD = auto()
 
 
+_CAMPAIGN_ATTRIBUTES = {
+    Lookup.CAMPAIGN: ("campaignName", "campaignType", "campaignSubType"),
+    Lookup.STRATEGY: ("campaignBiddingStrategyType", "portfolioResourceName", "strategy_id"),
+    Lookup.BUDGET: ("budget_id",),
+    Lookup.SOURCE_BUDGET: ("campaignName", "budget_id"),
+}
+
+
 def joined_rows(
     inputs: Inputs, config: RunConfig, needs: Lookup, periods: Mapping[str, Period]
 ) -> DataFrame:
     """The reported recommendations with the lookups in `needs`; other tables are not read."""
     rows = reported_advice(inputs["recommendations"], inputs["campaigns"], config)
+    attributes = (name for lookup in needs for name in _CAMPAIGN_ATTRIBUTES.get(lookup, ()))
+    campaigns = partial(current_campaigns, inputs["campaigns"], *attributes)
 
     if needs & (Lookup.CAMPAIGN | Lookup.STRATEGY | Lookup.BUDGET):
-        rows = rows.join(current_campaigns(inputs["campaigns"]), CAMPAIGN, "left")
+        rows = rows.join(campaigns(), CAMPAIGN, "left")
     if Lookup.RESULTS in needs:
         results = results_by_period(inputs["campaign_stats"], config, periods)
         rows = rows.join(results, CAMPAIGN, "left")
@@ -73,7 +82,7 @@ def joined_rows(
     if Lookup.SOURCE_PERIOD in needs:
         rows = _with_source_period(rows, inputs)
     if Lookup.SOURCE_BUDGET in needs:
-        rows = _with_source_budget(rows, inputs, config)
+        rows = _with_source_budget(rows, campaigns(), inputs, config)
     return rows
 
 
@@ -82,7 +91,9 @@ def _with_source_period(rows: DataFrame, inputs: Inputs) -> DataFrame:
     return lookup_join(rows, periods, [SOURCE_ID])
 
 
-def _with_source_budget(rows: DataFrame, inputs: Inputs, config: RunConfig) -> DataFrame:
+def _with_source_budget(
+    rows: DataFrame, campaigns: DataFrame, inputs: Inputs, config: RunConfig
+) -> DataFrame:
     """Add the budget that a move takes money from, and the names of the campaigns on it."""
     keys = [SOURCE_ID, "customer_id"]
     budgets = current_budgets(inputs["budgets"])
@@ -91,8 +102,6 @@ def _with_source_budget(rows: DataFrame, inputs: Inputs, config: RunConfig) -> D
     # Names are gathered only for budgets that recent advice takes money from.
     recent = inputs["recommendations"].where(config.recent.covers("ingest_date"))
     named_in_moves = unpack(recent.select(MOVE).dropna().distinct(), SOURCE_ID).toDF("budget_id")
-    drawing = lookup_join(
-        current_campaigns(inputs["campaigns"]), named_in_moves.distinct(), ["budget_id"], "left_semi"
-    )
+    drawing = lookup_join(campaigns, named_in_moves.distinct(), ["budget_id"], "left_semi")
     names = names_by_budget(drawing).withColumnRenamed("budget_id", SOURCE_ID)
     return lookup_join(lookup_join(rows, sources, keys), names, keys)

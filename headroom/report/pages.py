@@ -14,10 +14,9 @@ from headroom.operators.frames import named, over, project, summarize
 from headroom.operators.joins import lookup_join
 from headroom.operators.newest import first_per_key, top_per_key
 from headroom.plans.rates import current_rates, rates_into
-from headroom.plans.recommendations import BUDGET_TYPES, MOVE_TYPE, TARGET_TYPES
+from headroom.plans.recommendations import BUDGET_TYPES, MOVE_TYPE, SOURCE_ID, TARGET_TYPES
 from headroom.report import sections
 from headroom.report.build import build_sections
-from headroom.report.lookups import SOURCE_ID
 from headroom.sources.tables import InputFolder
 
 _EXTRA_VALUE = (

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame
 
 from headroom.config import RunConfig
-from headroom.functions.paths import exact_id
 from headroom.operators.frames import over, project
 from headroom.operators.newest import first_per_key
 from headroom.plans.campaigns import campaign_owners
-from headroom.plans.recommendations import NAME, current_advice, unpack
-
-
-def with_campaign_id(advice: DataFrame) -> DataFrame:
-    """Add the `campaign_id` that the text in `campaign` spells, dropping rows that spell none."""
-    return project(advice, "*", campaign_id=exact_id("campaign")).where("campaign_id IS NOT NULL")
+from headroom.plans.recommendations import NAME, current_advice, unpack, with_campaign_id
 
 
 def matched_advice(advice: DataFrame, campaigns: DataFrame) -> DataFrame:

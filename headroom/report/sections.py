@@ -8,8 +8,8 @@ from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio
 from headroom.functions.paths import campaign_link, link_id, recommendations_link
 from headroom.plans.campaigns import FLAGS
-from headroom.plans.recommendations import IMPACT_FIELDS, NAME, SIDES
-from headroom.report.lookups import SOURCE_ID, Lookup
+from headroom.plans.recommendations import IMPACT_FIELDS, NAME, SIDES, SOURCE_ID
+from headroom.report.lookups import Lookup
 
 Formulas = dict[str, str]
 

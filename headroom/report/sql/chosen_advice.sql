@@ -10,4 +10,5 @@ WITH pairs AS (
     JOIN recommendation_impacts USING (recommendationId, shard, recommendationDate)
     JOIN active_campaigns ON campaignId::VARCHAR = targetCampaignId
 )
-SELECT DISTINCT ON (recommendationId) * FROM pairs ORDER BY customerId, campaignId, recommendationType
+SELECT DISTINCT ON (recommendationId) * FROM pairs
+ORDER BY customerId, campaignId, recommendationType

@@ -1,3 +1,4 @@
 -- uses: chosen_advice
-SELECT recommendationId, recommendationNumber, customerId AS accountId, recommendationType, campaignId
+SELECT recommendationId, recommendationNumber, customerId AS accountId,
+    recommendationType, campaignId
 FROM chosen_advice

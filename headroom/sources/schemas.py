@@ -9,9 +9,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# Column names in order, each with its Spark SQL type.
+Columns = Mapping[str, str]
+
 
 class SchemaMismatch(ValueError):
-    """A landed table lacks a declared column, or holds it with another type."""
+    """Rows lack a declared column, or hold it with another type."""
+
+
+def ddl(columns: Columns) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def conform(rows: DataFrame, columns: Columns, owner: str) -> DataFrame:
+    """The `columns` of `rows`, after checking that all are there with their types."""
+    found = dict(rows.dtypes)
+    problems = [
+        f"{name} should be {kind} but is {found.get(name, 'missing')}"
+        for name, kind in columns.items()
+        if found.get(name) != kind
+    ]
+    if problems:
+        raise SchemaMismatch(f"{owner}: {'; '.join(problems)}")
+    return rows.select(*columns)
 
 
 @dataclass(frozen=True)
@@ -20,26 +40,14 @@ class Table:
 
     name: str
     day: str
-    columns: Mapping[str, str]
+    columns: Columns
 
     @property
     def entity(self) -> str:
         return next(iter(self.columns))
 
-    def ddl(self, without: tuple[str, ...] = ()) -> str:
-        return ", ".join(f"{n} {kind}" for n, kind in self.columns.items() if n not in without)
-
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of `rows`, after checking that all are there with their types."""
-        found = dict(rows.dtypes)
-        problems = [
-            f"{name} should be {kind} but is {found.get(name, 'missing')}"
-            for name, kind in self.columns.items()
-            if found.get(name) != kind
-        ]
-        if problems:
-            raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
-        return rows.select(*self.columns)
+        return conform(rows, self.columns, self.name)
 
 
 _SNAPSHOT = {"shard": "string", "ingest_date": "date"}

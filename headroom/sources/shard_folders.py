@@ -1,18 +1,35 @@
-"""Snapshot reports that land as JSON lines, in one folder per manager and load day::
+"""Reports that land as one folder of files per manager and load day::
 
-    <root>/<family>_<shard>/ingest_date=<yyyy-mm-dd>/*.json
+    <root>/<family>_<shard>/ingest_date=<yyyy-mm-dd>/<files>
 
-The files hold neither the shard nor the day. Several families may share a root.
+The files, JSON lines unless another format is named, hold neither the shard nor the day.
 """
 
 import uuid
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.operators.frames import project
+from headroom.operators.frames import project, stack
 from headroom.sources.files import Folder, escape_glob
-from headroom.sources.schemas import Table
-from headroom.sources.tables import no_rows
+from headroom.sources.schemas import BID_STRATEGIES, TABLES, Table, ddl
+from headroom.sources.tables import Inputs, no_rows
+
+# The family under which each report lands. Bid strategies land as two families: the accounts'
+# own, and an optional one of their managers whose column names start with "accessible_".
+FAMILIES = {
+    "ad_accounts": "Customer",
+    "campaigns": "Campaign",
+    "budgets": "Budget",
+    "budget_settings": "BudgetSettings",
+    "campaign_settings": "CampaignSettings",
+    "recommendations": "Recommendations",
+    "campaign_metrics": "CampaignMetrics",
+    "campaign_stats": "CampaignBasicStats",
+}
+OWN_STRATEGIES = "BiddingStrategies"
+MANAGER_STRATEGIES = "AccessibleBiddingStrategies"
 
 _IN_FOLDER_NAMES = ("shard", "ingest_date")
 
@@ -22,7 +39,12 @@ def _unescaped(text: str) -> str:
 
 
 def read_shard_folders(
-    spark: SparkSession, root: str, family: str, table: Table, optional: bool = False
+    spark: SparkSession,
+    root: str,
+    family: str,
+    table: Table,
+    optional: bool = False,
+    file_format: str = "json",
 ) -> DataFrame:
     """All shards of a family as one table, found by folder name.
 
@@ -32,12 +54,13 @@ def read_shard_folders(
     pattern = f"{escape_glob(family)}_*"
     if not Folder(spark, root).glob(pattern):
         if optional:
-            return no_rows(spark, table.ddl())
+            return no_rows(spark, table.columns)
         raise FileNotFoundError(f"no {family}_<shard> folder in {root}")
 
-    rows = spark.read.json(
+    rows = spark.read.load(
         f"{escape_glob(root)}/{pattern}/ingest_date=*",
-        schema=table.ddl(without=_IN_FOLDER_NAMES),
+        format=file_format,
+        schema=ddl({n: kind for n, kind in table.columns.items() if n not in _IN_FOLDER_NAMES}),
         mode="FAILFAST",
         recursiveFileLookup=True,
     )
@@ -52,12 +75,31 @@ def read_shard_folders(
     ).select(*table.columns)
 
 
-def write_shard_folders(rows: DataFrame, root: str, family: str) -> None:
+def read_landed_reports(spark: SparkSession, root: str, file_format: str = "json") -> Inputs:
+    """All nine reports from their shard folders, with the two strategy families stacked."""
+    read = partial(read_shard_folders, spark, root, file_format=file_format)
+
+    def strategies(family: str, from_manager: bool) -> DataFrame:
+        prefix = "accessible_" if from_manager else ""
+        landed = {
+            (prefix + name if name.startswith("bidding_") else name): kind
+            for name, kind in BID_STRATEGIES.columns.items()
+        }
+        rows = read(family, replace(BID_STRATEGIES, columns=landed), optional=from_manager)
+        plain = rows.toDF(*BID_STRATEGIES.columns).drop("from_manager_report")
+        return project(plain, "*", from_manager_report=str(from_manager))
+
+    both = stack([strategies(OWN_STRATEGIES, False), strategies(MANAGER_STRATEGIES, True)])
+    reports = {name: read(family, TABLES[name]) for name, family in FAMILIES.items()}
+    return {**reports, BID_STRATEGIES.name: BID_STRATEGIES.conform(both)}
+
+
+def write_shard_folders(rows: DataFrame, root: str, family: str, file_format: str = "json") -> None:
     """Land `rows` in one distributed write. A shard's day that is already there is an error."""
     landing = Folder(rows.sparkSession, root)
     staged = f"_staged/{uuid.uuid4().hex}"
     balanced = rows.hint("rebalance", *_IN_FOLDER_NAMES)
-    balanced.write.partitionBy(*_IN_FOLDER_NAMES).json(f"{root}/{staged}")
+    balanced.write.partitionBy(*_IN_FOLDER_NAMES).save(f"{root}/{staged}", file_format)
 
     for source in landing.glob(f"{staged}/shard=*"):
         target = f"{family}_{source.partition('=')[2]}"

@@ -3,10 +3,9 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from headroom.sources.files import Folder, escape_glob
-from headroom.sources.schemas import TABLES
+from headroom.sources.schemas import TABLES, Columns, ddl
 
 # Input tables by name. A plain dict of DataFrames from any source serves as well as a folder.
 Inputs = Mapping[str, DataFrame]
@@ -16,22 +15,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in StructType.fromDDL(ddl))
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a look into the files."""
-    return spark.read.schema(TABLES[name].ddl()).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(TABLES[name].columns)).parquet(table_path(data_dir, name))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as a stream: those that are there, then those that land later."""
-    reader = spark.readStream.schema(TABLES[name].ddl())
+    reader = spark.readStream.schema(ddl(TABLES[name].columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a table that is a single file only if its path is written as a pattern.
@@ -63,5 +62,5 @@ class InputFolder(Mapping[str, DataFrame]):
 
     def _open(self, name: str) -> DataFrame:
         if self._missing_ok and not Folder(self._spark, self._data_dir).exists(f"{name}.parquet"):
-            return no_rows(self._spark, TABLES[name].ddl())
+            return no_rows(self._spark, TABLES[name].columns)
         return read_table(self._spark, self._data_dir, name)

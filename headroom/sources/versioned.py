@@ -19,6 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.sources.files import Folder, escape_glob
+from headroom.sources.schemas import Columns, conform, ddl
 from headroom.sources.tables import no_rows
 
 # The folder name that Spark gives a partition whose value is empty text.
@@ -43,10 +44,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._pointers())
 
-    def create(self, ddl: str, partition_by: Sequence[str] = ()) -> "VersionedTable":
+    def create(self, columns: Columns, partition_by: Sequence[str] = ()) -> "VersionedTable":
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            layout = {"ddl": ddl, "partition_by": list(partition_by)}
+            layout = {"columns": dict(columns), "partition_by": list(partition_by)}
             self._point_to({**layout, "number": 0, "label": None, "versions": {}})
         return self
 
@@ -89,13 +90,14 @@ class VersionedTable:
 
     def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table, creating it if it is missing."""
-        ddl = rows.schema.toNullable().toDDL()
-        state = {**self.create(ddl)._state(), "ddl": ddl, "versions": {}}
+        columns = dict(rows.dtypes)
+        state = {**self.create(columns)._state(), "columns": columns, "versions": {}}
         self._write(state, rows, label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the partitions in which `rows` has rows, and keep all others."""
-        self._write(self._state(), rows, label)
+        state = self._state()
+        self._write(state, conform(rows, state["columns"], self.path), label)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced data and failed writes. Ask while no job is writing."""
@@ -117,17 +119,16 @@ class VersionedTable:
         self._folder.create_text(f"_current/{state['number']:010d}.json", json.dumps(state))
 
     def _read_folders(self, state: dict, folders: Sequence[str]) -> DataFrame:
-        empty = no_rows(self.spark, state["ddl"])
         if not folders:
-            return empty
-        reader = self.spark.read.schema(state["ddl"]).option("basePath", self.path)
+            return no_rows(self.spark, state["columns"])
+        reader = self.spark.read.schema(ddl(state["columns"])).option("basePath", self.path)
         rows = reader.parquet(*(escape_glob(f"{self.path}/{name}") for name in folders))
         return rows.selectExpr(
             *(
                 f"coalesce({name}, '') AS {name}"
                 if name in state["partition_by"] and kind == "string"
                 else f"`{name}`"
-                for name, kind in empty.dtypes
+                for name, kind in state["columns"].items()
             )
         )
 

@@ -19,6 +19,16 @@ from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
 from headroom.streaming.fold import Fold
 
+CURRENT_ADVICE = {
+    "campaign": "string",
+    "recommendation_type": "string",
+    "recommendation_id": "string",
+    "shard": "string",
+    "first_seen": "date",
+    "last_seen": "date",
+    "weekly_cost_increase": "double",
+}
+
 
 def _newest(seen: DataFrame) -> DataFrame:
     return merge_sightings(seen, ADVICE, ties=["recommendation_id", "shard"])
@@ -37,10 +47,7 @@ def start_current_advice(
 
     A day's snapshot lists nearly every key, so the table is not partitioned.
     """
-    table.create(
-        "campaign string, recommendation_type string, recommendation_id string, shard string, "
-        "first_seen date, last_seen date, weekly_cost_increase double"
-    )
+    table.create(CURRENT_ADVICE)
     reported = addressed(of_type(snapshots, *REPORTED_TYPES))
     arrivals = project(reported, *ADVICE, "shard", "ingest_date", IMPACT, recommendation_id=NAME)
     return Fold(table, _summarise, _newest).start(arrivals, every)
@@ -51,7 +58,7 @@ def read_current_advice(table: VersionedTable) -> DataFrame:
 
 
 def stream_current_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest advice per campaign and type with its extra cost, once the stream has caught up."""
+    """The newest advice per campaign and type and its extra cost, once the stream has caught up."""
     table = VersionedTable(spark, scratch_path(spark, "advice"))
     start_current_advice(stream_table(spark, data_dir, "recommendations"), table).awaitTermination()
     return read_current_advice(table)

@@ -26,7 +26,7 @@ def start_refresh(
     A batch rewrites only the shards' days that it touches. Parts of one delivery add up across
     batches, and an older delivery that lands late loses to the stored one.
     """
-    table.create(STATS_DELIVERIES.ddl(), partition_by=SHARD_DAY)
+    table.create(STATS_DELIVERIES.columns, partition_by=SHARD_DAY)
     return Fold(table, _newest_rows, _newest_rows).start(deliveries.where(HAS_KEYS), every)
 
 

@@ -12,13 +12,27 @@ from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
 from headroom.streaming.fold import Fold, with_week
 
+CAMPAIGN_DAYS = {
+    "shard": "string",
+    "campaign_id": "bigint",
+    "segments_date": "date",
+    "week": "date",
+    "stat_rows": "bigint",
+    "cost_micros": "double",
+    "impressions": "bigint",
+    "metric_rows": "bigint",
+    "budget_lost_share": "double",
+    "rank_lost_share": "double",
+}
+
 _KEYS = ["shard", "campaign_id", "segments_date"]
+_ADDITIVE = ["stat_rows", "cost_micros", "impressions", "metric_rows"]
 _SHARES = ["budget_lost_share", "rank_lost_share"]
 
 
 def _merge_sides(rows: DataFrame) -> DataFrame:
     """Results add up. Metrics rows of one key are copies, so any of them gives the shares."""
-    sums = {name: total(name) for name in ("stat_rows", "cost_micros", "impressions", "metric_rows")}
+    sums = {name: total(name) for name in _ADDITIVE}
     return with_week(summarize(rows, _KEYS, **sums, **{name: f"max({name})" for name in _SHARES}))
 
 
@@ -30,12 +44,7 @@ def start_pairing(
     The streams are stacked and grouped instead of joined. A side can so wait for the other for
     any time without its raw rows being held, and repeats multiply nothing.
     """
-    table.create(
-        "shard string, campaign_id bigint, segments_date date, week date, stat_rows bigint, "
-        "cost_micros double, impressions bigint, metric_rows bigint, budget_lost_share double, "
-        "rank_lost_share double",
-        partition_by=["week"],
-    )
+    table.create(CAMPAIGN_DAYS, partition_by=["week"])
     sides = [
         project(with_measures(stats), *_KEYS, "cost_micros", "impressions", stat_rows="1"),
         project(lost_shares(metrics), *_KEYS, *_SHARES, metric_rows="1"),

@@ -10,12 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headroom.cluster import materialize, scratch_path
 from headroom.jobs.rate_sync import RETENTION_DAYS
-from headroom.operators.frames import project, stack, summarize
+from headroom.operators.frames import project, summarize
 from headroom.plans.rates import parse_feed
 from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
 from headroom.streaming.fold import Fold, start_stream
 
+RATES = {
+    "target_currency": "string",
+    "rate_date": "date",
+    "base_currency": "string",
+    "rate": "double",
+    "response_id": "bigint",
+}
+PURGES = {"target_currency": "string", "purged_before": "date", "purged_by": "bigint"}
+
 _KEYS = ["target_currency", "rate_date", "base_currency"]
 
 
@@ -29,11 +38,12 @@ def _purges_of(quotes: DataFrame) -> DataFrame:
 
 
 def _surviving(quotes: DataFrame, purges: DataFrame) -> DataFrame:
-    rates = summarize(quotes, _KEYS, rate="max_by(rate, response_id)", response_id="max(response_id)")
+    last = {"rate": "max_by(rate, response_id)", "response_id": "max(response_id)"}
+    rates = summarize(quotes, _KEYS, **last)
     # One entry per day on which rates were fetched, so the calendar bounds the list.
-    listed = summarize(purges, ["target_currency"], purges="collect_list((purged_before, purged_by))")
-    purged = "exists(purges, purge -> purge.purged_by > response_id AND purge.purged_before > rate_date)"
-    return rates.join(listed, "target_currency").where(f"NOT {purged}").drop("purges")
+    listed = summarize(purges, ["target_currency"], log="collect_list((purged_before, purged_by))")
+    purged = "exists(log, it -> it.purged_by > response_id AND it.purged_before > rate_date)"
+    return rates.join(listed, "target_currency").where(f"NOT {purged}").drop("log")
 
 
 def start_rate_sync(
@@ -44,12 +54,8 @@ def start_rate_sync(
     Purges are remembered in a table beside the rates, so that a response which lands out of
     order cannot bring back a purged row.
     """
-    table.create(
-        "target_currency string, rate_date date, base_currency string, rate double, "
-        "response_id bigint"
-    )
-    purges = VersionedTable(table.spark, f"{table.path}/purges")
-    purges.create("target_currency string, purged_before date, purged_by bigint")
+    table.create(RATES)
+    purges = VersionedTable(table.spark, f"{table.path}/purges").create(PURGES)
 
     def settle(quotes: DataFrame) -> DataFrame:
         return _surviving(quotes, purges.read())

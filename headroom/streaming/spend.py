@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.cluster import materialize, scratch_path
+from headroom.cluster import scratch_path
 from headroom.functions.numbers import total, units
 from headroom.operators.frames import project, summarize
-from headroom.operators.joins import lookup_join
+from headroom.operators.joins import lookup_join, sized_lookup
 from headroom.plans.budgets import current_amounts
 from headroom.plans.campaigns import current_campaigns
 from headroom.plans.keys import BUDGET, CAMPAIGN
@@ -18,16 +18,33 @@ from headroom.streaming.fold import Fold, with_week
 # A budget may spend up to this multiple of its daily amount on a single day.
 OVERSPEND_FACTOR = 2
 
+DAILY_SPEND = {
+    "customer_id": "bigint",
+    "segments_date": "date",
+    "week": "date",
+    "row_count": "bigint",
+    "cost_micros": "double",
+    "conversions": "double",
+    "impressions": "bigint",
+    "late_rows": "bigint",
+}
+BUDGET_DAYS = {
+    "customer_id": "bigint",
+    "budget_id": "bigint",
+    "shard": "string",
+    "segments_date": "date",
+    "week": "date",
+    "amount_micros": "double",
+    "cost_micros": "double",
+    "alert": "boolean",
+}
+
 
 def start_daily_spend(
     stats: DataFrame, table: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's totals per day in `table`. No row is too late to count."""
-    table.create(
-        "customer_id bigint, segments_date date, week date, row_count bigint, cost_micros double, "
-        "conversions double, impressions bigint, late_rows bigint",
-        partition_by=["week"],
-    )
+    table.create(DAILY_SPEND, partition_by=["week"])
     keys = ["customer_id", "segments_date"]
     measures = ["cost_micros", "conversions", "impressions"]
     counts = {"row_count": "1", "late_rows": "if(datediff(ingest_date, segments_date) > 1, 1, 0)"}
@@ -66,12 +83,8 @@ def start_overspend_alerts(
     Shards stay apart, so that a second manager's copy of the same spend raises no alert. The
     alert changes together with the cost, and a refund can withdraw it.
     """
-    table.create(
-        "customer_id bigint, budget_id bigint, shard string, segments_date date, week date, "
-        "amount_micros double, cost_micros double, alert boolean",
-        partition_by=["week"],
-    )
-    limits = materialize(limits)
+    table.create(BUDGET_DAYS, partition_by=["week"])
+    fixed = sized_lookup(limits)
     shard_day = ["shard", "segments_date"]
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -85,8 +98,9 @@ def start_overspend_alerts(
         return project(with_week(totals), "*", alert=alert)
 
     def summarise(batch: DataFrame) -> DataFrame:
-        costs = summarize(batch, [*CAMPAIGN, *shard_day], cost_micros=total("cost_micros"))
-        return add_up(lookup_join(costs, limits, CAMPAIGN, "inner"))
+        if not fixed.is_broadcast:
+            batch = summarize(batch, [*CAMPAIGN, *shard_day], cost_micros=total("cost_micros"))
+        return add_up(lookup_join(batch, fixed.rows, CAMPAIGN, "inner"))
 
     arrivals = with_measures(stats).select(*CAMPAIGN, *shard_day, "cost_micros")
     return Fold(table, summarise, add_up).start(arrivals, every)
