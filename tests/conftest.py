@@ -56,7 +56,7 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in former.items():
+    for key, value in reversed(former.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -19,6 +19,7 @@ SHARDS = ("007", "10", "9", "a b%+")
 NAMES = ("Brand", "brand", " padded ", "", 'Ærø, "quoted"\n\\', "日本", "Ａ", "\U0001f600", None)
 UNREADABLE = ("", "n/a", "1,200", "< 10%", "NaN", "Infinity", "1.5d", "0x10", "1e", "--", ".", None)
 CURRENCIES = ("EUR", "USD", "JPY", "GBP", "eur", "XTS")
+STATUSES = ("OPTED_IN", "OPTED_OUT")
 AUTOMATIONS = ("TEXT_ASSET_AUTOMATION", "FINAL_URL_EXPANSION_TEXT_ASSET_AUTOMATION", "OTHER")
 
 
@@ -53,7 +54,7 @@ class _Maker(random.Random):
     def path(self, kind: str, number: int) -> str | None:
         if self.random() < 0.85:
             return f"customers/1/{kind}/{number}"
-        return self.pick(None, "", "a/b/c", "a/b/c/", "a/b/c/x", f"a/b/c/0{number}", f"///{number}/e")
+        return self.pick(None, "", "a/b/c", "a/b/c/", "///x", f"///0{number}", f"///{number}/e")
 
     def json(self, value) -> str | None:
         text = json.dumps(value, indent=self.pick(None, 1))
@@ -126,7 +127,7 @@ class _Maker(random.Random):
 
     def campaign_settings(self) -> dict:
         listed = [
-            {"assetAutomationType": kind, "assetAutomationStatus": self.pick("OPTED_IN", "OPTED_OUT")}
+            {"assetAutomationType": kind, "assetAutomationStatus": self.choice(STATUSES)}
             for kind in self.sample(AUTOMATIONS, self.randint(1, 3))
         ]
         switch = self.pick("true", "TRUE", "False", "yes", "1", " true", "", None)
@@ -138,8 +139,8 @@ class _Maker(random.Random):
 
     def recommendations(self) -> dict:
         serial = self.randint(1, 150)
-        hidden = (f"4100-1234567890-{serial**3}", f"1234567890x{serial}", f"ÿ{serial**9}")[serial % 3]
-        token = base64.urlsafe_b64encode(hidden.encode()).decode()
+        hidden = (f"4100-1234567890-{serial**3}", f"1234567890x{serial}", f"ÿ{serial**9}")
+        token = base64.urlsafe_b64encode(hidden[serial % 3].encode()).decode()
         token = (token, token.rstrip("="), f"{token[:5]} ~{token[5:]}", token[:13])[serial % 4]
         prefix = "" if serial % 25 == 0 else "customers/123-456-7890/recommendations/"
 

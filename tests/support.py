@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
@@ -57,6 +58,52 @@ def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def result_row(days_ago: int, cost: float | None = 1, **columns) -> dict:
+    """A row of results, with its cost in currency units."""
+    in_micros = None if cost is None else f"{cost * 1e6:.0f}"
+    return {"segments_date": ago(days_ago), "metrics_cost_micros": in_micros} | columns
+
+
+def campaign_row(campaign: int, budget: int | None = None, strategy: int | None = None, **columns):
+    return {
+        "campaign_id": campaign,
+        "campaign_campaign_budget": budget and f"customers/1/campaignBudgets/{budget}",
+        "campaign_bidding_strategy": strategy and f"customers/1/biddingStrategies/{strategy}",
+    } | columns
+
+
+def budget_row(budget: int, amount: float, **columns) -> dict:
+    in_micros = f"{amount * 1e6:.0f}"
+    return {"campaign_budget_id": budget, "campaign_budget_amount_micros": in_micros} | columns
+
+
+def advice_row(name: str, campaign, kind="CAMPAIGN_BUDGET", days_ago=1, impact=None, **payloads):
+    """A recommendation. Payloads are named without the prefix and suffix of their columns."""
+    return {
+        "recommendation_resource_name": name,
+        "recommendation_type": kind,
+        "recommendation_campaign": f"customers/1/campaigns/{campaign}",
+        "recommendation_impact": impact and json.dumps(impact),
+        "ingest_date": ago(days_ago),
+    } | {f"recommendation_{key}_recommendation": json.dumps(held) for key, held in payloads.items()}
+
+
+def rate_row(days_ago: int, currency: str, rate: float, into: str = "EUR") -> dict:
+    return dict(zip(TABLES["fx_rates"].columns, (ago(days_ago), currency, into, rate)))
+
+
+def response_row(response_id: int, *quotes: tuple[int, str, float], **columns) -> dict:
+    """A successful rate response with an entry per (days ago, currency, rate)."""
+    entries = [{"date": str(ago(age)), "quote": quote, "rate": rate} for age, quote, rate in quotes]
+    return {
+        "response_id": response_id,
+        "fetched_at": datetime.combine(ago(0), datetime.min.time()),
+        "requested_base": "EUR",
+        "http_status": 200,
+        "body": json.dumps(entries),
+    } | columns
+
+
 def rows_of(result: DataFrame) -> Rows:
     return result.toArrow().to_pylist()
 
@@ -82,6 +129,10 @@ def _sort_key(row: tuple) -> list:
     return [exact, [float(f"{v:.6g}") for v in row if isinstance(v, float)]]
 
 
+def _naive(value):
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)
@@ -97,9 +148,7 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert sorted(columns) == sorted(expected[0])
 
     def in_order(rows: Rows) -> list[tuple]:
-        cells = ((row[name] for name in columns) for row in rows)
-        naive = (tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in c) for c in cells)
-        return sorted(naive, key=_sort_key)
+        return sorted((tuple(_naive(row[name]) for name in columns) for row in rows), key=_sort_key)
 
     for got, wanted in zip(in_order(actual), in_order(expected)):
         differing = {n: (a, b) for n, a, b in zip(columns, got, wanted) if not _same(a, b)}
