@@ -24,9 +24,14 @@ def _campaign_results(inputs: Inputs, config: RunConfig) -> DataFrame:
     return campaigns.join(results, CAMPAIGN, "left")
 
 
+def _reported(inputs: Inputs, config: RunConfig) -> DataFrame:
+    campaigns = current_campaigns(inputs["campaigns"], "budget_id")
+    return reported_advice(inputs["recommendations"], campaigns, config)
+
+
 def budget_pools(inputs: Inputs, config: RunConfig) -> DataFrame:
     """Per budget with campaigns: their recent results, and the largest budget advised for any."""
-    advice = reported_advice(inputs["recommendations"], inputs["campaigns"], config)
+    advice = _reported(inputs, config)
     proposals = summarize(
         of_type(advice, *BUDGET_TYPES, MOVE_TYPE),
         CAMPAIGN,
@@ -67,7 +72,7 @@ def move_efficiency(inputs: Inputs, config: RunConfig) -> DataFrame:
         }
         return summarize(campaigns, keys, **figures)
 
-    advice = reported_advice(inputs["recommendations"], inputs["campaigns"], config)
+    advice = _reported(inputs, config)
     moves = project(of_type(advice, MOVE_TYPE), NAME, *CAMPAIGN, budget_id=SOURCE_ID)
     receiving = moves.join(efficiency(CAMPAIGN, "destination"), CAMPAIGN, "left")
     return lookup_join(receiving, efficiency(BUDGET, "source"), BUDGET).selectExpr(

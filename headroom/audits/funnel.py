@@ -7,6 +7,7 @@ from headroom.config import EXAMPLE_RUN, RunConfig
 from headroom.functions.numbers import total
 from headroom.functions.paths import id_segment
 from headroom.operators.frames import project, stack, summarize
+from headroom.plans.campaigns import current_campaigns
 from headroom.plans.recommendations import ADVICE, NAME, current_advice
 from headroom.report.rows import matched_advice, once_per_name
 from headroom.sources.tables import read_table
@@ -19,7 +20,7 @@ def funnel(snapshots: DataFrame, campaigns: DataFrame, config: RunConfig) -> Dat
     is_recent = config.recent.covers("ingest_date")
     names_campaign = f"{id_segment('recommendation_campaign')} IS NOT NULL"
     current = materialize(current_advice(snapshots, config.recent).select(*ADVICE, NAME))
-    matched = matched_advice(current, campaigns)
+    matched = matched_advice(current, current_campaigns(campaigns))
     kind = "recommendation_type"
     marks = stack(
         [

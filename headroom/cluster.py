@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -14,17 +14,23 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 9
 
-
-def build_session(app_name: str = "headroom") -> SparkSession:
-    """A session for the command line. Master, memory and partition counts come from the cluster."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Hot join keys are split, and hot output partitions spread, by adaptive execution.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The report alone generates more classes than the default cache of 100 holds, and its long
+    # form of plan text would be rendered anew after each of its stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for this library. Master, memory and partition counts come from the cluster."""
+    chosen = {**SESSION_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("headroom").config(map=chosen).getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -37,7 +37,10 @@ def newest_snapshot(
     Entities rarely change between days, so a hash aggregate removes most rows before anything
     is sorted. It compares all columns: select the ones that are needed first.
     """
-    return first_per_key(last_sightings(snapshots, day), keys, f"{day} DESC, {ties}")
+    # Joins would each add some of these filters. With all of them in place, several uses of one
+    # table have the same plan and share a scan.
+    keyed = snapshots.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return first_per_key(last_sightings(keyed, day), keys, f"{day} DESC, {ties}")
 
 
 def sightings(snapshots: DataFrame, day: str = "ingest_date") -> DataFrame:

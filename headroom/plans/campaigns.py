@@ -30,25 +30,30 @@ FLAGS = ["campaignIsAiMax", *_AUTOMATIONS]
 
 
 def current_campaigns(snapshots: DataFrame, *attributes: str) -> DataFrame:
-    """One row per account and campaign with the named attributes, or with all of them."""
-    sources = _COPIED | _PATHS
-    wanted = {name: sources[name] for name in attributes or sources}
-    read = snapshots.select(*CAMPAIGN, "shard", "ingest_date", *dict.fromkeys(wanted.values()))
+    """One row per account and campaign, with the named attributes of its newest snapshot."""
+    if not attributes:
+        return snapshots.select(*CAMPAIGN).distinct()
+    sources = {name: (_COPIED | _PATHS)[name] for name in attributes}
+    read = snapshots.select(*CAMPAIGN, "shard", "ingest_date", *dict.fromkeys(sources.values()))
     return project(
         newest_snapshot(read, CAMPAIGN),
         *CAMPAIGN,
-        **{n: resource_id(source) if n in _PATHS else source for n, source in wanted.items()},
+        **{n: resource_id(source) if n in _PATHS else source for n, source in sources.items()},
     )
 
 
-def campaign_owners(snapshots: DataFrame) -> DataFrame:
-    """Per campaign id, the smallest account that lists it and the number of accounts that do."""
+def first_listings(campaigns: DataFrame) -> DataFrame:
+    """Per campaign id, its row under the smallest account, and the `account_count` listing it.
+
+    Recommendations are matched by campaign id alone, and an id can occur in several accounts.
+    """
+    listing = ", ".join(name for name in campaigns.columns if name != "campaign_id")
     return summarize(
-        snapshots.select(*CAMPAIGN).distinct(),
+        campaigns,
         ["campaign_id"],
-        customer_id="min(customer_id)",
+        first=f"min_by(struct({listing}), customer_id)",
         account_count="count(*)",
-    )
+    ).select("campaign_id", "first.*", "account_count")
 
 
 def automation_flags(settings: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ def automation_flags(settings: DataFrame) -> DataFrame:
 
 def campaigns_with_flags(snapshots: DataFrame, settings: DataFrame) -> DataFrame:
     """The current campaigns with their flags, which are false wherever they are unknown."""
-    flagged = lookup_join(current_campaigns(snapshots), automation_flags(settings), ["campaign_id"])
+    campaigns = current_campaigns(snapshots, *_COPIED, *_PATHS)
+    flagged = lookup_join(campaigns, automation_flags(settings), ["campaign_id"])
     return flagged.fillna(False, FLAGS).select(
         "customer_id",
         "campaign_id",

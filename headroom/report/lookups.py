@@ -8,7 +8,6 @@ and goes through `lookup_join`.
 
 from collections.abc import Mapping
 from enum import Flag, auto
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -54,12 +53,10 @@ def joined_rows(
     inputs: Inputs, config: RunConfig, needs: Lookup, periods: Mapping[str, Period]
 ) -> DataFrame:
     """The reported recommendations with the lookups in `needs`; other tables are not read."""
-    rows = reported_advice(inputs["recommendations"], inputs["campaigns"], config)
     attributes = (name for lookup in needs for name in _CAMPAIGN_ATTRIBUTES.get(lookup, ()))
-    campaigns = partial(current_campaigns, inputs["campaigns"], *attributes)
+    campaigns = current_campaigns(inputs["campaigns"], *attributes)
+    rows = reported_advice(inputs["recommendations"], campaigns, config)
 
-    if needs & (Lookup.CAMPAIGN | Lookup.STRATEGY | Lookup.BUDGET):
-        rows = rows.join(campaigns(), CAMPAIGN, "left")
     if Lookup.RESULTS in needs:
         results = results_by_period(inputs["campaign_stats"], config, periods)
         rows = rows.join(results, CAMPAIGN, "left")
@@ -82,7 +79,7 @@ def joined_rows(
     if Lookup.SOURCE_PERIOD in needs:
         rows = _with_source_period(rows, inputs)
     if Lookup.SOURCE_BUDGET in needs:
-        rows = _with_source_budget(rows, campaigns(), inputs, config)
+        rows = _with_source_budget(rows, campaigns, inputs, config)
     return rows
 
 

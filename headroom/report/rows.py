@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from headroom.config import RunConfig
 from headroom.operators.frames import over, project
 from headroom.operators.newest import first_per_key
-from headroom.plans.campaigns import campaign_owners
+from headroom.plans.campaigns import first_listings
 from headroom.plans.recommendations import NAME, current_advice, unpack, with_campaign_id
 
 
 def matched_advice(advice: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The current `advice` for known campaigns, each under the smallest account listing it."""
-    return with_campaign_id(advice).join(campaign_owners(campaigns), "campaign_id")
+    """The `advice` that names one of the current `campaigns`, with that campaign's columns."""
+    return with_campaign_id(advice).join(first_listings(campaigns), "campaign_id")
 
 
 def once_per_name(matched: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def once_per_name(matched: DataFrame) -> DataFrame:
 
 
 def reported_advice(snapshots: DataFrame, campaigns: DataFrame, config: RunConfig) -> DataFrame:
-    """One row per reported recommendation, with its figures and its `recommendationNumber`.
+    """One row per reported recommendation, with its figures, campaign and `recommendationNumber`.
 
     Within a campaign, advice that proposes a budget comes first, then newer advice. A
     recommendation uses up one number for each account that lists its campaign, and is shown
