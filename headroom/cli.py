@@ -59,7 +59,7 @@ def _list(args: argparse.Namespace) -> bool:
 def _query(args: argparse.Namespace) -> bool:
     """Run a named query, and show its first rows or write all of them."""
     query = QUERIES[args.name]
-    options = {"config": _config(args)} if "config" in inspect.signature(query).parameters else {}
+    options = {"config": args.config} if "config" in inspect.signature(query).parameters else {}
     result = query(build_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -80,7 +80,7 @@ def _load(args: argparse.Namespace) -> bool:
     """Load the last 31 days of every report into the store, or load them again."""
     spark = build_session()
     landed = _inputs(spark, args) if args.shard_folders else landed_reports(spark, args.data)
-    load_reports(spark, landed, args.store, _config(args).backfill_window, args.run_id)
+    load_reports(spark, landed, args.store, args.config.backfill_window, args.run_id)
     held = inventory(stored_reports(spark, args.store))
     held.groupBy("report").sum("row_count").toDF("report", "rows").orderBy("report").show()
     return True
@@ -91,7 +91,7 @@ def _sync_rates(args: argparse.Namespace) -> bool:
     spark = build_session()
     inputs = _inputs(spark, args)
     table = rate_table(spark, f"{args.store}/fx_rates").seed(inputs["fx_rates"])
-    return sync_rates(table, inputs["fx_feed"], _config(args), args.run_id)
+    return sync_rates(table, inputs["fx_feed"], args.config)
 
 
 def _daily(args: argparse.Namespace) -> bool:
@@ -100,7 +100,7 @@ def _daily(args: argparse.Namespace) -> bool:
     inputs = _inputs(spark, args)
     if args.stored_reports:
         inputs = ChainMap(stored_reports(spark, args.store), inputs)
-    return run_day(spark, inputs, args.store, _config(args), dict(args.instance), args.run_id)
+    return run_day(spark, inputs, args.store, args.config, dict(args.instance), args.run_id)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -117,7 +117,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job = argparse.ArgumentParser(add_help=False, parents=[landed])
     job.add_argument("--store", required=True, help="folder of the tables that jobs maintain")
-    job.add_argument("--run-id", help="a run started again with its id skips finished stages")
+
+    staged = argparse.ArgumentParser(add_help=False, parents=[job])
+    staged.add_argument("--run-id", help="a run started again with its id skips finished stages")
 
     parser = argparse.ArgumentParser(prog="headroom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -129,9 +131,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("check", _check, landed)
-    command("load", _load, job)
+    command("load", _load, staged)
     command("sync-rates", _sync_rates, job)
-    daily = command("daily", _daily, job)
+    daily = command("daily", _daily, staged)
     daily.add_argument("--stored-reports", action="store_true", help="read what `load` stored")
     daily.add_argument(
         "--instance", type=instance, action="append", default=[], metavar="NAME=START:END"
@@ -144,5 +146,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "currency" in args:
+        try:
+            args.config = _config(args)
+        except ValueError as error:
+            parser.error(str(error))
     return 0 if args.action(args) else NOT_READY

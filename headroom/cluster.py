@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     # Hot join keys are split, and hot output partitions spread, by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams checkpoint a summary per batch, which Spark then clears away once it is done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The report alone generates more classes than the default cache of 100 holds, and its long
     # form of plan text would be rendered anew after each of its stages.
     "spark.sql.codegen.cache.maxEntries": "2000",

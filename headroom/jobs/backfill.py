@@ -28,13 +28,14 @@ def load_reports(
     doubles nothing, and with the same `run_id` it skips the reports that are already loaded.
     """
     checked = {report.name: report.conform(landed[report.name]) for report in REPORTS}
+    label = run_id and f"load {run_id}"
 
     def load(report: Table) -> None:
         table = VersionedTable(spark, f"{store}/{report.name}")
         shard_day = [report.day, "shard"]
-        if not table.create(report.columns, shard_day).written_by(run_id):
+        if not table.create(report.columns, shard_day).written_by(label):
             rows = checked[report.name].where(period.covers(report.day))
-            replace_shard_days(table, rows, rows.select(*shard_day).distinct(), run_id)
+            replace_shard_days(table, rows, rows.select(*shard_day).distinct(), label)
 
     concurrently(spark, load, REPORTS)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from headroom.cluster import save_step
+from headroom.cluster import materialize, save_step
 from headroom.operators.frames import project, stack, summarize
 from headroom.operators.joins import lookup_join
 
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = save_step(_proper_edges(edges.toDF("one", "other"), "one", "other"))
     steps = []
     while not edges.isEmpty():
-        leaders = save_step(_leaders(edges, seed=len(steps)))
+        leaders = materialize(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
         for end in ("a", "b"):
             edges = lookup_join(edges, leaders.toDF(end, f"leader_{end}"), [end], "inner")

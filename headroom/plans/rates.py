@@ -24,7 +24,7 @@ def parse_feed(responses: DataFrame) -> DataFrame:
     entries = responses.where("http_status = 200").selectExpr(
         "*", f"posexplode({json_objects('body', _ENTRY)}) AS (position, entry)"
     )
-    complete = project(
+    fields = project(
         entries,
         "response_id",
         "fetched_at",
@@ -33,13 +33,13 @@ def parse_feed(responses: DataFrame) -> DataFrame:
         rate_date=f"CASE WHEN entry.date RLIKE '{_DAY}' THEN try_cast(entry.date AS DATE) END",
         quote="if(schema_of_variant(entry.quote) = 'STRING', CAST(entry.quote AS STRING), NULL)",
         quoted_rate=number("entry.rate"),
-    ).where("rate_date IS NOT NULL AND quote != '' AND quoted_rate IS NOT NULL")
-    # Each entry brings its day's own-currency row along, so bodies are parsed only once.
-    candidates = complete.selectExpr(
-        "*",
-        f"stack(2, quote, quoted_rate, position, target_currency, 1D, {_AFTER_ALL_ENTRIES}) "
-        "AS (base_currency, rate, precedence)",
     )
+    # A complete entry brings its day's own-currency row along, so bodies are parsed only once.
+    is_complete = "rate_date IS NOT NULL AND quote != '' AND quoted_rate IS NOT NULL"
+    both = f"""array(
+        (quote AS base_currency, quoted_rate AS rate, position AS precedence),
+        (target_currency AS base_currency, 1D AS rate, {_AFTER_ALL_ENTRIES} AS precedence))"""
+    candidates = fields.selectExpr("*", f"inline(if({is_complete}, {both}, NULL))")
     keys = ["response_id", "fetched_at", "rate_date", "base_currency", "target_currency"]
     return summarize(candidates, keys, rate="max_by(rate, precedence)")
 

@@ -22,16 +22,23 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or ()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match `pattern`; none if the folder is missing."""
-        found = self._files.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
-        paths = (status.getPath().toString() for status in found or ())
+        paths = (status.getPath().toString() for status in self._matches(pattern))
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def last(self, pattern: str) -> str | None:
+        """The file name of the last match of `pattern`, without fetching all the others."""
+        found = self._matches(pattern)
+        return found[-1].getPath().getName() if found else None
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename without ever replacing what is there."""
         if self.exists(new_name):

@@ -42,7 +42,7 @@ class VersionedTable:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return bool(self._pointers())
+        return self._pointer() is not None
 
     def create(self, columns: Columns, partition_by: Sequence[str] = ()) -> "VersionedTable":
         """Create the table without rows, unless it exists."""
@@ -57,15 +57,15 @@ class VersionedTable:
 
     @property
     def is_new(self) -> bool:
-        """Whether nothing has been written since the table was created."""
-        return self._state()["number"] == 0
+        """Whether the table has no folder of data yet."""
+        return not self._state()["versions"]
 
     def written_by(self, label: str | None) -> bool:
         """Whether the last change carried `label`: how a restarted job knows finished work."""
         return label is not None and self.exists() and self._state()["label"] == label
 
     def seed(self, rows: DataFrame) -> "VersionedTable":
-        """Start a new table as a copy of `rows`; a table that has been written stays as it is."""
+        """Start a new table as a copy of `rows`; any other table stays as it is."""
         if self.is_new:
             self.replace_partitions(rows)
         return self
@@ -106,14 +106,14 @@ class VersionedTable:
         pattern = "/".join(f"{name}=*" for name in ("version", *state["partition_by"]))
         return [f"{self.path}/{name}" for name in self._folder.glob(pattern) if name not in used]
 
-    def _pointers(self) -> list[str]:
-        return self._folder.glob("_current/*.json")
+    def _pointer(self) -> str | None:
+        return self._folder.last("_current/*.json")
 
     def _state(self) -> dict:
-        pointers = self._pointers()
-        if not pointers:
+        pointer = self._pointer()
+        if not pointer:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return json.loads(self._folder.read_text(pointers[-1]))
+        return json.loads(self._folder.read_text(f"_current/{pointer}"))
 
     def _point_to(self, state: dict) -> None:
         self._folder.create_text(f"_current/{state['number']:010d}.json", json.dumps(state))

@@ -45,3 +45,9 @@ def test_a_query_is_written_but_never_over_an_existing_folder(spark, run, tmp_pa
     assert values(spark.read.parquet(str(tmp_path / "out")), "costCustomRange") == [(5,)]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         run(*query)
+
+
+def test_a_bad_setting_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit):
+        run("check", "--currency", "euro")
+    assert "reference currency" in capsys.readouterr().err

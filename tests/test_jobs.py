@@ -203,6 +203,18 @@ def test_the_next_day_builds_on_the_stored_results(spark, store, small_inputs):
     assert values(report_table(spark, store).read(), "campaign30DaysCost") == [(112,)]
 
 
+def test_a_run_that_came_too_early_does_not_hide_what_lands_later(spark, store, small_inputs):
+    assert not daily.run_day(spark, inputs_of(spark), store, EXAMPLE_RUN)
+    assert daily.run_day(spark, small_inputs, store, EXAMPLE_RUN)
+    assert values(report_table(spark, store).read(), "campaign30DaysCost") == [(12,)]
+
+
+def test_a_load_and_a_daily_run_may_share_a_run_id(spark, store, small_inputs):
+    load_reports(spark, small_inputs, store, EXAMPLE_RUN.backfill_window, run_id="thursday")
+    daily.run_day(spark, small_inputs, store, EXAMPLE_RUN, run_id="thursday")
+    assert values(report_table(spark, store).read(), "campaign30DaysCost") == [(12,)]
+
+
 @pytest.fixture(scope="module")
 def updated_dir(odd_dir, tmp_path_factory) -> str:
     """The odd tables as DuckDB has them after the day's sync and reload."""
@@ -231,9 +243,9 @@ def test_a_run_stopped_at_every_change_ends_like_an_unbroken_one(
     inputs, changes = InputFolder(spark, odd_dir), 8
     for _ in range(changes):
         with pytest.raises(InterruptedError):
-            daily.run_day(spark, inputs, store, EXAMPLE_RUN)
+            daily.run_day(spark, inputs, store, EXAMPLE_RUN, run_id="thursday")
     for _ in range(2):
-        assert daily.run_day(spark, inputs, store, EXAMPLE_RUN)
+        assert daily.run_day(spark, inputs, store, EXAMPLE_RUN, run_id="thursday")
     assert len(attempts) == 2 * changes
 
     report = report_table(spark, store).read()

@@ -54,6 +54,12 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert values(table.read()) == [("a", 2)]
 
 
+def test_the_newest_of_many_changes_is_current(spark, table):
+    for amount in range(12):
+        table.replace_all(spark.range(1).selectExpr("'a' AS shard", f"{amount} AS amount"))
+    assert values(table.read()) == [("a", 11)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace_all(spark.createDataFrame([("a", 1)], SCHEMA), "first")
     failing = spark.range(9).selectExpr("'a' shard", "if(id = 7, raise_error('stop'), 2) amount")
