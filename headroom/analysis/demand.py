@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.functions.literals import literal
 from headroom.operators.frames import project, summarize
 from headroom.operators.runs import with_run_start
-from headroom.operators.spans import join_spans, state_spans
+from headroom.operators.spans import SPAN_DAYS, join_spans, state_spans
 from headroom.plans.metrics import LIMITED_SHARE, lost_shares
 from headroom.plans.results import campaign_days
 from headroom.sources.tables import read_table
@@ -30,13 +30,12 @@ def limited_streaks(metrics: DataFrame) -> DataFrame:
     """Runs of consecutive limited days. A missing day or an unreadable share ends a run."""
     is_limited = f"budget_lost_share >= {literal(LIMITED_SHARE)}"
     limited = _spans_of(metrics, "budget_lost_share", is_limited)
-    length = "(datediff(last_day, first_day) + 1)"
     streaks = summarize(
         with_run_start(limited, ["campaign_id"]),
         ["campaign_id", "run_start"],
         last_day="max(last_day)",
-        day_count=f"sum({length})",
-        mean_lost_share=f"sum(value * {length}) / sum({length})",
+        day_count=f"sum({SPAN_DAYS})",
+        mean_lost_share=f"sum(value * {SPAN_DAYS}) / sum({SPAN_DAYS})",
         peak_lost_share="max(value)",
     )
     long_enough = streaks.where(f"day_count >= {MIN_STREAK_DAYS}")

@@ -7,6 +7,7 @@ from headroom.config import EXAMPLE_RUN, RunConfig
 from headroom.functions.literals import literal
 from headroom.operators.frames import project, stack, summarize
 from headroom.operators.runs import missing_ranges
+from headroom.operators.spans import SPAN_DAYS
 from headroom.sources.schemas import REPORTS, Table
 from headroom.sources.tables import InputFolder, Inputs
 
@@ -29,7 +30,7 @@ def load_gaps(inputs: Inputs, config: RunConfig) -> DataFrame:
     expected = project(loads.select("shard").distinct(), "shard", report=f"explode(array({names}))")
     spans = summarize(due, ["report"], first_day="min(day)", last_day=literal(config.yesterday))
     gaps = missing_ranges(due, expected.join(spans, "report"), ["report", "shard"], "day")
-    return project(gaps, "*", day_count="datediff(last_day, first_day) + 1L")
+    return project(gaps, "*", day_count=SPAN_DAYS)
 
 
 def load_gap_audit(

@@ -70,9 +70,8 @@ def _query(args: argparse.Namespace) -> bool:
 
 def _check(args: argparse.Namespace) -> bool:
     """Show the state of every input, and fail if the report may not run."""
-    spark = build_session()
-    inputs = _inputs(spark, args)
-    input_states(spark, inputs).orderBy("input_name").show()
+    inputs = _inputs(build_session(), args)
+    input_states(inputs).orderBy("input_name").show()
     return is_ready(inputs)
 
 

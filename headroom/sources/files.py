@@ -14,7 +14,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.path).getFileSystem(settings)
@@ -28,6 +28,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._at(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match `pattern`; none if the folder is missing."""
         paths = (status.getPath().toString() for status in self._matches(pattern))

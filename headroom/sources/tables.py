@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.sources.files import Folder, escape_glob
+from headroom.sources.files import Folder
 from headroom.sources.schemas import TABLES, Columns, ddl
 
 # Input tables by name. A plain dict of DataFrames from any source serves as well as a folder.
@@ -33,8 +33,10 @@ def stream_table(
     reader = spark.readStream.schema(ddl(TABLES[name].columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream accepts a table that is a single file only if its path is written as a pattern.
-    return reader.parquet(table_path(escape_glob(str(data_dir)), f"{{{name}}}"))
+    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+        # A stream accepts a single file only if its path is written as a pattern.
+        name = f"{{{name}}}"
+    return reader.parquet(table_path(data_dir, name))
 
 
 class InputFolder(Mapping[str, DataFrame]):

@@ -38,7 +38,7 @@ class VersionedTable:
         if not path:
             raise ValueError("a target table is needed")
         self.spark = spark
-        self._folder = Folder(spark, str(path))
+        self._folder = Folder(spark, path)
         self.path = self._folder.path
 
     def exists(self) -> bool:
@@ -66,7 +66,7 @@ class VersionedTable:
 
     def seed(self, rows: DataFrame) -> "VersionedTable":
         """Start a new table as a copy of `rows`; any other table stays as it is."""
-        if self.is_new:
+        if self.is_new and not rows.isEmpty():
             self.replace_partitions(rows)
         return self
 

@@ -7,6 +7,8 @@ import pytest
 from headroom.catalog import QUERIES
 from headroom.crosscheck import duckdb_sql
 from headroom.operators.joins import lookup_join
+from headroom.sources.schemas import TABLES
+from headroom.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
 
 # With these limits Spark treats a few thousand rows as it would billions.
@@ -82,3 +84,25 @@ def test_a_section_reads_only_its_own_tables_and_parses_each_payload_once(plan_o
 
 def test_a_managers_top_ten_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit \[mccId.*, 10, Partial", plan_of("top_opportunities"))
+
+
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """The odd tables, with two of them stored in a folder per day as large tables would be."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    for name, table in TABLES.items():
+        by_day = [table.day] if name in ("campaign_stats", "recommendations") else []
+        writer = read_table(spark, odd_dir, name).write.partitionBy(*by_day)
+        writer.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["opportunity_report", "stats_refresh_load", "stream_daily_spend"])
+def test_inputs_may_be_partitioned_by_day(spark, odd_dir, partitioned_dir, name):
+    result = QUERIES[name](spark, partitioned_dir)
+    assert_same_rows(rows_of(result), run_sql(odd_dir, duckdb_sql(name)))
+
+
+def test_old_days_of_a_partitioned_input_are_not_opened(spark, partitioned_dir):
+    plan = executed_plan(QUERIES["current_recommendations"](spark, partitioned_dir))
+    assert re.search(r"PartitionFilters: \[[^]]*ingest_date#\d+ >= 2025-05-27", plan)

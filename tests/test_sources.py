@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from headroom.cluster import scratch_path, shared_folder
+from headroom.cluster import materialize, scratch_path, shared_folder
 from headroom.plans.rates import parse_feed
 from headroom.sources import shard_folders
 from headroom.sources.rate_files import read_rate_files
@@ -169,6 +169,8 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, settings,
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": str(tmp_path)})
     assert Path(scratch_path(spark, "rates")).parent == tmp_path
+    kept = materialize(spark.range(3))
+    assert list(tmp_path.glob("*/rdd-*/part-*")) and kept.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
