@@ -9,7 +9,7 @@ number per manager, and no step needs a manager's budgets in one place.
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, REFRESH_DAYS, Period, RunConfig
+from headroom.config import EXAMPLE_RUN, RECENT_DAYS, Period, RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
 from headroom.models.curves import LOG_MOMENTS, with_logs
@@ -48,11 +48,11 @@ def campaign_curves(stats: DataFrame, config: RunConfig) -> DataFrame:
     """Per campaign that spent in the last 30 full days: its mean day, and its `elasticity`."""
     history = Period(config.horizon.first, config.yesterday)
     days = with_logs(single_manager_days(stats.where(history.covers("segments_date"))))
-    is_recent = config.refresh_window.covers("segments_date")
+    is_recent = Period(config.recent.first, config.yesterday).covers("segments_date")
     levels = {
-        "spend": f"{units(total('cost_micros', is_recent))} / {REFRESH_DAYS}",
-        "conversions": f"greatest({total('conversions', is_recent)}, 0) / {REFRESH_DAYS}",
-        "conversion_value": f"{total('conversion_value', is_recent)} / {REFRESH_DAYS}",
+        "spend": f"{units(total('cost_micros', is_recent))} / {RECENT_DAYS}",
+        "conversions": f"greatest({total('conversions', is_recent)}, 0) / {RECENT_DAYS}",
+        "conversion_value": f"{total('conversion_value', is_recent)} / {RECENT_DAYS}",
     }
     fitted = materialize(summarize(days, CAMPAIGN, **levels, **LOG_MOMENTS).where("spend > 0"))
 
@@ -86,13 +86,13 @@ def budget_curves(inputs: Inputs, config: RunConfig) -> DataFrame:
 
     cpa_slack = ratio("coalesce(targetCpa, campaignTargetCpa) * conversions", "spend")
     roas_slack = ratio("conversion_value", "spend * coalesce(targetRoas, campaignTargetRoas)")
+    by_conversions = ratio("sum(elasticity * conversions)", "sum(conversions)")
     joint = summarize(
         project(campaigns, "*", slack=f"least({cpa_slack}, {roas_slack})"),
         BUDGET,
         local_spend="sum(spend)",
         daily_conversions="sum(conversions)",
-        elasticity=f"coalesce({ratio('sum(elasticity * conversions)', 'sum(conversions)')}, "
-        "avg(elasticity))",
+        elasticity=f"coalesce({by_conversions}, avg(elasticity))",
         target_room="min(if(slack < 1, 1, pow(slack, 1 / (1 - elasticity))))",
         is_limited=f"max(searchBudgetLostImpressionShare) >= {literal(LIMITED_SHARE)}",
     )

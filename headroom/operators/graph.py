@@ -72,7 +72,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _extend_routes(state: DataFrame) -> DataFrame:
-    upstream = summarize(
+    """One step: every edge offers its source's route to its node, and is itself shortened."""
+    sources = summarize(
         state,
         ["node"],
         route_hops="min(hops) FILTER (WHERE source IS NULL)",
@@ -81,17 +82,16 @@ def _extend_routes(state: DataFrame) -> DataFrame:
         way_source="min(source)",
         way_hops="min(hops) FILTER (WHERE source IS NOT NULL)",
     ).withColumnRenamed("node", "source")
-    # An edge from a node with no way in has delivered its final route and is not kept.
-    offers = lookup_join(state, upstream, ["source"], "inner").selectExpr(
-        "node",
-        """stack(2,
-            NULL, hops + route_hops, route_origin,
-            if(ways_in = 1, way_source, source),
-            CASE ways_in WHEN 0 THEN NULL WHEN 1 THEN hops + way_hops ELSE hops END, NULL
-        ) AS (source, hops, origin)""",
-        "true AS is_new",
+
+    route = "NULL, hops + route_hops, route_origin"
+    # An edge from a node with no way in has delivered its final route, and gets no length.
+    length = "CASE ways_in WHEN 0 THEN NULL WHEN 1 THEN hops + way_hops ELSE hops END"
+    edge = f"if(ways_in = 1, way_source, source), {length}, NULL"
+    offers = (
+        lookup_join(state, sources, ["source"], "inner")
+        .selectExpr("node", f"stack(2, {route}, {edge}) AS (source, hops, origin)", "true is_new")
+        .where("hops IS NOT NULL AND NOT source <=> node")
     )
     known = project(state.where("source IS NULL"), "node", "hops", "origin", is_new="false")
-    useful = offers.where("hops IS NOT NULL AND NOT source <=> node")
-    best = summarize(stack([useful, known]), ["node", "source"], best="min((hops, origin, is_new))")
+    best = summarize(stack([offers, known]), ["node", "source"], best="min((hops, origin, is_new))")
     return best.select("node", "source", "best.*")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.cluster import materialize
 from headroom.config import EXAMPLE_RUN, CustomRange, RunConfig
 from headroom.operators.frames import project
+from headroom.plans.recommendations import SOURCE_ID
 from headroom.report import sections
 from headroom.report.layout import REPORT_COLUMNS
 from headroom.report.lookups import Lookup, joined_rows
@@ -54,6 +55,12 @@ def build_report(inputs: Inputs, config: RunConfig) -> DataFrame:
     return build_reports(inputs, config, [config.custom_range])[0]
 
 
+def with_source_ids(report: DataFrame, inputs: Inputs, config: RunConfig) -> DataFrame:
+    """Add the id of each row's source budget to a published report, which has only its name."""
+    ids = build_sections(inputs, config, sections.move_source_id)
+    return report.join(ids.select("recommendationId", SOURCE_ID), "recommendationId", "left")
+
+
 def _extract(spark: SparkSession, data_dir: str, config: RunConfig, *wanted: Section) -> DataFrame:
     names = _formulas(wanted, config)
     rows = build_sections(InputFolder(spark, data_dir), config, *wanted)

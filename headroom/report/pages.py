@@ -69,7 +69,7 @@ def spend_against_budget(report: DataFrame) -> DataFrame:
 def budget_moves(report: DataFrame, config: RunConfig) -> DataFrame:
     """The advised moves of unused budget, flagging sources asked for more than they have.
 
-    `report` must include the section `move_source_id`, since budget names are not unique.
+    Budget names are not unique, so pass a published report through `with_source_ids` first.
     """
     step = "recommendationNewBudgetAmount{0} - recommendationCurrentBudgetAmount{0}"
     moves = materialize(

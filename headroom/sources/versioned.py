@@ -14,6 +14,8 @@ A job that stops early leaves a folder that nothing points to. Nothing is ever d
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +24,34 @@ from headroom.sources.files import Folder, escape_glob
 from headroom.sources.schemas import Columns, conform, ddl
 from headroom.sources.tables import no_rows
 
+_POINTERS = "_current/*.json"
 # The folder name that Spark gives a partition whose value is empty text.
 _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _partition_values(partition: str) -> tuple[str, ...]:
+def _values_in(partition: str) -> tuple[str, ...]:
     values = (level.partition("=")[2] for level in partition.split("/"))
     return tuple("" if value == _EMPTY_TEXT else unquote(value) for value in values)
 
 
+@dataclass(frozen=True)
+class _Pointer:
+    """The table after its `number`-th change.
+
+    `versions` names the version folder that holds each partition. A table without partition
+    columns has one partition, named "".
+    """
+
+    columns: dict[str, str]
+    partition_by: list[str]
+    versions: dict[str, str]
+    number: int = 0
+    label: str | None = None
+
+    def folder(self, partition: str) -> str:
+        return f"{self.versions[partition]}/{partition}".rstrip("/")
+
+
 class VersionedTable:
     """The table at `path`. Its partition columns, if any, must not hold nulls."""
 
@@ -42,29 +63,28 @@ class VersionedTable:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._pointer() is not None
-
-    def create(self, columns: Columns, partition_by: Sequence[str] = ()) -> "VersionedTable":
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
-            layout = {"columns": dict(columns), "partition_by": list(partition_by)}
-            self._point_to({**layout, "number": 0, "label": None, "versions": {}})
-        return self
+        return self._folder.last(_POINTERS) is not None
 
     @property
     def partition_by(self) -> list[str]:
-        return self._state()["partition_by"]
+        return self._current().partition_by
 
     @property
     def is_new(self) -> bool:
         """Whether the table has no folder of data yet."""
-        return not self._state()["versions"]
+        return not self._current().versions
 
     def written_by(self, label: str | None) -> bool:
         """Whether the last change carried `label`: how a restarted job knows finished work."""
-        return label is not None and self.exists() and self._state()["label"] == label
+        return label is not None and self.exists() and self._current().label == label
 
-    def seed(self, rows: DataFrame) -> "VersionedTable":
+    def create(self, columns: Columns, partition_by: Sequence[str] = ()) -> Self:
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            self._switch_to(_Pointer(dict(columns), list(partition_by), versions={}))
+        return self
+
+    def seed(self, rows: DataFrame) -> Self:
         """Start a new table as a copy of `rows`; any other table stays as it is."""
         if self.is_new and not rows.isEmpty():
             self.replace_partitions(rows)
@@ -75,71 +95,65 @@ class VersionedTable:
 
         With `partitions_of`, only the partitions in which that frame has rows are read.
         """
-        state = self._state()
-        versions, columns = state["versions"], state["partition_by"]
-        if versions and columns and partitions_of is not None:
-            as_text = partitions_of.selectExpr(*(f"CAST({name} AS STRING)" for name in columns))
+        now = self._current()
+        if now.versions and now.partition_by and partitions_of is not None:
+            as_text = partitions_of.selectExpr(*(f"CAST({n} AS STRING)" for n in now.partition_by))
             wanted = {tuple(values) for values in as_text.distinct().collect()}
-            folders = [f"{v}/{p}" for p, v in versions.items() if _partition_values(p) in wanted]
-        elif len(set(versions.values())) == 1:
-            # A sole version is the last one written, so all of it is current.
-            folders = list(set(versions.values()))
+            folders = {now.folder(name) for name in now.versions if _values_in(name) in wanted}
+        elif len(set(now.versions.values())) == 1:
+            # Nothing has replaced any part of a sole version, so it is read as one folder.
+            folders = set(now.versions.values())
         else:
-            folders = [f"{version}/{partition}" for partition, version in versions.items()]
-        return self._read_folders(state, folders)
+            folders = {now.folder(name) for name in now.versions}
+        return self._read_folders(now, sorted(folders))
 
     def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table, creating it if it is missing."""
         columns = dict(rows.dtypes)
-        state = {**self.create(columns)._state(), "columns": columns, "versions": {}}
-        self._write(state, rows, label)
+        emptied = replace(self.create(columns)._current(), columns=columns, versions={})
+        self._write(emptied, rows, label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the partitions in which `rows` has rows, and keep all others."""
-        state = self._state()
-        self._write(state, conform(rows, state["columns"], self.path), label)
+        now = self._current()
+        self._write(now, conform(rows, now.columns, self.path), label)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced data and failed writes. Ask while no job is writing."""
-        state = self._state()
-        used = {f"{v}/{p}".rstrip("/") for p, v in state["versions"].items()}
-        pattern = "/".join(f"{name}=*" for name in ("version", *state["partition_by"]))
-        return [f"{self.path}/{name}" for name in self._folder.glob(pattern) if name not in used]
-
-    def _pointer(self) -> str | None:
-        return self._folder.last("_current/*.json")
-
-    def _state(self) -> dict:
-        pointer = self._pointer()
-        if not pointer:
+        now = self._current()
+        used = {now.folder(name) for name in now.versions}
+        found = self._partition_folders("version=*", now.partition_by)
+        return [f"{self.path}/{name}" for name in found if name not in used]
+
+    def _current(self) -> _Pointer:
+        name = self._folder.last(_POINTERS)
+        if not name:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return json.loads(self._folder.read_text(f"_current/{pointer}"))
+        return _Pointer(**json.loads(self._folder.read_text(f"_current/{name}")))
 
-    def _point_to(self, state: dict) -> None:
-        self._folder.create_text(f"_current/{state['number']:010d}.json", json.dumps(state))
+    def _switch_to(self, pointer: _Pointer) -> None:
+        name = f"_current/{pointer.number:010d}.json"
+        self._folder.create_text(name, json.dumps(asdict(pointer)))
 
-    def _read_folders(self, state: dict, folders: Sequence[str]) -> DataFrame:
+    def _partition_folders(self, version: str, partition_by: Sequence[str]) -> list[str]:
+        return self._folder.glob("/".join([version, *(f"{name}=*" for name in partition_by)]))
+
+    def _read_folders(self, pointer: _Pointer, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, state["columns"])
-        reader = self.spark.read.schema(ddl(state["columns"])).option("basePath", self.path)
+            return no_rows(self.spark, pointer.columns)
+        reader = self.spark.read.schema(ddl(pointer.columns)).option("basePath", self.path)
         rows = reader.parquet(*(escape_glob(f"{self.path}/{name}") for name in folders))
-        return rows.selectExpr(
-            *(
-                f"coalesce({name}, '') AS {name}"
-                if name in state["partition_by"] and kind == "string"
-                else f"`{name}`"
-                for name, kind in state["columns"].items()
-            )
-        )
-
-    def _write(self, state: dict, rows: DataFrame, label: str | None) -> None:
-        number, columns = state["number"] + 1, state["partition_by"]
+        # Spark reads a partition value of empty text back as null.
+        return rows.fillna("", pointer.partition_by).select(*pointer.columns)
+
+    def _write(self, before: _Pointer, rows: DataFrame, label: str | None) -> None:
+        number = before.number + 1
         version = f"version=v{number}-{uuid.uuid4().hex[:12]}"
-        if columns:
+        if before.partition_by:
             # Few files per partition, while a hot partition is still written by many tasks.
-            rows = rows.hint("rebalance", *columns)
-        rows.write.partitionBy(*columns).parquet(f"{self.path}/{version}")
+            rows = rows.hint("rebalance", *before.partition_by)
+        rows.write.partitionBy(*before.partition_by).parquet(f"{self.path}/{version}")
 
-        written = self._folder.glob("/".join([version, *(f"{name}=*" for name in columns)]))
-        versions = state["versions"] | {name.partition("/")[2]: version for name in written}
-        self._point_to({**state, "number": number, "label": label, "versions": versions})
+        written = self._partition_folders(version, before.partition_by)
+        versions = before.versions | {name.partition("/")[2]: version for name in written}
+        self._switch_to(replace(before, versions=versions, number=number, label=label))

@@ -6,6 +6,7 @@ from datetime import datetime, time
 
 import pytest
 
+from headroom.analysis.allocation import fund_increases
 from headroom.config import EXAMPLE_RUN, CustomRange
 from headroom.crosscheck import duckdb_sql
 from headroom.jobs import daily
@@ -16,6 +17,7 @@ from headroom.jobs.rate_sync import lookback_days, rate_table, sync_rates
 from headroom.jobs.readiness import input_readiness, is_ready
 from headroom.jobs.refresh import apply_deliveries, quarantine_rejects, results_table
 from headroom.report import pages
+from headroom.report.build import with_source_ids
 from headroom.sources.files import Folder
 from headroom.sources.schemas import CAMPAIGN_STATS, SchemaMismatch
 from headroom.sources.tables import InputFolder
@@ -196,6 +198,29 @@ def test_rebuilding_one_instance_leaves_the_others_alone(spark, store, small_inp
         report_table(spark, store, "../elsewhere")
 
 
+def test_every_page_can_be_read_from_the_published_report(spark, store, odd_dir):
+    inputs, config = InputFolder(spark, odd_dir), EXAMPLE_RUN
+    publish_reports(spark, inputs, store, config, {"main": config.custom_range})
+    report = report_table(spark, store).read()
+    with_ids = with_source_ids(report, inputs, config)
+    shown = {
+        "page_limited_by_budget": pages.limited_by_budget(report, config),
+        "page_spend_vs_budget": pages.spend_against_budget(report),
+        "page_budget_reallocation": pages.budget_moves(with_ids, config),
+        "page_target_adjustment": pages.target_adjustments(report),
+        "page_account_rollup": pages.account_rollup(report, config),
+        "page_currency_totals": pages.currency_totals(report, inputs["fx_rates"], config),
+        "top_opportunities": pages.largest_gains(report, config),
+        "extra_budget_allocation": fund_increases(report, config),
+    }
+    for name, rows in shown.items():
+        assert_same_rows(rows_of(rows), run_sql(odd_dir, duckdb_sql(name)))
+
+    first_two = shown["extra_budget_allocation"].where("place = 2").first().running_cost_eur
+    funded = fund_increases(report, config, fund=first_two).where("funded")
+    assert values(funded, "place") == [(1,), (2,)]
+
+
 def test_the_next_day_builds_on_the_stored_results(spark, store, small_inputs):
     daily.run_day(spark, small_inputs, store, EXAMPLE_RUN)
     reload = {"stats_deliveries": frame(spark, "stats_deliveries", [delivered(0, 100)])}
@@ -248,12 +273,10 @@ def test_a_run_stopped_at_every_change_ends_like_an_unbroken_one(
         assert daily.run_day(spark, inputs, store, EXAMPLE_RUN, run_id="thursday")
     assert len(attempts) == 2 * changes
 
-    report = report_table(spark, store).read()
     outcomes = {
         "fx_daily_sync": rate_table(spark, f"{store}/fx_rates").read(),
         "stats_refresh_load": results_table(spark, f"{store}/campaign_stats").read(),
-        "opportunity_report": report,
-        "page_account_rollup": pages.account_rollup(report, EXAMPLE_RUN),
+        "opportunity_report": report_table(spark, store).read(),
     }
     for name, rows in outcomes.items():
         assert_same_rows(rows_of(rows.drop("ingest_date")), run_sql(updated_dir, duckdb_sql(name)))

@@ -9,6 +9,7 @@ import pytest
 from headroom.cluster import materialize, scratch_path, shared_folder
 from headroom.plans.rates import parse_feed
 from headroom.sources import shard_folders
+from headroom.sources.files import Folder
 from headroom.sources.rate_files import read_rate_files
 from headroom.sources.schemas import BUDGETS, CAMPAIGNS, REPORTS, SchemaMismatch, ddl
 from headroom.sources.shard_folders import read_shard_folders, write_shard_folders
@@ -69,6 +70,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert table.written_by("first") and not table.written_by("second")
 
 
+def test_of_two_writers_at_once_the_slower_fails(spark, table, monkeypatch):
+    create_text = Folder.create_text
+
+    def let_a_rival_finish_first(folder, name, text):
+        monkeypatch.undo()
+        table.replace_all(spark.createDataFrame([("rival", 1)], SCHEMA))
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", let_a_rival_finish_first)
+    with pytest.raises(FileExistsError):
+        table.replace_all(spark.createDataFrame([("slower", 2)], SCHEMA))
+    assert values(table.read()) == [("rival", 1)]
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     with pytest.raises(SchemaMismatch, match="amount should be int but is string"):
         table.replace_partitions(spark.createDataFrame([("a", "1")], "shard string, amount string"))
