@@ -13,6 +13,7 @@ from headroom.catalog import QUERIES
 from headroom.cluster import build_session
 from headroom.config import CustomRange, RunConfig
 from headroom.jobs.backfill import inventory, landed_reports, load_reports, stored_reports
+from headroom.jobs.compaction import LATE_DAYS, compact_snapshots
 from headroom.jobs.daily import run_day
 from headroom.jobs.rate_sync import rate_table, sync_rates
 from headroom.jobs.readiness import input_states, is_ready
@@ -99,6 +100,8 @@ def _daily(args: argparse.Namespace) -> bool:
     inputs = _inputs(spark, args)
     if args.stored_reports:
         inputs = ChainMap(stored_reports(spark, args.store), inputs)
+    if args.compact is not None:
+        inputs = compact_snapshots(spark, inputs, args.store, args.config, args.compact)
     return run_day(spark, inputs, args.store, args.config, dict(args.instance), args.run_id)
 
 
@@ -137,6 +140,14 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument(
         "--instance", type=instance, action="append", default=[], metavar="NAME=START:END"
     )
+    daily.add_argument(
+        "--compact",
+        type=int,
+        nargs="?",
+        const=LATE_DAYS,
+        metavar="LATE_DAYS",
+        help="keep each entity's newest snapshot in the store, and read only the latest loads",
+    )
     query = command("query", _query, run)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder to write the result to, as Parquet")

@@ -1,24 +1,42 @@
 """Every query with a SQL statement returns what that statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from headroom.catalog import QUERIES
 from headroom.crosscheck import duckdb_sql, has_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import Rows, assert_same_rows, rows_of, run_sql
 
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A query's rows on some tables. The selected queries are small, and run side by side."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name: str, data_dir: str) -> Rows:
+        return rows_of(QUERIES[name](spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        started = cache(lambda data_dir: {n: pool.submit(run, n, data_dir) for n in selected})
+        yield lambda name, data_dir: started(data_dir)[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_query_matches_its_sql(result_of, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(data_dir, duckdb_sql(name))
     assert expected, "the tables should give the query something to do"
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), expected)
+    assert_same_rows(result_of(name, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
+def test_query_runs_on_empty_tables(result_of, empty_dir, name):
     expected = run_sql(empty_dir, duckdb_sql(name)) if has_sql(name) else []
-    assert_same_rows(rows_of(QUERIES[name](spark, empty_dir)), expected)
+    assert_same_rows(result_of(name, empty_dir), expected)

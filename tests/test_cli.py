@@ -31,7 +31,7 @@ def test_load_sync_and_publish(spark, run, tmp_path):
     assert run("check") == NOT_READY
     assert run("load", "--store", store) == 0
     assert run("sync-rates", "--store", store) == NOT_READY
-    daily = ("daily", "--store", store, "--stored-reports", "--instance", "long=90:1")
+    daily = ("daily", "--store", store, "--stored-reports", "--compact", "--instance", "long=90:1")
     assert run(*daily) == NOT_READY
     assert run(*daily, "--currency", "USD") == 0
 

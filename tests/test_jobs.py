@@ -12,12 +12,14 @@ from headroom.crosscheck import duckdb_sql
 from headroom.jobs import daily
 from headroom.jobs.backfill import load_reports, stored_reports
 from headroom.jobs.campaign_list import merge_campaign_load
+from headroom.jobs.compaction import ENTITY_KEYS, compact_snapshots
 from headroom.jobs.publish import publish_reports, report_table
 from headroom.jobs.rate_sync import lookback_days, rate_table, sync_rates
 from headroom.jobs.readiness import input_readiness, is_ready
 from headroom.jobs.refresh import apply_deliveries, quarantine_rejects, results_table
+from headroom.plans.budgets import current_amounts
 from headroom.report import pages
-from headroom.report.build import with_source_ids
+from headroom.report.build import build_report, with_source_ids
 from headroom.sources.files import Folder
 from headroom.sources.schemas import CAMPAIGN_STATS, SchemaMismatch
 from headroom.sources.tables import InputFolder
@@ -161,6 +163,26 @@ def test_late_and_repeated_loads_do_not_disturb_the_campaign_list(spark, store):
     ]
 
 
+def test_the_report_is_the_same_on_snapshots_compacted_over_two_runs(spark, store, odd_dir):
+    inputs, earlier_run = dict(InputFolder(spark, odd_dir)), replace(EXAMPLE_RUN, as_of=ago(12))
+    earlier = {name: inputs[name].where(f"ingest_date <= '{ago(12)}'") for name in ENTITY_KEYS}
+    compact_snapshots(spark, earlier, store, earlier_run)
+    report = build_report(compact_snapshots(spark, inputs, store, EXAMPLE_RUN), EXAMPLE_RUN)
+    assert_same_rows(rows_of(report), run_sql(odd_dir, duckdb_sql("opportunity_report")))
+
+
+def test_compaction_takes_in_restated_rows_and_old_loads_only_on_request(spark, store):
+    def amounts(*budgets: dict, **options) -> list[tuple]:
+        inputs = inputs_of(spark, budgets=budgets)
+        compacted = compact_snapshots(spark, inputs, store, EXAMPLE_RUN, **options)
+        return values(current_amounts(compacted["budgets"]), "budget_id", "amount")
+
+    backfilled = budget_row(3, 30, ingest_date=ago(20))
+    assert amounts(budget_row(1, 10), budget_row(2, 20, ingest_date=ago(400))) == [(1, 10), (2, 20)]
+    assert amounts(budget_row(1, 11), backfilled) == [(1, 11), (2, 20)]
+    assert amounts(backfilled, late_days=31) == [(1, 11), (2, 20), (3, 30)]
+
+
 def test_missing_inputs_count_as_empty(spark, tmp_path):
     states = input_readiness(spark, str(tmp_path / "nothing landed"))
     assert values(states, "row_count", "report_may_run") == [(0, False)] * 10
