@@ -105,9 +105,20 @@ def _daily(args: argparse.Namespace) -> bool:
     return run_day(spark, inputs, args.store, args.config, dict(args.instance), args.run_id)
 
 
+def _stream(args: argparse.Namespace) -> bool:
+    """Catch a stream's table in the store up with the files that have landed since last time."""
+    QUERIES[f"stream_{args.name}"](build_session(), args.data, f"{args.store}/{args.name}").show()
+    return True
+
+
 def _parser() -> argparse.ArgumentParser:
-    run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--data", required=True, help="folder with a <table>.parquet per input")
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="folder with a <table>.parquet per input")
+
+    store = argparse.ArgumentParser(add_help=False)
+    store.add_argument("--store", required=True, help="folder of the tables that jobs maintain")
+
+    run = argparse.ArgumentParser(add_help=False, parents=[data])
     run.add_argument("--as-of", type=date.fromisoformat, help="run day (default: today in UTC)")
     run.add_argument("--currency", default="EUR", help="reference currency (default: EUR)")
     run.add_argument("--range", type=custom_range, default=CustomRange(), metavar="START:END")
@@ -117,10 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     landed.add_argument("--shard-folders", help="read reports from per-manager JSON folders here")
     landed.add_argument("--rate-files", help="read rate responses from saved JSON files here")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[landed])
-    job.add_argument("--store", required=True, help="folder of the tables that jobs maintain")
-
-    staged = argparse.ArgumentParser(add_help=False, parents=[job])
+    staged = argparse.ArgumentParser(add_help=False, parents=[landed, store])
     staged.add_argument("--run-id", help="a run started again with its id skips finished stages")
 
     parser = argparse.ArgumentParser(prog="headroom", description=__doc__)
@@ -134,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     command("check", _check, landed)
     command("load", _load, staged)
-    command("sync-rates", _sync_rates, job)
+    command("sync-rates", _sync_rates, landed, store)
     daily = command("daily", _daily, staged)
     daily.add_argument("--stored-reports", action="store_true", help="read what `load` stored")
     daily.add_argument(
@@ -148,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
         metavar="LATE_DAYS",
         help="keep each entity's newest snapshot in the store, and read only the latest loads",
     )
+    streams = [name.removeprefix("stream_") for name in QUERIES if name.startswith("stream_")]
+    command("stream", _stream, data, store).add_argument("name", choices=streams)
     query = command("query", _query, run)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder to write the result to, as Parquet")

@@ -54,8 +54,9 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     `edges` has a source and a target column, `origins` one column. Every step passes the best
     route found so far along all edges, until no route improves. It also lets each edge skip a
-    source that has only one way in, which doubles its reach. So chains and trees take
-    logarithmically many steps, and no graph takes more than a breadth-first search.
+    source that has at most two ways in, which doubles its reach. So trees, ladders and chains in
+    one or both directions take logarithmically many steps, and no graph takes more than a
+    breadth-first search.
     """
     # One table holds the routes, which have no source, and the edges into each node.
     state = stack(
@@ -72,24 +73,26 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _extend_routes(state: DataFrame) -> DataFrame:
-    """One step: every edge offers its source's route to its node, and is itself shortened."""
+    """One step: every edge offers its source's route to its node, and skips it if it can."""
     sources = summarize(
         state,
         ["node"],
         route_hops="min(hops) FILTER (WHERE source IS NULL)",
         route_origin="min(origin)",
         ways_in="count(source)",
-        way_source="min(source)",
-        way_hops="min(hops) FILTER (WHERE source IS NOT NULL)",
+        way_1="min((source, hops)) FILTER (WHERE source IS NOT NULL)",
+        way_2="max((source, hops)) FILTER (WHERE source IS NOT NULL)",
     ).withColumnRenamed("node", "source")
 
+    # Rows of (source, hops, origin); those without hops don't apply. So an edge from a node with
+    # no way in delivers its final route and ends.
     route = "NULL, hops + route_hops, route_origin"
-    # An edge from a node with no way in has delivered its final route, and gets no length.
-    length = "CASE ways_in WHEN 0 THEN NULL WHEN 1 THEN hops + way_hops ELSE hops END"
-    edge = f"if(ways_in = 1, way_source, source), {length}, NULL"
+    kept = "source, if(ways_in > 2, hops, NULL), NULL"
+    skips = (f"way_{n}.source, if(ways_in <= 2, hops + way_{n}.hops, NULL), NULL" for n in (1, 2))
+    outcomes = f"stack(4, {route}, {kept}, {', '.join(skips)}) AS (source, hops, origin)"
     offers = (
         lookup_join(state, sources, ["source"], "inner")
-        .selectExpr("node", f"stack(2, {route}, {edge}) AS (source, hops, origin)", "true is_new")
+        .selectExpr("node", outcomes, "true AS is_new")
         .where("hops IS NOT NULL AND NOT source <=> node")
     )
     known = project(state.where("source IS NULL"), "node", "hops", "origin", is_new="false")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.cluster import scratch_path
 from headroom.operators.frames import project
 from headroom.operators.newest import merge_sightings, sightings
 from headroom.plans.recommendations import (
@@ -17,7 +16,7 @@ from headroom.plans.recommendations import (
 )
 from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold
+from headroom.streaming.fold import Fold, stream_target
 
 CURRENT_ADVICE = {
     "campaign": "string",
@@ -57,8 +56,10 @@ def read_current_advice(table: VersionedTable) -> DataFrame:
     return table.read().drop("shard")
 
 
-def stream_current_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_recommendations(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """The newest advice per campaign and type and its extra cost, once the stream has caught up."""
-    table = VersionedTable(spark, scratch_path(spark, "advice"))
+    table = stream_target(spark, path)
     start_current_advice(stream_table(spark, data_dir, "recommendations"), table).awaitTermination()
     return read_current_advice(table)

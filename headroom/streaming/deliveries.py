@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.cluster import scratch_path
 from headroom.functions.numbers import total, units
 from headroom.operators.frames import summarize
 from headroom.plans.deliveries import HAS_KEYS, SHARD_DAY, newest_deliveries
@@ -11,7 +10,7 @@ from headroom.plans.results import with_measures
 from headroom.sources.schemas import STATS_DELIVERIES
 from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold
+from headroom.streaming.fold import Fold, stream_target
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:
@@ -41,8 +40,8 @@ def delivered_totals(table: VersionedTable) -> DataFrame:
     )
 
 
-def stream_refresh_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_apply(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The stored results per shard, day and account, once all deliveries have been streamed in."""
-    table = VersionedTable(spark, scratch_path(spark, "delivered"))
+    table = stream_target(spark, path)
     start_refresh(stream_table(spark, data_dir, "stats_deliveries"), table).awaitTermination()
     return delivered_totals(table)

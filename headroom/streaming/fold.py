@@ -8,10 +8,10 @@ summarised, combined with the partitions that it touches, and written under the
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.cluster import materialize
+from headroom.cluster import materialize, scratch_path
 from headroom.operators.frames import project, stack
 from headroom.sources.versioned import VersionedTable
 
@@ -19,15 +19,16 @@ Step = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def stream_target(spark: SparkSession, path: str | None) -> VersionedTable:
+    """The table at `path`, from which a stream resumes; or else a new one in the shared folder."""
+    return VersionedTable(spark, path or scratch_path(spark, "stream"))
+
+
 def with_week(rows: DataFrame) -> DataFrame:
     """Add the `week` by which tables of daily totals are stored; late rows touch a few of them."""
     return project(rows, "*", week="trunc(segments_date, 'week')")
 
 
-def batch_label(batch_id: int) -> str:
-    return f"batch {batch_id}"
-
-
 def start_stream(
     arrivals: DataFrame, table: VersionedTable, write: BatchWriter, every: str | None = None
 ) -> StreamingQuery:
@@ -60,13 +61,14 @@ class Fold:
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it was written just before a stop and is now replayed."""
-        if self.table.written_by(batch_label(batch_id)):
+        label = f"batch {batch_id}"
+        if self.table.written_by(label):
             return
         rows = self.summarise(batch)
         if not self.table.is_new:
             rows = materialize(rows)
             rows = self.combine(stack([self.table.read(partitions_of=rows), rows]))
-        self.table.replace_partitions(rows, batch_label(batch_id))
+        self.table.replace_partitions(rows, label)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(arrivals, self.table, self.write, every)

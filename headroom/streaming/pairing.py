@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.cluster import scratch_path
 from headroom.functions.numbers import total, units
 from headroom.operators.frames import project, stack, summarize
 from headroom.plans.metrics import lost_shares
 from headroom.plans.results import with_measures
 from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold, with_week
+from headroom.streaming.fold import Fold, stream_target, with_week
 
 CAMPAIGN_DAYS = {
     "shard": "string",
@@ -59,9 +58,11 @@ def read_paired_days(table: VersionedTable) -> DataFrame:
     return paired.selectExpr(*_KEYS, "stat_rows", cost, "impressions", *_SHARES)
 
 
-def stream_stats_metrics_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stats_metrics_join(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Each campaign day's results with its lost shares, once both streams have caught up."""
-    table = VersionedTable(spark, scratch_path(spark, "paired-days"))
+    table = stream_target(spark, path)
     stats = stream_table(spark, data_dir, "campaign_stats")
     metrics = stream_table(spark, data_dir, "campaign_metrics")
     start_pairing(stats, metrics, table).awaitTermination()

@@ -8,13 +8,13 @@ from the last response that holds it, and survives unless a later response purge
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.cluster import materialize, scratch_path
+from headroom.cluster import materialize
 from headroom.jobs.rate_sync import RETENTION_DAYS
 from headroom.operators.frames import project, summarize
 from headroom.plans.rates import parse_feed
 from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold, start_stream
+from headroom.streaming.fold import Fold, start_stream, stream_target
 
 RATES = {
     "target_currency": "string",
@@ -72,8 +72,8 @@ def read_synced_rates(table: VersionedTable) -> DataFrame:
     return table.read().drop("response_id")
 
 
-def stream_fx_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fx_sync(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The rates of every reference currency, once the stream of responses has caught up."""
-    table = VersionedTable(spark, scratch_path(spark, "rates"))
+    table = stream_target(spark, path)
     start_rate_sync(stream_table(spark, data_dir, "fx_feed"), table).awaitTermination()
     return read_synced_rates(table)

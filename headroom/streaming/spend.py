@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from headroom.cluster import scratch_path
 from headroom.functions.numbers import total, units
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import lookup_join, sized_lookup
@@ -13,7 +12,7 @@ from headroom.plans.keys import BUDGET, CAMPAIGN
 from headroom.plans.results import with_measures
 from headroom.sources.tables import read_table, stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold, with_week
+from headroom.streaming.fold import Fold, stream_target, with_week
 
 # A budget may spend up to this multiple of its daily amount on a single day.
 OVERSPEND_FACTOR = 2
@@ -118,16 +117,18 @@ def read_overspend_alerts(table: VersionedTable) -> DataFrame:
     )
 
 
-def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_spend(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each account's daily spend and results, once the stream of result rows has caught up."""
-    table = VersionedTable(spark, scratch_path(spark, "daily-spend"))
+    table = stream_target(spark, path)
     start_daily_spend(stream_table(spark, data_dir, "campaign_stats"), table).awaitTermination()
     return read_daily_spend(table)
 
 
-def stream_overspend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overspend_alerts(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """The budget days whose streamed spend is above twice the budget's current daily amount."""
-    table = VersionedTable(spark, scratch_path(spark, "overspend"))
+    table = stream_target(spark, path)
     limits = campaign_limits(*(read_table(spark, data_dir, n) for n in ("campaigns", "budgets")))
     stats = stream_table(spark, data_dir, "campaign_stats")
     start_overspend_alerts(stats, limits, table).awaitTermination()

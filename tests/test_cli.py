@@ -5,6 +5,8 @@ import pytest
 from headroom.catalog import QUERIES
 from headroom.cli import NOT_READY, main
 from headroom.jobs.publish import report_table
+from headroom.sources.versioned import VersionedTable
+from headroom.streaming.spend import read_daily_spend
 from tests.support import advice_row, campaign_row, response_row, result_row, values, write_tables
 
 
@@ -51,3 +53,11 @@ def test_a_bad_setting_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("check", "--currency", "euro")
     assert "reference currency" in capsys.readouterr().err
+
+
+def test_a_stream_resumes_from_its_table_in_the_store(spark, tmp_path):
+    data = write_tables(tmp_path, {"campaign_stats": [result_row(1, 5)]})
+    for _ in range(2):
+        assert main(["stream", "daily_spend", "--data", data, "--store", f"{data}/store"]) == 0
+    totals = VersionedTable(spark, f"{data}/store/daily_spend")
+    assert values(read_daily_spend(totals), "row_count", "cost") == [(1, 5)]
