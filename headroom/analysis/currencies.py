@@ -8,8 +8,7 @@ from headroom.config import EXAMPLE_RUN, RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
 from headroom.operators.frames import project, summarize
-from headroom.operators.joins import lookup_join
-from headroom.operators.runs import fill_forward
+from headroom.operators.joins import as_of_join, lookup_join
 from headroom.plans.accounts import current_accounts
 from headroom.plans.keys import ACCOUNT
 from headroom.plans.rates import feed_history, rates_into
@@ -34,13 +33,23 @@ def _account_days(inputs: Inputs) -> DataFrame:
 
 
 def _rates_in_force(rates: DataFrame, stats: DataFrame) -> DataFrame:
-    """The last known rate of each pair on every day that `stats` spans.
+    """The last known rate of each currency pair on every day that occurs in `stats`.
 
-    One currency can cover most accounts, so spend is not merged into a timeline per currency;
-    with a rate for every day it needs only an equi-join.
+    One currency can cover most accounts, so only the days are merged into its timeline, and the
+    spend itself needs no more than an equi-join.
     """
-    pairs = rates.withColumnsRenamed(dict(zip(("base_currency", "target_currency"), _PAIR)))
-    return fill_forward(pairs, _PAIR, "rate_date", stats.select("segments_date"))
+    quotes = project(
+        rates,
+        "rate_date",
+        "rate",
+        currency="base_currency",
+        reference_currency="target_currency",
+        segments_date="rate_date",
+    )
+    days = stats.select("segments_date").distinct().selectExpr("collect_list(segments_date)")
+    pairs = quotes.select(*_PAIR).distinct().withColumn("days", days.scalar())
+    wanted = project(pairs, *_PAIR, segments_date="explode(days)")
+    return as_of_join(wanted, quotes, _PAIR, "segments_date")
 
 
 def daily_converted_spend(inputs: Inputs, config: RunConfig) -> DataFrame:

@@ -37,23 +37,3 @@ def missing_ranges(days: DataFrame, spans: DataFrame, keys: Sequence[str], day:
         last_day=f"date_sub(lead({day}) {over(keys, day)}, 1)",
     )
     return between.where("first_day <= last_day")
-
-
-def fill_forward(
-    states: DataFrame, keys: Sequence[str], since: str, calendar: DataFrame
-) -> DataFrame:
-    """Repeat each state on every day from `since` until its key's next state.
-
-    The days are those from the first to the last in `calendar`, a frame of one date column,
-    and go into a column of that name.
-    """
-    (day,) = calendar.columns
-    span = calendar.selectExpr(f"named_struct('first', min({day}), 'last', max({day}))").scalar()
-    bounded = project(
-        states.withColumn("_span", span),
-        "*",
-        _from=f"greatest({since}, _span.first)",
-        _until=f"least(date_sub(lead({since}) {over(keys, since)}, 1), _span.last)",
-    )
-    days = "explode(CASE WHEN _from <= _until THEN sequence(_from, _until) END)"
-    return project(bounded, *states.columns, **{day: days})

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark writes into the name of a partition folder whose value is empty text.
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def escape_glob(text: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", text)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.frames import project, stack
-from headroom.sources.files import Folder, escape_glob
+from headroom.sources.files import EMPTY_PARTITION, Folder, escape_glob
 from headroom.sources.schemas import BID_STRATEGIES, TABLES, Table, ddl
 from headroom.sources.tables import Inputs, no_rows
 
@@ -102,7 +102,7 @@ def write_shard_folders(rows: DataFrame, root: str, family: str, file_format: st
     balanced.write.partitionBy(*_IN_FOLDER_NAMES).save(f"{root}/{staged}", file_format)
 
     for source in landing.glob(f"{staged}/shard=*"):
-        target = f"{family}_{source.partition('=')[2]}"
+        target = f"{family}_{source.partition('=')[2]}".removesuffix(EMPTY_PARTITION)
         if not landing.exists(target):
             landing.rename(source, target)
             continue

@@ -20,18 +20,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.sources.files import Folder, escape_glob
+from headroom.sources.files import EMPTY_PARTITION, Folder, escape_glob
 from headroom.sources.schemas import Columns, conform, ddl
 from headroom.sources.tables import no_rows
 
 _POINTERS = "_current/*.json"
-# The folder name that Spark gives a partition whose value is empty text.
-_EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _values_in(partition: str) -> tuple[str, ...]:
     values = (level.partition("=")[2] for level in partition.split("/"))
-    return tuple("" if value == _EMPTY_TEXT else unquote(value) for value in values)
+    return tuple("" if value == EMPTY_PARTITION else unquote(value) for value in values)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from headroom.functions.targets import target_columns
 from headroom.plans.recommendations import IMPACT_FIELDS, REPORTED_TYPES
 from tests.support import Rows, ago
 
-SHARDS = ("007", "10", "9", "a b%+")
+SHARDS = ("007", "10", "9", "a b%+/=", "")
 NAMES = ("Brand", "brand", " padded ", "", 'Ærø, "quoted"\n\\', "日本", "Ａ", "\U0001f600", None)
 UNREADABLE = ("", "n/a", "1,200", "< 10%", "NaN", "Infinity", "1.5d", "0x10", "1e", "--", ".", None)
 CURRENCIES = ("EUR", "USD", "JPY", "GBP", "eur", "XTS")

@@ -178,10 +178,13 @@ def test_the_backtest_covers_every_settled_adoption(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("similar", "matched_on", "controls", "gain"),
-    [(5, "channel, limit and size", 5, 21), (2, "limit and size", 6, 35)],
+    ("similar", "matched_on", "controls", "gain", "verdict"),
+    [
+        (5, "channel, limit and size", [28] * 5, 21, "overestimated"),
+        (2, "limit and size", [28, 28, 7, 7, 7, 7], 35, "within_noise"),
+    ],
 )
-def test_the_backtest_finds_a_planted_gain(spark, similar, matched_on, controls, gain):
+def test_the_backtest_finds_a_planted_gain(spark, similar, matched_on, controls, gain, verdict):
     """Search doubles by itself and video halves; the adopter gains 3 conversions a day on top."""
     adopter, also_changed = 1, 2
     after = {adopter: ("SEARCH", 7.0), also_changed: ("SEARCH", 50.0)}
@@ -206,7 +209,9 @@ def test_the_backtest_finds_a_planted_gain(spark, similar, matched_on, controls,
         ],
     )
     (row,) = backtest(inputs, EXAMPLE_RUN).collect()
-    assert (row.adopted_on, row.matched_on, row.control_count) == (ago(10), matched_on, controls)
+    assert (row.adopted_on, row.matched_on, row.verdict) == (ago(10), matched_on, verdict)
+    assert row.control_count == len(controls)
+    assert row.noise == pytest.approx(np.std(controls, ddof=1))
     assert row.measured_conversion_gain == pytest.approx(gain)
     assert row.overestimate == pytest.approx(40 - gain)
     assert row.measured_cost_increase == pytest.approx(0)
