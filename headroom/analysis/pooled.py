@@ -1,6 +1,7 @@
 """Budgets judged by all their campaigns together, where the report looks at one campaign."""
 
 from calendar import monthrange
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,27 +19,32 @@ from headroom.report.rows import reported_advice
 from headroom.sources.tables import InputFolder, Inputs
 
 
-def _campaign_results(inputs: Inputs, config: RunConfig) -> DataFrame:
-    campaigns = current_campaigns(inputs["campaigns"], "budget_id")
+def campaign_results(inputs: Inputs, config: RunConfig, *attributes: str) -> DataFrame:
+    """The current campaigns with their budget, further `attributes` and recent results."""
+    campaigns = current_campaigns(inputs["campaigns"], "budget_id", *attributes)
     results = campaign_totals(inputs["campaign_stats"], config.recent)
     return campaigns.join(results, CAMPAIGN, "left")
 
 
-def _reported(inputs: Inputs, config: RunConfig) -> DataFrame:
-    campaigns = current_campaigns(inputs["campaigns"], "budget_id")
-    return reported_advice(inputs["recommendations"], campaigns, config)
+def _reported(inputs: Inputs, config: RunConfig, *types: str) -> DataFrame:
+    campaigns = current_campaigns(inputs["campaigns"])
+    return of_type(reported_advice(inputs["recommendations"], campaigns, config), *types)
+
+
+def reported_by_campaign(
+    inputs: Inputs, config: RunConfig, types: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """The report's recommendations of some `types`, summarised per campaign."""
+    return summarize(_reported(inputs, config, *types), CAMPAIGN, **aggregates)
 
 
 def budget_pools(inputs: Inputs, config: RunConfig) -> DataFrame:
     """Per budget with campaigns: their recent results, and the largest budget advised for any."""
-    advice = _reported(inputs, config)
-    proposals = summarize(
-        of_type(advice, *BUDGET_TYPES, MOVE_TYPE),
-        CAMPAIGN,
-        proposed="max(recommendationNewBudgetAmount)",
+    proposals = reported_by_campaign(
+        inputs, config, (*BUDGET_TYPES, MOVE_TYPE), proposed="max(recommendationNewBudgetAmount)"
     )
     return summarize(
-        _campaign_results(inputs, config).join(proposals, CAMPAIGN, "left"),
+        campaign_results(inputs, config).join(proposals, CAMPAIGN, "left"),
         ["customer_id", "budget_id"],
         campaign_count="count(*)",
         advised_campaigns="count(proposed)",
@@ -62,7 +68,7 @@ def shared_budgets(inputs: Inputs, config: RunConfig) -> DataFrame:
 
 def move_efficiency(inputs: Inputs, config: RunConfig) -> DataFrame:
     """Each reported move with the recent CPA and ROAS of its source budget and its campaign."""
-    campaigns = materialize(_campaign_results(inputs, config))
+    campaigns = materialize(campaign_results(inputs, config))
 
     def efficiency(keys: list[str], side: str) -> DataFrame:
         cost = units("sum(cost_micros)")
@@ -72,8 +78,7 @@ def move_efficiency(inputs: Inputs, config: RunConfig) -> DataFrame:
         }
         return summarize(campaigns, keys, **figures)
 
-    advice = _reported(inputs, config)
-    moves = project(of_type(advice, MOVE_TYPE), NAME, *CAMPAIGN, budget_id=SOURCE_ID)
+    moves = project(_reported(inputs, config, MOVE_TYPE), NAME, *CAMPAIGN, budget_id=SOURCE_ID)
     receiving = moves.join(efficiency(CAMPAIGN, "destination"), CAMPAIGN, "left")
     return lookup_join(receiving, efficiency(BUDGET, "source"), BUDGET).selectExpr(
         f"{NAME} AS recommendation_id",

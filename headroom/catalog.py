@@ -21,6 +21,7 @@ from headroom.analysis.performance import (
     portfolio_performance,
 )
 from headroom.analysis.pooled import budget_move_efficiency, month_end_pacing, shared_budget_use
+from headroom.analysis.targets import target_limited_campaigns
 from headroom.analysis.trends import spend_anomalies, trailing_metrics_by_day
 from headroom.audits.funnel import recommendation_funnel
 from headroom.audits.loads import load_gap_audit
@@ -150,6 +151,7 @@ QUERIES = {
         shared_budget_use,
         budget_move_efficiency,
         month_end_pacing,
+        target_limited_campaigns,
         trailing_metrics_by_day,
         spend_anomalies,
         recommendation_funnel,

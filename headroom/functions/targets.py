@@ -22,3 +22,8 @@ def target_cpa(owner: str) -> str:
 
 def target_roas(owner: str) -> str:
     return first_set(*(number(f"{owner}_{suffix}") for suffix in _ROAS))
+
+
+def target_in_force(target: str) -> str:
+    """The "Cpa" or "Roas" target of a campaign's portfolio strategy, or else its own."""
+    return f"coalesce(target{target}, campaignTarget{target})"

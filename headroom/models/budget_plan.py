@@ -12,16 +12,17 @@ from headroom.cluster import materialize
 from headroom.config import EXAMPLE_RUN, RECENT_DAYS, Period, RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
+from headroom.functions.targets import target_in_force
 from headroom.models.curves import LOG_MOMENTS, with_logs
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import lookup_join
-from headroom.plans.budgets import current_amounts
+from headroom.plans.budgets import BUSY_UTILIZATION, current_amounts
 from headroom.plans.campaigns import current_campaigns
 from headroom.plans.keys import ACCOUNT, BUDGET, CAMPAIGN
-from headroom.plans.metrics import LIMITED_SHARE, metrics_by_period
+from headroom.plans.metrics import LIMITED_SHARE
 from headroom.plans.rates import accounts_with_rates
 from headroom.plans.results import single_manager_days
-from headroom.plans.strategies import current_strategies, split_reports
+from headroom.plans.strategies import with_bidding
 from headroom.sources.tables import InputFolder, Inputs
 
 # Curves are trusted between half and twice the present spend.
@@ -32,8 +33,6 @@ MAX_MULTIPLIER = 2.0
 ELASTICITY_RANGE = (0.05, 0.95)
 DEFAULT_ELASTICITY = 0.5
 PRIOR_WEIGHT = 5.0
-# A budget used less than this, whose campaigns are not limited, would not spend a raise.
-BUSY_UTILIZATION = 0.7
 
 # Each pass narrows the search for a manager's marginal return to one of this many parts.
 SEARCH_PARTS = 32
@@ -74,18 +73,15 @@ def budget_curves(inputs: Inputs, config: RunConfig) -> DataFrame:
     """Per current budget: its campaigns' joint curve, and the `ceiling` of its multiplier.
 
     More spend makes conversions dearer, so a budget may grow only until one of its campaigns
-    would miss its CPA or ROAS target, and not at all if one already does.
+    would miss its CPA or ROAS target, and not at all if one already does. Nor may one grow that
+    is neither busy nor limited, since it would not spend the raise.
     """
-    metrics = metrics_by_period(inputs["campaign_metrics"], config, {"": config.recent})
-    strategies = current_strategies(*split_reports(inputs["bid_strategies"]))
-    campaigns = current_campaigns(inputs["campaigns"], "budget_id", "strategy_id").join(
-        campaign_curves(inputs["campaign_stats"], config), CAMPAIGN
-    )
-    campaigns = lookup_join(campaigns, metrics, ["campaign_id"])
-    campaigns = lookup_join(campaigns, strategies, ["strategy_id"])
+    listed = current_campaigns(inputs["campaigns"], "budget_id", "strategy_id")
+    spending = listed.join(campaign_curves(inputs["campaign_stats"], config), CAMPAIGN)
+    campaigns = with_bidding(spending, inputs, config)
 
-    cpa_slack = ratio("coalesce(targetCpa, campaignTargetCpa) * conversions", "spend")
-    roas_slack = ratio("conversion_value", "spend * coalesce(targetRoas, campaignTargetRoas)")
+    cpa_slack = ratio(f"{target_in_force('Cpa')} * conversions", "spend")
+    roas_slack = ratio("conversion_value", f"spend * {target_in_force('Roas')}")
     by_conversions = ratio("sum(elasticity * conversions)", "sum(conversions)")
     joint = summarize(
         project(campaigns, "*", slack=f"least({cpa_slack}, {roas_slack})"),

@@ -7,17 +7,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.analysis.changes import amount_periods
+from headroom.analysis.pooled import campaign_results
 from headroom.cluster import materialize
 from headroom.config import EXAMPLE_RUN, RECENT_DAYS, RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, units
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import lookup_join
-from headroom.plans.campaigns import current_campaigns
-from headroom.plans.keys import BUDGET, CAMPAIGN
+from headroom.plans.keys import BUDGET
 from headroom.plans.metrics import LIMITED_SHARE, lost_shares
 from headroom.plans.recommendations import addressed, of_type, with_campaign_id
-from headroom.plans.results import campaign_totals
 from headroom.sources.tables import InputFolder, Inputs, read_table
 
 SEGMENTS = 4
@@ -68,9 +67,6 @@ def limit_signals(inputs: Inputs, config: RunConfig) -> DataFrame:
     A recent raise is one of the signs. It shows that the budget was tight, often because advice
     was followed, and not that it still is.
     """
-    campaigns = current_campaigns(inputs["campaigns"], "budget_id").join(
-        campaign_totals(inputs["campaign_stats"], config.recent), CAMPAIGN, "left"
-    )
     budgets = summarize(
         amount_periods(inputs["budgets"]),
         BUDGET,
@@ -78,7 +74,7 @@ def limit_signals(inputs: Inputs, config: RunConfig) -> DataFrame:
         was_raised=f"bool_or(amount > previous_amount AND {config.recent.covers('valid_from')})",
     )
     spending = summarize(
-        lookup_join(campaigns, budgets, BUDGET),
+        lookup_join(campaign_results(inputs, config), budgets, BUDGET),
         ["campaign_id"],
         budget_use=f"max({ratio(units('cost_micros'), 'allowance')})",
         was_raised="bool_or(was_raised)",

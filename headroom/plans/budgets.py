@@ -10,6 +10,9 @@ from headroom.operators.spans import state_spans
 from headroom.plans.keys import BUDGET, with_published_keys
 from headroom.sources.tables import read_table
 
+# A budget of which less than this share is spent is not what holds its campaigns back.
+BUSY_UTILIZATION = 0.7
+
 _AMOUNT = "campaign_budget_amount_micros"
 
 

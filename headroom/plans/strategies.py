@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headroom.config import RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.targets import target_columns, target_cpa, target_roas
 from headroom.operators.frames import project, stack
+from headroom.operators.joins import lookup_join
 from headroom.operators.newest import newest_snapshot
 from headroom.plans.keys import with_published_keys
-from headroom.sources.tables import read_table
+from headroom.plans.metrics import metrics_by_period
+from headroom.sources.tables import Inputs, read_table
 
 
 def _owned_by(report: DataFrame, ownership: str) -> DataFrame:
@@ -46,6 +49,14 @@ def split_reports(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stacked.where("NOT from_manager_report"), stacked.where("from_manager_report")
 
 
+def with_bidding(campaigns: DataFrame, inputs: Inputs, config: RunConfig) -> DataFrame:
+    """Add each campaign's portfolio strategy, its own targets and its recent lost shares."""
+    metrics = metrics_by_period(inputs["campaign_metrics"], config, {"": config.recent})
+    strategies = current_strategies(*split_reports(inputs["bid_strategies"]))
+    measured = lookup_join(campaigns, metrics, ["campaign_id"])
+    return lookup_join(measured, strategies, ["strategy_id"])
+
+
 def portfolio_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per own or manager-owned bid strategy, with its targets."""
     reports = split_reports(read_table(spark, data_dir, "bid_strategies"))

@@ -7,6 +7,7 @@ from headroom.config import RECENT_DAYS, WEEK_DAYS, Period, RunConfig
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio
 from headroom.functions.paths import campaign_link, link_id, recommendations_link
+from headroom.functions.targets import target_in_force
 from headroom.plans.campaigns import FLAGS
 from headroom.plans.recommendations import IMPACT_FIELDS, NAME, SIDES, SOURCE_ID
 from headroom.report.lookups import Lookup
@@ -49,13 +50,8 @@ def _achieved(suffix: str) -> Formulas:
     return _efficiency(f"cost{suffix}", f"conversions{suffix}", f"conversionsValue{suffix}")
 
 
-def _target_in_force(target: str) -> str:
-    """A portfolio strategy's target overrides the campaign's own."""
-    return f"coalesce(target{target}, campaignTarget{target})"
-
-
 def _mean_target(target: str, suffix: str) -> str:
-    return f"coalesce(avgTarget{target}{suffix}, {_target_in_force(target)})"
+    return f"coalesce(avgTarget{target}{suffix}, {target_in_force(target)})"
 
 
 def _period_results(label: str, suffix: str, days: int) -> Formulas:
@@ -153,7 +149,7 @@ def bidding(config: RunConfig) -> Formulas:
         "campaignPortfolioIsManagerOwned": "ownership <=> 'MANAGER'",
     }
     for target in _TARGETS:
-        in_force = _target_in_force(target)
+        in_force = target_in_force(target)
         formulas[f"campaignBiddingTarget{target}"] = in_force
         formulas[f"recommendationNewTarget{target}"] = f"{in_force} * target{target}Multiplier"
     return formulas

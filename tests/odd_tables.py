@@ -110,11 +110,13 @@ class _Maker(random.Random):
 
     def budgets(self) -> dict:
         budget = self.id_up_to(13)
+        is_lavish = budget % 4 == 3
+        amount = self.pick(5, 5, 20, 45) * (100 if is_lavish else 1)
         return self.snapshot() | {
             "campaign_budget_id": budget,
             "customer_id": self.owner(budget),
             "campaign_budget_name": self.choice(NAMES),
-            "campaign_budget_amount_micros": self.dirty(self.pick(5, 5, 20, 45) * 1_000_000),
+            "campaign_budget_amount_micros": self.dirty(amount * 1_000_000),
             "campaign_budget_total_amount_micros": self.dirty(self.micros()),
             "campaign_budget_delivery_method": self.pick("STANDARD", None),
             "campaign_budget_explicitly_shared": self.pick(True, False, None),

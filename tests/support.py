@@ -1,4 +1,4 @@
-"""Building small tables, and comparing results."""
+"""Building small tables of made-up rows, and comparing results."""
 
 import json
 import math

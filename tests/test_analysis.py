@@ -11,6 +11,7 @@ from headroom.analysis.currencies import daily_converted_spend
 from headroom.analysis.demand import limited_streaks, missed_demand
 from headroom.analysis.links import campaign_groups, move_chains
 from headroom.analysis.pooled import month_pacing, shared_budgets
+from headroom.analysis.targets import limited_by_target
 from headroom.analysis.trends import unusual_days
 from headroom.audits.results import shard_overlaps
 from headroom.config import EXAMPLE_RUN
@@ -155,6 +156,24 @@ def test_pacing_in_the_middle_and_on_the_first_of_a_month(one_shared_budget, tod
     assert row == pytest.approx(expected)
 
 
+def test_a_target_limits_only_campaigns_that_lose_on_rank_with_budget_to_spare(spark):
+    advised, unnoticed, busy, without_target, short_of_budget = everyone = range(1, 6)
+    target = {"campaign_target_roas_target_roas": "4"}
+    metrics = {campaign: lost(1, "0", "0.4") | target for campaign in (advised, unnoticed, busy)}
+    metrics[without_target] = lost(1, "0", "0.4")
+    metrics[short_of_budget] = lost(1, "0.5", "0.4") | target
+    inputs = inputs_of(
+        spark,
+        campaigns=[campaign_row(campaign, budget=campaign) for campaign in everyone],
+        budgets=[budget_row(campaign, 1 if campaign == busy else 10) for campaign in everyone],
+        campaign_stats=[result_row(1, 30, campaign_id=campaign) for campaign in everyone],
+        campaign_metrics=[row | {"campaign_id": campaign} for campaign, row in metrics.items()],
+        recommendations=[advice_row("a", advised, "LOWER_TARGET_ROAS"), advice_row("b", unnoticed)],
+    )
+    limited = limited_by_target(inputs, EXAMPLE_RUN)
+    assert values(limited, "campaign_id", "has_advice") == [(advised, True), (unnoticed, False)]
+
+
 def test_only_the_second_managers_copy_of_a_day_is_surplus(spark):
     rows = [result_row(1, 5, shard="10"), result_row(1, 6, shard="9"), result_row(2, 7, shard="9")]
     overlaps = shard_overlaps(frame(spark, "campaign_stats", [*rows, result_row(1, customer_id=2)]))

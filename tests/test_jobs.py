@@ -75,7 +75,7 @@ def test_a_sync_updates_only_rates_inserts_and_purges(spark, store):
 
 def test_a_failed_or_empty_feed_purges_nothing(spark, store):
     table = stored_rates(spark, store, rate_row(90, "JPY", 100))
-    # The second body is cut off on purpose.
+    # The cut-off second body is made up for the test.
     responses = [response_row(1), response_row(2, body='[{"date": "2025-06-25", "quote": "JPY"')]
     assert not sync_rates(table, frame(spark, "fx_feed", responses), EXAMPLE_RUN)
     assert rows_of(table.read()) == [rate_row(90, "JPY", 100)]

@@ -121,7 +121,7 @@ def test_a_column_that_one_shard_lacks_is_null(spark, tmp_path):
 
 
 def test_a_filter_on_the_load_day_skips_the_other_days_files(spark, tmp_path):
-    # The older file is corrupted on purpose, so that reading it would fail.
+    # The corrupted older file is made up for the test: reading it would fail.
     for day, line in ((ago(40), "{cut off"), (ago(1), '{"campaign_id": 5}')):
         folder = tmp_path / "Campaign_1" / f"ingest_date={day}"
         folder.mkdir(parents=True)
@@ -163,7 +163,7 @@ def test_saved_rate_answers_read_as_a_feed(spark, tmp_path):
     body = response_row(1, (1, "JPY", 150), (1, "JPY", 160))["body"].replace(", ", ",\n")
     (tmp_path / "USD").mkdir()
     (tmp_path / "USD" / "20250626020000.json").write_text(body)
-    # This answer is cut off on purpose.
+    # A cut-off answer, made up for the test.
     (tmp_path / "USD" / "20250626030000.json").write_text(body[:-1])
 
     rates = parse_feed(read_rate_files(spark, str(tmp_path)))
