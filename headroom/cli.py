@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -14,10 +14,11 @@ from headroom.cluster import build_session
 from headroom.config import CustomRange, RunConfig
 from headroom.jobs.backfill import inventory, landed_reports, load_reports, stored_reports
 from headroom.jobs.compaction import LATE_DAYS, compact_snapshots
-from headroom.jobs.daily import run_day
+from headroom.jobs.daily import OPTIONAL_INPUTS, run_day
 from headroom.jobs.rate_sync import rate_table, sync_rates
 from headroom.jobs.readiness import input_states, is_ready
 from headroom.sources.rate_files import read_rate_files
+from headroom.sources.schemas import TABLES
 from headroom.sources.shard_folders import read_landed_reports
 from headroom.sources.tables import InputFolder, Inputs
 
@@ -40,14 +41,16 @@ def _config(args: argparse.Namespace) -> RunConfig:
     return RunConfig(args.as_of or now.date(), args.currency, args.range, args.console_url, now)
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+def _inputs(
+    spark: SparkSession, args: argparse.Namespace, optional: Collection[str] = OPTIONAL_INPUTS
+) -> Inputs:
     """The Parquet tables of `--data`, except where another source is named."""
     others = {}
     if args.shard_folders:
         others |= read_landed_reports(spark, args.shard_folders)
     if args.rate_files:
         others["fx_feed"] = read_rate_files(spark, args.rate_files)
-    return ChainMap(others, InputFolder(spark, args.data, missing_ok=True))
+    return ChainMap(others, InputFolder(spark, args.data, optional))
 
 
 def _list(args: argparse.Namespace) -> bool:
@@ -71,7 +74,7 @@ def _query(args: argparse.Namespace) -> bool:
 
 def _check(args: argparse.Namespace) -> bool:
     """Show the state of every input, and fail if the report may not run."""
-    inputs = _inputs(build_session(), args)
+    inputs = _inputs(build_session(), args, optional=TABLES)
     input_states(inputs).orderBy("input_name").show()
     return is_ready(inputs)
 

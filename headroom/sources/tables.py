@@ -1,6 +1,6 @@
 """Reading input tables from a folder that holds a Parquet file or folder for each."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +42,13 @@ def stream_table(
 class InputFolder(Mapping[str, DataFrame]):
     """The input tables of a folder, each opened when it is first asked for.
 
-    With `missing_ok`, a table that has not landed yet reads as empty.
+    A table that has not landed is an error, unless it is `optional`: then it reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, missing_ok: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, optional: Collection[str] = ()):
         self._spark = spark
         self._data_dir = str(data_dir)
-        self._missing_ok = missing_ok
+        self._optional = optional
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -63,6 +63,7 @@ class InputFolder(Mapping[str, DataFrame]):
         return len(TABLES)
 
     def _open(self, name: str) -> DataFrame:
-        if self._missing_ok and not Folder(self._spark, self._data_dir).exists(f"{name}.parquet"):
+        file = f"{name}.parquet"
+        if name in self._optional and not Folder(self._spark, self._data_dir).exists(file):
             return no_rows(self._spark, TABLES[name].columns)
         return read_table(self._spark, self._data_dir, name)

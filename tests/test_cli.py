@@ -1,5 +1,6 @@
 """The command line, from a first load to a published report."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from headroom.catalog import QUERIES
@@ -7,7 +8,16 @@ from headroom.cli import NOT_READY, main
 from headroom.jobs.publish import report_table
 from headroom.sources.versioned import VersionedTable
 from headroom.streaming.spend import read_daily_spend
-from tests.support import advice_row, campaign_row, response_row, result_row, values, write_tables
+from tests.support import (
+    advice_row,
+    arrow_table,
+    campaign_row,
+    rate_row,
+    response_row,
+    result_row,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -61,3 +71,12 @@ def test_a_stream_resumes_from_its_table_in_the_store(spark, tmp_path):
         assert main(["stream", "daily_spend", "--data", data, "--store", f"{data}/store"]) == 0
     totals = VersionedTable(spark, f"{data}/store/daily_spend")
     assert values(read_daily_spend(totals), "row_count", "cost") == [(1, 5)]
+
+
+def test_a_missing_report_table_fails_the_day_instead_of_emptying_the_report(spark, tmp_path):
+    gates = {"recommendations": advice_row("a", 1), "fx_rates": rate_row(1, "EUR", 1)}
+    for name, row in gates.items():
+        pq.write_table(arrow_table(name, [row]), tmp_path / f"{name}.parquet")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND.*campaigns"):
+        main(["daily", "--data", str(tmp_path), "--store", str(tmp_path / "store")])
+    assert not report_table(spark, str(tmp_path / "store")).exists()

@@ -186,6 +186,7 @@ def test_compaction_takes_in_restated_rows_and_old_loads_only_on_request(spark,
 def test_missing_inputs_count_as_empty(spark, tmp_path):
     states = input_readiness(spark, str(tmp_path / "nothing landed"))
     assert values(states, "row_count", "report_may_run") == [(0, False)] * 10
+    assert daily.daily_run(spark, str(tmp_path / "nothing landed")).isEmpty()
 
 
 @pytest.fixture(scope="module")

@@ -174,8 +174,8 @@ def test_saved_rate_answers_read_as_a_feed(spark, tmp_path):
     ]
 
 
-def test_a_missing_table_is_an_error_unless_it_may_be_missing(spark, tmp_path):
-    assert InputFolder(spark, tmp_path, missing_ok=True)["budgets"].isEmpty()
+def test_a_missing_table_is_an_error_unless_it_is_optional(spark, tmp_path):
+    assert InputFolder(spark, tmp_path, optional=["budgets"])["budgets"].isEmpty()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         InputFolder(spark, tmp_path)["budgets"]
 
