@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -41,6 +42,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives any of them: `spark.checkpoint.dir`.
 
@@ -73,11 +78,24 @@ def save_step(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for loops: write `rows` as a table and read that back.
 
     A checkpoint keeps the size estimate of its plan, which joins inflate without bound from one
-    step to the next. A table gives the next step its true size.
+    step to the next. A table gives the next step its true size. It also makes the shuffle files
+    behind it needless, so Spark is asked to free them at once.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    former = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, former)
 
 
 def concurrently(
