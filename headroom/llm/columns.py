@@ -51,6 +51,13 @@ def with_findings(docs: DataFrame, findings: DataFrame, /, **results: str) -> Da
     return project(joined, *(f"input.{name}" for name in other_columns(docs, results)), **results)
 
 
+def revise_texts(docs: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that an operator leaves, with all other columns exactly as they came."""
+    rest = ", ".join(other_columns(docs, ["text"]))
+    revised = revise(project(docs, "doc_id", "text", rest=f"struct({rest})"))
+    return revised.selectExpr("rest.*", "text").selectExpr(*other_columns(docs, ()))
+
+
 def per_text(schema: str, prepare: Callable[[], Callable[[pa.Array], dict]]) -> Callable:
     """A function from a text column to a struct column of the fields in `schema`.
 
