@@ -22,11 +22,21 @@ class MarkovModel(NamedTuple):
 
 
 def initial_model(symbol_shares: np.ndarray, n_states: int) -> MarkovModel:
-    """States that tend to last and differ at random, so that training can tell them apart."""
+    """States that differ at random, so that training can tell them apart.
+
+    Training keeps close to the kind of transitions that it starts from. So half of the states
+    tend to last, and come to stand for languages and topics. The others hand over to each other
+    in rings of up to four, and come to stand for places in a phrase.
+    """
     random = np.random.default_rng(0)
-    transitions = random.dirichlet(np.ones(n_states), n_states + 1) + np.eye(n_states + 1, n_states)
-    emissions = symbol_shares[:, None] * random.exponential(size=(len(symbol_shares), n_states))
-    return _normalised(transitions, emissions)
+    states, n_lasting = np.arange(n_states), n_states // 2
+    groups = np.where(states < n_lasting, states, n_lasting + (states - n_lasting) // 4)
+    transitions = 0.2 * random.dirichlet(np.ones(n_states), n_states + 1)
+    for group in np.unique(groups):
+        ring = states[groups == group]
+        transitions[ring, np.roll(ring, 1)] += 1
+    by_state, by_group = random.exponential(size=(2, len(symbol_shares), n_states))
+    return _normalised(transitions, symbol_shares[:, None] * by_state * by_group[:, groups])
 
 
 def reestimated_model(counts: MarkovModel, symbol_shares: np.ndarray) -> MarkovModel:
