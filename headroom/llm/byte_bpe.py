@@ -6,6 +6,7 @@ character standing for each byte and the negative rank as score, that is byte-le
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -100,8 +101,8 @@ def encode_texts(
 def decode_ids(rows: DataFrame, model: bytes) -> DataFrame:
     """Add the bytes `decoded` from `ids`; null if these are null or hold a null or unknown id."""
 
-    @F.arrow_udf("binary", F.ArrowUDFType.SCALAR_ITER)
-    def decode(batches):
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(_Codec(model).decode, batches)
 
     return rows.withColumn("decoded", decode("ids"))
