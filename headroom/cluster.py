@@ -91,6 +91,10 @@ def save_step(rows: DataFrame) -> DataFrame:
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     former = spark.conf.get(key)
+    if former == value:
+        # Possibly by another thread, which will then restore it.
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield
