@@ -9,12 +9,11 @@ _DECIMAL = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 def number(text: str) -> str:
     """The decimal number in `text` as a double; null if it holds anything else.
 
-    Reports write '0' for everything that is unset, so that value skips the pattern.
+    Reports write '0' for everything that is unset, so that value skips the pattern. A number too
+    large for a double is unreadable: of all doubles, only infinity has no remainder by infinity.
     """
-    return (
-        f"CASE WHEN {text} = '0' THEN 0D "
-        f"WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS DOUBLE) END"
-    )
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('infinity'), NULL)"
+    return f"CASE WHEN {text} = '0' THEN 0D WHEN {text} RLIKE r'{_DECIMAL}' THEN {finite} END"
 
 
 def integer(text: str) -> str:

@@ -3,15 +3,23 @@
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _parse(text: str, schema: str, brackets: str) -> str:
-    # Spark would read a lone object as a list of one, and ignore text after the value.
-    # Trimming is slow, so it comes second.
-    opening, closing = brackets
-    enclosed = (
-        f"startswith({text}, '{opening}') AND endswith({text}, '{closing}') "
-        rf"OR btrim({text}, ' \t\r\n') LIKE '{opening}%{closing}'"
-    )
-    return f"from_json(CASE WHEN {enclosed} THEN {text} END, '{schema}', {_STRICT})"
+def _is_valid(text: str) -> str:
+    """Whether `text` is exactly one JSON value.
+
+    Spark ignores what follows a value, and keeps the fields that it read before a bad token. So
+    the text is put in a list before a mark that it cannot hold itself, and the mark must come out
+    as the second element.
+    """
+    mark = f"string(xxhash64({text}))"
+    listed = f"from_json(concat('[', {text}, ',', {mark}, ']'), 'array<string>', {_STRICT})"
+    return f"get({listed}, 1) = {mark}"
+
+
+def _parse(text: str, schema: str, opening: str) -> str:
+    # Spark would read a lone object as a list of one. Trimming is slow, so it comes second.
+    opens = rf"startswith({text}, '{opening}') OR startswith(btrim({text}, ' \t\r\n'), '{opening}')"
+    whole = f"CASE WHEN ({opens}) AND {_is_valid(text)} THEN {text} END"
+    return f"from_json({whole}, '{schema}', {_STRICT})"
 
 
 def text_fields(*names: str) -> str:
@@ -21,12 +29,12 @@ def text_fields(*names: str) -> str:
 
 def json_object(text: str, struct_type: str) -> str:
     """The JSON object in `text`, parsed once for all the fields of `struct_type`."""
-    return _parse(text, struct_type, "{}")
+    return _parse(text, struct_type, "{")
 
 
 def json_elements(text: str) -> str:
     """The text of each element of the JSON array in `text`."""
-    return _parse(text, "array<string>", "[]")
+    return _parse(text, "array<string>", "[")
 
 
 def json_objects(text: str, struct_type: str) -> str:
@@ -35,6 +43,6 @@ def json_objects(text: str, struct_type: str) -> str:
     One stray element makes Spark reject the array as a whole; only then is it parsed again
     element by element.
     """
-    at_once = _parse(text, f"array<{struct_type}>", "[]")
+    at_once = _parse(text, f"array<{struct_type}>", "[")
     one_by_one = f"transform({json_elements(text)}, item -> {json_object('item', struct_type)})"
     return f"coalesce({at_once}, {one_by_one})"
