@@ -11,6 +11,7 @@ from headroom.operators.running import running_totals, share_evenly
 from headroom.plans.budgets import current_amounts
 from headroom.plans.keys import ACCOUNT, BUDGET, with_published_keys
 from headroom.plans.recommendations import BUDGET_TYPES
+from headroom.plans.results import campaign_totals
 from headroom.report.pages import converted_uplift, leading_rows, rows_of_type
 from headroom.sources.tables import InputFolder, Inputs
 
@@ -55,7 +56,7 @@ def redistribute(inputs: Inputs, config: RunConfig) -> DataFrame:
     A budget needs what the report's largest proposal for it adds. One that needs nothing spares
     what its campaigns left unspent on an average recent day.
     """
-    pools = budget_pools(inputs, config)
+    pools = budget_pools(inputs, config, campaign_totals(inputs["campaign_stats"], config.recent))
     balances = project(
         current_amounts(inputs["budgets"]).where("amount > 0").join(pools, BUDGET, "left"),
         "customer_id",

@@ -1,4 +1,7 @@
-"""Budgets judged by all their campaigns together, where the report looks at one campaign."""
+"""Budgets judged by all their campaigns together, where the report looks at one campaign.
+
+Money is spent once, so a day that several managers report counts once.
+"""
 
 from calendar import monthrange
 from collections.abc import Sequence
@@ -14,7 +17,7 @@ from headroom.plans.budgets import current_amounts
 from headroom.plans.campaigns import current_campaigns
 from headroom.plans.keys import BUDGET, CAMPAIGN
 from headroom.plans.recommendations import BUDGET_TYPES, MOVE_TYPE, NAME, SOURCE_ID, of_type
-from headroom.plans.results import campaign_totals, with_measures
+from headroom.plans.results import single_manager_days, single_manager_totals
 from headroom.report.rows import reported_advice
 from headroom.sources.tables import InputFolder, Inputs
 
@@ -22,10 +25,17 @@ from headroom.sources.tables import InputFolder, Inputs
 def campaign_results(inputs: Inputs, config: RunConfig, *attributes: str) -> DataFrame:
     """The current campaigns with their budget, further `attributes` and recent results."""
     campaigns = current_campaigns(inputs["campaigns"], "budget_id", *attributes)
-    results = campaign_totals(inputs["campaign_stats"], config.recent)
+    results = single_manager_totals(inputs["campaign_stats"], config.recent)
     return campaigns.join(results, CAMPAIGN, "left")
 
 
+def pooled_use(campaigns: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Each budget's `use`: the share of its amount that its `campaign_results` spent together."""
+    spend = summarize(campaigns, BUDGET, spent=total("cost_micros"))
+    use = ratio("spent", f"amount_micros * {RECENT_DAYS}")
+    return project(spend.join(current_amounts(budgets), BUDGET), *BUDGET, use=use)
+
+
 def _reported(inputs: Inputs, config: RunConfig, *types: str) -> DataFrame:
     campaigns = current_campaigns(inputs["campaigns"])
     return of_type(reported_advice(inputs["recommendations"], campaigns, config), *types)
@@ -38,13 +48,14 @@ def reported_by_campaign(
     return summarize(_reported(inputs, config, *types), CAMPAIGN, **aggregates)
 
 
-def budget_pools(inputs: Inputs, config: RunConfig) -> DataFrame:
-    """Per budget with campaigns: their recent results, and the largest budget advised for any."""
+def budget_pools(inputs: Inputs, config: RunConfig, results: DataFrame) -> DataFrame:
+    """Per budget with campaigns: their `results`, and the largest budget advised for any."""
+    campaigns = current_campaigns(inputs["campaigns"], "budget_id").join(results, CAMPAIGN, "left")
     proposals = reported_by_campaign(
         inputs, config, (*BUDGET_TYPES, MOVE_TYPE), proposed="max(recommendationNewBudgetAmount)"
     )
     return summarize(
-        campaign_results(inputs, config).join(proposals, CAMPAIGN, "left"),
+        campaigns.join(proposals, CAMPAIGN, "left"),
         ["customer_id", "budget_id"],
         campaign_count="count(*)",
         advised_campaigns="count(proposed)",
@@ -57,7 +68,8 @@ def budget_pools(inputs: Inputs, config: RunConfig) -> DataFrame:
 
 def shared_budgets(inputs: Inputs, config: RunConfig) -> DataFrame:
     """The budgets that several campaigns draw on, each counted once against their joint spend."""
-    pools = budget_pools(inputs, config).where("campaign_count > 1")
+    results = single_manager_totals(inputs["campaign_stats"], config.recent)
+    pools = budget_pools(inputs, config, results).where("campaign_count > 1")
     return project(
         pools.join(current_amounts(inputs["budgets"]), BUDGET, "left"),
         *pools.columns,
@@ -104,7 +116,7 @@ def month_pacing(inputs: Inputs, config: RunConfig) -> DataFrame:
     either = Period(min(month.first, week.first), config.yesterday)
 
     costs = summarize(
-        with_measures(inputs["campaign_stats"].where(either.covers("segments_date"))),
+        single_manager_days(inputs["campaign_stats"].where(either.covers("segments_date"))),
         CAMPAIGN,
         in_month=total("cost_micros", month.covers("segments_date")),
         in_week=total("cost_micros", week.covers("segments_date")),

@@ -1,9 +1,10 @@
--- uses: active_campaigns, result_days, chosen_advice
+-- uses: active_campaigns, single_manager_days, chosen_advice
 WITH efficiency AS (
     SELECT customerId, campaignId, budgetId,
         sum(micros) / 1e6 / nullif(sum(conversions), 0) AS cpa,
         sum(worth) / nullif(sum(micros) / 1e6, 0) AS roas
-    FROM active_campaigns JOIN result_days ON customerId = customer_id AND campaignId = campaign_id
+    FROM active_campaigns
+    JOIN single_manager_days ON customerId = customer_id AND campaignId = campaign_id
     WHERE segments_date >= '2025-05-27'
     GROUP BY GROUPING SETS ((customerId, campaignId), (customerId, budgetId))
 )

@@ -1,8 +1,8 @@
--- uses: active_campaigns, result_days, chosen_advice, latest_budgets
+-- uses: active_campaigns, single_manager_days, chosen_advice, latest_budgets
 WITH results AS (
     SELECT customer_id AS customerId, campaign_id AS campaignId,
         sum(micros) AS micros, sum(conversions) AS conversions
-    FROM result_days WHERE segments_date >= '2025-05-27' GROUP BY ALL
+    FROM single_manager_days WHERE segments_date >= '2025-05-27' GROUP BY ALL
 ), proposals AS (
     SELECT customerId, campaignId, max(recommendationNewBudgetAmount) AS proposed
     FROM chosen_advice WHERE ends_with(recommendationType, 'BUDGET') GROUP BY ALL

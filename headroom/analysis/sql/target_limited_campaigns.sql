@@ -1,6 +1,10 @@
--- uses: active_campaigns, rolling_metrics, latest_budgets, portfolio_strategies
+-- uses: active_campaigns, single_manager_days, latest_budgets, portfolio_strategies
 -- uses: campaign_metric_windows, report_rows
-WITH figures AS (
+WITH results AS (
+    SELECT customer_id AS customerId, campaign_id AS campaignId, sum(micros) / 1e6 AS cost30Days,
+        sum(conversions) AS conversions30Days, sum(worth) AS conversionsValue30Days
+    FROM single_manager_days WHERE segments_date >= '2025-05-27' GROUP BY ALL
+), figures AS (
     SELECT customerId AS customer_id, campaignId AS campaign_id, budgetId AS budget_id,
         ifnull(targetCpa, campaignTargetCpa) AS target_cpa,
         ifnull(targetRoas, campaignTargetRoas) AS target_roas,
@@ -11,7 +15,7 @@ WITH figures AS (
         sum(cost30Days) OVER (PARTITION BY customerId, budgetId)
             / nullif(30 * campaignBudgetAmount, 0) AS budget_used_30_days
     FROM active_campaigns
-    JOIN rolling_metrics USING (customerId, campaignId)
+    JOIN results USING (customerId, campaignId)
     JOIN latest_budgets USING (customerId, budgetId)
     LEFT JOIN portfolio_strategies USING (strategyId)
     LEFT JOIN campaign_metric_windows USING (campaignId)

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.analysis.pooled import campaign_results, reported_by_campaign
+from headroom.analysis.pooled import campaign_results, pooled_use, reported_by_campaign
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RECENT_DAYS, RunConfig
+from headroom.config import EXAMPLE_RUN, RunConfig
 from headroom.functions.literals import literal
-from headroom.functions.numbers import ratio, total, units
+from headroom.functions.numbers import ratio, units
 from headroom.functions.targets import target_in_force
-from headroom.operators.frames import project, summarize
+from headroom.operators.frames import project
 from headroom.operators.joins import lookup_join
-from headroom.plans.budgets import BUSY_UTILIZATION, current_amounts
+from headroom.plans.budgets import BUSY_UTILIZATION
 from headroom.plans.keys import BUDGET, CAMPAIGN
 from headroom.plans.metrics import LIMITED_SHARE
 from headroom.plans.recommendations import TARGET_TYPES
@@ -25,10 +25,7 @@ def limited_by_target(inputs: Inputs, config: RunConfig) -> DataFrame:
     campaigns; `has_advice` says whether the report already proposes a looser target.
     """
     campaigns = materialize(campaign_results(inputs, config, "strategy_id"))
-    spend = summarize(campaigns, BUDGET, spent=total("cost_micros"))
-    use = ratio("spent", f"amount_micros * {RECENT_DAYS}")
-    budgets = project(spend.join(current_amounts(inputs["budgets"]), BUDGET), *BUDGET, use=use)
-    idle = budgets.where(f"use < {literal(BUSY_UTILIZATION)}")
+    idle = pooled_use(campaigns, inputs["budgets"]).where(f"use < {literal(BUSY_UTILIZATION)}")
 
     spending = lookup_join(campaigns.where("cost_micros > 0"), idle, BUDGET, "inner")
     advised = reported_by_campaign(inputs, config, TARGET_TYPES, advice_count="count(*)")

@@ -19,6 +19,7 @@ def rate_coverage(inputs: Inputs, config: RunConfig) -> DataFrame:
     """Per account currency: the state of the rate that the report uses, and what rests on it.
 
     The report takes the newest rate however old it is, so a stale one shows nowhere else.
+    Spend is counted as in the report, so twice for an account under two managers.
     """
     recent = inputs["campaign_stats"].where(config.recent.covers("segments_date"))
     accounts = project(

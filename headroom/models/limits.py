@@ -6,12 +6,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.analysis.changes import amount_periods
-from headroom.analysis.pooled import campaign_results
+from headroom.analysis.pooled import campaign_results, pooled_use
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RECENT_DAYS, RunConfig
+from headroom.config import EXAMPLE_RUN, RunConfig
 from headroom.functions.literals import literal
-from headroom.functions.numbers import ratio, units
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import lookup_join
 from headroom.plans.keys import BUDGET
@@ -30,7 +28,6 @@ _FEATURES = {
     "has_shares": "if(budget_lost IS NULL, 0D, 1D)",
     "has_budget_use": "if(budget_use IS NULL, 0D, 1D)",
     "use": "least(greatest(budget_use, 0), 2)",
-    "recent_raise": "if(was_raised, 1D, 0D)",
     "reach": "log1p(greatest(impressions, 0))",
 }
 
@@ -64,20 +61,13 @@ def segment_profiles(profiles: DataFrame, seed: int = 7) -> DataFrame:
 def limit_signals(inputs: Inputs, config: RunConfig) -> DataFrame:
     """Per campaign id, recent signs of a tight budget. Recommendations are not read.
 
-    A recent raise is one of the signs. It shows that the budget was tight, often because advice
-    was followed, and not that it still is.
+    A shared budget's use is that of all its campaigns together.
     """
-    budgets = summarize(
-        amount_periods(inputs["budgets"]),
-        BUDGET,
-        allowance=f"max_by(amount, valid_from) * {RECENT_DAYS}",
-        was_raised=f"bool_or(amount > previous_amount AND {config.recent.covers('valid_from')})",
-    )
+    campaigns = materialize(campaign_results(inputs, config))
     spending = summarize(
-        lookup_join(campaign_results(inputs, config), budgets, BUDGET),
+        lookup_join(campaigns, pooled_use(campaigns, inputs["budgets"]), BUDGET),
         ["campaign_id"],
-        budget_use=f"max({ratio(units('cost_micros'), 'allowance')})",
-        was_raised="bool_or(was_raised)",
+        budget_use="max(use)",
         impressions="sum(impressions)",
     )
     metrics = inputs["campaign_metrics"].where(config.recent.covers("segments_date"))

@@ -1,6 +1,7 @@
 """What campaigns spent and achieved, by day and over the report's windows.
 
-Results are additive facts: repeated rows and rows from a second manager all count.
+Results are additive facts: in the report, repeated rows and rows from a second manager all
+count. What is held against a budget or a prediction uses the `single_manager_` forms instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -50,6 +51,12 @@ def campaign_totals(stats: DataFrame, period: Period) -> DataFrame:
     return result_totals(stats.where(period.covers("segments_date")), CAMPAIGN)
 
 
+def single_manager_totals(stats: DataFrame, period: Period) -> DataFrame:
+    """Like `campaign_totals`, but a day that several managers report counts once."""
+    days = single_manager_days(stats.where(period.covers("segments_date")))
+    return summarize(days, CAMPAIGN, **{name: f"sum({name})" for name in _MEASURES})
+
+
 def last_complete_days(stats: DataFrame, config: RunConfig) -> DataFrame:
     """Each account's "yesterday": its last day with results before the run day."""
     complete = stats.where(f"segments_date < {literal(config.as_of)}")
