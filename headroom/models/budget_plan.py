@@ -37,6 +37,7 @@ PRIOR_WEIGHT = 5.0
 # Each pass narrows the search for a manager's marginal return to one of this many parts.
 SEARCH_PARTS = 32
 SEARCH_PASSES = 3
+_ROUNDING = 1e-9
 
 
 def _clamp(value: str, low: str, high: str) -> str:
@@ -44,9 +45,11 @@ def _clamp(value: str, low: str, high: str) -> str:
 
 
 def campaign_curves(stats: DataFrame, config: RunConfig) -> DataFrame:
-    """Per campaign that spent in the last 30 full days: its mean day, and its `elasticity`."""
-    history = Period(config.horizon.first, config.yesterday)
-    days = with_logs(single_manager_days(stats.where(history.covers("segments_date"))))
+    """Per campaign that spent in the last 30 full days: its mean day, and its `elasticity`.
+
+    The elasticity is learned from all its full days, however old.
+    """
+    days = with_logs(single_manager_days(stats.where(f"segments_date < {literal(config.as_of)}")))
     is_recent = Period(config.recent.first, config.yesterday).covers("segments_date")
     levels = {
         "spend": f"{units(total('cost_micros', is_recent))} / {RECENT_DAYS}",
@@ -101,6 +104,7 @@ def budget_curves(inputs: Inputs, config: RunConfig) -> DataFrame:
         "budget_id",
         "amount",
         "elasticity",
+        "local_spend",
         daily_spend=ratio("coalesce(local_spend, 0)", "rate"),
         daily_conversions="coalesce(daily_conversions, 0)",
         ceiling=f"if({has_demand}, least(target_room, {literal(MAX_MULTIPLIER)}), 1)",
@@ -164,8 +168,10 @@ def budget_plan(inputs: Inputs, config: RunConfig) -> DataFrame:
     """One row per current budget, with its proposed amount and what that should bring per day.
 
     Amounts are in the account's currency and spend in the reference currency. A budget that
-    cannot be planned keeps its amount, and its `status` says why.
+    cannot be planned keeps its amount, and its `status` says why. Lowering a budget saves nothing
+    until it falls below what it spends, so a cut starts from its spend where that is less.
     """
+    is_cut = f"multiplier < {literal(1 - _ROUNDING)}"
     return project(
         optimise(budget_curves(inputs, config)),
         "mccId",
@@ -175,7 +181,7 @@ def budget_plan(inputs: Inputs, config: RunConfig) -> DataFrame:
         "elasticity",
         "multiplier",
         "amount",
-        proposed_amount="amount * multiplier",
+        proposed_amount=f"if({is_cut}, least(amount, local_spend), amount) * multiplier",
         **{
             config.converted("daily_spend"): "daily_spend",
             config.converted("planned_spend"): "daily_spend * multiplier",

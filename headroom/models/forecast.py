@@ -2,7 +2,7 @@
 
 The forecast is an exponentially weighted mean of those weeks, times a drift. Spend differs by
 orders of magnitude between campaigns and currencies, so the two parameters are chosen to
-minimise a relative error, over the earlier weeks of all campaigns. Campaigns that ran in all
+minimise a relative error, over all earlier weeks of all campaigns. Campaigns that ran in all
 four weeks behave unlike new or sporadic ones, so each number of active weeks has its own pair.
 """
 
@@ -10,30 +10,29 @@ from datetime import date, timedelta
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, WEEK_DAYS, Period, RunConfig
+from headroom.config import EXAMPLE_RUN, WEEK_DAYS, RunConfig
 from headroom.functions.literals import literal
-from headroom.functions.numbers import ratio, units
-from headroom.operators.frames import project, summarize
+from headroom.functions.numbers import ratio, total, units
+from headroom.operators.frames import over, project, summarize
 from headroom.plans.keys import CAMPAIGN
 from headroom.plans.results import with_measures
 from headroom.sources.tables import read_table
 
 LAGS = 4
-TRAINING_WEEKS = 8
 # The values that are tried. Of equally good ones, the earlier is taken.
 DECAYS = (0.0, 0.3, 0.6, 0.9)
 DRIFTS = (1.0, 0.95, 1.05, 0.8, 1.25)
-# With fewer examples than this, a class of campaigns just repeats its last week.
-MIN_EXAMPLES = 100
+# In the fit of one class of campaigns, all classes together weigh as much as this many examples.
+POOLED_WEIGHT = 20
 
 # Forecasts read an array `weeks`: the week to predict, then the earlier ones, newest first.
 # A week without rows is null.
 _ACTIVE_WEEKS = f"array_size(array_compact(slice(weeks, 2, {LAGS})))"
 _ACTUAL = "coalesce(weeks[0], 0)"
-_RAN_LAST_WEEK = "weeks[1] IS NOT NULL"
 
 
 class Smoother(NamedTuple):
@@ -48,42 +47,47 @@ class Smoother(NamedTuple):
         )
         return f"greatest({' + '.join(terms)}, 0D)"
 
-    def mean_error(self) -> str:
+    def total_error(self) -> str:
         error = ratio(f"abs({self.forecast()} - {_ACTUAL})", f"{self.forecast()} + abs({_ACTUAL})")
-        return f"avg(coalesce({error}, 0))"
+        return f"sum(coalesce({error}, 0))"
 
 
-LAST_WEEK = Smoother(decay=0.0, drift=1.0)
 CANDIDATES = [Smoother(*pair) for pair in product(DECAYS, DRIFTS)]
 
 
 def weekly_costs(stats: DataFrame, cutoff: date) -> DataFrame:
-    """Per campaign, `weeks`: the cost of the week after `cutoff`, then of those up to it."""
-    count = TRAINING_WEEKS + LAGS + 1
-    last_day = cutoff + timedelta(weeks=1)
-    span = Period(last_day - timedelta(weeks=count, days=-1), last_day)
+    """A row per campaign and week in which it ran, with the `weeks` for predicting the next.
+
+    The week that ends with `cutoff` has the `age` 1.
+    """
+    last_day = literal(cutoff + timedelta(weeks=1))
     dated = project(
-        with_measures(stats.where(span.covers("segments_date"))),
+        with_measures(stats.where(f"segments_date <= {last_day}")),
         "*",
-        age=f"datediff({literal(last_day)}, segments_date) DIV {WEEK_DAYS}",
+        age=f"datediff({last_day}, segments_date) DIV {WEEK_DAYS}",
     )
-    sums = (units(f"sum(coalesce(cost_micros, 0)) FILTER (WHERE age = {n})") for n in range(count))
-    return summarize(dated, CAMPAIGN, weeks=f"array({', '.join(sums)})")
+    weekly = summarize(dated, [*CAMPAIGN, "age"], cost=units(total("cost_micros")))
+    shifts = ["1 PRECEDING", *(f"{n} FOLLOWING" for n in range(LAGS))]
+    costs = (f"max(cost) {over(CAMPAIGN, 'age', f'RANGE BETWEEN {by} AND {by}')}" for by in shifts)
+    return project(weekly, *CAMPAIGN, "age", weeks=f"array({', '.join(costs)})").where("age > 0")
 
 
 def fit_smoothers(history: DataFrame) -> dict[int, Smoother]:
-    """The best candidate per number of active weeks. One pass scores all candidates."""
-    shifted = ", ".join(f"slice(weeks, {n + 2}, {LAGS + 1})" for n in range(TRAINING_WEEKS))
-    examples = history.selectExpr(f"explode(array({shifted})) AS weeks")
+    """The best candidate per number of active weeks. One pass scores all candidates.
+
+    A class's errors are shrunk towards those of all classes, so a small one borrows their fit.
+    """
     scores = summarize(
-        project(examples.where(_RAN_LAST_WEEK), "weeks", active_weeks=_ACTIVE_WEEKS),
+        project(history.where("age > 1"), "weeks", active_weeks=_ACTIVE_WEEKS),
         ["active_weeks"],
         example_count="count(*)",
-        errors=f"array({', '.join(candidate.mean_error() for candidate in CANDIDATES)})",
-    )
+        errors=f"array({', '.join(candidate.total_error() for candidate in CANDIDATES)})",
+    ).collect()
+    own = {row.active_weeks: np.array(row.errors) for row in scores}
+    pooled = sum(own.values()) / max(sum(row.example_count for row in scores), 1)
     return {
-        row.active_weeks: CANDIDATES[row.errors.index(min(row.errors))]
-        for row in scores.where(f"example_count >= {MIN_EXAMPLES}").collect()
+        active: CANDIDATES[np.argmin(own.get(active, 0) + POOLED_WEIGHT * pooled)]
+        for active in range(1, LAGS + 1)
     }
 
 
@@ -94,9 +98,9 @@ def forecast_week(stats: DataFrame, cutoff: date) -> DataFrame:
     """
     history = materialize(weekly_costs(stats, cutoff))
     fitted = fit_smoothers(history)
-    by_class = (fitted.get(active, LAST_WEEK).forecast() for active in range(1, LAGS + 1))
+    by_class = (fitted[active].forecast() for active in range(1, LAGS + 1))
     return project(
-        history.where(_RAN_LAST_WEEK),
+        history.where("age = 1"),
         "customer_id",
         "campaign_id",
         previous_cost="weeks[1]",

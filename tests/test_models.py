@@ -11,13 +11,14 @@ from headroom.analysis.performance import approx_active_campaigns, approx_roas_q
 from headroom.config import EXAMPLE_RUN
 from headroom.crosscheck import duckdb_sql
 from headroom.models.backtest import backtest, uplift_backtest
-from headroom.models.budget_plan import budget_plan, optimal_budget_plan, optimise
+from headroom.models.budget_plan import budget_plan, campaign_curves, optimal_budget_plan, optimise
 from headroom.models.forecast import forecast_week, weekly_spend_forecast
 from headroom.models.limits import (
     PROFILE,
     advice_scores,
     budget_limit_classifier,
     campaign_segments,
+    limit_signals,
     segment_profiles,
 )
 from headroom.sources.tables import InputFolder, read_table
@@ -117,6 +118,29 @@ def test_the_forecast_learns_steady_growth(spark):
         assert row.forecast_cost == pytest.approx(row.actual_cost)
 
 
+def growing(campaign: int, weeks: range, factor: float) -> list[dict]:
+    return [result_row(7 * week + 1, 1e6 / factor**week, campaign_id=campaign) for week in weeks]
+
+
+def forecast_ratios(spark, rows: list[dict]) -> dict[int, float]:
+    forecasts = forecast_week(frame(spark, "campaign_stats", rows), ago(8)).collect()
+    return {row.campaign_id: row.forecast_cost / row.previous_cost for row in forecasts}
+
+
+@pytest.mark.parametrize("factor", [0.8, 1.25])
+def test_the_forecast_learns_from_the_oldest_weeks(spark, factor):
+    rows = growing(1, range(40, 50), factor) + growing(2, range(1, 2), 1)
+    assert forecast_ratios(spark, rows) == pytest.approx({2: factor})
+
+
+def test_a_small_class_is_fitted_and_one_without_examples_follows_the_others(spark):
+    steady = [row for campaign in range(10, 20) for row in growing(campaign, range(1, 13), 1)]
+    fading = [row for campaign in range(20, 50) for row in growing(campaign, range(1, 3), 0.8)]
+    ratios = forecast_ratios(spark, steady + fading + growing(1, range(1, 2), 1))
+    assert (ratios[1], ratios[10]) == pytest.approx((0.8, 1))
+    assert forecast_ratios(spark, fading)[20] == pytest.approx(0.8)
+
+
 def test_every_campaign_gets_its_label_and_a_score(spark, data_dir):
     labels = """
         SELECT DISTINCT campaign_id, campaign_id % 5 = 0 AS held_out, EXISTS (
@@ -142,6 +166,16 @@ def test_scores_rank_held_out_campaigns_without_their_labels(spark, large_sample
     assert blind.score.values == pytest.approx(tested.score.values, abs=1e-6)
 
 
+def test_a_shared_budget_is_used_by_its_campaigns_together(spark):
+    inputs = inputs_of(
+        spark,
+        campaigns=[campaign_row(1, budget=7), campaign_row(2, budget=7)],
+        budgets=[budget_row(7, 10)],
+        campaign_stats=[result_row(1, 30), result_row(1, 240, campaign_id=2)],
+    )
+    assert values(limit_signals(inputs, EXAMPLE_RUN), "campaign_id", "use") == [(1, 0.9), (2, 0.9)]
+
+
 def test_campaigns_are_scored_even_if_none_has_advice(spark):
     scores = advice_scores(inputs_of(spark, campaigns=map(campaign_row, (1, 2, 5))), EXAMPLE_RUN)
     assert values(scores, "score") == [(0.25,)] * 3
@@ -272,3 +306,36 @@ def test_the_plan_respects_targets_shared_budgets_and_lack_of_demand(spark):
     plan = dict(values(budget_plan(inputs, EXAMPLE_RUN), "budget_id", "proposed_amount"))
     expected = {shared: 40, on_target: 12.1, over_target: 10, idle: 100, weak: 977.9}
     assert plan == pytest.approx(expected)
+
+
+def test_the_proposed_amounts_alone_keep_each_managers_spend(spark):
+    """Budgets 1 and 3 convert badly and use a tenth of their amount; 2 and 4 are exhausted."""
+    amounts, spent = {1: 100, 2: 10, 3: 400, 4: 50}, {1: 10, 2: 10, 3: 40, 4: 50}
+    owner = {budget: {"customer_id": (budget + 1) // 2} for budget in amounts}
+    inputs = inputs_of(
+        spark,
+        ad_accounts=[
+            {"customer_id": n, "shard": f"m{n}", "customer_currency_code": "JPY"} for n in (1, 2)
+        ],
+        fx_rates=[rate_row(1, "JPY", 160)],
+        campaigns=[campaign_row(n, n, **owner[n]) for n in amounts],
+        budgets=[budget_row(n, amount, **owner[n]) for n, amount in amounts.items()],
+        campaign_stats=[
+            result_row(age, cost, campaign_id=n, metrics_conversions=(9.0, 0.1)[n % 2], **owner[n])
+            for n, cost in spent.items()
+            for age in range(1, 31)
+        ],
+    )
+    proposed = dict(values(budget_plan(inputs, EXAMPLE_RUN), "budget_id", "proposed_amount"))
+    demand = {1: spent[1], 2: math.inf, 3: spent[3], 4: math.inf}
+    after = {budget: min(amount, demand[budget]) for budget, amount in proposed.items()}
+    assert after == pytest.approx({1: 5, 2: 15, 3: 20, 4: 70})
+
+
+def test_the_plan_learns_its_curves_from_the_oldest_days(spark):
+    def elasticity(power: float) -> float:
+        old = [result_row(300 + n, 2**n, metrics_conversions=2.0 ** (n * power)) for n in range(20)]
+        stats = frame(spark, "campaign_stats", [*old, result_row(1, 1, metrics_conversions=1.0)])
+        return campaign_curves(stats, EXAMPLE_RUN).first().elasticity
+
+    assert [elasticity(0.2), elasticity(0.8)] == pytest.approx([0.2, 0.8], abs=0.01)
