@@ -64,13 +64,20 @@ def change_effects(inputs: Inputs, config: RunConfig) -> DataFrame:
     )
     change = [*BUDGET, "changed_on"]
     campaigns = current_campaigns(inputs["campaigns"], "budget_id")
-    affected = lookup_join(campaigns, changes.select(*change), BUDGET, "inner")
+    affected = lookup_join(campaigns, changes.select(*BUDGET), BUDGET, "left_semi")
 
     first_day = changes.selectExpr(f"date_sub(min(changed_on), {WEEK_DAYS})")
     days = campaign_days(_since(inputs["campaign_stats"], first_day))
-    nearby = lookup_join(days, affected, CAMPAIGN, "inner").where(
-        f"datediff(segments_date, changed_on) BETWEEN -{WEEK_DAYS} AND {WEEK_DAYS - 1}"
+    budget_day = [*BUDGET, "segments_date"]
+    pooled = summarize(
+        lookup_join(days, affected, CAMPAIGN, "inner"),
+        budget_day,
+        cost_micros="sum(cost_micros)",
+        conversions="sum(conversions)",
     )
+    # With the day in the key, a change meets its own fortnight and not the budget's history.
+    fortnight = f"explode(sequence(changed_on - {WEEK_DAYS}, changed_on + {WEEK_DAYS - 1}))"
+    nearby = project(changes, *change, segments_date=fortnight).join(pooled, budget_day)
     weeks = {"before": "segments_date < changed_on", "after": "segments_date >= changed_on"}
     sums = {f"cost_{week}": units(total("cost_micros", rows)) for week, rows in weeks.items()}
     sums |= {f"conversions_{week}": total("conversions", rows) for week, rows in weeks.items()}
