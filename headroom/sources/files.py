@@ -34,6 +34,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match `pattern`; none if the folder is missing."""
         paths = (status.getPath().toString() for status in self._matches(pattern))

@@ -13,13 +13,14 @@ A job that stops early leaves a folder that nothing points to. Nothing is ever d
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headroom.operators.balance import balanced_by
 from headroom.sources.files import EMPTY_PARTITION, Folder, escape_glob
 from headroom.sources.schemas import Columns, conform, ddl
 from headroom.sources.tables import no_rows
@@ -36,8 +37,8 @@ def _values_in(partition: str) -> tuple[str, ...]:
 class _Pointer:
     """The table after its `number`-th change.
 
-    `versions` names the version folder that holds each partition. A table without partition
-    columns has one partition, named "".
+    `versions` names the version folder that holds each part. The parts are the partitions or,
+    without partition columns, the version folders themselves.
     """
 
     columns: dict[str, str]
@@ -46,8 +47,8 @@ class _Pointer:
     number: int = 0
     label: str | None = None
 
-    def folder(self, partition: str) -> str:
-        return f"{self.versions[partition]}/{partition}".rstrip("/")
+    def folder(self, part: str) -> str:
+        return f"{self.versions[part]}/{part}" if self.partition_by else self.versions[part]
 
 
 class VersionedTable:
@@ -105,16 +106,44 @@ class VersionedTable:
             folders = {now.folder(name) for name in now.versions}
         return self._read_folders(now, sorted(folders))
 
-    def replace_all(self, rows: DataFrame, label: str | None = None) -> None:
+    def read_with(self, unlisted: Columns) -> DataFrame:
+        """The rows as of now, with further columns that were stored as `unlisted`."""
+        now = self._current()
+        wider = replace(now, columns=now.columns | dict(unlisted))
+        return self._read_folders(wider, [now.folder(part) for part in now.versions])
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        now = self._current()
+        return self._read_folders(now, [now.folder(part) for part in parts])
+
+    def part_sizes(self) -> dict[str, int]:
+        """The bytes in each part."""
+        now = self._current()
+        return {part: self._folder.size(now.folder(part)) for part in now.versions}
+
+    def replace_all(
+        self, rows: DataFrame, label: str | None = None, unlisted: Collection[str] = ()
+    ) -> None:
         """Make `rows` the whole table, creating it if it is missing."""
-        columns = dict(rows.dtypes)
+        columns = {name: kind for name, kind in rows.dtypes if name not in unlisted}
         emptied = replace(self.create(columns)._current(), columns=columns, versions={})
         self._write(emptied, rows, label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the partitions in which `rows` has rows, and keep all others."""
         now = self._current()
-        self._write(now, conform(rows, now.columns, self.path), label)
+        kept = now if now.partition_by else replace(now, versions={})
+        self._write(kept, conform(rows, now.columns, self.path), label)
+
+    def append(
+        self, rows: DataFrame, label: str | None = None, replacing: Collection[str] = ()
+    ) -> None:
+        """Add `rows` as a part of a table without partition columns, `replacing` other parts."""
+        now = self._current()
+        if now.partition_by:
+            raise ValueError(f"{self.path} is partitioned, so its partitions must be replaced")
+        kept = {part: version for part, version in now.versions.items() if part not in replacing}
+        self._write(replace(now, versions=kept), conform(rows, now.columns, self.path), label)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced data and failed writes. Ask while no job is writing."""
@@ -148,10 +177,10 @@ class VersionedTable:
         number = before.number + 1
         version = f"version=v{number}-{uuid.uuid4().hex[:12]}"
         if before.partition_by:
-            # Few files per partition, while a hot partition is still written by many tasks.
-            rows = rows.hint("rebalance", *before.partition_by)
+            rows = balanced_by(rows, before.partition_by)
         rows.write.partitionBy(*before.partition_by).parquet(f"{self.path}/{version}")
 
         written = self._partition_folders(version, before.partition_by)
-        versions = before.versions | {name.partition("/")[2]: version for name in written}
+        parts = {name.removeprefix(f"{version}/"): version for name in written}
+        versions = before.versions | parts
         self._switch_to(replace(before, versions=versions, number=number, label=label))
