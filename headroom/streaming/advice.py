@@ -16,7 +16,7 @@ from headroom.plans.recommendations import (
 )
 from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold, stream_target
+from headroom.streaming.fold import AppendingFold, stream_target
 
 CURRENT_ADVICE = {
     "campaign": "string",
@@ -42,18 +42,15 @@ def _summarise(batch: DataFrame) -> DataFrame:
 def start_current_advice(
     snapshots: DataFrame, table: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the newest budget or target advice per campaign and type into `table`.
-
-    A day's snapshot lists nearly every key, so the table is not partitioned.
-    """
+    """Upsert the newest budget or target advice per campaign and type into `table`."""
     table.create(CURRENT_ADVICE)
     reported = addressed(of_type(snapshots, *REPORTED_TYPES))
     arrivals = project(reported, *ADVICE, "shard", "ingest_date", IMPACT, recommendation_id=NAME)
-    return Fold(table, _summarise, _newest).start(arrivals, every)
+    return AppendingFold(table, _summarise, _newest).start(arrivals, every)
 
 
 def read_current_advice(table: VersionedTable) -> DataFrame:
-    return table.read().drop("shard")
+    return _newest(table.read()).select(*CURRENT_ADVICE).drop("shard")
 
 
 def stream_current_recommendations(

@@ -2,33 +2,32 @@
 
 Reports arrive weeks late and in any order, so no watermark could ever close a key, and Spark's
 state store would grow for ever. Here the written table is the only state: each batch is
-summarised, combined with the partitions that it touches, and written under the batch's id.
+summarised and written under the batch's id.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from headroom.cluster import materialize, scratch_path
-from headroom.operators.frames import project, stack
+from headroom.operators.frames import stack
 from headroom.sources.versioned import VersionedTable
 
 Step = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], None]
 
+# From this many parts on, an appended table merges its small ones.
+MAX_PARTS = 16
+
 
 def stream_target(spark: SparkSession, path: str | None) -> VersionedTable:
     """The table at `path`, from which a stream resumes; or else a new one in the shared folder."""
     return VersionedTable(spark, path or scratch_path(spark, "stream"))
 
 
-def with_week(rows: DataFrame) -> DataFrame:
-    """Add the `week` by which tables of daily totals are stored; late rows touch a few of them."""
-    return project(rows, "*", week="trunc(segments_date, 'week')")
-
-
 def start_stream(
     arrivals: DataFrame, table: VersionedTable, write: BatchWriter, every: str | None = None
 ) -> StreamingQuery:
@@ -47,7 +46,7 @@ def start_stream(
 
 @dataclass(frozen=True)
 class Fold:
-    """How batches become a table.
+    """How batches become a table, by rewriting the partitions that they touch.
 
     Attributes:
         table: The table that is kept current.
@@ -62,9 +61,10 @@ class Fold:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless it was written just before a stop and is now replayed."""
         label = f"batch {batch_id}"
-        if self.table.written_by(label):
-            return
-        rows = self.summarise(batch)
+        if not self.table.written_by(label):
+            self._store(self.summarise(batch), label)
+
+    def _store(self, rows: DataFrame, label: str) -> None:
         if not self.table.is_new:
             rows = materialize(rows)
             rows = self.combine(stack([self.table.read(partitions_of=rows), rows]))
@@ -72,3 +72,28 @@ class Fold:
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(arrivals, self.table, self.write, every)
+
+
+class AppendingFold(Fold):
+    """A fold whose batches cost what they hold: summaries are appended, and readers `combine`.
+
+    Small parts are merged from time to time, so readers face few of them.
+    """
+
+    def _store(self, rows: DataFrame, label: str) -> None:
+        self.table.append(rows, label)
+        if due := parts_to_merge(self.table.part_sizes()):
+            self.table.append(self.combine(self.table.read_parts(due)), label, replacing=due)
+
+
+def parts_to_merge(sizes: Mapping[str, int]) -> list[str]:
+    """The run of smallest parts that holds the most for the size of its largest.
+
+    That must be twice as much at least, so a row is rewritten logarithmically often in all.
+    """
+    if len(sizes) < MAX_PARTS:
+        return []
+    parts = sorted(sizes, key=sizes.get)
+    ascending = [max(sizes[part], 1) for part in parts]
+    growths = [together / largest for together, largest in zip(accumulate(ascending), ascending)]
+    return parts[: growths.index(max(growths)) + 1] if max(growths) >= 2 else []

@@ -9,13 +9,12 @@ from headroom.plans.metrics import lost_shares
 from headroom.plans.results import with_measures
 from headroom.sources.tables import stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold, stream_target, with_week
+from headroom.streaming.fold import AppendingFold, stream_target
 
 CAMPAIGN_DAYS = {
     "shard": "string",
     "campaign_id": "bigint",
     "segments_date": "date",
-    "week": "date",
     "stat_rows": "bigint",
     "cost_micros": "double",
     "impressions": "bigint",
@@ -32,28 +31,28 @@ _SHARES = ["budget_lost_share", "rank_lost_share"]
 def _merge_sides(rows: DataFrame) -> DataFrame:
     """Results add up. Metrics rows of one key are copies, so any of them gives the shares."""
     sums = {name: total(name) for name in _ADDITIVE}
-    return with_week(summarize(rows, _KEYS, **sums, **{name: f"max({name})" for name in _SHARES}))
+    return summarize(rows, _KEYS, **sums, **{name: f"max({name})" for name in _SHARES})
 
 
 def start_pairing(
     stats: DataFrame, metrics: DataFrame, table: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per shard, campaign and day in `table`, with whichever sides have arrived.
+    """Keep in `table` whichever sides of each shard, campaign and day have arrived.
 
     The streams are stacked and grouped instead of joined. A side can so wait for the other for
     any time without its raw rows being held, and repeats multiply nothing.
     """
-    table.create(CAMPAIGN_DAYS, partition_by=["week"])
+    table.create(CAMPAIGN_DAYS)
     sides = [
         project(with_measures(stats), *_KEYS, "cost_micros", "impressions", stat_rows="1"),
         project(lost_shares(metrics), *_KEYS, *_SHARES, metric_rows="1"),
     ]
-    return Fold(table, _merge_sides, _merge_sides).start(stack(sides), every)
+    return AppendingFold(table, _merge_sides, _merge_sides).start(stack(sides), every)
 
 
 def read_paired_days(table: VersionedTable) -> DataFrame:
     """The campaign days for which both reports have arrived."""
-    paired = table.read().where("stat_rows > 0 AND metric_rows > 0")
+    paired = _merge_sides(table.read()).where("stat_rows > 0 AND metric_rows > 0")
     cost = f"{units('cost_micros')} AS cost"
     return paired.selectExpr(*_KEYS, "stat_rows", cost, "impressions", *_SHARES)
 

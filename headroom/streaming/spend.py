@@ -12,7 +12,7 @@ from headroom.plans.keys import BUDGET, CAMPAIGN
 from headroom.plans.results import with_measures
 from headroom.sources.tables import read_table, stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming.fold import Fold, stream_target, with_week
+from headroom.streaming.fold import AppendingFold, stream_target
 
 # A budget may spend up to this multiple of its daily amount on a single day.
 OVERSPEND_FACTOR = 2
@@ -20,7 +20,6 @@ OVERSPEND_FACTOR = 2
 DAILY_SPEND = {
     "customer_id": "bigint",
     "segments_date": "date",
-    "week": "date",
     "row_count": "bigint",
     "cost_micros": "double",
     "conversions": "double",
@@ -32,31 +31,36 @@ BUDGET_DAYS = {
     "budget_id": "bigint",
     "shard": "string",
     "segments_date": "date",
-    "week": "date",
     "amount_micros": "double",
     "cost_micros": "double",
-    "alert": "boolean",
 }
 
+_ACCOUNT_DAY = ["customer_id", "segments_date"]
+_SHARD_DAY = ["shard", "segments_date"]
+
+
+def _account_days(rows: DataFrame) -> DataFrame:
+    sums = {name: total(name) for name in DAILY_SPEND if name not in _ACCOUNT_DAY}
+    return summarize(rows, _ACCOUNT_DAY, **sums)
+
+
+def _budget_days(rows: DataFrame) -> DataFrame:
+    figures = {"amount_micros": "max(amount_micros)", "cost_micros": total("cost_micros")}
+    return summarize(rows, [*BUDGET, *_SHARD_DAY], **figures)
+
 
 def start_daily_spend(
     stats: DataFrame, table: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's totals per day in `table`. No row is too late to count."""
-    table.create(DAILY_SPEND, partition_by=["week"])
-    keys = ["customer_id", "segments_date"]
-    measures = ["cost_micros", "conversions", "impressions"]
+    table.create(DAILY_SPEND)
     counts = {"row_count": "1", "late_rows": "if(datediff(ingest_date, segments_date) > 1, 1, 0)"}
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return with_week(summarize(rows, keys, **{n: total(n) for n in (*measures, *counts)}))
-
-    arrivals = project(with_measures(stats), *keys, *measures, **counts)
-    return Fold(table, add_up, add_up).start(arrivals, every)
+    arrivals = project(with_measures(stats), "*", **counts).select(*DAILY_SPEND)
+    return AppendingFold(table, _account_days, _account_days).start(arrivals, every)
 
 
 def read_daily_spend(table: VersionedTable) -> DataFrame:
-    return table.read().selectExpr(
+    return _account_days(table.read()).selectExpr(
         "customer_id",
         "segments_date",
         "row_count",
@@ -77,37 +81,26 @@ def campaign_limits(campaigns: DataFrame, budgets: DataFrame) -> DataFrame:
 def start_overspend_alerts(
     stats: DataFrame, limits: DataFrame, table: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per budget, shard and day in `table`, with its cost and its `alert`.
+    """Keep the cost and the amount of each budget, shard and day in `table`.
 
-    Shards stay apart, so that a second manager's copy of the same spend raises no alert. The
-    alert changes together with the cost, and a refund can withdraw it.
+    Shards stay apart, so that a second manager's copy of the same spend raises no alert. An
+    alert follows from the cost so far, and a refund can withdraw it.
     """
-    table.create(BUDGET_DAYS, partition_by=["week"])
+    table.create(BUDGET_DAYS)
     fixed = sized_lookup(limits)
-    shard_day = ["shard", "segments_date"]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = summarize(
-            rows,
-            [*BUDGET, *shard_day],
-            amount_micros="max(amount_micros)",
-            cost_micros=total("cost_micros"),
-        )
-        alert = f"cost_micros > {OVERSPEND_FACTOR} * amount_micros"
-        return project(with_week(totals), "*", alert=alert)
 
     def summarise(batch: DataFrame) -> DataFrame:
         if not fixed.is_broadcast:
-            batch = summarize(batch, [*CAMPAIGN, *shard_day], cost_micros=total("cost_micros"))
-        return add_up(lookup_join(batch, fixed.rows, CAMPAIGN, "inner"))
+            batch = summarize(batch, [*CAMPAIGN, *_SHARD_DAY], cost_micros=total("cost_micros"))
+        return _budget_days(lookup_join(batch, fixed.rows, CAMPAIGN, "inner"))
 
-    arrivals = with_measures(stats).select(*CAMPAIGN, *shard_day, "cost_micros")
-    return Fold(table, summarise, add_up).start(arrivals, every)
+    arrivals = with_measures(stats).select(*CAMPAIGN, *_SHARD_DAY, "cost_micros")
+    return AppendingFold(table, summarise, _budget_days).start(arrivals, every)
 
 
 def read_overspend_alerts(table: VersionedTable) -> DataFrame:
     return project(
-        table.read().where("alert"),
+        _budget_days(table.read()).where(f"cost_micros > {OVERSPEND_FACTOR} * amount_micros"),
         "customer_id",
         "budget_id",
         "shard",
