@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from headroom.analysis.pooled import budget_pools
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RECENT_DAYS, RunConfig
+from headroom.config import RECENT_DAYS, RunConfig, defaults_to_today
 from headroom.operators.frames import project
 from headroom.operators.running import running_totals, share_evenly
 from headroom.plans.budgets import current_amounts
@@ -69,15 +69,15 @@ def redistribute(inputs: Inputs, config: RunConfig) -> DataFrame:
     return with_published_keys(share_evenly(balances, ACCOUNT, "need", "spare"))
 
 
-def extra_budget_allocation(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def extra_budget_allocation(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """All budget increases by conversions gained per unit of cost, and those a fund pays for."""
     return fund_increases(converted_uplift(spark, data_dir, config), config)
 
 
+@defaults_to_today
 def unused_budget_redistribution(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
+    spark: SparkSession, data_dir: str, config: RunConfig
 ) -> DataFrame:
     """Each account's unused daily budget, shared evenly among its budgets that need more."""
     return redistribute(InputFolder(spark, data_dir), config)

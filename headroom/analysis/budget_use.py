@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from headroom.analysis.changes import amount_periods
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, WEEK_DAYS, RunConfig
+from headroom.config import WEEK_DAYS, RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
 from headroom.functions.paths import resource_id
@@ -90,9 +90,8 @@ def daily_budget_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget_days(InputFolder(spark, data_dir))
 
 
-def budget_change_effect(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def budget_change_effect(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Spend and conversions in the week before and the week after each budget change."""
     effects = change_effects(InputFolder(spark, data_dir), config)
     return effects.withColumnRenamed("budget_id", "campaign_budget_id")

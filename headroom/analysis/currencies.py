@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
 from headroom.operators.frames import project, summarize
@@ -89,9 +89,8 @@ def monthly_converted_spend(
     )
 
 
-def spend_at_daily_rates(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def spend_at_daily_rates(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each account's daily spend, converted at the exchange rate in force on that day."""
     return daily_converted_spend(InputFolder(spark, data_dir), config)
 

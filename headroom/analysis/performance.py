@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.numbers import ratio, total, units
 from headroom.operators.frames import named, project, summarize
 from headroom.operators.joins import lookup_join
@@ -129,16 +129,14 @@ def roas_percentiles(stats: DataFrame, campaigns: DataFrame) -> DataFrame:
     return project(spread, "channel", "month_start", "day_count", **columns)
 
 
-def performance_cube(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def performance_cube(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Converted spend and results for every combination of month, channel and device."""
     return results_cube(InputFolder(spark, data_dir), config)
 
 
-def portfolio_performance(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def portfolio_performance(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each portfolio strategy's targets against the 30-day results of all its campaigns."""
     return portfolio_results(InputFolder(spark, data_dir), config)
 

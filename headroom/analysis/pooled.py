@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RECENT_DAYS, WEEK_DAYS, Period, RunConfig
+from headroom.config import RECENT_DAYS, WEEK_DAYS, Period, RunConfig, defaults_to_today
 from headroom.functions.numbers import ratio, total, units
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import lookup_join
@@ -136,22 +136,19 @@ def month_pacing(inputs: Inputs, config: RunConfig) -> DataFrame:
     )
 
 
-def shared_budget_use(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def shared_budget_use(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """How much of each shared budget its campaigns used together, and how unevenly."""
     return shared_budgets(InputFolder(spark, data_dir), config)
 
 
-def budget_move_efficiency(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def budget_move_efficiency(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Whether each advised budget move sends money to where it has been earning more."""
     return move_efficiency(InputFolder(spark, data_dir), config)
 
 
-def month_end_pacing(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def month_end_pacing(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each budget's projected spend for the month, and the daily room that it has left."""
     return month_pacing(InputFolder(spark, data_dir), config)

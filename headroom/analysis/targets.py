@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.analysis.pooled import campaign_results, pooled_use, reported_by_campaign
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, units
 from headroom.functions.targets import target_in_force
@@ -48,8 +48,7 @@ def limited_by_target(inputs: Inputs, config: RunConfig) -> DataFrame:
     )
 
 
-def target_limited_campaigns(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def target_limited_campaigns(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Campaigns that appear limited by their CPA or ROAS target, with or without advice."""
     return limited_by_target(InputFolder(spark, data_dir), config)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.numbers import total
 from headroom.functions.paths import id_segment
 from headroom.operators.frames import project, stack, summarize
@@ -39,9 +39,8 @@ def funnel(snapshots: DataFrame, campaigns: DataFrame, config: RunConfig) -> Dat
     return summarize(marks, [kind], **{f"{step}_rows": total("1", f"is_{step}") for step in _STEPS})
 
 
-def recommendation_funnel(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def recommendation_funnel(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """How many raw recommendation rows of each type survive each rule on the way to the report."""
     snapshots = read_table(spark, data_dir, "recommendations")
     return funnel(snapshots, read_table(spark, data_dir, "campaigns"), config)

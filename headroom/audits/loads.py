@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.operators.frames import project, stack, summarize
 from headroom.operators.runs import missing_ranges
@@ -33,8 +33,7 @@ def load_gaps(inputs: Inputs, config: RunConfig) -> DataFrame:
     return project(gaps, "*", day_count=SPAN_DAYS)
 
 
-def load_gap_audit(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def load_gap_audit(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """The days missing from each manager's reports, as date ranges."""
     return load_gaps(InputFolder(spark, data_dir), config)

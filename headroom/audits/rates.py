@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import total, units
 from headroom.operators.frames import project, summarize
@@ -39,8 +39,7 @@ def rate_coverage(inputs: Inputs, config: RunConfig) -> DataFrame:
     )
 
 
-def rate_coverage_audit(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def rate_coverage_audit(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each account currency's rate as fresh, stale, zero or missing, with the spend it converts."""
     return rate_coverage(InputFolder(spark, data_dir), config)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.operators.frames import project
 from headroom.operators.joins import lookup_join
 from headroom.plans.campaigns import current_campaigns
@@ -52,8 +52,7 @@ def broken_references(inputs: Inputs, config: RunConfig) -> DataFrame:
     return with_published_keys(problems.where("problem IS NOT NULL"))
 
 
-def broken_reference_audit(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def broken_reference_audit(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each missing account, rate, budget, strategy, setting or fact of every current campaign."""
     return broken_references(InputFolder(spark, data_dir), config)

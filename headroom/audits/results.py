@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import total, units
 from headroom.operators.frames import over, project, stack, summarize
@@ -60,9 +60,8 @@ def shard_overlaps(stats: DataFrame) -> DataFrame:
     ).where("overlap_days > 0")
 
 
-def restatement_audit(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def restatement_audit(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """How much the daily reload changes cost and conversions, by the age of the day."""
     stats = read_table(spark, data_dir, "campaign_stats")
     return restatements(stats, read_table(spark, data_dir, "stats_deliveries"), config)

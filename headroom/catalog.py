@@ -9,10 +9,12 @@ from headroom.analysis.advice import (
     recommendation_week_over_week,
 )
 from headroom.analysis.allocation import extra_budget_allocation, unused_budget_redistribution
+from headroom.analysis.budget_advice import advice_by_budget, budget_option_returns
 from headroom.analysis.budget_use import budget_change_effect, daily_budget_utilization
 from headroom.analysis.changes import budget_history, campaign_changes, target_change_counts
 from headroom.analysis.currencies import spend_at_daily_rates, spend_in_reference_currencies
 from headroom.analysis.demand import budget_limited_streaks, missed_demand_estimate
+from headroom.analysis.history import opportunity_history
 from headroom.analysis.links import budget_move_chains, linked_campaign_groups
 from headroom.analysis.performance import (
     approx_active_campaigns,
@@ -31,6 +33,7 @@ from headroom.audits.results import restatement_audit, shard_overlap_audit
 from headroom.audits.values import unreadable_value_audit
 from headroom.jobs.backfill import reports_first_backfill
 from headroom.jobs.daily import daily_run
+from headroom.jobs.dashboard import published_dashboard
 from headroom.jobs.publish import custom_range_instances
 from headroom.jobs.rate_sync import fx_daily_sync, fx_first_backfill
 from headroom.jobs.readiness import input_readiness
@@ -123,6 +126,7 @@ QUERIES = {
         reports_first_backfill,
         daily_run,
         custom_range_instances,
+        published_dashboard,
         fx_daily_sync,
         fx_first_backfill,
         input_readiness,
@@ -131,6 +135,9 @@ QUERIES = {
         recommendation_week_over_week,
         recommendation_lifetimes,
         recommendation_adoption,
+        opportunity_history,
+        advice_by_budget,
+        budget_option_returns,
         extra_budget_allocation,
         unused_budget_redistribution,
         daily_budget_utilization,

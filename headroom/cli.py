@@ -7,20 +7,22 @@ from collections import ChainMap
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from headroom.catalog import QUERIES
 from headroom.cluster import build_session
-from headroom.config import CustomRange, RunConfig
+from headroom.config import CustomRange, RunConfig, Selection, current_day
 from headroom.jobs.backfill import inventory, landed_reports, load_reports, stored_reports
-from headroom.jobs.compaction import LATE_DAYS, compact_snapshots
+from headroom.jobs.compaction import compact_snapshots
 from headroom.jobs.daily import OPTIONAL_INPUTS, run_day
+from headroom.jobs.dashboard import PAGES, published_rows
+from headroom.jobs.publish import MAIN_INSTANCE
 from headroom.jobs.rate_sync import rate_table, sync_rates
 from headroom.jobs.readiness import input_states, is_ready
 from headroom.sources.rate_files import read_rate_files
 from headroom.sources.schemas import TABLES
 from headroom.sources.shard_folders import read_landed_reports
-from headroom.sources.tables import InputFolder, Inputs
+from headroom.sources.tables import InputFolder, Inputs, no_rows
 
 # The exit status of a job that found nothing to work on, so that a scheduler can try it later.
 NOT_READY = 3
@@ -38,7 +40,7 @@ def instance(text: str) -> tuple[str, CustomRange]:
 
 def _config(args: argparse.Namespace) -> RunConfig:
     now = datetime.now(timezone.utc)
-    return RunConfig(args.as_of or now.date(), args.currency, args.range, args.console_url, now)
+    return RunConfig(args.as_of or current_day(), args.currency, args.range, args.console_url, now)
 
 
 def _inputs(
@@ -64,7 +66,17 @@ def _query(args: argparse.Namespace) -> bool:
     """Run a named query, and show its first rows or write all of them."""
     query = QUERIES[args.name]
     options = {"config": args.config} if "config" in inspect.signature(query).parameters else {}
-    result = query(build_session(), args.data, **options)
+    return _deliver(query(build_session(), args.data, **options), args)
+
+
+def _page(args: argparse.Namespace) -> bool:
+    """Show a dashboard page from the published report, for some managers and accounts or all."""
+    chosen = Selection(args.manager, args.account)
+    rows = published_rows(build_session(), args.store, chosen, args.instance)
+    return _deliver(PAGES[args.name](rows, args.config), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> bool:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -102,10 +114,13 @@ def _daily(args: argparse.Namespace) -> bool:
     spark = build_session()
     inputs = _inputs(spark, args)
     if args.stored_reports:
-        inputs = ChainMap(stored_reports(spark, args.store), inputs)
-    if args.compact is not None:
-        inputs = compact_snapshots(spark, inputs, args.store, args.config, args.compact)
-    return run_day(spark, inputs, args.store, args.config, dict(args.instance), args.run_id)
+        # `load` writes results straight into the table that the day goes on with.
+        taken_in = {"campaign_stats": no_rows(spark, TABLES["campaign_stats"].columns)}
+        inputs = ChainMap(taken_in, stored_reports(spark, args.store), inputs)
+    if args.compact:
+        inputs = compact_snapshots(spark, inputs, args.store, args.config)
+    instances = dict(args.instance)
+    return run_day(spark, inputs, args.store, args.config, instances, args.run_id, args.force)
 
 
 def _stream(args: argparse.Namespace) -> bool:
@@ -121,11 +136,15 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder of the tables that jobs maintain")
 
-    run = argparse.ArgumentParser(add_help=False, parents=[data])
-    run.add_argument("--as-of", type=date.fromisoformat, help="run day (default: today in UTC)")
-    run.add_argument("--currency", default="EUR", help="reference currency (default: EUR)")
-    run.add_argument("--range", type=custom_range, default=CustomRange(), metavar="START:END")
-    run.add_argument("--console-url", default=RunConfig.console_url, help="target of report links")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder to write the result to, as Parquet")
+
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--as-of", type=date.fromisoformat, help="run day (default: today)")
+    settings.add_argument("--currency", default="EUR", help="reference currency (default: EUR)")
+    settings.add_argument("--range", type=custom_range, default=CustomRange(), metavar="START:END")
+    settings.add_argument("--console-url", default=RunConfig.console_url, help="target of links")
+    run = argparse.ArgumentParser(add_help=False, parents=[data, settings])
 
     landed = argparse.ArgumentParser(add_help=False, parents=[run])
     landed.add_argument("--shard-folders", help="read reports from per-manager JSON folders here")
@@ -153,17 +172,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     daily.add_argument(
         "--compact",
-        type=int,
-        nargs="?",
-        const=LATE_DAYS,
-        metavar="LATE_DAYS",
-        help="keep each entity's newest snapshot in the store, and read only the latest loads",
+        action="store_true",
+        help="keep what the report needs of history in the store, and read only new loads",
     )
+    daily.add_argument("--force", action="store_true", help="publish even if inputs are not ready")
+    page = command("page", _page, settings, store, output)
+    page.add_argument("name", choices=PAGES)
+    page.add_argument("--manager", action="append", help="show only this manager; repeatable")
+    page.add_argument("--account", type=int, action="append", help="likewise for an account")
+    page.add_argument("--instance", default=MAIN_INSTANCE, help="which published report to read")
     streams = [name.removeprefix("stream_") for name in QUERIES if name.startswith("stream_")]
     command("stream", _stream, data, store).add_argument("name", choices=streams)
-    query = command("query", _query, run)
+    query = command("query", _query, run, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser
 
 

@@ -1,8 +1,11 @@
 """The settings of one run, and the date windows that follow from them."""
 
+import os
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from functools import wraps
 from types import MappingProxyType
 
 from headroom.functions.literals import literal
@@ -14,6 +17,8 @@ REFRESH_DAYS = 30
 BACKFILL_DAYS = 31
 HORIZON_DAYS = 100
 
+AS_OF_VARIABLE = "HEADROOM_AS_OF"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -112,9 +117,39 @@ class RunConfig:
         return Period(self.days_ago(BACKFILL_DAYS), self.yesterday)
 
 
-# The run that the named queries describe unless they are given another. Jobs and DataFrame
-# functions have no default, and the command line runs for the current day.
-EXAMPLE_RUN = RunConfig(as_of=date(2025, 6, 26), currency="EUR")
+@dataclass(frozen=True)
+class Selection:
+    """The report rows of some `managers` and `accounts`. None stands for all of them."""
+
+    managers: Sequence[str] | None = None
+    accounts: Sequence[int] | None = None
+
+
+def current_day() -> date:
+    """The day that a scheduler names in `$HEADROOM_AS_OF`, or else today in UTC."""
+    named = os.environ.get(AS_OF_VARIABLE)
+    return date.fromisoformat(named) if named else datetime.now(timezone.utc).date()
+
+
+def defaults_to_today(query: Callable) -> Callable:
+    """Let a named query be called without its `config`, for the `current_day` and in EUR."""
+
+    @wraps(query)
+    def run(spark, data_dir, config=None, *more, **options):
+        return query(spark, data_dir, config or RunConfig(current_day(), "EUR"), *more, **options)
+
+    return run
+
+
+# What the named queries that show instances and selections use, unless they are given others.
 EXAMPLE_INSTANCES = MappingProxyType(
     {"main": CustomRange(37, 7), "fortnight": CustomRange(14, 1), "quarter": CustomRange(110, 20)}
 )
+_EXAMPLE_MANAGERS = ("1269038514", "1334712608")
+EXAMPLE_SELECTIONS = MappingProxyType(
+    {
+        "all": Selection(),
+        "managers": Selection(_EXAMPLE_MANAGERS),
+        "account": Selection(_EXAMPLE_MANAGERS, accounts=(1480326597,)),
+    }
+)

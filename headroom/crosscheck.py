@@ -1,8 +1,8 @@
 """A second statement of each query in DuckDB SQL, against which the Spark code is tested.
 
 Each package keeps its statements in a folder `sql`, one file per result. A file reads the input
-tables by name, and may build on other files by listing them in a line `-- uses: a, b`. Dates
-and the reference currency are those of `EXAMPLE_RUN`.
+tables by name, and may build on other files by listing them in a line `-- uses: a, b`. They
+are written for a run on 2025-06-26 with EUR as the reference currency.
 """
 
 import re

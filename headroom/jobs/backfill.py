@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import concurrently, scratch_path
-from headroom.config import EXAMPLE_RUN, Period, RunConfig
+from headroom.config import Period, RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.jobs.refresh import replace_shard_days
 from headroom.operators.frames import project, stack, summarize
@@ -64,9 +64,8 @@ def inventory(reports: Inputs) -> DataFrame:
     return stack(map(counts, REPORTS))
 
 
-def reports_first_backfill(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def reports_first_backfill(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """What a new store holds after 31 days of every report have been loaded into it."""
     store = scratch_path(spark, "store")
     load_reports(spark, landed_reports(spark, data_dir), store, config.backfill_window)

@@ -9,7 +9,7 @@ number per manager, and no step needs a manager's budgets in one place.
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RECENT_DAYS, Period, RunConfig
+from headroom.config import RECENT_DAYS, Period, RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
 from headroom.functions.targets import target_in_force
@@ -191,8 +191,7 @@ def budget_plan(inputs: Inputs, config: RunConfig) -> DataFrame:
     )
 
 
-def optimal_budget_plan(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def optimal_budget_plan(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Daily budgets that maximise each manager's conversions at constant total spend."""
     return budget_plan(InputFolder(spark, data_dir), config)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, WEEK_DAYS, RunConfig
+from headroom.config import WEEK_DAYS, RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio, total, units
 from headroom.operators.frames import over, project, summarize
@@ -109,9 +109,8 @@ def forecast_week(stats: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def weekly_spend_forecast(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def weekly_spend_forecast(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each campaign's forecast spend for the last full week, beside what it really spent."""
     stats = read_table(spark, data_dir, "campaign_stats")
     return forecast_week(stats, cutoff=config.days_ago(WEEK_DAYS + 1))

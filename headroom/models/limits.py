@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.analysis.pooled import campaign_results, pooled_use
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.operators.frames import project, summarize
 from headroom.operators.joins import lookup_join
@@ -110,8 +110,7 @@ def campaign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_profiles(loss_profiles(read_table(spark, data_dir, "campaign_metrics")))
 
 
-def budget_limit_classifier(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def budget_limit_classifier(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each campaign's learned chance of getting budget advice, to spot those that lack it."""
     return advice_scores(InputFolder(spark, data_dir), config)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, Period, RunConfig
+from headroom.config import Period, RunConfig, defaults_to_today
 from headroom.functions.numbers import first_set, integer, micros, number, units, window_sum
 from headroom.functions.targets import target_columns, target_cpa, target_roas
 from headroom.operators.frames import project, summarize
@@ -87,9 +87,8 @@ def latest_campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_published_keys(current_targets(read_table(spark, data_dir, "campaign_metrics")))
 
 
-def campaign_metric_windows(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def campaign_metric_windows(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Mean lost shares and targets, and video views, over 30 days and the custom range."""
     metrics = read_table(spark, data_dir, "campaign_metrics")
     periods = {"30Days": config.recent, "Custom": config.custom_period}

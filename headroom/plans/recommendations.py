@@ -5,7 +5,7 @@ Parsing JSON is the costly part, so rows are chosen first and parsed afterwards.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, WEEK_DAYS, Period, RunConfig
+from headroom.config import WEEK_DAYS, Period, RunConfig, defaults_to_today
 from headroom.functions.literals import one_of
 from headroom.functions.numbers import micros, number, units
 from headroom.functions.paths import account_segment, exact_id, id_segment, link_id, resource_id
@@ -30,9 +30,11 @@ IMPACT = "recommendation_impact"
 _BUDGET = "recommendation_campaign_budget_recommendation"
 _FORECAST = "recommendation_forecasting_campaign_budget_recommendation"
 MOVE = "recommendation_move_unused_budget_recommendation"
+_MARGINAL_ROI = "recommendation_marginal_roi_campaign_budget_recommendation"
 _RAISE_CPA = "recommendation_raise_target_cpa_recommendation"
 _LOWER_ROAS = "recommendation_lower_target_roas_recommendation"
 PAYLOADS = (IMPACT, _BUDGET, _FORECAST, MOVE, _RAISE_CPA, _LOWER_ROAS)
+BUDGET_PAYLOADS = dict(zip(BUDGET_TYPES, (_BUDGET, _FORECAST, _MARGINAL_ROI))) | {MOVE_TYPE: MOVE}
 
 # An impact states these weekly metrics as they are (base) and as they could be (potential).
 SIDES = ("base", "potential")
@@ -49,8 +51,9 @@ IMPACT_COLUMNS = [side + metric for metric in IMPACT_FIELDS for side in SIDES]
 _METRICS = text_fields(*IMPACT_FIELDS.values())
 _AMOUNTS = text_fields("currentBudgetAmountMicros", "recommendedBudgetAmountMicros")
 _MULTIPLIER = text_fields("recommendedTargetMultiplier")
+IMPACT_TYPE = f"struct<baseMetrics: {_METRICS}, potentialMetrics: {_METRICS}>"
 _PAYLOAD_TYPES = {
-    IMPACT: f"struct<baseMetrics: {_METRICS}, potentialMetrics: {_METRICS}>",
+    IMPACT: IMPACT_TYPE,
     _BUDGET: _AMOUNTS,
     _FORECAST: _AMOUNTS,
     MOVE: f"struct<excessCampaignBudget: string, budgetRecommendation: {_AMOUNTS}>",
@@ -59,8 +62,9 @@ _PAYLOAD_TYPES = {
 }
 
 
-def _weekly(side: str, metric: str) -> str:
-    field = f"{IMPACT}.{side}Metrics.{IMPACT_FIELDS[metric]}"
+def weekly_figure(side: str, metric: str, impact: str = IMPACT) -> str:
+    """One figure of a parsed `impact`."""
+    field = f"{impact}.{side}Metrics.{IMPACT_FIELDS[metric]}"
     return units(micros(field)) if metric == "Cost" else number(field)
 
 
@@ -79,7 +83,7 @@ _PROPOSAL = {
     "targetRoasMultiplier": number(f"{_LOWER_ROAS}.recommendedTargetMultiplier"),
     SOURCE_ID: resource_id(f"{MOVE}.excessCampaignBudget"),
 }
-_FIGURES = _PROPOSAL | {side + m: _weekly(side, m) for m in IMPACT_FIELDS for side in SIDES}
+_FIGURES = _PROPOSAL | {side + m: weekly_figure(side, m) for m in IMPACT_FIELDS for side in SIDES}
 
 
 def unpack(rows: DataFrame, *figures: str) -> DataFrame:
@@ -139,9 +143,8 @@ def link_ids(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def current_recommendations(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def current_recommendations(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """The newest budget or target advice per campaign and type from the last 30 days."""
     return project(
         current_advice(read_table(spark, data_dir, "recommendations"), config.recent),

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN, Period, RunConfig
+from headroom.config import Period, RunConfig, defaults_to_today
 from headroom.functions.literals import literal
 from headroom.functions.numbers import micros, total, units, window_sum
 from headroom.operators.frames import project, summarize
@@ -93,18 +93,16 @@ def results_by_period(
     return summarize(rows, CAMPAIGN, **sums).select("customer_id", "campaign_id", *sums)
 
 
-def latest_complete_day(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def latest_complete_day(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each account's last reported day before today, and how many days it lags."""
     last_days = last_complete_days(read_table(spark, data_dir, "campaign_stats"), config)
     lag = f"CAST(datediff({literal(config.yesterday)}, yesterdayDate) AS BIGINT)"
     return with_published_keys(project(last_days, "*", daysBehind=lag))
 
 
-def rolling_metrics(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def rolling_metrics(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each campaign's results for yesterday, 7 days, 30 days and the custom range."""
     stats = read_table(spark, data_dir, "campaign_stats")
     periods = {"30Days": config.recent, "CustomRange": config.custom_period}

@@ -12,9 +12,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, CustomRange, RunConfig
+from headroom.config import CustomRange, RunConfig, defaults_to_today
 from headroom.operators.frames import project
-from headroom.plans.recommendations import SOURCE_ID
 from headroom.report import sections
 from headroom.report.layout import REPORT_COLUMNS
 from headroom.report.lookups import Lookup, joined_rows
@@ -38,16 +37,18 @@ def build_sections(inputs: Inputs, config: RunConfig, *wanted: Section) -> DataF
 
 
 def build_reports(
-    inputs: Inputs, config: RunConfig, ranges: Sequence[CustomRange]
+    inputs: Inputs, config: RunConfig, ranges: Sequence[CustomRange], *further: Section
 ) -> list[DataFrame]:
-    """The whole report once per custom range, from a single pass over the inputs."""
+    """The whole report and any `further` sections once per custom range, in a single pass."""
     variants = [replace(config, custom_range=custom_range) for custom_range in ranges]
     periods = reduce(or_, map(fact_periods, variants))
-    rows = joined_rows(inputs, config, _needs(sections.PUBLISHED), periods)
+    parts = (*sections.PUBLISHED, *further)
+    rows = joined_rows(inputs, config, _needs(parts), periods)
     if len(variants) > 1:
         rows = materialize(rows)
-    formulas = (_formulas(sections.PUBLISHED, variant) for variant in variants)
-    return [project(rows, **{name: each[name] for name in REPORT_COLUMNS}) for each in formulas]
+    names = [*REPORT_COLUMNS, *(name for part in further for name in part.formulas(config))]
+    formulas = (_formulas(parts, variant) for variant in variants)
+    return [project(rows, **{name: each[name] for name in names}) for each in formulas]
 
 
 def build_report(inputs: Inputs, config: RunConfig) -> DataFrame:
@@ -55,80 +56,68 @@ def build_report(inputs: Inputs, config: RunConfig) -> DataFrame:
     return build_reports(inputs, config, [config.custom_range])[0]
 
 
-def with_source_ids(report: DataFrame, inputs: Inputs, config: RunConfig) -> DataFrame:
-    """Add the id of each row's source budget to a published report, which has only its name."""
-    ids = build_sections(inputs, config, sections.move_source_id)
-    return report.join(ids.select("recommendationId", SOURCE_ID), "recommendationId", "left")
-
-
 def _extract(spark: SparkSession, data_dir: str, config: RunConfig, *wanted: Section) -> DataFrame:
     names = _formulas(wanted, config)
     rows = build_sections(InputFolder(spark, data_dir), config, *wanted)
     return rows.select("recommendationId", *(name for name in REPORT_COLUMNS if name in names))
 
 
-def opportunity_report(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def opportunity_report(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """The whole report: one row of 104 columns per current recommendation."""
     return build_report(InputFolder(spark, data_dir), config)
 
 
-def report_rows(spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN) -> DataFrame:
+@defaults_to_today
+def report_rows(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """The recommendations that the report shows, tied to their campaign and numbered within it."""
     return build_sections(InputFolder(spark, data_dir), config)
 
 
-def report_campaign_profile(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def report_campaign_profile(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each report row's manager, account, campaign, automation flags and console links."""
     wanted = (sections.account, sections.links, sections.campaign, sections.automation)
     return _extract(spark, data_dir, config, *wanted)
 
 
-def report_budget_use(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def report_budget_use(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each report row's budget, and how much of it recent spend used."""
     return _extract(spark, data_dir, config, sections.budget_use)
 
 
-def report_bidding_targets(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def report_bidding_targets(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each report row's bid strategy, the targets in force and the recommended new ones."""
     return _extract(spark, data_dir, config, sections.bidding)
 
 
-def report_results_30_days(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def report_results_30_days(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each report row's 30-day results, efficiency, gaps to target and projected value."""
     return _extract(spark, data_dir, config, sections.recent_results)
 
 
-def report_results_custom_range(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def report_results_custom_range(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each report row's results, efficiency and projected value over the custom range."""
     return _extract(spark, data_dir, config, sections.custom_results)
 
 
-def report_uplift(spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN) -> DataFrame:
+@defaults_to_today
+def report_uplift(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each report row's proposed budget, predicted weekly results and their change."""
     return _extract(spark, data_dir, config, sections.uplift)
 
 
-def report_converted_amounts(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def report_converted_amounts(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each report row's budgets, values and cost increase in the reference currency."""
     return _extract(spark, data_dir, config, sections.converted)
 
 
-def report_move_sources(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def report_move_sources(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """The budget that each report row would move money from, with the campaigns on it."""
     return _extract(spark, data_dir, config, sections.move_source, sections.move_source_period)

@@ -7,13 +7,12 @@ several recommendations that promise the same uplift, so totals use only its lea
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import materialize
-from headroom.config import EXAMPLE_RUN, RunConfig
+from headroom.config import RunConfig, defaults_to_today
 from headroom.functions.literals import one_of
 from headroom.functions.numbers import ratio
 from headroom.operators.frames import named, over, project, summarize
 from headroom.operators.joins import lookup_join
 from headroom.operators.newest import first_per_key, top_per_key
-from headroom.plans.rates import current_rates, rates_into
 from headroom.plans.recommendations import BUDGET_TYPES, MOVE_TYPE, SOURCE_ID, TARGET_TYPES
 from headroom.report import sections
 from headroom.report.build import build_sections
@@ -69,7 +68,7 @@ def spend_against_budget(report: DataFrame) -> DataFrame:
 def budget_moves(report: DataFrame, config: RunConfig) -> DataFrame:
     """The advised moves of unused budget, flagging sources asked for more than they have.
 
-    Budget names are not unique, so pass a published report through `with_source_ids` first.
+    Budget names are not unique, so `report` must have the id of each source budget.
     """
     step = "recommendationNewBudgetAmount{0} - recommendationCurrentBudgetAmount{0}"
     moves = materialize(
@@ -145,24 +144,17 @@ def account_rollup(report: DataFrame, config: RunConfig) -> DataFrame:
     )
 
 
-def currency_totals(report: DataFrame, rates: DataFrame, config: RunConfig) -> DataFrame:
-    """Spend and proposed extra cost per account currency, converted where a rate allows it."""
+def currency_totals(report: DataFrame, config: RunConfig) -> DataFrame:
+    """Spend and proposed extra cost per account currency, converted at the rows' `rate`."""
     amounts = {"cost_30_days": "campaign30DaysCost", "weekly_increase": "weeklyCostIncrease"}
     totals = summarize(
         project(leading_rows(report), "*", currency="coalesce(currencyCode, 'UNKNOWN')"),
         ["currency"],
         campaign_count="count(*)",
+        rate="max(rate)",
         **{name: f"sum({column})" for name, column in amounts.items()},
     )
-    newest = current_rates(rates_into(rates, config.currency))
-    return project(
-        totals.join(project(newest, "rate", currency="currencyCode"), "currency", "left"),
-        "currency",
-        "campaign_count",
-        "rate",
-        *amounts,
-        **{config.converted(name): ratio(name, "rate") for name in amounts},
-    )
+    return project(totals, "*", **{config.converted(name): ratio(name, "rate") for name in amounts})
 
 
 def largest_gains(report: DataFrame, config: RunConfig, count: int = 10) -> DataFrame:
@@ -191,55 +183,47 @@ def converted_uplift(
     return build_sections(InputFolder(spark, data_dir), config, *wanted)
 
 
-def page_limited_by_budget(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def page_limited_by_budget(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Per account, the campaigns limited by budget and the uplift and cost of lifting limits."""
     return limited_by_budget(converted_uplift(spark, data_dir, config), config)
 
 
-def page_spend_vs_budget(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def page_spend_vs_budget(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """30-day spend against budget, once for each campaign in the report."""
     wanted = (sections.account, sections.campaign, sections.budget_use, sections.recent_cost)
     return spend_against_budget(build_sections(InputFolder(spark, data_dir), config, *wanted))
 
 
-def page_budget_reallocation(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def page_budget_reallocation(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """The advised moves of unused budget, with sources that would be overdrawn."""
     more = (sections.campaign, sections.move_source, sections.move_source_id)
     return budget_moves(converted_uplift(spark, data_dir, config, *more), config)
 
 
-def page_target_adjustment(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def page_target_adjustment(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """The advised CPA and ROAS targets beside current targets, results and predicted uplift."""
     more = (sections.campaign, sections.bidding, sections.recent_results)
     return target_adjustments(converted_uplift(spark, data_dir, config, *more))
 
 
-def page_account_rollup(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def page_account_rollup(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Recommendations, campaigns and uplift by account, by manager and overall."""
     return account_rollup(converted_uplift(spark, data_dir, config), config)
 
 
-def page_currency_totals(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def page_currency_totals(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Spend and proposed extra cost per account currency, showing what cannot be converted."""
-    inputs = InputFolder(spark, data_dir)
-    report = build_sections(inputs, config, sections.account, sections.uplift, sections.recent_cost)
-    return currency_totals(report, inputs["fx_rates"], config)
+    wanted = (sections.account, sections.uplift, sections.recent_cost, sections.exchange_rate)
+    return currency_totals(build_sections(InputFolder(spark, data_dir), config, *wanted), config)
 
 
-def top_opportunities(
-    spark: SparkSession, data_dir: str, config: RunConfig = EXAMPLE_RUN
-) -> DataFrame:
+@defaults_to_today
+def top_opportunities(spark: SparkSession, data_dir: str, config: RunConfig) -> DataFrame:
     """Each manager's ten campaigns with the largest predicted gain in weekly conversion value."""
     return largest_gains(converted_uplift(spark, data_dir, config), config)

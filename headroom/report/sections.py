@@ -221,10 +221,16 @@ def move_source_period(config: RunConfig) -> Formulas:
 
 @section()
 def move_source_id(config: RunConfig) -> Formulas:
-    """Not published; the reallocation page groups moves by it."""
+    """No column of the report; the reallocation page groups moves by it."""
     return _copied(SOURCE_ID)
 
 
+@section(Lookup.RATE)
+def exchange_rate(config: RunConfig) -> Formulas:
+    """No column of the report; the currency page shows it."""
+    return _copied("rate")
+
+
 PUBLISHED = (
     identity,
     run_time,

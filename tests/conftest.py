@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from headroom.cluster import build_session
+from headroom.config import AS_OF_VARIABLE
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import EXAMPLE_RUN, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,14 +25,27 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def run_day_of_the_tables():
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setenv(AS_OF_VARIABLE, EXAMPLE_RUN.as_of.isoformat())
+        yield
+
+
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -139,6 +139,20 @@ class _Maker(random.Random):
             "campaign_asset_automation_settings": self.json(self.pick(listed, listed, listed[0])),
         }
 
+    def budget_options(self):
+        def metrics() -> dict:
+            figures = {"costMicros": self.micros(), "conversions": self.randint(0, 4)}
+            return {name: self.json_number(value) for name, value in figures.items()}
+
+        def option():
+            impact = {"baseMetrics": metrics(), "potentialMetrics": metrics()}
+            amount = self.json_number(self.randint(1, 5) * 1_000_000)
+            whole = {"budgetAmountMicros": amount, "impact": self.pick(*[impact] * 6, None, 7)}
+            return self.pick(*[whole] * 8, None, "text")
+
+        options = [option() for _ in range(self.randint(0, 6))]
+        return self.pick(*[options] * 5, None, {"not": "a list"})
+
     def recommendations(self) -> dict:
         serial = self.randint(1, 150)
         hidden = (f"4100-1234567890-{serial**3}", f"1234567890x{serial}", f"ÿ{serial**9}")
@@ -146,9 +160,13 @@ class _Maker(random.Random):
         token = (token, token.rstrip("="), f"{token[:5]} ~{token[5:]}", token[:13])[serial % 4]
         prefix = "" if serial % 25 == 0 else "customers/123-456-7890/recommendations/"
 
+        lists = _Maker(serial)
+        listed = [lists.path("campaigns", lists.id_up_to(26)) for _ in range(4)]
+
         def amounts() -> dict:
             names = ("currentBudgetAmountMicros", "recommendedBudgetAmountMicros")
-            return {name: self.json_number(self.micros()) for name in names}
+            stated = {name: self.json_number(self.micros()) for name in names}
+            return stated | {"budgetOptions": lists.budget_options()}
 
         def metrics(most: int) -> dict:
             fields = self.sample(list(IMPACT_FIELDS.values()), self.randint(5, 6))
@@ -166,7 +184,7 @@ class _Maker(random.Random):
             "recommendation_resource_name": prefix + token,
             "recommendation_type": self.pick(*REPORTED_TYPES, "KEYWORD", "campaign_budget"),
             "recommendation_campaign": self.path("campaigns", self.id_up_to(26)),
-            "recommendation_campaigns": self.pick([], ["customers/1/campaigns/1"], None),
+            "recommendation_campaigns": self.pick([], listed, None),
             "recommendation_impact": self.json(impact),
             "recommendation_campaign_budget_recommendation": sometimes(amounts()),
             "recommendation_marginal_roi_campaign_budget_recommendation": sometimes(amounts()),

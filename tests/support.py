@@ -11,11 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.config import EXAMPLE_RUN
+from headroom.config import RunConfig
 from headroom.sources.schemas import TABLES
 
 Rows = list[dict]
 
+# The run that the sample tables were made for.
+EXAMPLE_RUN = RunConfig(as_of=date(2025, 6, 26), currency="EUR")
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -108,6 +111,12 @@ def rows_of(result: DataFrame) -> Rows:
     return result.toArrow().to_pylist()
 
 
+def rows_by_file(table_path: str) -> dict[Path, int]:
+    """The row count of every data file ever written to a versioned table."""
+    files = Path(table_path).glob("version=*/**/*.parquet")
+    return {path: pq.read_metadata(path).num_rows for path in files}
+
+
 def values(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     return sorted(map(tuple, result.select(*columns or ["*"]).collect()), key=_sort_key)

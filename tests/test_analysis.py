@@ -14,9 +14,9 @@ from headroom.analysis.pooled import month_pacing, shared_budgets
 from headroom.analysis.targets import limited_by_target
 from headroom.analysis.trends import unusual_days
 from headroom.audits.results import shard_overlaps
-from headroom.config import EXAMPLE_RUN
 from headroom.plans.results import campaign_days
 from tests.support import (
+    EXAMPLE_RUN,
     advice_row,
     ago,
     budget_row,

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from headroom.analysis.allocation import redistribute
 from headroom.analysis.pooled import month_pacing, move_efficiency, shared_budgets
 from headroom.analysis.targets import limited_by_target
-from headroom.config import EXAMPLE_RUN
 from headroom.models.backtest import backtest
 from headroom.plans.campaigns import automation_flags
 from headroom.plans.rates import parse_feed
 from headroom.plans.recommendations import IMPACT, unpack
 from headroom.sources.tables import InputFolder
-from tests.support import assert_same_rows, frame, response_row, rows_of, values
+from tests.support import EXAMPLE_RUN, assert_same_rows, frame, response_row, rows_of, values
 
 # Each takes a valid text in which "later" is the value of a field after those that are read.
 FAULTS = {

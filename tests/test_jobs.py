@@ -1,31 +1,39 @@
 """The jobs that write tables: what they change, what they leave alone, and how they resume."""
 
 from collections import ChainMap
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, time
+from pathlib import Path
 
 import pytest
 
-from headroom.analysis.allocation import fund_increases
-from headroom.config import EXAMPLE_RUN, CustomRange
+from headroom.config import CustomRange
 from headroom.crosscheck import duckdb_sql
 from headroom.jobs import daily
 from headroom.jobs.backfill import load_reports, stored_reports
 from headroom.jobs.campaign_list import merge_campaign_load
-from headroom.jobs.compaction import ENTITY_KEYS, compact_snapshots
+from headroom.jobs.compaction import compact_snapshots
+from headroom.jobs.intake import Intake
 from headroom.jobs.publish import publish_reports, report_table
 from headroom.jobs.rate_sync import lookback_days, rate_table, sync_rates
 from headroom.jobs.readiness import input_readiness, is_ready
-from headroom.jobs.refresh import apply_deliveries, quarantine_rejects, results_table
+from headroom.jobs.refresh import (
+    apply_deliveries,
+    quarantine_rejects,
+    refresh_results,
+    results_table,
+)
 from headroom.plans.budgets import current_amounts
-from headroom.report import pages
-from headroom.report.build import build_report, with_source_ids
+from headroom.report.build import build_report
 from headroom.sources.files import Folder
-from headroom.sources.schemas import CAMPAIGN_STATS, SchemaMismatch
+from headroom.sources.schemas import CAMPAIGN_STATS, REPORTS, SchemaMismatch
+from headroom.sources.shard_folders import FAMILIES, read_shard_folders, write_shard_folders
 from headroom.sources.tables import InputFolder
 from headroom.sources.versioned import VersionedTable
 from tests.odd_tables import odd_tables
 from tests.support import (
+    EXAMPLE_RUN,
     advice_row,
     ago,
     assert_same_rows,
@@ -36,6 +44,7 @@ from tests.support import (
     rate_row,
     response_row,
     result_row,
+    rows_by_file,
     rows_of,
     run_sql,
     values,
@@ -163,24 +172,61 @@ def test_late_and_repeated_loads_do_not_disturb_the_campaign_list(spark, store):
     ]
 
 
-def test_the_report_is_the_same_on_snapshots_compacted_over_two_runs(spark, store, odd_dir):
-    inputs, earlier_run = dict(InputFolder(spark, odd_dir)), replace(EXAMPLE_RUN, as_of=ago(12))
-    earlier = {name: inputs[name].where(f"ingest_date <= '{ago(12)}'") for name in ENTITY_KEYS}
+def test_compaction_misses_neither_a_lagging_nor_a_new_shard(spark, store, odd_dir):
+    inputs, earlier_run = dict(InputFolder(spark, odd_dir)), replace(EXAMPLE_RUN, as_of=ago(2))
+    landed_by = f"if(shard = '9', DATE '{ago(12)}', DATE '{ago(2)}')"
+    earlier = {r.name: inputs[r.name].where(f"shard != '' AND {r.day} <= {landed_by}") for r in REPORTS}
     compact_snapshots(spark, earlier, store, earlier_run)
     report = build_report(compact_snapshots(spark, inputs, store, EXAMPLE_RUN), EXAMPLE_RUN)
     assert_same_rows(rows_of(report), run_sql(odd_dir, duckdb_sql("opportunity_report")))
 
+    files = set(Path(store).rglob("*"))
+    compact_snapshots(spark, inputs, store, EXAMPLE_RUN)
+    assert set(Path(store).rglob("*")) == files
+
 
-def test_compaction_takes_in_restated_rows_and_old_loads_only_on_request(spark, store):
-    def amounts(*budgets: dict, **options) -> list[tuple]:
-        inputs = inputs_of(spark, budgets=budgets)
-        compacted = compact_snapshots(spark, inputs, store, EXAMPLE_RUN, **options)
+def test_compaction_takes_in_restated_rows_and_old_loads(spark, store):
+    def amounts(*budgets: dict) -> list[tuple]:
+        inputs = {"budgets": frame(spark, "budgets", budgets)}
+        compacted = compact_snapshots(spark, inputs, store, EXAMPLE_RUN)
         return values(current_amounts(compacted["budgets"]), "budget_id", "amount")
 
-    backfilled = budget_row(3, 30, ingest_date=ago(20))
+    backfilled = [budget_row(budget, 30, ingest_date=ago(20)) for budget in (1, 2, 3)]
     assert amounts(budget_row(1, 10), budget_row(2, 20, ingest_date=ago(400))) == [(1, 10), (2, 20)]
-    assert amounts(budget_row(1, 11), backfilled) == [(1, 11), (2, 20)]
-    assert amounts(backfilled, late_days=31) == [(1, 11), (2, 20), (3, 30)]
+    assert amounts(budget_row(1, 11)) == [(1, 11), (2, 20)]
+    assert amounts(*backfilled) == [(1, 11), (2, 30), (3, 30)]
+
+
+def test_only_unseen_loads_are_handed_over_and_again_after_a_failure(spark, store):
+    def intake(*budgets: dict) -> Intake:
+        landed = frame(spark, "budgets", budgets)
+        return Intake(VersionedTable(spark, store), landed, ["ingest_date", "shard"])
+
+    first, late = budget_row(1, 10), budget_row(2, 20, ingest_date=ago(400))
+    with intake(first):
+        pass
+    with pytest.raises(InterruptedError), intake(first, late):
+        raise InterruptedError
+    with intake(first, late) as new:
+        assert values(new.rows, "campaign_budget_id") == [(2,)]
+    assert not intake(first, late).has_rows
+
+
+def test_a_first_load_with_deliveries_writes_each_kept_row_once(spark, store, odd_dir):
+    inputs, table = InputFolder(spark, odd_dir), results_table(spark, store, by_shard=False)
+    refresh_results(table, inputs["campaign_stats"], inputs["stats_deliveries"], EXAMPLE_RUN)
+    assert sum(rows_by_file(store).values()) == table.read().count()
+
+
+def test_a_reload_stands_when_the_rows_that_it_replaced_land_again(spark, store):
+    def costs(landed: list[dict], *deliveries: dict) -> list[int]:
+        table, stats = results_table(spark, store), frame(spark, "campaign_stats", landed)
+        refresh_results(table, stats, frame(spark, "stats_deliveries", deliveries), EXAMPLE_RUN)
+        return [int(text) // 10**6 for (text,) in values(table.read(), "metrics_cost_micros")]
+
+    landed = [result_row(3, 1), result_row(4, 2), result_row(4, 2)]
+    assert costs(landed, delivered(3, 5)) == costs(landed) == [2, 2, 5]
+    assert costs([result_row(age, 7, ingest_date=ago(-1)) for age in (3, 4)]) == [2, 2, 5, 7, 7]
 
 
 def test_missing_inputs_count_as_empty(spark, tmp_path):
@@ -221,27 +267,20 @@ def test_rebuilding_one_instance_leaves_the_others_alone(spark, store, small_inp
         report_table(spark, store, "../elsewhere")
 
 
-def test_every_page_can_be_read_from_the_published_report(spark, store, odd_dir):
-    inputs, config = InputFolder(spark, odd_dir), EXAMPLE_RUN
-    publish_reports(spark, inputs, store, config, {"main": config.custom_range})
-    report = report_table(spark, store).read()
-    with_ids = with_source_ids(report, inputs, config)
-    shown = {
-        "page_limited_by_budget": pages.limited_by_budget(report, config),
-        "page_spend_vs_budget": pages.spend_against_budget(report),
-        "page_budget_reallocation": pages.budget_moves(with_ids, config),
-        "page_target_adjustment": pages.target_adjustments(report),
-        "page_account_rollup": pages.account_rollup(report, config),
-        "page_currency_totals": pages.currency_totals(report, inputs["fx_rates"], config),
-        "top_opportunities": pages.largest_gains(report, config),
-        "extra_budget_allocation": fund_increases(report, config),
-    }
-    for name, rows in shown.items():
-        assert_same_rows(rows_of(rows), run_sql(odd_dir, duckdb_sql(name)))
+def test_the_next_day_takes_in_the_results_that_landed_since(spark, store, small_inputs, tmp_path):
+    def land_and_run(day: int, *results: dict) -> list[tuple]:
+        family = FAMILIES["campaign_stats"]
+        write_shard_folders(frame(spark, "campaign_stats", results), str(tmp_path), family)
+        stats = read_shard_folders(spark, str(tmp_path), family, CAMPAIGN_STATS)
+        landed = {"campaign_stats": stats, "stats_deliveries": frame(spark, "stats_deliveries", [])}
+        daily.run_day(spark, small_inputs | landed, store, replace(EXAMPLE_RUN, as_of=ago(day)))
+        report = report_table(spark, store).read()
+        return values(report, "campaignStatsYesterdayCost", "campaign30DaysCost")
 
-    first_two = shown["extra_budget_allocation"].where("place = 2").first().running_cost_eur
-    funded = fund_increases(report, config, fund=first_two).where("funded")
-    assert values(funded, "place") == [(1,), (2,)]
+    assert land_and_run(1, result_row(2, 1)) == [(1, 1)]
+    assert land_and_run(0, result_row(1, 100, ingest_date=ago(0))) == [(100, 101)]
+    assert land_and_run(0) == [(100, 101)]
+    assert sum(rows_by_file(f"{store}/campaign_stats").values()) == 2
 
 
 def test_the_next_day_builds_on_the_stored_results(spark, store, small_inputs):
@@ -288,13 +327,12 @@ def test_a_run_stopped_at_every_change_ends_like_an_unbroken_one(
         create_text(folder, name, text)
 
     monkeypatch.setattr(Folder, "create_text", fail_at_first)
-    inputs, changes = InputFolder(spark, odd_dir), 8
-    for _ in range(changes):
-        with pytest.raises(InterruptedError):
-            daily.run_day(spark, inputs, store, EXAMPLE_RUN, run_id="thursday")
-    for _ in range(2):
-        assert daily.run_day(spark, inputs, store, EXAMPLE_RUN, run_id="thursday")
-    assert len(attempts) == 2 * changes
+    inputs, is_published = InputFolder(spark, odd_dir), False
+    while not is_published:
+        assert len(attempts) < 50
+        with suppress(InterruptedError):
+            is_published = daily.run_day(spark, inputs, store, EXAMPLE_RUN, run_id="thursday")
+    assert daily.run_day(spark, inputs, store, EXAMPLE_RUN, run_id="thursday")
 
     outcomes = {
         "fx_daily_sync": rate_table(spark, f"{store}/fx_rates").read(),

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from headroom.analysis.performance import approx_active_campaigns, approx_roas_quantiles
-from headroom.config import EXAMPLE_RUN
 from headroom.crosscheck import duckdb_sql
 from headroom.models.backtest import backtest, uplift_backtest
 from headroom.models.budget_plan import budget_plan, campaign_curves, optimal_budget_plan, optimise
@@ -23,6 +22,7 @@ from headroom.models.limits import (
 )
 from headroom.sources.tables import InputFolder, read_table
 from tests.support import (
+    EXAMPLE_RUN,
     advice_row,
     ago,
     assert_same_rows,

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from headroom.config import EXAMPLE_RUN, CustomRange, RunConfig
+from headroom.config import CustomRange, RunConfig
 from headroom.plans.campaigns import FLAGS, campaigns_with_flags
 from headroom.plans.metrics import current_targets
 from headroom.plans.recommendations import NAME, unpack
@@ -15,6 +15,7 @@ from headroom.report import pages
 from headroom.report.build import build_report, build_sections
 from headroom.report.layout import REPORT_COLUMNS
 from tests.support import (
+    EXAMPLE_RUN,
     advice_row,
     ago,
     budget_row,

@@ -9,7 +9,8 @@ from headroom.crosscheck import duckdb_sql
 from headroom.operators.joins import lookup_join
 from headroom.sources.schemas import TABLES
 from headroom.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
+from headroom.sources.versioned import VersionedTable
+from tests.support import assert_same_rows, executed_plan, rows_by_file, rows_of, run_sql
 
 # With these limits Spark treats a few thousand rows as it would billions.
 AS_IF_LARGE = {
@@ -35,6 +36,17 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark, settin
     assert "skew=true" in plan(lookup_join(rows, lookup, ["account"]))
 
 
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "30"})
+    rows = spark.range(0, 600_000, numPartitions=1).selectExpr(
+        "if(id % 3 = 0, 0, id % 20) AS day", "if(id % 3 = 0, 0, id) AS cost"
+    )
+    table = VersionedTable(spark, str(tmp_path)).create(dict(rows.dtypes), ["day"]).seed(rows)
+    sizes = rows_by_file(table.path)
+    assert sum(sizes.values()) == 600_000 and max(sizes.values()) < 25_000
+    assert len([path for path in sizes if path.parent.name != "day=0"]) == 19
+
+
 @pytest.mark.parametrize(
     "name",
     [

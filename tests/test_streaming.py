@@ -1,5 +1,6 @@
 """Streams end with the same tables whatever the order, the batches and the stops in between."""
 
+import math
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -9,12 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from headroom.crosscheck import duckdb_sql
+from headroom.operators.frames import summarize
 from headroom.sources.tables import InputFolder, stream_table
 from headroom.sources.versioned import VersionedTable
-from headroom.streaming import advice, deliveries, pairing, rates, spend
-from headroom.streaming.fold import Fold
+from headroom.streaming import advice, deliveries, fold, pairing, rates, spend
 from tests.odd_tables import odd_tables
-from tests.support import ago, arrow_table, assert_same_rows, result_row, rows_of, run_sql, values
+from tests.support import (
+    ago,
+    arrow_table,
+    assert_same_rows,
+    result_row,
+    rows_by_file,
+    rows_of,
+    run_sql,
+    values,
+)
 
 # Per query: the tables that it streams, how it is started, and how its table is read.
 STREAMS = {
@@ -41,6 +51,12 @@ STREAMS = {
     ),
     "stream_fx_sync": (["fx_feed"], rates.start_rate_sync, rates.read_synced_rates),
 }
+APPENDING = [name for name in STREAMS if name not in ("stream_refresh_apply", "stream_fx_sync")]
+
+
+def lookups_for(start, inputs) -> list:
+    needs_limits = start is spend.start_overspend_alerts
+    return [spend.campaign_limits(inputs["campaigns"], inputs["budgets"])] if needs_limits else []
 
 
 def land(folder: Path, name: str, rows: list[dict]) -> None:
@@ -57,25 +73,23 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, tmp_path, odd_dir,
     for name in sources:
         random.Random(5).shuffle(tables[name])
     table, inputs = VersionedTable(spark, str(tmp_path / "table")), InputFolder(spark, odd_dir)
-    needs_limits = start is spend.start_overspend_alerts
-    fixed = [spend.campaign_limits(inputs["campaigns"], inputs["budgets"])] if needs_limits else []
 
     def land_and_catch_up(*parts: int) -> None:
         for name in sources:
             for part in parts:
                 land(tmp_path, name, tables[name][part::3])
         streams = [stream_table(spark, tmp_path, name, files_per_batch=1) for name in sources]
-        start(*streams, *fixed, table).awaitTermination()
+        start(*streams, *lookups_for(start, inputs), table).awaitTermination()
 
-    write = Fold.write
+    write = fold.Fold.write
 
-    def stop_after_writing(fold, batch, batch_id):
-        write(fold, batch, batch_id)
+    def stop_after_writing(self, batch, batch_id):
+        write(self, batch, batch_id)
         if batch_id == 1:
             raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(Fold, "write", stop_after_writing)
+        patched.setattr(fold.Fold, "write", stop_after_writing)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             land_and_catch_up(0, 1)
     land_and_catch_up(2)
@@ -120,4 +134,51 @@ def test_a_running_stream_raises_an_alert_and_a_refund_withdraws_it(spark, tmp_p
         assert alerts_after(result_row(1, -1)) == []
     finally:
         stream.stop()
-    assert len(files & set(table.read().inputFiles())) == 1, "the old week is not rewritten"
+    assert files < set(table.read().inputFiles()), "earlier batches are not rewritten"
+
+
+@pytest.mark.parametrize("query", APPENDING)
+def test_a_batch_of_one_row_writes_one_row_to_a_large_table(spark, tmp_path, sample_dir, query):
+    sources, start, _ = STREAMS[query]
+    table, inputs = VersionedTable(spark, str(tmp_path / "table")), InputFolder(spark, sample_dir)
+
+    def rows_written_after(count: int | None) -> int:
+        for name in sources:
+            given = pq.read_table(f"{sample_dir}/{name}.parquet")
+            land(tmp_path, name, given[:count].to_pylist())
+        streams = [stream_table(spark, tmp_path, name) for name in sources]
+        start(*streams, *lookups_for(start, inputs), table).awaitTermination()
+        return sum(rows_by_file(table.path).values())
+
+    held = rows_written_after(None)
+    assert held > 200 and rows_written_after(1) - held <= len(sources)
+
+
+def test_small_parts_are_merged_and_a_large_one_is_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fold, "MAX_PARTS", 4)
+    table = VersionedTable(spark, str(tmp_path)).create({"key": "bigint", "n": "bigint"})
+
+    def add_up(rows):
+        return summarize(rows, ["key"], n="sum(n)")
+
+    def write(batch_id: int, count: int) -> None:
+        batch = spark.range(count).selectExpr("xxhash64(id) AS key", "1L AS n")
+        fold.AppendingFold(table, add_up, add_up).write(batch, batch_id)
+
+    write(0, 50_000)
+    large = set(table.read().inputFiles())
+    for batch_id in (1, 2, 3, 3, 4, 5, 6, 7):
+        write(batch_id, 2)
+    assert len(table.part_sizes()) < 4 and large < set(table.read().inputFiles())
+    assert values(add_up(table.read()).groupBy("n").count()) == [(1, 49_998), (8, 2)]
+
+
+def test_rows_are_rewritten_logarithmically_often():
+    sizes, rewritten = {}, 0
+    for batch in range(10_000):
+        sizes[batch] = 1
+        merged = sum(map(sizes.pop, fold.parts_to_merge(sizes)))
+        if merged:
+            sizes[-batch], rewritten = merged, rewritten + merged
+        assert len(sizes) <= fold.MAX_PARTS
+    assert rewritten < 10_000 * math.log2(10_000) / 2
