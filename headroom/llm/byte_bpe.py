@@ -42,7 +42,7 @@ def _as_bytes(letters: str) -> bytes:
 
 
 def model_from_ranks(path: str | Path) -> bytes:
-    """The SentencePiece model for a file of base64 tokens and their ranks. Its ids are the ranks."""
+    """The SentencePiece model for a file of base64 tokens and ranks, which become its ids."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
     if sorted(tokens) != list(range(len(tokens))):
@@ -58,10 +58,14 @@ class _Codec:
         self._pre_tokens = regex.compile(pattern).findall
         self._cached_ids = lru_cache(_CACHED_PRE_TOKENS)(self._packed_ids)
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
         self._token_bytes = pa.array(map(_as_bytes, pieces), pa.binary())
 
     def _packed_ids(self, pre_token: str) -> bytes:
-        return array("i", self._processor.encode(_as_letters(pre_token.encode()))).tobytes()
+        """A pre-token that is itself a token stays whole, even if no merges lead to it."""
+        letters = _as_letters(pre_token.encode())
+        whole = self._ranks.get(letters)
+        return array("i", self._processor.encode(letters) if whole is None else [whole]).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         packed = [b"".join(map(self._cached_ids, self._pre_tokens(t))) for t in texts.to_pylist()]

@@ -69,6 +69,15 @@ def test_bytes_that_are_no_text_are_replaced(spark):
     assert values(encoded, "decoded") == [("a�b".encode(),)]
 
 
+def test_a_token_that_no_merges_lead_to_is_used_only_for_a_whole_pre_token(spark, tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "ranks").write_bytes(b"".join(lines))
+    model = byte_bpe.model_from_ranks(tmp_path / "ranks")
+    encoded = byte_bpe.encode_texts(documents(spark, [(1, "abc abc")]), model)
+    assert encoded.first().ids == [256, *b" abc"]
+
+
 def test_a_vocabulary_without_all_bytes_is_refused(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="every single byte"):
@@ -77,7 +86,8 @@ def test_a_vocabulary_without_all_bytes_is_refused(tmp_path):
 
 def test_counts_are_those_of_a_sentencepiece_unigram_model(spark, sample_dir):
     scores = token_counts.unigram_scores(tokenizer_file("piece_bpe_32k.model"))
-    model = sentencepiece.SentencePieceProcessor(model_proto=serialize_model(scores.items(), UNIGRAM))
+    serialized = serialize_model(scores.items(), UNIGRAM)
+    model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
 
     def count(text):
         pieces = (p for word in words(text) for p in model.encode(f"▁{word}", out_type=str))
