@@ -1,4 +1,4 @@
-"""Ordered threshold rules, learned by sequential covering (Cohen, Fast Effective Rule Induction)."""
+"""Ordered threshold rules, by sequential covering (Cohen, Fast Effective Rule Induction)."""
 
 from collections.abc import Mapping
 from typing import NamedTuple

@@ -119,7 +119,8 @@ def identify_languages(
     weighed = extend(described, per_text("votes array<double>", lambda: weigh)("text"))
     voters = save_step(weighed.drop("text"))
     languages = f"array({', '.join(map(repr, profiles.languages))})"
-    tally = f"array({', '.join(f'nvl(sum(votes[{n}]), 0)' for n in range(len(profiles.languages)))})"
+    sums = (f"coalesce(sum(votes[{n}]), 0)" for n in range(len(profiles.languages)))
+    tally = f"array({', '.join(sums)})"
     overall = np.array(voters.selectExpr(tally).first()[0]) + 1
 
     def hinted(language: str) -> str:

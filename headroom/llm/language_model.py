@@ -211,7 +211,8 @@ def _total_counts(sequences: DataFrame, chain: markov.MarkovModel) -> markov.Mar
     by_partition = sequences.mapInArrow(count, "row long, counts array<double>")
     found = summarize(by_partition, ["row"], counts=f"array({sums})").toArrow()
     totals = np.zeros(shape)
-    totals[found["row"].to_numpy()] = pc.list_flatten(found["counts"]).to_numpy().reshape(-1, shape[1])
+    counts = pc.list_flatten(found["counts"]).to_numpy()
+    totals[found["row"].to_numpy()] = counts.reshape(-1, shape[1])
     return markov.MarkovModel(*np.split(totals, [len(chain.transitions)]))
 
 

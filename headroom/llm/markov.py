@@ -46,7 +46,7 @@ def reestimated_model(counts: MarkovModel, symbol_shares: np.ndarray) -> MarkovM
 
 
 def _normalised(transitions: np.ndarray, emissions: np.ndarray) -> MarkovModel:
-    return MarkovModel(transitions / transitions.sum(1, keepdims=True), emissions / emissions.sum(0))
+    return MarkovModel(transitions / transitions.sum(1)[:, None], emissions / emissions.sum(0))
 
 
 class _Lockstep:

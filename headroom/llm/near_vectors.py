@@ -5,7 +5,6 @@ first table in which that happens, so links are summed inside tasks and never li
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,7 @@ def group_near_vectors(
     distinct = save_step(summarize(usable, ["id"], embedding="max(embedding)"))
     lattice = LatticeHash.plan(distinct.count(), threshold, recall)
 
-    cells_of = _per_vector("array<long>", lambda units: lattice.cells(units).reshape(len(units), -1))
+    cells_of = _per_vector("array<long>", lambda units: map(np.ravel, lattice.cells(units)))
     indexed = save_step(distinct.withColumn("cells", cells_of("embedding")))
     clique_of = _clique_finder(_crowd_centres(indexed, block_size // 8), threshold)
     clustered = save_step(indexed.select("id", "cells", clique_of("embedding").alias("cluster")))
@@ -99,7 +98,8 @@ def _crowd_centres(indexed: DataFrame, min_size: int) -> list[np.ndarray]:
     crowded = F.broadcast(sizes.orderBy(F.desc("size"), "cell").limit(_MAX_CLIQUES))
     parts = homes.join(crowded, "cell").selectExpr("size", "cell", "posexplode(embedding)")
     means = summarize(parts, ["size", "cell", "pos"], mean="avg(col)")
-    centres = summarize(means, ["size", "cell"], centre="sort_array(collect_list((pos, mean))).mean")
+    in_order = "sort_array(collect_list((pos, mean))).mean"
+    centres = summarize(means, ["size", "cell"], centre=in_order)
     return [np.array(row.centre) for row in sorted(centres.collect(), reverse=True)]
 
 

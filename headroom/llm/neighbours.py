@@ -59,16 +59,13 @@ class Tile:
 
     def open_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of pairs of rows, those that this tile has to decide, with the smaller id first."""
-        is_open = self.ids[left] < self.ids[right]
-        is_open &= self._alone[left] | self._alone[right] | self._differ(self._clusters, left, right)
+        is_apart = self._clusters[left] != self._clusters[right]
+        is_open = is_apart | self._alone[left] | self._alone[right]
+        is_open &= self.ids[left] < self.ids[right]
         if not self._is_one_block:
-            is_open &= self._differ(self._blocks, left, right)
+            is_open &= self._blocks[left] != self._blocks[right]
         return left[is_open], right[is_open]
 
-    @staticmethod
-    def _differ(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return values[left] != values[right]
-
 
 def merge_linked(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each row's smallest reachable row, given its former `roots` and some new links."""

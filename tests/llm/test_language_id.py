@@ -13,7 +13,8 @@ LETTERS = {"de": "abcd", "en": "efgh", "fr": "ijkl"}
 def profiles(spark):
     texts = [(f" {name.upper()}-x", prose(0, 3000, own)) for name, own in LETTERS.items()]
     odd = [(None, "abc"), ("", "abc"), ("de", None), ("xx", "")]
-    return language_id.fit_profiles(cluttered(spark.createDataFrame(texts + odd, "lang string, text string")))
+    docs = spark.createDataFrame(texts + odd, "lang string, text string")
+    return language_id.fit_profiles(cluttered(docs))
 
 
 def page(url, written=None, declared=None, length=40):
@@ -52,7 +53,7 @@ def test_a_declaration_that_is_often_wrong_counts_for_less(spark, profiles):
 
 
 def test_shares_are_smoothed_level_by_level(spark, profiles):
-    blank, *_ = identify(spark, profiles, [page("http://a.test")] + [page("http://a.test", "de")] * 3)
+    blank, *_ = identify(spark, profiles, [page("a.test")] + [page("a.test", "de")] * 3)
     share = (3 + 1) / (3 + 3)
     for _ in ("suffix", "domain", "host"):
         share = (3 + 5 * share) / (3 + 5)
@@ -61,7 +62,8 @@ def test_shares_are_smoothed_level_by_level(spark, profiles):
 
 def test_only_visible_text_counts_and_odd_pages_get_a_row(spark, profiles):
     hidden, shown = prose(2, 200, LETTERS["en"]), prose(3, 10, LETTERS["fr"])
-    html = f'<script>"</p>" {hidden}</script><!-- > {hidden} --><b title="{hidden}">{shown}<style>{hidden}'
+    html = f'<script>"</p>" {hidden}</script><!-- > {hidden} -->'
+    html += f'<b title="{hidden}">{shown}<style>{hidden}'
     odd = [(None, None), ("", ""), (":::", "<" * 50_000), ("http://[::1]/", "<a " * 50_000)]
     found = identify(spark, profiles, [(None, html), page("x", "de", length=50_000), *odd, *odd])
     assert [row.text_language for row in found[:4]] == ["fr", "de", None, None]
@@ -81,7 +83,8 @@ def test_fusion_beats_text_alone_on_short_unseen_texts(spark, sample_dir):
 
     def accuracy(html):
         address = "concat(lang, doc_id % 3, '.test') AS url"
-        pages = docs.where("doc_id % 2 = 1").selectExpr("lang AS page_id", address, f"{html} AS html")
+        unseen = docs.where("doc_id % 2 = 1")
+        pages = unseen.selectExpr("lang AS page_id", address, f"{html} AS html")
         right = (f"avg(int(page_id <=> {verdict}))" for verdict in ("text_language", "language"))
         return language_id.identify_languages(pages, profiles).selectExpr(*right).first()
 

@@ -82,7 +82,8 @@ def test_states_learn_word_order_whatever_the_partitions(spark):
     for partitions in (1, 5):
         docs = documents(spark, enumerate(texts)).repartition(partitions)
         model = language_model.fit_language_model(docs, n_states=8, iterations=12)
-        scores.append([s for _, s in values(language_model.score_texts(trials, model), "doc_id", "score")])
+        scored = language_model.score_texts(trials, model)
+        scores.append([score for _, score in values(scored, "doc_id", "score")])
     assert scores[0][0] > scores[0][1] + 3
     assert scores[0] == pytest.approx(scores[1], rel=1e-3)
 

@@ -39,7 +39,8 @@ def test_chains_crowds_ties_and_odd_rows(spark, percent):
     ids = random.Random(0).sample(range(1000, 2**62), len(texts))
     docs = [*odd_docs(), *zip(ids, texts), (-5, prose(2, 60)), (500, prose(1, 70))]
 
-    found = near_texts.group_near_copies(cluttered(documents(spark, docs)), Resemblance(percent / 100))
+    rows = cluttered(documents(spark, docs))
+    found = near_texts.group_near_copies(rows, Resemblance(percent / 100))
     assert_same_rows(rows_of(found), near_copy_rows(docs, percent))
 
 

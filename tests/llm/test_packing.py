@@ -70,7 +70,7 @@ def test_odd_rows_are_cut_placed_and_assembled(spark, vocabulary):
 
 
 def test_one_length_for_nearly_all_pieces(spark):
-    columns = ("id AS doc_id", "0 AS piece", "if(id < 10, 3, 7) AS length", "'x' AS salt", "1 offset")
+    columns = ("id doc_id", "0 piece", "if(id < 10, 3, 7) length", "'x' salt", "1 offset")
     placed = rows_of(packing.place_pieces(spark.range(3010).selectExpr(*columns), capacity=24))
     assert count_gapless_sequences(placed, 24) == 1000 and placed[0]["salt"] == "x"
 

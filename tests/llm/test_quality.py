@@ -79,10 +79,10 @@ def test_rules_hold_for_documents_that_they_have_not_seen(spark, large_sample_di
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    loud, signs = (Rule((Condition(name, True, 0.5),)) for name in ("capital_share", "symbols_per_word"))
+    rules = [Rule((Condition(name, True, 0.5),)) for name in ("capital_share", "symbols_per_word")]
     marked = prose(1, 60).replace(" ", "# ")
     docs = documents(spark, enumerate([prose(1, 60), marked, marked.upper(), None]))
-    assert values(quality.apply_quality_rules(docs, [loud, signs]), "doc_id", "rejected_by", "kept") == [
+    assert values(quality.apply_quality_rules(docs, rules), "doc_id", "rejected_by", "kept") == [
         (0, None, True),
         (1, "symbols_per_word > 0.5", False),
         (2, "capital_share > 0.5", False),
