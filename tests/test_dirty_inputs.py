@@ -40,7 +40,8 @@ def test_invalid_json_gives_no_impact_and_no_proposal(spark, sound_and_broken):
         for impact, budget in zip(impacts, budgets)
     ]
     figures = unpack(frame(spark, "recommendations", rows))
-    assert set(values(figures, "baseCost", "recommendationNewBudgetAmount")) == {(5, 9), (None, None)}
+    found = values(figures, "baseCost", "recommendationNewBudgetAmount")
+    assert set(found) == {(5, 9), (None, None)}
 
 
 def test_invalid_json_sets_no_flag(spark, sound_and_broken):

@@ -175,7 +175,10 @@ def test_late_and_repeated_loads_do_not_disturb_the_campaign_list(spark, store):
 def test_compaction_misses_neither_a_lagging_nor_a_new_shard(spark, store, odd_dir):
     inputs, earlier_run = dict(InputFolder(spark, odd_dir)), replace(EXAMPLE_RUN, as_of=ago(2))
     landed_by = f"if(shard = '9', DATE '{ago(12)}', DATE '{ago(2)}')"
-    earlier = {r.name: inputs[r.name].where(f"shard != '' AND {r.day} <= {landed_by}") for r in REPORTS}
+    earlier = {
+        report.name: inputs[report.name].where(f"shard != '' AND {report.day} <= {landed_by}")
+        for report in REPORTS
+    }
     compact_snapshots(spark, earlier, store, earlier_run)
     report = build_report(compact_snapshots(spark, inputs, store, EXAMPLE_RUN), EXAMPLE_RUN)
     assert_same_rows(rows_of(report), run_sql(odd_dir, duckdb_sql("opportunity_report")))

@@ -22,14 +22,18 @@ from tests.support import (
 
 def impact(base: tuple, potential: tuple) -> dict:
     """From the weekly (cost, conversions, value) as they are and as they could be."""
+    sides = {"baseMetrics": base, "potentialMetrics": potential}
     return {
         side: {"costMicros": cost * 1e6, "conversions": conversions, "conversionsValue": value}
-        for side, (cost, conversions, value) in {"baseMetrics": base, "potentialMetrics": potential}.items()
+        for side, (cost, conversions, value) in sides.items()
     }
 
 
 def raised(current: float, recommended: float) -> dict:
-    return {"currentBudgetAmountMicros": current * 1e6, "recommendedBudgetAmountMicros": recommended * 1e6}
+    return {
+        "currentBudgetAmountMicros": current * 1e6,
+        "recommendedBudgetAmountMicros": recommended * 1e6,
+    }
 
 
 def outcome(days_ago: int, cost: float, conversions: float, value: float = 0, **columns) -> dict:
@@ -46,7 +50,12 @@ AGENCY = {
         {"customer_id": 4, "customer_currency_code": "GBP"},
         {"customer_id": 5},
     ],
-    "fx_rates": [rate_row(9, "USD", 5), rate_row(4, "USD", 2), rate_row(1, "JPY", 0), rate_row(5, "GBP", 1)],
+    "fx_rates": [
+        rate_row(9, "USD", 5),
+        rate_row(4, "USD", 2),
+        rate_row(1, "JPY", 0),
+        rate_row(5, "GBP", 1),
+    ],
     "campaigns": [
         campaign_row(1, 1, 7, campaign_name="One", campaign_advertising_channel_type="SEARCH"),
         campaign_row(2, 2, 7, campaign_name="Two"),
@@ -57,7 +66,8 @@ AGENCY = {
     "budget_settings": [{"campaign_budget_id": 1}],
     "campaign_settings": [{"campaign_id": n} for n in (1, 2, 3)],
     "campaign_metrics": [
-        {"campaign_id": n, "segments_date": ago(age)} for n, age in {1: 1, 2: 100, 3: 1, 4: 101}.items()
+        {"campaign_id": n, "segments_date": ago(age)}
+        for n, age in {1: 1, 2: 100, 3: 1, 4: 101}.items()
     ],
     "bid_strategies": [
         {
@@ -74,7 +84,9 @@ AGENCY = {
     ],
     "recommendations": [
         advice_row("raise", 1, impact=impact((70, 7, 100), (110, 10, 160))),
-        advice_row("season", 1, "FORECASTING_CAMPAIGN_BUDGET", 2, impact((70, 7, 100), (90, 9, 300))),
+        advice_row(
+            "season", 1, "FORECASTING_CAMPAIGN_BUDGET", 2, impact((70, 7, 100), (90, 9, 300))
+        ),
         advice_row(
             "move",
             1,
@@ -242,7 +254,11 @@ def test_a_change_of_case_or_from_null_to_empty_is_a_change(run):
     assert_rows(
         run("campaign_changes", campaigns=rows),
         "changed_on previous_day old_value new_value",
-        [(ago(7), ago(9), "Sale", "sale"), (ago(4), ago(7), "sale", None), (ago(1), ago(3), None, "")],
+        [
+            (ago(7), ago(9), "Sale", "sale"),
+            (ago(4), ago(7), "sale", None),
+            (ago(1), ago(3), None, ""),
+        ],
     )
 
 
@@ -257,11 +273,19 @@ def test_trailing_windows_include_both_ends(run):
 
 def test_advice_is_new_dropped_changed_or_unchanged_since_last_week(run):
     listed = [(1, 6, 9), (2, 31, 9), (3, 7, 9), (3, 0, 12), (4, 20, 9), (5, 38, 9)]
-    advice = [advice_row(f"n{c}", c, days_ago=age, campaign_budget=raised(1, to)) for c, age, to in listed]
+    advice = [
+        advice_row(f"n{campaign}", campaign, days_ago=age, campaign_budget=raised(1, amount))
+        for campaign, age, amount in listed
+    ]
     assert_rows(
         run("recommendation_week_over_week", recommendations=advice),
         "targetCampaignId status earlier_budget present_budget",
-        [("1", "new", None, 9), ("2", "dropped", 9, None), ("3", "changed", 9, 12), ("4", "unchanged", 9, 9)],
+        [
+            ("1", "new", None, 9),
+            ("2", "dropped", 9, None),
+            ("3", "changed", 9, 12),
+            ("4", "unchanged", 9, 9),
+        ],
     )
 
 
@@ -330,7 +354,12 @@ def test_a_rejected_row_supersedes_nothing(run):
     assert_rows(
         run("delivery_validation", stats_deliveries=DELIVERIES),
         "outcome row_count day_count bad_cost_rows",
-        [("applied", 3, 2, 1), ("superseded", 1, 1, 0), ("missing_key", 1, 1, 0), ("outside_window", 2, 2, 0)],
+        [
+            ("applied", 3, 2, 1),
+            ("superseded", 1, 1, 0),
+            ("missing_key", 1, 1, 0),
+            ("outside_window", 2, 2, 0),
+        ],
     )
 
 
@@ -338,7 +367,8 @@ def test_a_restatement_compares_only_the_replaced_shard(run):
     stored = [outcome(2, 4, 1), outcome(2, 2, 0, campaign_id=2), outcome(2, 90, 9, shard="m2")]
     assert_rows(
         run("restatement_audit", stats_deliveries=DELIVERIES, campaign_stats=stored),
-        "age_days old_cost new_cost old_conversions new_conversions campaigns_added campaigns_removed",
+        "age_days old_cost new_cost old_conversions new_conversions"
+        " campaigns_added campaigns_removed",
         [(2, 6, 7, 1, 3, 1, 1), (30, 0, 1, 0, 0, 1, 0)],
     )
 
@@ -397,7 +427,8 @@ def test_advice_that_only_lists_campaigns_reaches_their_budget(run):
         "recommendation_campaign": None,
         "recommendation_campaigns": ["a/b/c/1", "a/b/c/2", "x/y/z/2", "a/b/c/03", None],
     }
-    advice = [advice_row("older", 1, days_ago=5), advice_row("listed", 1) | listing, advice_row("own", 4)]
+    older = advice_row("older", 1, days_ago=5)
+    advice = [older, advice_row("listed", 1) | listing, advice_row("own", 4)]
     campaigns = [campaign_row(n, budget) for n, budget in {1: 7, 2: 7, 3: 7, 4: 8}.items()]
     assert_rows(
         run("advice_by_budget", recommendations=advice, campaigns=campaigns),
