@@ -26,6 +26,9 @@ from headroom.operators.joins import lookup_join
 NEAR_COPIES = Resemblance()
 
 _TEXTS_AT_ONCE = 1024
+# Long texts take several places in a tile, so that the texts of any tile fit in a task.
+_BLOCK_PLACES = 256
+_SHINGLES_PER_PLACE = 4096
 _HUB_DISTANCE = """aggregate(
     zip_with(sketch, hub_sketch, (own, hubs) -> bit_count(own ^ hubs)), 0, (sum, n) -> sum + n)"""
 
@@ -50,13 +53,13 @@ def group_near_copies(docs: DataFrame, alike: Resemblance = NEAR_COPIES) -> Data
     # The repeats of one row are dropped here, so that they cannot swell a tile.
     sketches, texts = (
         save_step(lookup_join(rows, suspects, ["id"], "semi").distinct())
-        for rows in (linkable.select("id", "sketch"), texts)
+        for rows in (linkable.select("id", "n_shingles", "sketch"), texts)
     )
-    hub_links = _confirm(_closest_hubs(members, sketches, alike), texts, alike)
+    hub_links = _confirm(_closest_hubs(members, sketches.drop("n_shingles"), alike), texts, alike)
     copy_links = copies.where("original != id").select("id", "original")
     clusters = save_step(smallest_reachable(hub_links.union(copy_links)).toDF("id", "cluster"))
 
-    open_groups = _search_tiles(lookup_join(members, clusters, ["id"]), sketches, alike)
+    open_groups = _search_tiles(members, clusters, sketches, alike)
     bridges = _confirm(open_groups, texts, alike)
     for end in bridges.columns:
         bridges = _relabel(bridges, end, clusters)
@@ -133,7 +136,9 @@ def _closest_hubs(members: DataFrame, sketches: DataFrame, alike: Resemblance) -
     return project(near, ids="array(id, best.hub)")
 
 
-def _search_tiles(members: DataFrame, sketches: DataFrame, alike: Resemblance) -> DataFrame:
+def _search_tiles(
+    members: DataFrame, clusters: DataFrame, sketches: DataFrame, alike: Resemblance
+) -> DataFrame:
     """The `ids` of texts of different clusters that their sketches tie together in some tile."""
 
     def screen(rows: pa.Table) -> pa.Table:
@@ -144,7 +149,10 @@ def _search_tiles(members: DataFrame, sketches: DataFrame, alike: Resemblance) -
         groups = [np.unique(tile.ids[roots == root]) for root in np.unique(roots[left])]
         return pa.table({"ids": pa.array(groups, pa.list_(pa.int64()))})
 
-    tiles = lookup_join(tile_buckets(members.drop("size"), 256), sketches, ["id"], "inner")
+    weights = summarize(sketches, ["id"], places=f"ceil(sum(n_shingles) / {_SHINGLES_PER_PLACE})")
+    weighed = lookup_join(members.drop("size"), weights.join(clusters, "id", "left"), ["id"])
+    dealt = tile_buckets(weighed, _BLOCK_PLACES, weight=f"least(places, {_BLOCK_PLACES})")
+    tiles = lookup_join(dealt.drop("places"), sketches.drop("n_shingles"), ["id"], "inner")
     return tiles.groupBy(*TILE).applyInArrow(screen, "ids array<long>").distinct()
 
 

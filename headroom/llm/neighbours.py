@@ -12,15 +12,16 @@ from headroom.operators.joins import lookup_join
 TILE = ("bucket", "low_block", "high_block")
 
 
-def tile_buckets(members: DataFrame, block_size: int) -> DataFrame:
+def tile_buckets(members: DataFrame, block_size: int, weight: str = "1") -> DataFrame:
     """Deal `members` (bucket, id, cluster) out to tiles of about two blocks of `block_size`.
 
     Members of one `cluster` are known to belong together; null is no cluster. Any two other
     members of a bucket meet in exactly one `TILE`, as `Tile.open_pairs` tells. A cluster that
     fills blocks of its own is never tiled with itself, so a large group of copies costs work in
-    proportion to its size.
+    proportion to its size. A member takes up `weight` places in its block.
     """
-    clusters = summarize(members, ["bucket", "cluster"], size="count(*)", known="count(cluster)")
+    sizes = {"size": f"sum({weight})", "known": f"sum(if(cluster IS NULL, 0, {weight}))"}
+    clusters = summarize(members, ["bucket", "cluster"], **sizes)
     buckets = summarize(clusters, ["bucket"], size="sum(size)", core="max((known, cluster))")
     layouts = project(
         buckets.where("size > greatest(core.known, 1)"),
