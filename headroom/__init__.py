@@ -1,5 +1,5 @@
 """Budget and bid-target opportunity analytics for advertising accounts, on Spark."""
 
-from headroom.config import CustomRange, Period, RunConfig
+from headroom.config import CustomRange, Period, RunConfig, Selection
 
-__all__ = ["CustomRange", "Period", "RunConfig"]
+__all__ = ["CustomRange", "Period", "RunConfig", "Selection"]
