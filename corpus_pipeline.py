@@ -5,10 +5,12 @@ given. A document from which a stage removes every word goes altogether; one tha
 words is left to the quality rules. The operators' docstrings say what becomes of odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.cluster import save_step
+from headroom.cluster import build_session, save_step
 from headroom.llm.columns import revise_texts
 from headroom.llm.inputs import read_corpus, tokenizer_file
 from headroom.llm.line_templates import drop_template_lines
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save_step(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder to write the placed pieces to, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
