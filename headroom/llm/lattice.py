@@ -11,7 +11,7 @@ import numpy as np
 
 from headroom.llm.words import mix
 
-_CELL_OCCUPANCY = 48
+_LEAST_OCCUPANCY = 48
 _FINEST_SCALE = 0.75
 _TRIALS = 8000
 
@@ -55,8 +55,12 @@ class LatticeHash:
 
     @classmethod
     def plan(cls, n_vectors: int, threshold: float, recall: float) -> "LatticeHash":
-        """Cells so small that unrelated vectors rarely meet, and tables enough for `recall`."""
-        chance_meeting = min(0.02, _CELL_OCCUPANCY / max(n_vectors, 1))
+        """Cells so small that unrelated vectors rarely meet, and tables enough for `recall`.
+
+        Smaller cells need more tables, so cells fill slowly as the vectors grow in number.
+        """
+        occupancy = max(_LEAST_OCCUPANCY, math.cbrt(n_vectors))
+        chance_meeting = min(0.02, occupancy / max(n_vectors, 1))
         for blocks in count(1):
             scale = chance_meeting ** (-1 / (8 * blocks)) / math.sqrt(4 * math.pi)
             if scale <= _FINEST_SCALE:
@@ -65,7 +69,8 @@ class LatticeHash:
         # Projections are normal whatever the vectors are, so pairs at the threshold can be drawn.
         first, noise = np.random.default_rng(0).normal(0, scale, (2, _TRIALS, 8 * blocks))
         second = threshold * first + math.sqrt(1 - threshold**2) * noise
-        met = (one._probe(first, 0)[:, :1] == one._probe(second, 0)).any(axis=1)
+        here, there = one._probe(first, 0), one._probe(second, 0)
+        met = ((here[:, :1] == there) | (there[:, :1] == here)).any(axis=1)
         missed = np.clip(1 - met.mean(), 1 / _TRIALS, 1 - 1 / _TRIALS)
         return replace(one, tables=math.ceil(math.log(1 - recall) / math.log(missed)))
 

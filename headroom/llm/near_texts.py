@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.cluster import save_step
 from headroom.llm.columns import DOC_ID, TEXT
 from headroom.llm.inputs import read_corpus
-from headroom.llm.neighbours import TILE, Tile, merge_linked, smallest_reachable, tile_buckets
+from headroom.llm.neighbours import Tile, map_tiles, merge_linked, smallest_reachable, tile_buckets
 from headroom.llm.odd_sketches import Resemblance, sketch_distances
 from headroom.llm.words import bounds_of, run_sums
 from headroom.operators.frames import over, project, summarize
@@ -141,19 +141,18 @@ def _search_tiles(
 ) -> DataFrame:
     """The `ids` of texts of different clusters that their sketches tie together in some tile."""
 
-    def screen(rows: pa.Table) -> pa.Table:
-        tile = Tile(rows)
-        words = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        left, right = tile.open_pairs(*np.nonzero(sketch_distances(words) <= alike.max_distance))
-        roots = merge_linked(np.arange(len(rows)), left, right)
-        groups = [np.unique(tile.ids[roots == root]) for root in np.unique(roots[left])]
-        return pa.table({"ids": pa.array(groups, pa.list_(pa.int64()))})
+    def screen(tile: Tile) -> Iterator[tuple]:
+        distances = sketch_distances(np.stack(tile["sketch"]))
+        left, right = tile.open_pairs(*np.nonzero(distances <= alike.max_distance))
+        if len(left):
+            roots = merge_linked(np.arange(len(distances)), left, right)
+            yield from ((np.unique(tile["id"][roots == root]),) for root in np.unique(roots[left]))
 
     weights = summarize(sketches, ["id"], places=f"ceil(sum(n_shingles) / {_SHINGLES_PER_PLACE})")
     weighed = lookup_join(members.drop("size"), weights.join(clusters, "id", "left"), ["id"])
     dealt = tile_buckets(weighed, _BLOCK_PLACES, weight=f"least(places, {_BLOCK_PLACES})")
     tiles = lookup_join(dealt.drop("places"), sketches.drop("n_shingles"), ["id"], "inner")
-    return tiles.groupBy(*TILE).applyInArrow(screen, "ids array<long>").distinct()
+    return map_tiles(tiles, screen, "ids array<long>").distinct()
 
 
 def _confirm(groups: DataFrame, texts: DataFrame, alike: Resemblance) -> DataFrame:

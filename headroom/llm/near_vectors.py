@@ -1,10 +1,11 @@
 """Groups of near copies among embeddings: E8 lattice cells propose, cosines decide.
 
-Two vectors meet when the one with the larger id probes the other's cell. They are counted in the
-first table in which that happens, so links are summed inside tasks and never listed.
+Two vectors meet when either probes the other's cell. They are counted in the first table in
+which that happens, so links are summed inside tasks and never listed.
 """
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from headroom.cluster import save_step
 from headroom.llm.inputs import read_corpus
 from headroom.llm.lattice import LatticeHash
-from headroom.llm.neighbours import TILE, Tile, merge_linked, smallest_reachable, tile_buckets
+from headroom.llm.neighbours import Tile, map_tiles, merge_linked, smallest_reachable, tile_buckets
 from headroom.operators.frames import project, stack, summarize
 from headroom.operators.joins import lookup_join
 
@@ -54,8 +55,8 @@ def group_near_vectors(
         at_home=f"probe % {lattice.probes} = 0",
     )
     tiles = lookup_join(tile_buckets(members, block_size), distinct, ["id"], "inner")
-    compared = tiles.groupBy(*TILE).applyInArrow(
-        lambda tile: _link_tile(tile, lattice, threshold), "id long, root long, links long"
+    compared = map_tiles(
+        tiles, lambda tile: _link_tile(tile, lattice, threshold), "id long, root long, links long"
     )
     found = save_step(stack([compared, _clique_links(clustered)]))
 
@@ -70,9 +71,9 @@ def group_near_vectors(
     )
 
 
-def _matrix(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of one length as doubles, and their norms. Exact rescaling rules out overflow."""
-    values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    values = np.concatenate(embeddings, dtype=np.float64).reshape(len(embeddings), -1)
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
     return values, np.linalg.norm(values, axis=1)
 
@@ -82,9 +83,9 @@ def _per_vector(kind: str, compute):
 
     def apply(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
-        results = []
+        vectors, results = embeddings.to_numpy(zero_copy_only=False), []
         for length in np.unique(lengths):
-            values, norms = _matrix(embeddings.filter(lengths == length))
+            values, norms = _matrix(vectors[lengths == length])
             results += list(compute(values / norms[:, None]))
         return pa.array(results).take(np.argsort(lengths, kind="stable").argsort())
 
@@ -127,25 +128,42 @@ def _clique_links(clustered: DataFrame) -> DataFrame:
     return lookup_join(members, cliques, ["cluster"]).drop("cluster")
 
 
-def _link_tile(rows: pa.Table, lattice: LatticeHash, threshold: float) -> pa.Table:
-    """Each linked member's count of the links that are first found here, and a linked `root`."""
-    tile = Tile(rows)
-    values, norms = _matrix(rows["embedding"].combine_chunks())
-    residents = np.flatnonzero(rows["at_home"].to_numpy())
-    links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+def _link_tile(tile: Tile, lattice: LatticeHash, threshold: float) -> Iterable[tuple]:
+    """Each linked member's id, a `root` linked to it, and its count of links first found here."""
+    residents = np.flatnonzero(tile["at_home"])
+    if not len(residents):
+        return ()
+    values, norms = _matrix(tile["embedding"])
+    ids, table = tile["id"], tile["table"][0]
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(residents), _ROWS_AT_ONCE):
         block = residents[start : start + _ROWS_AT_ONCE]
-        cosines = values[block] @ values.T / np.outer(norms[block], norms)
+        cosines = values[block] @ values.T / (norms[block, None] * norms)
         resident, visitor = np.nonzero(cosines >= threshold)
         pairs = np.array(tile.open_pairs(block[resident], visitor))
         if pairs.size:
-            involved, pairs = np.unique(pairs, return_inverse=True)
+            involved, among = np.unique(pairs, return_inverse=True)
             cells = lattice.cells(values[involved] / norms[involved, None])
-            for table in range(rows["table"][0].as_py()):
-                pairs = pairs[:, (cells[pairs[0], table, :1] != cells[pairs[1], table]).all(axis=1)]
-            links += np.bincount(involved[pairs].ravel(), minlength=len(rows))
-            roots = merge_linked(roots, *involved[pairs])
-    return pa.table({"id": tile.ids, "root": tile.ids[roots], "links": links}).filter(links > 0)
+            pairs = involved[_first_meetings(among, ids[involved], cells, table)]
+            links += np.bincount(pairs.ravel(), minlength=len(ids))
+            roots = merge_linked(roots, *pairs)
+    linked = np.flatnonzero(links)
+    return zip(ids[linked].tolist(), ids[roots[linked]].tolist(), links[linked].tolist())
+
+
+def _first_meetings(pairs: np.ndarray, ids: np.ndarray, cells: np.ndarray, table: int):
+    """The pairs (resident, visitor) that meet in no table before `table`.
+
+    Two vectors that visit each other are counted at the home of the smaller id.
+    """
+
+    def visits(resident: np.ndarray, visitor: np.ndarray, table: int) -> np.ndarray:
+        return (cells[resident, table, :1] == cells[visitor, table]).any(axis=1)
+
+    pairs = pairs[:, (ids[pairs[0]] < ids[pairs[1]]) | ~visits(*pairs[::-1], table)]
+    for earlier in range(table):
+        pairs = pairs[:, ~(visits(*pairs, earlier) | visits(*pairs[::-1], earlier))]
+    return pairs
 
 
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,16 @@
 """What the near-duplicate searches share: tiles of crowded buckets, and groups of linked rows."""
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from headroom.cluster import save_step
+from headroom.cluster import save_step, shuffle_partitions
+from headroom.llm.words import run_starts
 from headroom.operators.frames import project, summarize
 from headroom.operators.graph import connected_components
 from headroom.operators.joins import lookup_join
@@ -48,26 +54,56 @@ def tile_buckets(members: DataFrame, block_size: int, weight: str = "1") -> Data
     )
 
 
-class Tile:
-    """The members of one tile, inside a task."""
-
-    def __init__(self, members: pa.Table):
-        self.ids = members["id"].to_numpy()
-        self._blocks = members["block"].to_numpy()
-        self._is_one_block = members["low_block"][0] == members["high_block"][0]
-        self._alone = members["cluster"].is_null().to_numpy()
-        self._clusters = members["cluster"].fill_null(0).to_numpy()
+class Tile(dict[str, np.ndarray]):
+    """The columns of one tile's members, inside a task."""
 
     def open_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of pairs of rows, those that this tile has to decide, with the smaller id first."""
-        is_apart = self._clusters[left] != self._clusters[right]
-        is_open = is_apart | self._alone[left] | self._alone[right]
-        is_open &= self.ids[left] < self.ids[right]
-        if not self._is_one_block:
-            is_open &= self._blocks[left] != self._blocks[right]
+        """Of pairs of rows, those that this tile has to decide."""
+
+        def differ(name: str) -> np.ndarray:
+            return self[name][left] != self[name][right]
+
+        is_open = differ("id") & (differ("cluster") | self["alone"][left] | self["alone"][right])
+        if self["low_block"][0] != self["high_block"][0]:
+            is_open &= differ("block")
         return left[is_open], right[is_open]
 
 
+def map_tiles(
+    members: DataFrame, compare: Callable[[Tile], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that `compare` finds in each tile of `members`.
+
+    Most tiles are tiny, so they are streamed in sorted batches and not handed over one by one.
+    Comparing costs more than its bytes suggest, so the number of tasks is fixed.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for tile in _whole_tiles(batches) for row in compare(tile))
+        for rows in batched(found, 10_000):
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
+
+    spread = members.repartition(shuffle_partitions(members.sparkSession), *TILE)
+    return spread.sortWithinPartitions(*TILE).mapInArrow(compare_all, schema)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+    unfinished = {}
+    for batch in batches:
+        filled = dict(zip(batch.schema.names, batch.columns))
+        filled |= {"alone": batch["cluster"].is_null(), "cluster": batch["cluster"].fill_null(0)}
+        columns = {name: column.to_numpy(zero_copy_only=False) for name, column in filled.items()}
+        for name, earlier in unfinished.items():
+            columns[name] = np.concatenate([earlier, columns[name]])
+        starts = run_starts(*(columns[name] for name in TILE)).tolist()
+        for start, stop in pairwise(starts):
+            yield Tile({name: column[start:stop] for name, column in columns.items()})
+        unfinished = {name: column[starts[-1] :] for name, column in columns.items()}
+    if unfinished:
+        yield Tile(unfinished)
+
+
 def merge_linked(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each row's smallest reachable row, given its former `roots` and some new links."""
     roots = roots.copy()

@@ -108,7 +108,5 @@ class Resemblance:
 
 def sketch_distances(sketches: np.ndarray) -> np.ndarray:
     """The population count of the XOR of every two `sketches`."""
-    distances = np.zeros((len(sketches), len(sketches)), np.int32)
-    for word in sketches.view(np.uint64).T:
-        distances += np.bitwise_count(word[:, None] ^ word)
-    return distances
+    words = sketches.view(np.uint64)
+    return np.bitwise_count(words[:, None] ^ words).sum(axis=2, dtype=np.int32)

@@ -1,5 +1,4 @@
 import random
-from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from headroom.llm import near_texts
-from headroom.llm.neighbours import TILE, Tile, tile_buckets
+from headroom.llm.neighbours import map_tiles, tile_buckets
 from headroom.llm.odd_sketches import Resemblance, sketch_distances
 from tests.llm.corpus import (
     cluttered,
@@ -67,18 +66,21 @@ def test_odd_sketches_are_the_more_exact_the_more_alike_the_texts(changes, toler
     assert np.sqrt(np.mean(np.square(errors))) < tolerance and abs(np.mean(errors)) < 0.01
 
 
-def test_every_open_pair_meets_in_one_small_tile_and_a_large_cluster_never_meets_itself(spark):
-    clusters = [7] * 300 + [8] * 5 + [None] * 25
+def test_every_open_pair_meets_in_one_small_tile_and_a_large_cluster_never_meets_itself(
+    spark, settings
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    clusters = [7] * 300 + [0] * 5 + [None] * 25
     members = [(1, n, cluster) for n, cluster in enumerate(clusters)] + [(2, 0, 7), (2, 1, 7)]
     frame = spark.createDataFrame(members, "bucket long, id long, cluster long")
-    dealt, tiles, met = tile_buckets(frame, block_size=10).toArrow(), defaultdict(list), Counter()
-    for number, row in enumerate(dealt.to_pylist()):
-        tiles[tuple(row[name] for name in TILE)].append(number)
-    for numbers in tiles.values():
-        tile = Tile(dealt.take(numbers))
-        left, right = tile.open_pairs(*np.indices((len(numbers),) * 2).reshape(2, -1))
-        met.update(zip(tile.ids[left].tolist(), tile.ids[right].tolist()))
 
+    def describe(tile):
+        pairs = tile.open_pairs(*np.triu_indices(len(tile["id"])))
+        yield len(tile["id"]), np.sort(tile["id"][np.transpose(pairs)]).tolist()
+
+    dealt = tile_buckets(frame, block_size=10)
+    tiles = map_tiles(dealt, describe, "size long, pairs array<array<long>>").collect()
     pairs = combinations(range(len(clusters)), 2)
-    assert met == Counter((a, b) for a, b in pairs if not clusters[a] or clusters[a] != clusters[b])
-    assert len(tiles) <= 3 * 30 + 6 and max(map(len, tiles.values())) < 40
+    expected = [[a, b] for a, b in pairs if clusters[a] is None or clusters[a] != clusters[b]]
+    assert sorted(pair for tile in tiles for pair in tile.pairs) == expected
+    assert len(tiles) <= 3 * 30 + 6 and max(tile.size for tile in tiles) < 40

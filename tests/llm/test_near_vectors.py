@@ -36,7 +36,8 @@ def test_planned_tables_reach_their_recall_at_any_size_and_pass_over_unrelated_p
     first = unit(draw.normal(size=(1000, 64)))
 
     def met(second):
-        return (lattice.cells(first)[:, :, :1] == lattice.cells(second)).any(axis=(1, 2)).mean()
+        here, there = lattice.cells(first), lattice.cells(second)
+        return ((here[..., :1] == there) | (there[..., :1] == here)).any(axis=(1, 2)).mean()
 
     assert met(turned(draw, first, 0.9)) > 0.97
     assert met(unit(draw.normal(size=first.shape))) <= 5000 / n_vectors + 0.002
