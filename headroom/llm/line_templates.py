@@ -70,9 +70,9 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = BOILERPLATE) -> DataFr
     texts = project(docs, doc_key=DOC_KEY, text="text")
     lines = save_step(_lines_in_busy_leaves(texts, tree))
     shapes = summarize(
-        lines,
+        summarize(lines, ["leaf", "shape_id", "doc_key"], line_number="min(line_number)"),
         ["leaf", "shape_id"],
-        documents="count(DISTINCT doc_key)",
+        documents="count(*)",
         example="min((doc_key, line_number))",
     )
     templates = save_step(_generalise(save_step(_spell_out(shapes, texts)), tree))
