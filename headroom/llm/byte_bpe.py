@@ -86,7 +86,9 @@ def encode_texts(
     """Add the token `ids` of each row's whole `text`; with `round_trip`, their `decoded` bytes too.
 
     Each match of `pattern`, which must have no capturing group, is encoded on its own. There
-    are no special tokens. Null and empty texts have no ids. Rows are independent of each other.
+    are no special tokens. Of equal merges the leftmost comes first. Null and empty texts have no
+    ids. Every row is encoded alone, repeated or not; other columns pass through unless a result
+    takes their name, and no rows give no rows.
     """
 
     def prepare():

@@ -6,11 +6,14 @@ A result replaces an input column of the same name; all other input columns pass
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headroom.cluster import save_step
 from headroom.llm.words import WORD, text_slices
 from headroom.operators.frames import project
+from headroom.operators.joins import lookup_join
 
 
 def readable(column: str) -> str:
@@ -44,10 +47,24 @@ def extend(rows: DataFrame, results: Column) -> DataFrame:
     return rows.select(*other_columns(rows, rows.select(fields).columns), fields)
 
 
+def dealt_out(rows: DataFrame, column: str, n_groups: int) -> DataFrame:
+    """Add a `column` that deals `rows` evenly into groups, even the repeats of one row.
+
+    A row's place in its Parquet file tells repeats apart and is the same in every retry, so rows
+    that do not come from such files are saved first.
+    """
+    try:
+        place = rows.metadataColumn("_metadata").row_index
+        return rows.withColumn(column, F.pmod(F.hash("doc_id", place), n_groups))
+    except AnalysisException:
+        saved = save_step(rows)
+        return saved.withColumn(column, F.pmod(F.hash("doc_id", "_metadata.row_index"), n_groups))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, /, **results: str) -> DataFrame:
     """Add `results`: formulas over each row's `text` and the `findings` under its `doc_key`."""
     keyed = project(docs, input="struct(*)", doc_key=DOC_KEY)
-    joined = project(keyed.join(findings, "doc_key", "left"), "*", text="input.text")
+    joined = project(lookup_join(keyed, findings, ["doc_key"]), "*", text="input.text")
     return project(joined, *(f"input.{name}" for name in other_columns(docs, results)), **results)
 
 

@@ -105,7 +105,8 @@ def identify_languages(
     a declaration or country suffix is trusted to the degree `hint_trust` until pages show better.
     No page is part of its own priors. Null or unreadable addresses and markup give no evidence,
     ties go to the first language in the alphabet, and without profiles all is `UNDETERMINED`.
-    Every row counts, repeated or not, and other columns are ignored.
+    Every row is read whole and counts, even with a null or repeated id. Other columns are
+    ignored, and no rows give no rows.
     """
     described = _describe(pages)
     kept = ("page_id", "host", "declared_language")

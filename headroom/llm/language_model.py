@@ -30,6 +30,7 @@ SMOOTHING = 0.1
 SHARED_SYMBOLS = 1024
 
 _ENDING_LETTERS = 2
+_LISTED_BYTES = 100
 _TOKENS_AT_ONCE = 1 << 18
 
 
@@ -73,16 +74,16 @@ def fit_language_model(
     """Count the tokens of all rows' whole texts, and run Baum-Welch over all of them.
 
     A null text is empty, and a repeated row counts as often as it occurs. `lexicon_size` bounds
-    how many counts are sent to tasks; the others are joined, with the same result.
+    how many counts are sent to tasks; the others are joined, with the same result. Tokens that
+    tie for the last own symbols all go without. A model of no rows knows no token.
     """
     if not own_symbols <= min(lexicon_size, (1 << 16) - SHARED_SYMBOLS):
         raise ValueError("own_symbols must fit both the lexicon and 16 bits")
     texts = project(docs, text=TEXT)
     counted = texts.mapInArrow(_count_tokens, "token string, count long")
     vocabulary = save_step(summarize(counted, ["token"], count="sum(count)"))
-    # Distinct counts add up to at most N, so there are fewer than sqrt(2 N) of them.
-    spectrum = sorted(summarize(vocabulary, ["count"], tokens="count(*)").collect(), reverse=True)
-    lexicon = _lexicon(vocabulary, spectrum, own_symbols, lexicon_size)
+    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    lexicon = _lexicon(vocabulary, own_symbols, lexicon_size)
 
     def encode(texts: pa.Array) -> dict:
         tokens = _tokenize(texts)
@@ -96,16 +97,16 @@ def fit_language_model(
     chain = markov.initial_model(shares, n_states)
     for _ in range(iterations):
         chain = markov.reestimated_model(_total_counts(sequences, chain), shares)
-    n_tokens = sum(count * tokens for count, tokens in spectrum)
-    return LanguageModel(vocabulary, n_tokens, sum(row.tokens for row in spectrum), lexicon, chain)
+    return LanguageModel(vocabulary, n_tokens, n_distinct, lexicon, chain)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
     `score` is the model's log10 probability of the whole text, and `base_score` that under
-    smoothed token counts alone. Null and empty texts consist of the end token. Ids may be null
-    or repeated, and other columns are ignored.
+    smoothed token counts alone. Scaling keeps the longest texts from underflow, and null and empty
+    ones consist of the end token. Every row is scored, even with a null or repeated id. Other
+    columns are ignored, and no rows give no rows.
     """
     lexicon, chain = model.lexicon, model.chain
 
@@ -167,17 +168,22 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
-def _lexicon(vocabulary: DataFrame, spectrum: list, own_symbols: int, size: int) -> Lexicon:
-    """The tokens above the counts that at most `size`, and `own_symbols`, tokens exceed."""
+def _lexicon(vocabulary: DataFrame, own_symbols: int, size: int) -> Lexicon:
+    """The short tokens above the counts that at most `size`, and `own_symbols`, of them exceed."""
+    is_short = f"octet_length(token) <= {_LISTED_BYTES}"
+    # Distinct counts add up to at most N, so there are fewer than sqrt(2 N) of them.
+    by_count = summarize(vocabulary.where(is_short), ["count"], tokens="count(*)")
+    spectrum = sorted(by_count.collect(), reverse=True)
     levels = np.array([count for count, _ in spectrum] + [0])
     at_or_above = np.cumsum([tokens for _, tokens in spectrum])
     listed_floor, own_floor = levels[np.searchsorted(at_or_above, [size, own_symbols], "right")]
-    listed = vocabulary.where(f"count > {listed_floor}").toArrow()
+    listed = vocabulary.where(f"{is_short} AND count > {listed_floor}").toArrow()
     listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
     counts = listed["count"].to_numpy()
 
     symbol = f"crc32(right(token, {_ENDING_LETTERS})) % {SHARED_SYMBOLS}"
-    sharing = project(vocabulary.where(f"count <= {own_floor}"), "count", symbol=symbol)
+    others = vocabulary.where(f"NOT ({is_short} AND count > {own_floor})")
+    sharing = project(others, "count", symbol=symbol)
     masses = np.concatenate([np.zeros(SHARED_SYMBOLS), counts[counts > own_floor]]) + SMOOTHING
     for row in summarize(sharing, ["symbol"], total="sum(count)", tokens="count(*)").collect():
         masses[row.symbol] += row.total + SMOOTHING * row.tokens

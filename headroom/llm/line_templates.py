@@ -44,6 +44,8 @@ def drop_template_lines(
     document with the smallest id keeps its lines of a template, so that a much copied text
     survives once. Lines end at line feeds; those without a word always stay. Null stays null and
     has no lines. Rows equal in id and text count as one document, and a null id is the smallest.
+    Lines of any length are parsed whole, other columns pass through unless a result takes their
+    name, and no rows give no rows.
     """
     lines = recurring_lines(docs, tree)
     findings = summarize(
@@ -123,7 +125,8 @@ def _spell_out(shapes: DataFrame, texts: DataFrame) -> DataFrame:
         ["doc_key"],
         wanted=f"collect_list(struct({', '.join(columns)}, line_number))",
     )
-    split = extend(texts.join(wanted, "doc_key"), F.struct(*named(lines=_LINES)))
+    examples = lookup_join(texts, wanted, ["doc_key"], "inner")
+    split = extend(examples, F.struct(*named(lines=_LINES)))
     picked = "transform(wanted, it -> named_struct('it', it, 'line', lines[it.line_number]))"
     lines = _with_shape(split.selectExpr(f"inline({picked})"))
     return lines.select("it.*", "shape").distinct()

@@ -15,12 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import save_step
-from headroom.llm.columns import DOC_ID, TEXT
+from headroom.llm.columns import DOC_KEY, TEXT
 from headroom.llm.inputs import read_corpus
-from headroom.llm.neighbours import Tile, map_tiles, merge_linked, smallest_reachable, tile_buckets
+from headroom.llm.neighbours import Tile, map_tiles, merge_linked, tile_buckets
 from headroom.llm.odd_sketches import Resemblance, sketch_distances
 from headroom.llm.words import bounds_of, run_sums
 from headroom.operators.frames import over, project, summarize
+from headroom.operators.graph import connected_components
 from headroom.operators.joins import lookup_join
 
 NEAR_COPIES = Resemblance()
@@ -37,55 +38,66 @@ def group_near_copies(docs: DataFrame, alike: Resemblance = NEAR_COPIES) -> Data
     """For each row: `doc_id`, `n_shingles`, the smallest id linked to it and whether it is that.
 
     Shingles are runs of words with A-Z in lower case; a shorter text is one shingle. Every link
-    is confirmed on whole sets, and a pair right at the threshold is missed about once in 100,000
-    times. Null and wordless texts link with nothing, nor do rows without an id, which are `kept`
-    with a null `component_id`. Rows that share an id are one document with several texts.
+    is confirmed on the whole sets, however long the texts. A pair right at the threshold is
+    linked, and missed less than once in 100,000 times. Null and wordless texts link with nothing,
+    nor do rows without an id, which are `kept` with a null `component_id`. Rows that share an id
+    are linked only if their texts are. Other columns are ignored, and no rows give no rows.
     """
-    texts = project(docs, id=DOC_ID, text=TEXT)
-    sketched = save_step(_sketch(texts, alike))
-    linkable = sketched.where("id IS NOT NULL AND n_shingles > 0")
-    originals = summarize(linkable, ["fingerprint"], original="min(id)", copies="count(*)")
-    copies = lookup_join(linkable, originals.where("copies > 1"), ["fingerprint"])
-    representatives = copies.where("original IS NULL OR original = id")
-
-    members = save_step(_shared_buckets(representatives))
-    suspects = members.select("id").distinct()
-    # The repeats of one row are dropped here, so that they cannot swell a tile.
-    sketches, texts = (
-        save_step(lookup_join(rows, suspects, ["id"], "semi").distinct())
-        for rows in (linkable.select("id", "n_shingles", "sketch"), texts)
+    return project(
+        _with_first_of_group(docs, alike),
+        doc_id="doc_key.id",
+        n_shingles="n_shingles",
+        component_id="first_key.id",
+        kept="doc_id <=> component_id",
     )
-    hub_links = _confirm(_closest_hubs(members, sketches.drop("n_shingles"), alike), texts, alike)
-    copy_links = copies.where("original != id").select("id", "original")
-    clusters = save_step(smallest_reachable(hub_links.union(copy_links)).toDF("id", "cluster"))
-
-    open_groups = _search_tiles(members, clusters, sketches, alike)
-    bridges = _confirm(open_groups, texts, alike)
-    for end in bridges.columns:
-        bridges = _relabel(bridges, end, clusters)
-    labelled = project(sketched, doc_id="id", n_shingles="n_shingles", component_id="id")
-    for labels in (clusters, smallest_reachable(bridges)):
-        labelled = _relabel(labelled, "component_id", labels)
-    return project(labelled, "*", kept="doc_id <=> component_id")
 
 
 def drop_near_copies(docs: DataFrame, alike: Resemblance = NEAR_COPIES) -> DataFrame:
-    """The rows of the smallest `doc_id` in each group, once for each of its texts.
+    """One row of each of `group_near_copies`, with the smallest id and all its columns.
 
-    Rows without an id all stay.
+    Rows that are equal in id and text count as one, even if they link with nothing.
     """
-    groups = summarize(
-        group_near_copies(docs, alike), ["doc_id"], kept="every(kept)", rows="count(*)"
-    )
-    affected = save_step(groups.where("doc_id IS NOT NULL AND (NOT kept OR rows > 1)"))
-    rows = project(docs, doc_id=DOC_ID, text="text", input="struct(*)")
-    stay = lookup_join(rows, affected, ["doc_id"], "anti")
+    grouped = _with_first_of_group(docs, alike)
+    verdicts = summarize(grouped, ["doc_key"], kept="every(doc_key = first_key)", rows="count(*)")
+    affected = save_step(verdicts.where("NOT kept OR rows > 1"))
+    rows = project(docs, doc_key=DOC_KEY, input="struct(*)")
+    stay = lookup_join(rows, affected, ["doc_key"], "anti")
     if not (repeated := affected.where("kept")).isEmpty():
-        repeats = lookup_join(rows, repeated, ["doc_id"], "semi")
-        stay = stay.union(repeats.dropDuplicates(["doc_id", "text"]))
+        repeats = lookup_join(rows, repeated, ["doc_key"], "semi")
+        stay = stay.union(repeats.dropDuplicates(["doc_key"]))
     return stay.select("input.*")
 
 
+def _with_first_of_group(docs: DataFrame, alike: Resemblance) -> DataFrame:
+    """Each row's `doc_key` and `n_shingles`, and the `first_key` of its group.
+
+    The search knows rows by an `id` of their own, which is fixed once it has been saved.
+    """
+    texts = project(docs, doc_key=DOC_KEY, text=TEXT)
+    sketched = save_step(project(_sketch(texts, alike), "*", id="monotonically_increasing_id()"))
+    linkable = sketched.where("doc_key.id IS NOT NULL AND n_shingles > 0")
+    originals = summarize(linkable, ["fingerprint"], original="min(id)", copies="count(*)")
+    copies = lookup_join(linkable, originals.where("copies > 1"), ["fingerprint"])
+
+    members = save_step(_shared_buckets(copies.where("original IS NULL OR original = id")))
+    described = linkable.select("id", "doc_key", "n_shingles", "sketch")
+    suspects = save_step(described.join(members.select("id").distinct(), "id"))
+    # The repeats of one row are dropped here, so that they cannot swell a tile.
+    found = lookup_join(texts, suspects, ["doc_key"], "inner")
+    texts = save_step(found.select("id", "text").distinct())
+
+    hub_links = _confirm(_closest_hubs(members, suspects, alike), texts, alike)
+    copy_links = copies.where("original != id").select("id", "original")
+    clusters = save_step(connected_components(hub_links.union(copy_links)).toDF("id", "cluster"))
+    bridges = _confirm(_search_tiles(members, clusters, suspects, alike), texts, alike)
+    for end in bridges.columns:
+        bridges = _relabel(bridges, end, clusters)
+
+    rows = _relabel(project(sketched, "doc_key", "n_shingles", group="id"), "group", clusters)
+    rows = save_step(_relabel(rows, "group", connected_components(bridges)))
+    return lookup_join(rows, summarize(rows, ["group"], first_key="min(doc_key)"), ["group"])
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the ids in `column` by their labels, where they have one."""
     joined = lookup_join(rows, labels.toDF(column, "label"), [column])
@@ -101,7 +113,7 @@ def _sketch(texts: DataFrame, alike: Resemblance) -> DataFrame:
                 bands, sketches = alike.bands_and_sketches(min_hashes)
                 yield pa.record_batch(
                     {
-                        "id": batch["id"].slice(n * _TEXTS_AT_ONCE, len(sets)),
+                        "doc_key": batch["doc_key"].slice(n * _TEXTS_AT_ONCE, len(sets)),
                         "n_shingles": [len(shingles) for shingles in sets],
                         "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                         "bands": list(bands),
@@ -109,23 +121,24 @@ def _sketch(texts: DataFrame, alike: Resemblance) -> DataFrame:
                     }
                 )
 
-    schema = "id long, n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
-    return texts.mapInArrow(sketch, schema)
+    results = "n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
+    return texts.mapInArrow(sketch, f"doc_key struct<id: long, version: long NOT NULL>, {results}")
 
 
 def _shared_buckets(sketched: DataFrame) -> DataFrame:
     """The `id` of each member of each `bucket` whose `size` is above one."""
     members = sketched.selectExpr("id", "explode(bands) AS bucket")
     sizes = summarize(members, ["bucket"], size="count(*)").where("size > 1")
-    return lookup_join(members, sizes, ["bucket"], "inner").distinct()
+    return lookup_join(members, sizes, ["bucket"], "inner")
 
 
-def _closest_hubs(members: DataFrame, sketches: DataFrame, alike: Resemblance) -> DataFrame:
+def _closest_hubs(members: DataFrame, suspects: DataFrame, alike: Resemblance) -> DataFrame:
     """Pair each text with the nearest of its buckets' hubs, as `ids`.
 
     A bucket's hub is the member with the most neighbours in all bands, which among edited
     copies tends to be their original.
     """
+    sketches = suspects.select("id", "sketch")
     ranked = project(members, "bucket", "id", reach=f"sum(size) {over(['id'])}")
     hubs = summarize(ranked, ["bucket"], hub="min_by(id, (-reach, id))")
     pairs = lookup_join(members, hubs, ["bucket"]).where("id != hub").select("id", "hub").distinct()
@@ -137,7 +150,7 @@ def _closest_hubs(members: DataFrame, sketches: DataFrame, alike: Resemblance) -
 
 
 def _search_tiles(
-    members: DataFrame, clusters: DataFrame, sketches: DataFrame, alike: Resemblance
+    members: DataFrame, clusters: DataFrame, suspects: DataFrame, alike: Resemblance
 ) -> DataFrame:
     """The `ids` of texts of different clusters that their sketches tie together in some tile."""
 
@@ -148,10 +161,10 @@ def _search_tiles(
             roots = merge_linked(np.arange(len(distances)), left, right)
             yield from ((np.unique(tile["id"][roots == root]),) for root in np.unique(roots[left]))
 
-    weights = summarize(sketches, ["id"], places=f"ceil(sum(n_shingles) / {_SHINGLES_PER_PLACE})")
+    weights = project(suspects, "id", places=f"ceil(n_shingles / {_SHINGLES_PER_PLACE})")
     weighed = lookup_join(members.drop("size"), weights.join(clusters, "id", "left"), ["id"])
     dealt = tile_buckets(weighed, _BLOCK_PLACES, weight=f"least(places, {_BLOCK_PLACES})")
-    tiles = lookup_join(dealt.drop("places"), sketches.drop("n_shingles"), ["id"], "inner")
+    tiles = lookup_join(dealt.drop("places"), suspects.select("id", "sketch"), ["id"], "inner")
     return map_tiles(tiles, screen, "ids array<long>").distinct()
 
 

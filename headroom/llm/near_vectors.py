@@ -34,7 +34,7 @@ def group_near_vectors(
     `recall`, and closer pairs more surely. Vectors that are null, empty, zero or hold a null or
     non-finite number link with nothing, nor do vectors of different lengths or rows without an
     id, which are `kept` with a null `component_id`. Rows that share an id are one vector, their
-    greatest usable one.
+    greatest usable one. Other columns are ignored, and no rows give no rows.
     """
     rows = project(vectors, id="CAST(vec_id AS BIGINT)", embedding="embedding")
     usable = rows.where(f"id IS NOT NULL AND {_IS_USABLE}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from headroom.cluster import save_step, shuffle_partitions
-from headroom.llm.columns import DOC_ID, TEXT, other_columns
+from headroom.llm.columns import DOC_ID, TEXT, dealt_out, other_columns
 from headroom.llm.inputs import read_corpus, tokenizer_file
 from headroom.llm.packing_plan import Pattern, plan_sequences
 from headroom.llm.words import bounds_of, split_words, text_slices
@@ -34,8 +34,8 @@ def cut_pieces(
     """Each row's tokens and `end_id`, cut every `capacity`: doc_id, piece, start, length, ids.
 
     `ids` holds little-endian unsigned 32-bit numbers. Null and empty texts give `end_id` alone,
-    and repeated rows repeated pieces. The tokenizer must drop white space, which lets a task
-    encode each distinct word once.
+    and repeated rows repeated pieces. Ids may be null, and other columns are ignored. The
+    tokenizer must drop white space, which lets a task encode each distinct word once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     together, *apart = _encode(Tokenizer.from_str(definition), ["one \n two", "one", "two"])
@@ -122,11 +122,13 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
 
     Only the histogram of lengths leaves the cluster. The plan made from it has numbered places
     for each length, and a piece takes the place of its rank among pieces of its length. Ranks
-    are counted in salted groups, so a common length is spread over all tasks.
+    are counted in salted groups, so a common length is spread over all tasks. Every row gets a
+    place of its own, whatever its id. Other columns pass through unless a result takes their
+    name, and no rows give no rows.
     """
     spark = pieces.sparkSession
-    salt = f"pmod(xxhash64(doc_id, piece), {shuffle_partitions(spark)})"
-    saved = save_step(project(pieces, "length", salt=salt, input="struct(*)"))
+    keyed = project(pieces, "doc_id", "length", input="struct(*)")
+    saved = dealt_out(save_step(keyed), "salt", shuffle_partitions(spark))
     capped = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
     histogram = dict(saved.groupBy(capped).count().collect())
     if None in histogram:

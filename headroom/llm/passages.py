@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from headroom.cluster import shuffle_partitions
-from headroom.llm.columns import DOC_ID, TEXT, other_columns, words_of
+from headroom.llm.columns import DOC_ID, TEXT, dealt_out, other_columns, words_of
 from headroom.llm.inputs import read_corpus
 from headroom.llm.words import (
     WORD,
@@ -62,20 +62,21 @@ def remove_repeated_passages(
     Windows are judged on the input and compared by fingerprints of at least 96 bits. Adds
     `n_words`, `n_removed` and `removed_spans`, which are half-open ranges of word numbers. What
     stays keeps its white space. Null, empty and short texts pass unchanged, as do rows without
-    an id, which cut nothing from others either. Rows with one id never cut each other.
+    an id, which cut nothing from others either. Rows with one id never cut each other, and
+    repeated rows are cut alike. Long texts are searched whole, other columns pass through unless
+    a result takes their name, and no rows give no rows.
     """
-    total_bytes = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
-    n_chunks = max(shuffle_partitions(docs.sparkSession), total_bytes // chunk_bytes)
     passed_on = other_columns(docs, ["text", *_RESULTS])
     rows = project(
         docs,
-        chunk=f"int(pmod(xxhash64(doc_id, text), {n_chunks}))",
         input=f"struct({', '.join(passed_on)})",
         doc_id=DOC_ID,
         text=f"if(text IS NULL, NULL, {TEXT})",
     )
+    total_bytes = rows.selectExpr("sum(octet_length(text))").first()[0] or 0
+    n_chunks = max(shuffle_partitions(docs.sparkSession), total_bytes // chunk_bytes)
     # All three passes read these same columns, so Spark shuffles the texts only once.
-    chunks = rows.groupBy("chunk")
+    chunks = dealt_out(rows, "chunk", n_chunks).groupBy("chunk")
     search = _WindowSearch(width, n_shards=n_chunks)
 
     sketches = chunks.applyInArrow(

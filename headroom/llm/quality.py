@@ -106,7 +106,8 @@ def apply_quality_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add `text_statistics`, `rejected_by` (the first of `rules` that holds) and `kept`.
 
     A row is kept if neither the base rule nor a learned one holds, so null and empty texts never
-    are. Every row is judged alone, whatever its id.
+    are. Every row is judged alone on its whole text, even with a null or repeated id. Other
+    columns pass through unless a result takes their name, and no rows give no rows.
     """
     judged = text_statistics(docs).withColumn("rejected_by", F.expr(first_match(rules)))
     return judged.withColumn("kept", F.expr("NOT base_failed AND rejected_by IS NULL"))

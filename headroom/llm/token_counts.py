@@ -93,8 +93,9 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     """Add `n_words`, and `n_tokens` and `log_probability` of the likeliest pieces of `text`.
 
     A pre-token is a word with `WORD_START` before it. A character that no piece covers counts
-    once for each of its UTF-8 bytes. Null and empty texts give zeros. Rows are independent of
-    each other, and nothing is shuffled.
+    once for each of its UTF-8 bytes. Of equally likely splits, the one with the longer last piece
+    counts. Null and empty texts give zeros. Every row is counted alone and whole, repeated or
+    not; other columns pass through unless a result takes their name, and no rows give no rows.
     """
 
     def prepare():

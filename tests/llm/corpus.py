@@ -75,8 +75,8 @@ def sample_docs(data_dir: str) -> list[Doc]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
-def smallest_linked(links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    groups: dict[int, set[int]] = {}
+def smallest_linked(links: Iterable[tuple]) -> dict:
+    groups = {}
     for one, other in links:
         if one not in groups.get(other, ()):
             merged = groups.get(one, {one}) | groups.get(other, {other})
@@ -90,8 +90,8 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
 
 
 def near_copy_rows(docs: list[Doc], percent: int = 75) -> list[dict]:
-    sets = [(doc_id, shingles(text)) for doc_id, text in docs]
-    linkable = [(doc_id, held) for doc_id, held in sets if doc_id is not None and held]
+    sets = {(doc_id, row): shingles(text) for row, (doc_id, text) in enumerate(docs)}
+    linkable = [(key, held) for key, held in sets.items() if key[0] is not None and held]
     smallest = smallest_linked(
         (one, other)
         for (one, a), (other, b) in combinations(linkable, 2)
@@ -99,10 +99,10 @@ def near_copy_rows(docs: list[Doc], percent: int = 75) -> list[dict]:
     )
     return [
         {
-            "doc_id": doc_id,
+            "doc_id": key[0],
             "n_shingles": len(held),
-            "component_id": smallest.get(doc_id, doc_id),
-            "kept": smallest.get(doc_id, doc_id) == doc_id,
+            "component_id": smallest.get(key, key)[0],
+            "kept": smallest.get(key, key)[0] == key[0],
         }
-        for doc_id, held in sets
+        for key, held in sets.items()
     ]
