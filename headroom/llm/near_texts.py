@@ -7,6 +7,7 @@ groups are searched in full, tile by tile.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -15,9 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.cluster import save_step
-from headroom.llm.columns import DOC_KEY, TEXT
+from headroom.llm.columns import DOC_KEY, TEXT, extend, per_text
 from headroom.llm.inputs import read_corpus
-from headroom.llm.neighbours import Tile, map_tiles, merge_linked, tile_buckets
+from headroom.llm.neighbours import Tile, bucket_sizes, map_tiles, merge_linked, tile_buckets
 from headroom.llm.odd_sketches import Resemblance, sketch_distances
 from headroom.llm.words import bounds_of, run_sums
 from headroom.operators.frames import over, project, summarize
@@ -25,11 +26,13 @@ from headroom.operators.graph import connected_components
 from headroom.operators.joins import lookup_join
 
 NEAR_COPIES = Resemblance()
+# From this size on, counting a bucket's shingles costs less than tiling it. Results are the same.
+CROWD_PLACES = 1024
 
 _TEXTS_AT_ONCE = 1024
 # Long texts take several places in a tile, so that the texts of any tile fit in a task.
 _BLOCK_PLACES = 256
-_SHINGLES_PER_PLACE = 4096
+_PLACES = f"least(ceil(n_shingles / 4096), {_BLOCK_PLACES})"
 _HUB_DISTANCE = """aggregate(
     zip_with(sketch, hub_sketch, (own, hubs) -> bit_count(own ^ hubs)), 0, (sum, n) -> sum + n)"""
 
@@ -89,7 +92,10 @@ def _with_first_of_group(docs: DataFrame, alike: Resemblance) -> DataFrame:
     hub_links = _confirm(_closest_hubs(members, suspects, alike), texts, alike)
     copy_links = copies.where("original != id").select("id", "original")
     clusters = save_step(connected_components(hub_links.union(copy_links)).toDF("id", "cluster"))
-    bridges = _confirm(_search_tiles(members, clusters, suspects, alike), texts, alike)
+    weights = project(suspects, "id", places=_PLACES).join(clusters, "id", "left")
+    members = save_step(lookup_join(members.drop("size"), weights, ["id"]))
+    open_groups = _search_tiles(_thin_crowds(members, texts, alike), suspects, alike)
+    bridges = _confirm(open_groups, texts, alike)
     for end in bridges.columns:
         bridges = _relabel(bridges, end, clusters)
 
@@ -149,9 +155,39 @@ def _closest_hubs(members: DataFrame, suspects: DataFrame, alike: Resemblance) -
     return project(near, ids="array(id, best.hub)")
 
 
-def _search_tiles(
-    members: DataFrame, clusters: DataFrame, suspects: DataFrame, alike: Resemblance
-) -> DataFrame:
+def _thin_crowds(members: DataFrame, texts: DataFrame, alike: Resemblance) -> DataFrame:
+    """Spare crowded buckets the comparisons that provably fail.
+
+    Such crowds gather around a common passage. Shingles that no other cluster in any crowd has
+    can only add to a union. A text with too many of them leaves the crowd. Two texts with over
+    half as many each are too far apart as well, so such texts pass as one cluster.
+    """
+    crowded = bucket_sizes(members, "places").where(f"size - core.known > {CROWD_PLACES}")
+    if crowded.isEmpty():
+        return members
+    in_crowds = lookup_join(members, crowded, ["bucket"], "semi")
+    owners = project(in_crowds, "id", owner="coalesce(cluster, id)").distinct()
+    shingled = per_text("held array<long>", lambda: partial(_signed_sets, alike))
+    held = extend(texts.join(owners, "id"), shingled("text"))
+    shingles = held.selectExpr("id", "owner", "explode(held) AS shingle")
+    common = summarize(shingles, ["shingle"], common="min(owner) != max(owner)").where("common")
+    marked = lookup_join(shingles, common, ["shingle"])
+    counts = save_step(summarize(marked, ["id"], n="count(*)", shared="count(common)"))
+
+    def reaches(union: str) -> str:
+        return f"shared * {alike.ratio.denominator} >= ({union}) * {alike.ratio.numerator}"
+
+    cluster = f"coalesce(cluster, if({reaches('2 * n - shared')}, NULL, -1))"
+    hopeful = in_crowds.join(counts.where(reaches("n")), "id")
+    thinned = project(hopeful, "bucket", "id", "places", cluster=cluster)
+    return lookup_join(members, crowded, ["bucket"], "anti").unionByName(thinned)
+
+
+def _signed_sets(alike: Resemblance, texts: pa.Array) -> dict:
+    return {"held": [shingles.view(np.int64) for shingles in alike.shingle_sets(texts)]}
+
+
+def _search_tiles(members: DataFrame, suspects: DataFrame, alike: Resemblance) -> DataFrame:
     """The `ids` of texts of different clusters that their sketches tie together in some tile."""
 
     def screen(tile: Tile) -> Iterator[tuple]:
@@ -161,9 +197,7 @@ def _search_tiles(
             roots = merge_linked(np.arange(len(distances)), left, right)
             yield from ((np.unique(tile["id"][roots == root]),) for root in np.unique(roots[left]))
 
-    weights = project(suspects, "id", places=f"ceil(n_shingles / {_SHINGLES_PER_PLACE})")
-    weighed = lookup_join(members.drop("size"), weights.join(clusters, "id", "left"), ["id"])
-    dealt = tile_buckets(weighed, _BLOCK_PLACES, weight=f"least(places, {_BLOCK_PLACES})")
+    dealt = tile_buckets(members, _BLOCK_PLACES, weight="places")
     tiles = lookup_join(dealt.drop("places"), suspects.select("id", "sketch"), ["id"], "inner")
     return map_tiles(tiles, screen, "ids array<long>").distinct()
 

@@ -18,6 +18,13 @@ from headroom.operators.joins import lookup_join
 TILE = ("bucket", "low_block", "high_block")
 
 
+def bucket_sizes(members: DataFrame, weight: str = "1") -> DataFrame:
+    """Each bucket's `size`, and its largest cluster as `core`, with the size `known`."""
+    sizes = {"size": f"sum({weight})", "known": f"sum(if(cluster IS NULL, 0, {weight}))"}
+    clusters = summarize(members, ["bucket", "cluster"], **sizes)
+    return summarize(clusters, ["bucket"], size="sum(size)", core="max((known, cluster))")
+
+
 def tile_buckets(members: DataFrame, block_size: int, weight: str = "1") -> DataFrame:
     """Deal `members` (bucket, id, cluster) out to tiles of about two blocks of `block_size`.
 
@@ -26,11 +33,8 @@ def tile_buckets(members: DataFrame, block_size: int, weight: str = "1") -> Data
     fills blocks of its own is never tiled with itself, so a large group of copies costs work in
     proportion to its size. A member takes up `weight` places in its block.
     """
-    sizes = {"size": f"sum({weight})", "known": f"sum(if(cluster IS NULL, 0, {weight}))"}
-    clusters = summarize(members, ["bucket", "cluster"], **sizes)
-    buckets = summarize(clusters, ["bucket"], size="sum(size)", core="max((known, cluster))")
     layouts = project(
-        buckets.where("size > greatest(core.known, 1)"),
+        bucket_sizes(members, weight).where("size > greatest(core.known, 1)"),
         "bucket",
         core_cluster="core.cluster",
         core_size=f"if(core.known > {block_size}, core.known, 0)",

@@ -62,10 +62,10 @@ class Resemblance:
 
     def holds(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether sets of these sizes are alike enough, decided in whole numbers."""
-        return shared * self._ratio.denominator >= union * self._ratio.numerator
+        return shared * self.ratio.denominator >= union * self.ratio.numerator
 
     @cached_property
-    def _ratio(self) -> Fraction:
+    def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:

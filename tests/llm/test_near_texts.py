@@ -26,8 +26,9 @@ def test_groups_of_the_sample_are_those_of_comparing_all_pairs(spark, sample_dir
     assert_same_rows(found, near_copy_rows(sample_docs(sample_dir)))
 
 
-@pytest.mark.parametrize("percent", [50, 75])
-def test_chains_crowds_ties_and_odd_rows(spark, percent):
+@pytest.mark.parametrize("percent, crowd", [(50, 1024), (75, 1024), (75, 0)])
+def test_chains_crowds_ties_and_odd_rows(spark, monkeypatch, percent, crowd):
+    monkeypatch.setattr(near_texts, "CROWD_PLACES", crowd)
     long = prose(20, 600).split()
     chain = [" ".join(long[at : at + 74]) for at in range(0, 300, 10)]
     broken_chain = [" ".join(long[at : at + 73]) for at in range(400, 520, 10)]

@@ -1,10 +1,10 @@
-"""A third of all rows in one key: the repeats of a row, or different texts under one id."""
+"""A third of all rows in one key: one row, one id or one passage."""
 
 import pytest
 
 from headroom.cluster import save_step
+from headroom.llm import near_texts
 from headroom.llm.columns import dealt_out
-from headroom.llm.near_texts import drop_near_copies
 from headroom.llm.passages import remove_repeated_passages
 from tests.llm.corpus import documents, edited, prose
 from tests.support import values
@@ -22,6 +22,22 @@ def test_hot_keys_change_no_result(spark):
     one_id = [(7, edited(prose(n % 500 + 1, 80), n, 1)) for n in range(1000)]
     copies = [(100 + n, prose(0, 80)) for n in range(1000)]
     docs = documents(spark, repeats + one_id + copies)
-    assert values(drop_near_copies(docs).groupBy("doc_id").count()) == [(5, 1), (7, 500)]
+    kept = near_texts.drop_near_copies(docs)
+    assert values(kept.groupBy("doc_id").count()) == [(5, 1), (7, 500)]
     removed = remove_repeated_passages(docs).selectExpr("doc_id < 100 AS is_first", "n_removed")
     assert values(removed.groupBy(*removed.columns).count()) == [(False, 80, 1000), (True, 0, 2000)]
+
+
+def test_texts_around_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    map_tiles, tiled = near_texts.map_tiles, []
+
+    def counting(members, *settings):
+        tiled.append(members.count())
+        return map_tiles(members, *settings)
+
+    monkeypatch.setattr(near_texts, "map_tiles", counting)
+    monkeypatch.setattr(near_texts, "CROWD_PLACES", 50)
+    docs = [(n, f"{prose(0, 60)} {prose(n, 12 + n % 20)}") for n in range(1, 3001)]
+    groups = near_texts.group_near_copies(documents(spark, [*docs, (0, f"{docs[18][1]} more")]))
+    assert values(groups.where("NOT kept"), "doc_id", "component_id") == [(19, 0)]
+    assert sum(tiled) < 20 * len(docs)
