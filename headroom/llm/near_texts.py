@@ -206,6 +206,8 @@ def _confirm(groups: DataFrame, texts: DataFrame, alike: Resemblance) -> DataFra
     """Links (id, other) that connect exactly what true near copies connect within each group."""
 
     def confirm(rows: pa.Table) -> pa.Table:
+        # A task that is run again must choose the same links, or a mix of both could fall apart.
+        rows = rows.sort_by("id")
         ids = rows["id"].to_numpy()
         roots = _link_sets(list(alike.shingle_sets(rows["text"].combine_chunks())), alike)
         linked = ids != ids[roots]
