@@ -8,6 +8,7 @@ and those towards the corpus. Long texts decide for themselves, and short ones l
 
 from collections import defaultdict
 from collections.abc import Iterator
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -49,8 +50,9 @@ _BUCKET_BITS = 16
 _SLICE_BYTES = 2 << 20
 _SMOOTHING = 0.1
 
-# Comments, scripts, styles, tags and entities. What is left open runs to the end of the page.
-_MARKUP = r"(?is)<!--.*?(-->|\z)|<(script|style)\b.*?(</\2\s*>|\z)|<[a-z/!?][^>]*+>?|&#?\w++;"
+# Comments, scripts, styles, tags, and references to no character. What is left open runs to the
+# end of the page.
+_MARKUP = r"(?is)<!--.*?(-->|\z)|<(script|style)\b.*?(</\2\s*>|\z)|<[a-z/!?][^>]*+>?|&#\d{9,}"
 _DECLARATIONS = (
     r"(?i)<html\b[^<>]*?[\s:]lang\s*=\W{0,3}([a-z]{2,3})(?![a-z])",
     r"(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\W{0,3}([a-z]{2,3})(?![a-z])",
@@ -115,7 +117,8 @@ def identify_languages(
         return project(described, *kept, **unknown, confidence="0D")
 
     def weigh(texts: pa.Array) -> dict:
-        return {"votes": list(profiles.likelihoods(texts))}
+        visible = pa.array(map(unescape, texts.to_pylist()), pa.string())
+        return {"votes": list(profiles.likelihoods(visible))}
 
     weighed = extend(described, per_text("votes array<double>", lambda: weigh)("text"))
     voters = save_step(weighed.drop("text"))

@@ -70,6 +70,11 @@ def test_only_visible_text_counts_and_odd_pages_get_a_row(spark, profiles):
     assert len(found) == 10 and all(1 / 3 <= row.confidence <= 1 for row in found)
 
 
+def test_character_references_count_as_their_characters(spark, profiles):
+    escaped = "".join(f"&#{ord(letter)};" for letter in prose(4, 20, LETTERS["fr"]))
+    assert identify(spark, profiles, [(None, f"{escaped} &#{'9' * 9999};")])[0].language == "fr"
+
+
 def test_ties_and_empty_tables(spark, profiles):
     assert identify(spark, profiles, [(None, None)])[0].language == "de"
     assert identify(spark, profiles, []) == []
