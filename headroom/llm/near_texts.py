@@ -83,7 +83,7 @@ def _with_first_of_group(docs: DataFrame, alike: Resemblance) -> DataFrame:
     copies = lookup_join(linkable, originals.where("copies > 1"), ["fingerprint"])
 
     members = save_step(_shared_buckets(copies.where("original IS NULL OR original = id")))
-    described = linkable.select("id", "doc_key", "n_shingles", "sketch")
+    described = linkable.select("id", "doc_key", "n_shingles", "bands", "sketch")
     suspects = save_step(described.join(members.select("id").distinct(), "id"))
     # The repeats of one row are dropped here, so that they cannot swell a tile.
     found = lookup_join(texts, suspects, ["doc_key"], "inner")
@@ -188,17 +188,28 @@ def _signed_sets(alike: Resemblance, texts: pa.Array) -> dict:
 
 
 def _search_tiles(members: DataFrame, suspects: DataFrame, alike: Resemblance) -> DataFrame:
-    """The `ids` of texts of different clusters that their sketches tie together in some tile."""
+    """The `ids` of texts of different clusters that their sketches tie together in some tile.
+
+    A pair is taken up only in the first band that it shares.
+    """
 
     def screen(tile: Tile) -> Iterator[tuple]:
         distances = sketch_distances(np.stack(tile["sketch"]))
         left, right = tile.open_pairs(*np.nonzero(distances <= alike.max_distance))
         if len(left):
+            earlier = np.stack(tile["earlier_bands"])
+            is_first = (earlier[left] != earlier[right]).all(axis=1)
+            left, right = left[is_first], right[is_first]
             roots = merge_linked(np.arange(len(distances)), left, right)
             yield from ((np.unique(tile["id"][roots == root]),) for root in np.unique(roots[left]))
 
     dealt = tile_buckets(members, _BLOCK_PLACES, weight="places")
-    tiles = lookup_join(dealt.drop("places"), suspects.select("id", "sketch"), ["id"], "inner")
+    tiles = project(
+        lookup_join(dealt, suspects, ["id"], "inner"),
+        *dealt.drop("places").columns,
+        "sketch",
+        earlier_bands="slice(bands, 1, int(array_position(bands, bucket)) - 1)",
+    )
     return map_tiles(tiles, screen, "ids array<long>").distinct()
 
 
