@@ -38,9 +38,6 @@ def cut_pieces(
     tokenizer must drop white space, which lets a task encode each distinct word once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    together, *apart = _encode(Tokenizer.from_str(definition), ["one \n two", "one", "two"])
-    if together != apart[0] + apart[1]:
-        raise ValueError(f"{tokenizer_path} does not encode words independently of white space")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _WordEncoder(Tokenizer.from_str(definition))
@@ -61,6 +58,9 @@ class _WordEncoder:
     """Encodes texts from the ids of their words, which it remembers up to a bound."""
 
     def __init__(self, tokenizer: Tokenizer):
+        together, one, two = _encode(tokenizer, ["one \n two", "one", "two"])
+        if together != one + two:
+            raise ValueError("the tokenizer does not encode words independently of white space")
         self._tokenizer = tokenizer
         (self._separator,) = _encode(tokenizer, [_SEPARATOR])
         self._forget()

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from headroom.llm import packing
@@ -78,8 +79,9 @@ def test_one_length_for_nearly_all_pieces(spark):
 def test_no_documents_give_no_pieces_and_bad_settings_are_refused(spark, vocabulary):
     nothing = documents(spark, [])
     assert packing.place_pieces(packing.cut_pieces(nothing, vocabulary)).isEmpty()
-    with pytest.raises(ValueError, match="white space"):
-        packing.cut_pieces(nothing, tokenizer_file("byte_bpe_50k.json"))
+    with pytest.raises(PythonException, match="white space"):
+        spacious = tokenizer_file("byte_bpe_50k.json")
+        packing.cut_pieces(documents(spark, [(1, "text")]), spacious).collect()
     with pytest.raises(ValueError, match="from 1 to 8"):
         packing.place_pieces(spark.sql("SELECT 1 doc_id, 0 piece, 9 length"), capacity=8)
 
