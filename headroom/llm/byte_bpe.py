@@ -6,14 +6,13 @@ character standing for each byte and the negative rank as score, that is byte-le
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from headroom.llm.columns import TEXT, extend, per_text
 from headroom.llm.inputs import read_corpus, tokenizer_file
 from headroom.llm.piece_models import BPE, serialize_model
+from headroom.llm.pre_tokens import splitter, stand_ins
 from headroom.llm.words import bounds_of
 from headroom.operators.frames import project
 
@@ -53,9 +53,8 @@ def model_from_ranks(path: str | Path) -> bytes:
 
 
 class _Codec:
-    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, model: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._pre_tokens = regex.compile(pattern).findall
         self._cached_ids = lru_cache(_CACHED_PRE_TOKENS)(self._packed_ids)
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._ranks = {piece: rank for rank, piece in enumerate(pieces)}
@@ -67,8 +66,8 @@ class _Codec:
         whole = self._ranks.get(letters)
         return array("i", self._processor.encode(letters) if whole is None else [whole]).tobytes()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self._cached_ids, self._pre_tokens(t))) for t in texts.to_pylist()]
+    def encode(self, split_texts: Iterable[list[str]]) -> pa.ListArray:
+        packed = [b"".join(map(self._cached_ids, pre_tokens)) for pre_tokens in split_texts]
         bounds = bounds_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
 
@@ -85,17 +84,18 @@ def encode_texts(
 ) -> DataFrame:
     """Add the token `ids` of each row's whole `text`; with `round_trip`, their `decoded` bytes too.
 
-    Each match of `pattern`, which must have no capturing group, is encoded on its own. There
-    are no special tokens. Of equal merges the leftmost comes first. Null and empty texts have no
-    ids. Every row is encoded alone, repeated or not; other columns pass through unless a result
-    takes their name, and no rows give no rows.
+    Each match of `pattern`, which must have no capturing group, is encoded on its own. Letters
+    and numbers are those that tiktoken knows. There are no special tokens. Of equal merges the
+    leftmost comes first. Null and empty texts have no ids. Every row is encoded alone, repeated or
+    not; other columns pass through unless a result takes their name, and no rows give no rows.
     """
+    replacements = stand_ins()
 
     def prepare():
-        codec = _Codec(model, pattern)
+        codec, split = _Codec(model), splitter(pattern, replacements)
 
         def encode(texts: pa.Array) -> dict:
-            ids = codec.encode(texts)
+            ids = codec.encode(map(split, texts.to_pylist()))
             return {"ids": ids, "decoded": codec.decode(ids)} if round_trip else {"ids": ids}
 
         return encode

@@ -3,8 +3,12 @@
 import base64
 import hashlib
 import random
+import sys
+import unicodedata
+from itertools import batched
 
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 
@@ -40,6 +44,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     )
 
 
+def test_the_newest_letters_and_numbers_are_split_as_tiktoken_splits_them(spark):
+    unassigned = (c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) == "Cn")
+    newest = regex.findall(r"[\p{L}\p{N}]", "".join(unassigned))
+    # Made-up texts, in which a character's class decides whether a contraction follows it.
+    texts = [" ".join(f"a{c}'s 1{c}2" for c in group) for group in batched(newest, 500)]
+    name = "byte_bpe_50k.tiktoken"
+    model, encode = byte_bpe.model_from_ranks(tokenizer_file(name)), tiktoken_encoder(name)
+    encoded = byte_bpe.encode_texts(documents(spark, enumerate(texts)), model, round_trip=True)
+    for row in encoded.collect():
+        assert (row.ids, row.decoded) == (encode(row.text), row.text.encode())
+
+
 def test_digests_of_the_sample(spark, sample_dir):
     encode = tiktoken_encoder("byte_bpe_50k.tiktoken")
     expected = [
