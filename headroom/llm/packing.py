@@ -2,12 +2,10 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,15 +14,13 @@ from headroom.cluster import save_step, shuffle_partitions
 from headroom.llm.columns import DOC_ID, TEXT, dealt_out, other_columns
 from headroom.llm.inputs import read_corpus, tokenizer_file
 from headroom.llm.packing_plan import Pattern, plan_sequences
-from headroom.llm.words import bounds_of, split_words, text_slices
+from headroom.llm.word_encoding import WordEncoder
+from headroom.llm.words import bounds_of, text_slices
 from headroom.operators.frames import EARLIER_ROWS, over, project, summarize
 
 SEQUENCE_LENGTH = 2048
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-_SEPARATOR = "\x01"
-_WORDS_PER_CALL = 1024
-_REMEMBERED_WORDS = 1_000_000
 _SLOT_COLUMNS = ("length", "first_rank", "places", "copies", "first_sequence", "first_offset")
 
 
@@ -40,7 +36,7 @@ def cut_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordEncoder(Tokenizer.from_str(definition))
+        encoder = WordEncoder(Tokenizer.from_str(definition))
         for batch in batches:
             for part in text_slices(batch["text"]):
                 ids, bounds = encoder.encode(batch["text"][part], end_id)
@@ -50,55 +46,6 @@ def cut_pieces(
     return project(docs, doc_id=DOC_ID, text=TEXT).mapInArrow(cut, schema)
 
 
-def _encode(tokenizer: Tokenizer, texts) -> list[list[int]]:
-    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-class _WordEncoder:
-    """Encodes texts from the ids of their words, which it remembers up to a bound."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        together, one, two = _encode(tokenizer, ["one \n two", "one", "two"])
-        if together != one + two:
-            raise ValueError("the tokenizer does not encode words independently of white space")
-        self._tokenizer = tokenizer
-        (self._separator,) = _encode(tokenizer, [_SEPARATOR])
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts` in a row, each followed by `end_id`, and each text's bounds."""
-        words = split_words(texts.cast(pa.string()))
-        entries = self._entries(words.distinct)
-        by_word = self._ids.take(entries[words.codes])
-        bounds = by_word.offsets.to_numpy()[words.bounds]
-        ids = np.insert(by_word.flatten().to_numpy(), bounds[1:], end_id)
-        return ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where the ids of each of the distinct `words` are, once the new ones are added."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, groups)])
-        self._words = pa.concat_arrays([self._words, new])
-        return entries
-
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        """A call costs as much as a word, so words share one unless they hold the separator."""
-        ids = np.array(_encode(self._tokenizer, [f" {_SEPARATOR} ".join(words)])[0], np.uint32)
-        breaks = np.flatnonzero(np.isin(ids, self._separator))
-        if len(self._separator) != 1 or len(breaks) != len(words) - 1:
-            return pa.array(_encode(self._tokenizer, words), self._ids.type)
-        sizes = np.diff(breaks, prepend=-1, append=len(ids)) - 1
-        return pa.ListArray.from_arrays(bounds_of(sizes), np.delete(ids, breaks))
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int):
     sizes = np.diff(bounds)
     n_pieces = -(-sizes // capacity)
