@@ -125,10 +125,9 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(data_dir: str, statement: str) -> Rows:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
