@@ -9,6 +9,8 @@ import numpy as np
 
 from headroom.llm.words import bounds_of, run_sums
 
+_ROWS_IN_CACHE = 512
+
 
 class MarkovModel(NamedTuple):
     """Probabilities, or expected counts, with a column for each hidden state.
@@ -98,10 +100,24 @@ def expected_counts(model: MarkovModel, symbols: np.ndarray, bounds: np.ndarray)
     ends = steps.starts[::-1]
     for stop, start, before in zip(ends, ends[1:], ends[2:]):
         earlier, ahead = slice(before, before + stop - start), evidence[start:stop]
-        pairs += states[earlier].T.dot(ahead)
+        earlier_states, earlier_evidence = states[earlier], evidence[earlier]
+        pairs += earlier_states.T.dot(ahead).astype(pairs.dtype)
         future = ahead.dot(backwards)
-        states[earlier] *= future
-        evidence[earlier] *= future
-    emitted = [np.bincount(steps.symbols, state, len(model.emissions)) for state in states.T]
+        earlier_states *= future
+        earlier_evidence *= future
+    by_state = _transposed(states, spare=evidence)
+    emitted = [np.bincount(steps.symbols, state, len(model.emissions)) for state in by_state]
     begun = states[: steps.starts[1]].sum(axis=0)
     return MarkovModel(np.vstack([pairs * moves, begun]), np.column_stack(emitted))
+
+
+def _transposed(tall: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """`tall` with contiguous columns, written over `spare`.
+
+    Going by a few rows at a time reads the memory once, and not once for each column.
+    """
+    columns = spare.reshape(tall.T.shape)
+    for start in range(0, len(tall), _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        columns[:, rows] = tall[rows].T
+    return columns
