@@ -27,7 +27,7 @@ from headroom.jobs.refresh import (
 from headroom.plans.budgets import current_amounts
 from headroom.report.build import build_report
 from headroom.sources.files import Folder
-from headroom.sources.schemas import CAMPAIGN_STATS, REPORTS, SchemaMismatch
+from headroom.sources.schemas import CAMPAIGN_STATS, RECOMMENDATIONS, REPORTS, SchemaMismatch
 from headroom.sources.shard_folders import FAMILIES, read_shard_folders, write_shard_folders
 from headroom.sources.tables import InputFolder
 from headroom.sources.versioned import VersionedTable
@@ -200,6 +200,42 @@ def test_compaction_takes_in_restated_rows_and_old_loads(spark, store):
     assert amounts(*backfilled) == [(1, 11), (2, 30), (3, 30)]
 
 
+def listed(name: str, shard: str, days_ago: int = 1) -> dict:
+    return advice_row(name, 1, days_ago=days_ago) | {"shard": shard}
+
+
+def compacted_advice(spark, store: str, *landed: dict) -> list[str]:
+    inputs = {"recommendations": frame(spark, "recommendations", landed)}
+    kept = compact_snapshots(spark, inputs, store, EXAMPLE_RUN)["recommendations"]
+    assert kept.columns == list(RECOMMENDATIONS.columns)
+    return [name for (name,) in values(kept, RECOMMENDATIONS.entity)]
+
+
+def test_a_late_shard_is_stored_without_writing_the_others_again(spark, store):
+    early = [listed("a", "m1"), listed("b", "m1", days_ago=2), listed("c", "m2")]
+    late = [listed("d", "m3"), listed("d", "m3"), listed("e", "m3", days_ago=2)]
+    assert compacted_advice(spark, store, *early) == list("abc")
+    assert compacted_advice(spark, store, *early, *late) == list("abcdde")
+    assert sum(rows_by_file(f"{store}/by_day/recommendations").values()) == 6
+
+
+@pytest.mark.parametrize("has_batches", [True, False])
+def test_a_restated_load_replaces_only_itself(spark, store, has_batches):
+    if not has_batches:
+        table = VersionedTable(spark, f"{store}/by_day/recommendations")
+        table.create(RECOMMENDATIONS.columns, ["ingest_date"])
+    compacted_advice(spark, store, listed("a", "m1"), listed("b", "m2"), listed("c", "m1", 2))
+    assert compacted_advice(spark, store, listed("d", "m1"), listed("e", "m3")) == list("bcde")
+
+
+def test_a_stop_between_storing_and_listing_a_load_doubles_nothing(spark, store, monkeypatch):
+    landed = [listed("a", "m1"), listed("b", "m2")]
+    with monkeypatch.context() as patched:
+        patched.setattr(Intake, "__exit__", lambda *details: None)
+        compacted_advice(spark, store, landed[0])
+    assert compacted_advice(spark, store, *landed) == list("ab")
+
+
 def test_only_unseen_loads_are_handed_over_and_again_after_a_failure(spark, store):
     def intake(*budgets: dict) -> Intake:
         landed = frame(spark, "budgets", budgets)

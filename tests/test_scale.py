@@ -2,15 +2,29 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from headroom.catalog import QUERIES
 from headroom.crosscheck import duckdb_sql
+from headroom.operators.balance import balanced_by
 from headroom.operators.joins import lookup_join
+from headroom.operators.newest import newest_row, newest_snapshot
+from headroom.plans.results import results_by_period
 from headroom.sources.schemas import TABLES
 from headroom.sources.tables import read_table, table_path
 from headroom.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, executed_plan, rows_by_file, rows_of, run_sql
+from tests.support import (
+    EXAMPLE_RUN,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    result_row,
+    rows_by_file,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+)
 
 # With these limits Spark treats a few thousand rows as it would billions.
 AS_IF_LARGE = {
@@ -47,6 +61,52 @@ def test_the_copies_of_one_row_are_written_by_many_tasks(spark, settings, tmp_pa
     assert len([path for path in sizes if path.parent.name != "day=0"]) == 19
 
 
+def test_rows_are_moved_for_writing_only_if_scattered_or_unevenly_spread(spark):
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
+    total = tasks * 40_000
+
+    def moved(day: str, slices: int) -> int:
+        rows = spark.range(0, total, numPartitions=slices).selectExpr(f"{day} AS day")
+        return shuffled_rows(balanced_by(rows, ["day"]))
+
+    assert moved("id DIV 20000", tasks) == 0
+    assert moved("id % 16", tasks) == total
+    assert moved("id DIV 20000", 1) == total
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace_all(spark.range(0, 10, numPartitions=1))
+    (path,) = rows_by_file(str(tmp_path))
+    assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_rows_that_change_daily_are_cut_to_the_newest_before_the_shuffle(spark):
+    rows = spark.range(0, 1000, numPartitions=2).selectExpr(
+        "nullif(id % 10, 0) AS campaign", "id DIV 20 AS day", "id AS views"
+    )
+    newest = newest_row(rows, ["campaign"], "day", "views")
+    assert shuffled_rows(newest) == 2 * 9
+    assert_same_rows(rows_of(newest), rows_of(newest_snapshot(rows, ["campaign"], "day", "views")))
+
+
+def test_days_are_summed_before_the_shuffle_when_accounts_exceed_a_broadcast(spark, settings):
+    results = [
+        result_row(age, account + age, customer_id=account, campaign_id=campaign)
+        for account in range(40)
+        for campaign in (1, 2)
+        for age in range(account % 5 * campaign, 100)
+    ]
+    results += [result_row(3, None, customer_id=40), result_row(1, 5, customer_id=None)]
+    stats = frame(spark, "campaign_stats", results).coalesce(1)
+    periods = {"30Days": EXAMPLE_RUN.recent, "Custom": EXAMPLE_RUN.custom_period}
+    expected = rows_of(results_by_period(stats, EXAMPLE_RUN, periods))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    sums = results_by_period(stats, EXAMPLE_RUN, periods)
+    assert shuffled_rows(sums) < len(results) / 4
+    assert_same_rows(rows_of(sums), expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [
