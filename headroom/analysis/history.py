opportunity_history: shuffle advice as spans of days

Symptom: The history shuffled about six times the bytes that it read.
Evidence: Of 101 MB shuffled on 16 MB of input, 27 MB were rows with raw impact JSON and 53 MB were four shuffles of day-by-day rows.
Fix: Shuffle parsed figures as spans of unchanged days, which as_of_join now cuts where a state begins, and expand to days only before the sums by currency.
Effect: at 1 GB of input CPU 401 -> 295 s, shuffle 1.26 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 111 MB; at 6 GB of input CPU 982 -> 664 s, shuffle 7.55 -> 3.40 GB, spill 0.29 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 1275 -> 371 MB; with hot keys, at 1 GB of input CPU 335 -> 312 s, shuffle 1.26 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 111 MB.

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.config import RECENT_DAYS, RunConfig, defaults_to_today
+from headroom.functions.literals import literal
 from headroom.functions.numbers import ratio
-from headroom.operators.frames import ROWS_SO_FAR, over, project, summarize
+from headroom.operators.frames import EARLIER_ROWS, ROWS_SO_FAR, over, project, summarize
 from headroom.operators.joins import as_of_join, lookup_join
 from headroom.operators.newest import first_per_key
 from headroom.operators.spans import state_spans
 from headroom.plans.keys import ACCOUNT, CAMPAIGN
 from headroom.plans.rates import rates_into
 from headroom.plans.recommendations import (
-    ADVICE,
     IMPACT,
     NAME,
     REPORTED_TYPES,
@@ -24,31 +24,52 @@ from headroom.sources.tables import InputFolder, Inputs
 
 _DAY = "report_day"
 _TYPE = "recommendation_type"
+_ADVICE = ["campaign_id", _TYPE]
+_ACCOUNT_TYPE = [*ACCOUNT, _TYPE]
 # Gains and losses that cancel leave no more than this.
 _ROUNDING = "1e-9"
 
 
 def _current_by_day(snapshots: DataFrame) -> DataFrame:
-    """Each campaign's advice of each type, on every load day on which it was the current one."""
+    """Each campaign's current advice of each type, as spans from `report_day` to `last_day`."""
     reported = with_campaign_id(addressed(of_type(snapshots, *REPORTED_TYPES)))
-    daily = first_per_key(reported, [*ADVICE, "ingest_date"], f"{NAME}, shard")
-    superseded_on = f"lead(ingest_date) {over(ADVICE, 'ingest_date')}"
-    lasting = project(
+    dated = reported.where("ingest_date IS NOT NULL")
+    listing = [*_ADVICE, NAME, "shard", "ingest_date"]
+    # A row is kept for every day, so few are parsed in vain, and no JSON has to be shuffled.
+    uplifts = project(
         unpack(
-            daily.select(*ADVICE, "campaign_id", NAME, "ingest_date", IMPACT),
+            dated.select(*listing, IMPACT),
             *("baseCost", "potentialCost", "baseConversions", "potentialConversions"),
         ),
-        "campaign_id",
-        _TYPE,
-        NAME,
-        "ingest_date",
+        *listing,
         conversions="potentialConversions - baseConversions",
         cost="potentialCost - baseCost",
-        last_day=f"least({superseded_on} - 1, ingest_date + {RECENT_DAYS})",
     )
-    days = project(lasting, "*", **{_DAY: "explode(sequence(ingest_date, last_day))"})
-    load_days = snapshots.select("ingest_date").distinct().toDF(_DAY)
-    return lookup_join(days.drop("ingest_date", "last_day"), load_days, [_DAY], "left_semi")
+    return _as_spans(first_per_key(uplifts, [*_ADVICE, "ingest_date"], f"{NAME}, shard"))
+
+
+def _as_spans(daily: DataFrame) -> DataFrame:
+    """Merge unchanged listings into spans, which last until they are superseded or lapse.
+
+    Only listings in one block of `RECENT_DAYS` are merged. Advice cannot lapse between two of
+    these, and the length of a span stays bounded however long the history is.
+    """
+    by_day = over(_ADVICE, "ingest_date")
+
+    def same_as(neighbour: str) -> str:
+        state = (NAME, "conversions", "cost", "block")
+        return " AND ".join(f"{name} <=> {neighbour}({name}) {by_day}" for name in state)
+
+    marked = project(
+        project(daily, "*", block=f"floor(unix_date(ingest_date) / {RECENT_DAYS})"),
+        "*",
+        repeats=same_as("lag"),
+        goes_on=same_as("lead"),
+        last_day=f"least(lead(ingest_date) {by_day} - 1, ingest_date + {RECENT_DAYS})",
+    )
+    since = f"max(if(repeats, NULL, ingest_date)) {over(_ADVICE, 'ingest_date', ROWS_SO_FAR)}"
+    spans = project(marked, "*", **{_DAY: since}).where("NOT goes_on")
+    return spans.select(*_ADVICE, NAME, _DAY, "last_day", "conversions", "cost")
 
 
 def _first_accounts(campaigns: DataFrame) -> DataFrame:
@@ -59,7 +80,29 @@ def _first_accounts(campaigns: DataFrame) -> DataFrame:
     return project(joined, "campaign_id", _DAY, customer_id=f"min(smallest) {so_far}")
 
 
+def _once_per_name(spans: DataFrame) -> DataFrame:
+    """On each day, keep a name that is current for several campaigns or types only for the first.
+
+    Spans over the very same days are settled first, so the calendar bounds those of a hot name.
+    Of the rest, only those that overlap another of their name are taken apart into days.
+    """
+    order = f"customer_id, campaign_id, {_TYPE}"
+    firsts = first_per_key(spans, [NAME, _DAY, "last_day"], order)
+    earlier_end = f"max(last_day) {over([NAME], _DAY, EARLIER_ROWS)}"
+    next_start = f"lead({_DAY}) {over([NAME], _DAY)}"
+    marked = project(firsts, "*", contested=f"{earlier_end} >= {_DAY} OR {next_start} <= last_day")
+    starts = f"explode(sequence({_DAY}, if(contested, last_day, {_DAY})))"
+    pieces = project(
+        project(marked, "*", first_day=starts),
+        *spans.drop(_DAY, "last_day").columns,
+        **{_DAY: "first_day"},
+        last_day="if(contested, first_day, last_day)",
+    )
+    return first_per_key(pieces, [NAME, _DAY], order)
+
+
 def _account_states(accounts: DataFrame) -> DataFrame:
+    """Each account's manager and currency, from every day on which either changed."""
     described = project(
         accounts,
         *ACCOUNT,
@@ -69,30 +112,56 @@ def _account_states(accounts: DataFrame) -> DataFrame:
         currency="customer_currency_code",
     )
     spans = state_spans(described, ACCOUNT, "ingest_date")
-    return spans.drop("last_day").withColumnRenamed("first_day", _DAY)
+    former = f"lag((manager, currency)) {over(ACCOUNT, 'first_day')}"
+    changes = project(spans, "*", is_new=f"NOT (manager, currency) <=> {former}").where("is_new")
+    return project(changes, *ACCOUNT, "manager", "currency", **{_DAY: "first_day"})
+
+
+def _account_days(spans: DataFrame, accounts: DataFrame) -> DataFrame:
+    """A row per day of each span, with the manager and currency that its account had then.
+
+    Exactly one row of each account, type and day `is_first`, so accounts can be counted by a sum.
+    """
+    types = f"explode(array({', '.join(map(literal, REPORTED_TYPES))}))"
+    states = project(_account_states(accounts), "*", **{_TYPE: types})
+    managed = project(
+        as_of_join(spans, states, _ACCOUNT_TYPE, _DAY, until="last_day"),
+        "*",
+        earlier_end=f"max(last_day) {over(_ACCOUNT_TYPE, _DAY, EARLIER_ROWS)}",
+    ).withColumnRenamed(_DAY, "first_day")
+    days = project(managed, "*", **{_DAY: "explode(sequence(first_day, last_day))"})
+    return project(days, "*", is_first=f"earlier_end IS NULL OR earlier_end < {_DAY}")
+
+
+def _on_load_days(days: DataFrame, snapshots: DataFrame) -> DataFrame:
+    # Spark builds a far smaller lookup table for numbers than for dates.
+    load_days = project(snapshots, day_number="unix_date(ingest_date)").distinct()
+    numbered = project(days, "*", day_number=f"unix_date({_DAY})")
+    return lookup_join(numbered, load_days, ["day_number"], "left_semi").drop("day_number")
 
 
 def report_history(inputs: Inputs, config: RunConfig) -> DataFrame:
     """Per load day, manager and type: the advice and uplift that the report would have shown.
 
-    Each day sees only the rows loaded by then. Rows are summed by account before they meet its
-    states, and by currency before they meet its rates, so the calendar bounds every timeline.
+    Each day sees only the rows loaded by then. Advice is shuffled as spans of days, and becomes
+    a row per day only on its way into the sums by currency. Spans are summed by account before
+    they meet its states, and days by currency before they meet its rates, so the calendar bounds
+    every timeline.
     """
-    current = _current_by_day(inputs["recommendations"])
-    owned = as_of_join(current, _first_accounts(inputs["campaigns"]), ["campaign_id"], _DAY)
-    shown = first_per_key(
-        owned.where("customer_id IS NOT NULL"), [NAME, _DAY], f"customer_id, campaign_id, {_TYPE}"
-    )
+    snapshots = inputs["recommendations"]
+    current, owners = _current_by_day(snapshots), _first_accounts(inputs["campaigns"])
+    owned = as_of_join(current, owners, ["campaign_id"], _DAY, until="last_day")
+    shown = _once_per_name(owned.where("customer_id IS NOT NULL"))
     sums = {"conversions": "sum(conversions)", "cost": "sum(cost)"}
     by_account = summarize(
-        shown, [*ACCOUNT, _DAY, _TYPE], rows="count(*)", with_cost="count(cost)", **sums
+        shown, [*_ACCOUNT_TYPE, _DAY, "last_day"], rows="count(*)", with_cost="count(cost)", **sums
     )
-    managed = as_of_join(by_account, _account_states(inputs["ad_accounts"]), ACCOUNT, _DAY)
+    days = _account_days(by_account, inputs["ad_accounts"])
     by_currency = summarize(
-        managed.fillna("UNKNOWN", ["manager"]),
+        _on_load_days(days, snapshots).fillna("UNKNOWN", ["manager"]),
         ["currency", _DAY, "manager", _TYPE],
         rows="sum(rows)",
-        accounts="count(*)",
+        accounts="count_if(is_first)",
         with_cost="sum(with_cost)",
         **sums,
     )

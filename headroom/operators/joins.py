@@ -51,18 +51,40 @@ def sized_lookup(summary: DataFrame) -> SizedLookup:
     return SizedLookup(F.broadcast(rows) if fits else rows, fits)
 
 
-def as_of_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str, until: str | None = None
+) -> DataFrame:
     """Give each row the other columns of its key's newest state on or before its `day`.
 
     Both sides are merged into one timeline per key, so no pairs are formed. Each must hold at
     most one row per key and day, which bounds a timeline by the calendar. A null in a state is
     carried forward like any value; rows before the first state get nulls.
+
+    With `until`, a row is a span from its `day` to the day in that column, and is cut wherever a
+    state begins. A key may then have one row per day and length of span.
     """
     values = [name for name in states.columns if name not in (*keys, day)]
     timeline = stack([rows, project(states, *keys, day, _state=f"struct({', '.join(values)})")])
+    if until:
+        timeline = _cut_at_states(timeline, keys, day, until)
     states_first = over(keys, f"{day}, _state IS NULL", ROWS_SO_FAR)
     return (
         project(timeline, "*", _in_force=f"last(_state, true) {states_first}")
         .where("_state IS NULL")
         .selectExpr(*rows.columns, "_in_force.*")
     )
+
+
+def _cut_at_states(timeline: DataFrame, keys: Sequence[str], day: str, until: str) -> DataFrame:
+    """Replace each span of a `timeline` by its pieces between the days on which states begin."""
+    state_days = f"collect_list(if(_state IS NULL, NULL, {day})) {over(keys)}"
+    marked = project(
+        project(timeline, "*", _state_days=state_days),
+        *timeline.columns,
+        _cuts=f"sort_array(filter(_state_days, cut -> cut > {day} AND cut <= {until}))",
+    )
+    return project(
+        marked.selectExpr("*", f"posexplode(array_prepend(_cuts, {day})) AS (_piece, _start)"),
+        *timeline.drop(day, until).columns,
+        **{day: "_start", until: f"coalesce(get(_cuts, _piece) - 1, {until})"},
+    )
