near_vector_groups: stop redoing lattice work in every tile

Symptom: Grouping embeddings took 1,937 CPU seconds a GB, most of them in Python.
Evidence: The tile stage took 27 of 47 task seconds; each tile with a link drew all projections again and hashed its vectors for every table.
Fix: Keep the lattice's constants within a task, hash tables only while pairs are left, pick the nearest walls by repeated minima, and skip rescaling of floats and pair bookkeeping where nothing is near.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 301 -> 274 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 2138 -> 1019 s, shuffle 12.08 -> 12.08 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 0.6 GB of input CPU 312 -> 259 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -4,7 +4,8 @@ Its cells are rounder than cubes, so close points share one more often at the sa
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from itertools import combinations, count, product
 
 import numpy as np
@@ -52,6 +53,7 @@ class LatticeHash:
     blocks: int
     scale: float
     probes: int = 4
+    _drawn: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def plan(cls, n_vectors: int, threshold: float, recall: float) -> "LatticeHash":
@@ -76,19 +78,40 @@ class LatticeHash:
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Cell keys by vector, table and probe. The first probe is the vector's own cell."""
+        return np.stack([self.table_cells(units, table) for table in range(self.tables)], 1)
+
+    def table_cells(self, units: np.ndarray, table: int) -> np.ndarray:
+        """The `cells` of one table, by vector and probe."""
         dimensions = units.shape[1]
-        shape = (self.tables, dimensions, 8 * self.blocks)
-        projections = np.random.RandomState(dimensions).normal(0, self.scale, shape)
-        salts = dimensions * self.tables + np.arange(self.tables)
-        return np.stack([self._probe(units @ p, salt) for p, salt in zip(projections, salts)], 1)
+        projected = units @ self._projections(dimensions)[table]
+        return self._probe(projected, salt=dimensions * self.tables + table)
+
+    def _projections(self, dimensions: int) -> np.ndarray:
+        """Each table's projection. Those for the latest length of vector are kept."""
+        if dimensions not in self._drawn:
+            shape = (self.tables, dimensions, 8 * self.blocks)
+            self._drawn.clear()
+            self._drawn[dimensions] = np.random.RandomState(dimensions).normal(0, self.scale, shape)
+        return self._drawn[dimensions]
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        return mix(mix(np.arange(1, 8 * self.blocks + 1, dtype=np.uint64))).view(np.int64)
+
+    @cached_property
+    def _steps(self) -> np.ndarray:
+        """A key is linear in the point, so a step to a neighbour adds a constant to it."""
+        return (self._weights.reshape(-1, 8) @ (2 * ROOTS).astype(np.int64).T).ravel()
 
     def _probe(self, projected: np.ndarray, salt: int) -> np.ndarray:
         """Keys of each point's cell, and of the cells beyond its nearest walls."""
-        weights = mix(mix(np.arange(1, 8 * self.blocks + 1, dtype=np.uint64))).view(np.int64)
         nearest = nearest_points(projected.reshape(-1, 8))
-        home = (2 * nearest).astype(np.int64).reshape(projected.shape) @ weights + salt
-        # A key is linear in the point, so a step to a neighbour adds a constant to it.
-        steps = (weights.reshape(-1, 8) @ (2 * ROOTS).astype(np.int64).T).ravel()
-        away = ((nearest - projected.reshape(-1, 8)) @ ROOTS.T).reshape(-1, len(steps))
-        walls = np.argpartition(away, self.probes - 1, axis=1)[:, : self.probes - 1]
-        return np.column_stack([home, home[:, None] + steps[walls]])
+        home = (2 * nearest).astype(np.int64).reshape(projected.shape) @ self._weights + salt
+        away = ((nearest - projected.reshape(-1, 8)) @ ROOTS.T).reshape(-1, len(self._steps))
+        keys, rows = [home], np.arange(len(home))
+        # For a few walls out of hundreds, repeated minima are faster than a partition.
+        for _ in range(self.probes - 1):
+            wall = away.argmin(axis=1)
+            away[rows, wall] = np.inf
+            keys.append(home + self._steps[wall])
+        return np.stack(keys, axis=1)

@@ -72,9 +72,12 @@ def group_near_vectors(
 
 
 def _matrix(embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one length as doubles, and their norms. Exact rescaling rules out overflow."""
-    values = np.concatenate(embeddings, dtype=np.float64).reshape(len(embeddings), -1)
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
+    """Vectors of one length as doubles, and their norms."""
+    values = np.concatenate(embeddings).reshape(len(embeddings), -1)
+    # Only the squares of doubles can leave the range of a double. Exact rescaling rules that out.
+    if values.dtype == np.float64:
+        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
+    values = values.astype(np.float64, copy=False)
     return values, np.linalg.norm(values, axis=1)
 
 
@@ -138,32 +141,41 @@ def _link_tile(tile: Tile, lattice: LatticeHash, threshold: float) -> Iterable[t
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(residents), _ROWS_AT_ONCE):
         block = residents[start : start + _ROWS_AT_ONCE]
-        cosines = values[block] @ values.T / (norms[block, None] * norms)
-        resident, visitor = np.nonzero(cosines >= threshold)
+        is_near = values[block] @ values.T / (norms[block, None] * norms) >= threshold
+        is_near[np.arange(len(block)), block] = False
+        if not is_near.any():
+            continue
+        resident, visitor = np.nonzero(is_near)
         pairs = np.array(tile.open_pairs(block[resident], visitor))
         if pairs.size:
             involved, among = np.unique(pairs, return_inverse=True)
-            cells = lattice.cells(values[involved] / norms[involved, None])
-            pairs = involved[_first_meetings(among, ids[involved], cells, table)]
+            units = values[involved] / norms[involved, None]
+            pairs = involved[_first_meetings(among, ids[involved], units, lattice, table)]
             links += np.bincount(pairs.ravel(), minlength=len(ids))
             roots = merge_linked(roots, *pairs)
     linked = np.flatnonzero(links)
     return zip(ids[linked].tolist(), ids[roots[linked]].tolist(), links[linked].tolist())
 
 
-def _first_meetings(pairs: np.ndarray, ids: np.ndarray, cells: np.ndarray, table: int):
+def _first_meetings(
+    pairs: np.ndarray, ids: np.ndarray, units: np.ndarray, lattice: LatticeHash, table: int
+) -> np.ndarray:
     """The pairs (resident, visitor) that meet in no table before `table`.
 
+    Close pairs mostly meet in the very first, so tables are hashed only while pairs are left.
     Two vectors that visit each other are counted at the home of the smaller id.
     """
 
-    def visits(resident: np.ndarray, visitor: np.ndarray, table: int) -> np.ndarray:
-        return (cells[resident, table, :1] == cells[visitor, table]).any(axis=1)
+    def visits(resident: np.ndarray, visitor: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return (cells[resident, :1] == cells[visitor]).any(axis=1)
 
-    pairs = pairs[:, (ids[pairs[0]] < ids[pairs[1]]) | ~visits(*pairs[::-1], table)]
     for earlier in range(table):
-        pairs = pairs[:, ~(visits(*pairs, earlier) | visits(*pairs[::-1], earlier))]
-    return pairs
+        cells = lattice.table_cells(units, earlier)
+        pairs = pairs[:, ~(visits(*pairs, cells) | visits(*pairs[::-1], cells))]
+        if not pairs.size:
+            return pairs
+    cells = lattice.table_cells(units, table)
+    return pairs[:, (ids[pairs[0]] < ids[pairs[1]]) | ~visits(*pairs[::-1], cells)]
 
 
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from headroom.llm.lattice import ROOTS, LatticeHash, nearest_points
-from headroom.llm.near_vectors import group_near_vectors, near_vector_groups
+from headroom.llm.near_vectors import _link_tile, group_near_vectors, near_vector_groups
+from headroom.llm.neighbours import Tile
 from tests.llm.corpus import cluttered, smallest_linked
 from tests.support import assert_same_rows, rows_of, values
 
@@ -43,6 +46,37 @@ def test_planned_tables_reach_their_recall_at_any_size_and_pass_over_unrelated_p
     assert met(unit(draw.normal(size=first.shape))) <= 5000 / n_vectors + 0.002
 
 
+def test_probes_are_the_neighbouring_cells_nearest_to_the_point():
+    lattice, points = LatticeHash(1, 1, 1), np.random.default_rng(4).normal(0, 3, (200, 8))
+    neighbours = nearest_points(points)[:, None] + ROOTS
+    by_distance = np.square(neighbours - points[:, None]).sum(axis=2).argsort(axis=1)
+    closest = np.take_along_axis(neighbours, by_distance[:, :3, None], axis=1)
+    expected = lattice._probe(closest.reshape(-1, 8), 0)[:, 0].reshape(-1, 3)
+    assert (np.sort(lattice._probe(points, 0)[:, 1:]) == np.sort(expected)).all()
+
+
+def test_projections_are_drawn_again_only_for_another_length():
+    lattice, short, long = LatticeHash(3, 2, 0.5), unit(np.ones((1, 4))), unit(np.ones((1, 9)))
+    with patch("numpy.random.RandomState", wraps=np.random.RandomState) as seeded:
+        cells = [lattice.cells(units) for units in (short, short, long, long, short)]
+    assert seeded.call_count == 3 and (cells[0] == cells[-1]).all()
+
+
+@pytest.mark.parametrize("table, links", [(0, [(1, 1, 1), (2, 1, 1)]), (8, [])])
+def test_copies_are_hashed_for_one_table_wherever_they_meet(table, links):
+    zeros = np.zeros(3, np.int64)
+    tile = Tile(
+        id=np.array([1, 2, 3]),
+        embedding=np.array([[3.0, 4.0], [6.0, 8.0], [4.0, -3.0]]),
+        table=zeros + table,
+        **dict.fromkeys(["at_home", "alone"], zeros == 0),
+        **dict.fromkeys(["cluster", "low_block", "high_block"], zeros),
+    )
+    with patch.object(LatticeHash, "_probe", autospec=True, side_effect=LatticeHash._probe) as spy:
+        assert list(_link_tile(tile, LatticeHash(9, 1, 0.5), 0.9)) == links
+    assert spy.call_count == 1
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     draw = np.random.default_rng(2)
     first = unit(draw.normal(size=(1000, 64)))
@@ -79,6 +113,17 @@ def test_odd_rows(spark):
     assert group_near_vectors(embeddings(spark, [])).isEmpty()
 
 
+def test_odd_rows_in_single_precision(spark):
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")]]
+    alike = [(20, [3.0, 4.0]), (20, [1.0, -9.0]), (21, [2.4e38, 3.2e38]), (22, [3e-44, 4e-44])]
+    apart = [(23, [3.0, 4.0, 0.0]), (None, [3.0, 4.0])]
+    rows = [*enumerate(unusable), *alike, *apart]
+    groups = group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    alone = [(n, 0, n, True) for n in [*range(5), 23, None]]
+    expected = [*alone, *[(n, 2, 20, n == 20) for n, _ in alike]]
+    assert sorted(values(groups), key=str) == sorted(expected, key=str)
+
+
 def test_every_vector_of_the_sample_has_a_row(spark, sample_dir):
     given = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
     assert values(near_vector_groups(spark, sample_dir), "vec_id") == values(given, "vec_id")
